@@ -78,14 +78,14 @@ def chart_insights(lines: DataFrame) -> DataFrame:
             caption(
                 sales.time_slot_facts(sales.slot_orders(lines)).where("active_slots > 0"),
                 "'weekday_hour_heatmap'",
-                "Orders peak on %s at %d:00 (%d orders); %d hours of the week have orders.%s",
+                "Orders peak on %s at %d:00 (%d orders); %d of the week's 168 hours saw orders.%s",
                 f"array{WEEKDAYS}[peak_weekday]", "peak_hour", "peak_orders", "active_slots",
                 "if(lacks_hours, ' The data seem to carry no time of day.', '')",
             ),
             caption(
                 sales.season_facts(sales.year_month_orders(lines)).where("year_count > 0"),
                 "'month_heatmap'",
-                "From %d to %d, the high season is %s (%d orders) and the low season %s (%d).",
+                "From %d to %d, orders were highest in %s (%d) and lowest in %s (%d).",
                 "first_year", "last_year",
                 "monthname(make_date(2000, high_month, 1))", "high_orders",
                 "monthname(make_date(2000, low_month, 1))", "low_orders",

@@ -141,8 +141,10 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     starts = F.sequence(F.lit(1), count, F.lit(_REPEATS_PER_PIECE))
     pieces = df.where(count > 0).withColumn("_start", F.explode(starts))
     end = F.least(count, F.col("_start") + (_REPEATS_PER_PIECE - 1))
+    # The pieces are tiny until they are expanded, so Spark mustn't merge their partitions.
+    cores = df.sparkSession.sparkContext.defaultParallelism
     return (
-        pieces.repartition(*map(named, pieces.columns))
+        pieces.repartition(cores, *map(named, pieces.columns))
         .withColumn("_copy", F.explode(F.sequence("_start", end)))
         .drop(times, "_start", "_copy")
     )

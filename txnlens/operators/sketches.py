@@ -82,20 +82,25 @@ def heavy_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.0005)
     at most ``error`` of all units too low.
     """
     counters = int(1 / error) + 1
+    schema = pa.schema({"stock_code": pa.string(), "units": pa.int64()})
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, units = [], 0
         for batch in batches:
             units += pc.sum(batch["units"], min_count=0).as_py()
-            sums = pa.Table.from_batches([*kept, batch]).group_by("stock_code", use_threads=False)
-            sums = sums.aggregate([("units", "sum")]).sort_by([("units_sum", "descending")])
+            sums = (
+                pa.Table.from_batches([*kept, batch.cast(schema)])
+                .group_by("stock_code", use_threads=False)
+                .aggregate([("units", "sum")])
+                .sort_by([("units_sum", "descending")])
+            )
             toll = sums["units_sum"][counters] if len(sums) > counters else 0
             top = sums.slice(0, counters)
             lowered = [top["stock_code"], pc.subtract(top["units_sum"], toll)]
-            kept = pa.table(lowered, schema=batch.schema).to_batches()
+            kept = pa.table(lowered, schema=schema).to_batches()
         yield from kept
         # The task's exact units travel under the null code.
-        yield pa.record_batch({"stock_code": pa.nulls(1, pa.string()), "units": [units]})
+        yield pa.record_batch([[None], [units]], schema=schema)
 
     sold = lines.where("stock_code IS NOT NULL AND quantity > 0").select(
         F.col("stock_code").cast("string"), F.col("quantity").cast("bigint").alias("units")

@@ -257,7 +257,7 @@ SELECT bins.g, bin_no, lower_edge, upper_edge,
 FROM bins JOIN priced USING (g) GROUP BY ALL"""
 
 
-def chart_points(lines: str) -> str:
+def chart_points(lines: str, groups: str = "SELECT 0 AS g") -> str:
     return f"""
 WITH charted AS MATERIALIZED ({lines}), customers AS ({segmented("FROM charted")})
 SELECT g, 'label_pie' AS chart, segment AS item, label, count(*)::DOUBLE AS figure
@@ -270,6 +270,6 @@ UNION ALL SELECT g, 'top_' || ranking, stock_code, label, figure FROM ({top_ten(
 UNION ALL SELECT g, 'price_distribution', bin_no::VARCHAR, NULL, line_count
           FROM ({price_bins("FROM charted")})
 UNION ALL SELECT g, 'weekday_hour_heatmap', weekday_no || '-' || hour_no, NULL, order_count
-          FROM ({week_grid("FROM charted", "SELECT DISTINCT g FROM charted")})
+          FROM ({week_grid("FROM charted", groups)})
 UNION ALL SELECT g, 'month_heatmap', printf('%04d-%02d', year_no, month_no), NULL, order_count
           FROM ({year_grid("FROM charted")})"""

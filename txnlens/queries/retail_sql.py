@@ -106,7 +106,8 @@ _LINES_UNDER_EACH_FILTER = f"""
 SELECT l.* REPLACE (filter_id AS g) FROM saved_filters f JOIN ({LEDGER}) l ON {FILTER_SELECTS_LINE}"""
 
 FILTERED_FULL_REPORT = f"""
-SELECT * RENAME (g AS filter_id) FROM ({chart_points(_LINES_UNDER_EACH_FILTER)})"""
+SELECT * RENAME (g AS filter_id)
+FROM ({chart_points(_LINES_UNDER_EACH_FILTER, "SELECT DISTINCT g FROM charted")})"""
 
 
 def _invoiced(rows: str) -> str:

@@ -1,5 +1,7 @@
 """Loading one export with its own column names: a file or folder of CSV, .xlsx or Parquet."""
 
+import csv
+import io
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -21,6 +23,8 @@ from txnlens.workspace import materialize
 logger = logging.getLogger(__name__)
 
 EXTENSIONS = ("csv", "xlsx", "parquet")
+# Quoted column names may hold line breaks.
+_MAX_HEADER_LINES = 1000
 _KIND_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 
@@ -129,22 +133,38 @@ def _read_csv(spark: SparkSession, path: str, encoding: str | None, multiline: b
         # The scan checks this again whenever it runs, so it has to stay set.
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
-    def reader(charset: str):
-        return spark.read.options(encoding=charset, escape='"', multiLine=multiline)
-
     charset, files = next(iter(groups.items()))
-    first = reader(charset).csv(files[0]).first()
-    if first is None:
-        raise EmptyInputError(f"{path} has no header")
-    header = _checked_header([name or "" for name in first], path)
-    schema = StructType([StructField(name, StringType()) for name in header])
+    header = _checked_header(_first_record(spark, files[0], charset), path)
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_ragged")])
+    options = {
+        "header": True,
+        "enforceSchema": False,
+        "escape": '"',
+        "multiLine": multiline,
+        "columnNameOfCorruptRecord": "_ragged",
+        # A parser that skips unused columns can't notice surplus cells.
+        "columnPruning": False,
+    }
     text = union_all(
         [
-            reader(charset).csv(files, schema, header=True, enforceSchema=False)
+            spark.read.options(**options, encoding=charset).csv(files, schema)
             for charset, files in groups.items()
         ]
     )
-    return text.select(*(missing_to_null(named(name)).alias(name) for name in header))
+    # A ragged record that fills the last column has too many cells; shorter ones are padded.
+    fits = F.isnull("_ragged") | named(header[-1]).isNull()
+    complaint = F.concat(F.lit("a record is longer than the header: "), "_ragged")
+    checked = text.where(F.assert_true(fits, complaint).isNull())
+    return checked.select(*(missing_to_null(named(name)).alias(name) for name in header))
+
+
+def _first_record(spark: SparkSession, path: str, charset: str) -> list[str]:
+    lines = spark.read.text(path).where("value <> ''").select(F.col("value").cast("binary"))
+    start = b"\n".join(row.value for row in lines.take(_MAX_HEADER_LINES))
+    text = start.decode(charset, "replace").removeprefix("\ufeff")
+    if not text:
+        raise EmptyInputError(f"{path} has no header")
+    return next(csv.reader(io.StringIO(text)))
 
 
 def _read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, list[int]]:
