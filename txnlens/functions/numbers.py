@@ -31,8 +31,10 @@ def extract_number(text: Column) -> Column:
     would give a wrong amount. A double holds 308 whole digits at most.
     """
     remains = F.regexp_replace(text, r"[^\p{Nd}.\-]+", "")
-    plain = r"\A-?(?:0*[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++)\z"
-    return F.when(remains.rlike(plain), remains.cast("double"))
+    plain = r"-?(?:0*[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++)"
+    # Marking the rest as NaN uses the text once, which stays cheap when Spark inlines it.
+    marked = F.regexp_replace(remains, rf"\A(?!{plain}\z).*", "NaN")
+    return F.nanvl(marked.cast("double"), F.lit(None))
 
 
 def as_number(value: Column, data_type: DataType) -> Column:
@@ -44,12 +46,25 @@ def as_number(value: Column, data_type: DataType) -> Column:
     return parse_number(value) if is_text(data_type) else F.lit(None).cast("double")
 
 
+def _is_integer(cell: Column) -> Column:
+    return cell.rlike(r"\A *+[+-]?[0-9]++ *+\z") & cell.try_cast("bigint").isNotNull()
+
+
+def _is_decimal(cell: Column) -> Column:
+    return cell.rlike(rf"\A *+{NUMBER} *+\z")
+
+
+def _narrowest_kind(is_empty: Column, is_integer: Column, is_decimal: Column) -> Column:
+    return F.when(is_empty, 0).when(is_integer, 1).when(is_decimal, 2).otherwise(3)
+
+
 def cell_kind(cell: Column) -> Column:
     """The position in ``CELL_KINDS`` of the narrowest kind that fits a text cell."""
-    whole = F.when(cell.rlike(r"\A *+[+-]?[0-9]++ *+\z"), cell).try_cast("bigint")
-    return (
-        F.when(cell.isNull(), CELL_KINDS.index("empty"))
-        .when(whole.isNotNull(), CELL_KINDS.index("integer"))
-        .when(cell.rlike(rf"\A *+{NUMBER} *+\z"), CELL_KINDS.index("decimal"))
-        .otherwise(CELL_KINDS.index("text"))
+    return _narrowest_kind(cell.isNull(), _is_integer(cell), _is_decimal(cell))
+
+
+def common_kind(cells: Column) -> Column:
+    """The same for all of an array of non-null cells. Each test stops at its first misfit."""
+    return _narrowest_kind(
+        F.array_size(cells) == 0, F.forall(cells, _is_integer), F.forall(cells, _is_decimal)
     )

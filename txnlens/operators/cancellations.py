@@ -49,18 +49,19 @@ class CancellationRule:
         return keys.withColumn("_quantity", opposite).dropna().distinct()
 
 
-def drop_cancellation_pairs(
-    df: DataFrame, rule: CancellationRule = CancellationRule()
-) -> DataFrame:
-    """The rows that are neither cancellations nor undone by one."""
-    sales = rule.with_keys(df.where(~holds(rule.is_cancellation(df))))
-    return join_lookup(sales, rule.undone_keys(df), MATCH_KEYS, "left_anti").drop(*MATCH_KEYS)
-
-
 def flag_cancellation_pairs(
-    df: DataFrame, rule: CancellationRule, flag: str, among: Column
+    df: DataFrame, rule: CancellationRule, flag: str, among: Column | str = "true"
 ) -> DataFrame:
-    """Mark the rows instead of dropping them. Only cancellations ``among`` the rows undo sales."""
+    """Mark cancellations, and the sales undone by those of them that are ``among`` the rows."""
     undone = rule.undone_keys(df.where(among)).withColumn(flag, F.lit(True))
     flagged = join_lookup(rule.with_keys(df), undone, MATCH_KEYS).drop(*MATCH_KEYS)
     return flagged.withColumn(flag, holds(F.col(flag) | rule.is_cancellation(df)))
+
+
+def drop_cancellation_pairs(
+    df: DataFrame, rule: CancellationRule = CancellationRule()
+) -> DataFrame:
+    """The rows that are neither cancellations nor undone by one."""
+    # Spark would move an anti join below earlier steps and repeat their work inside its keys.
+    flagged = flag_cancellation_pairs(df, rule, "_cancelled")
+    return flagged.where("NOT _cancelled").drop("_cancelled")

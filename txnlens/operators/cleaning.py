@@ -4,9 +4,10 @@ These functions trust their arguments; ``plans.steps`` adds validation, skipping
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +79,28 @@ def count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("copies"))
 
 
+def _thin_copies(stream: DataFrame) -> DataFrame:
+    """Remove the copies that lie near each other, before any shuffle.
+
+    Unlike an aggregation, Spark's streaming deduplication has no such partial step, and would
+    send every copy of a much repeated row to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from sets.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def drop_duplicates(df: DataFrame, position: str | None = None) -> DataFrame:
-    """Keep one of identical rows. A ``position`` column isn't compared; its lowest value stays."""
+    """Keep one of identical rows, however far apart; null equals null.
+
+    A ``position`` column isn't compared. Its lowest value stays, or on a stream its first.
+    """
+    if df.isStreaming:
+        return _thin_copies(df).dropDuplicates([name for name in df.columns if name != position])
     if position is None:
         return df.distinct()
     others = [named(name) for name in df.columns if name != position]

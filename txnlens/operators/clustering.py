@@ -5,10 +5,9 @@ the segments and the same data always give the same groups. MLlib's DataFrame AP
 starting centres at random and offers no way to set them.
 """
 
-import json
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.operators.rfm import FIGURES, segment_position
@@ -29,8 +28,9 @@ Centres = dict[int, list[float]]
 
 def _points(customers: DataFrame) -> DataFrame:
     """Dated customers with their three axes standardized; a constant axis is 0."""
+    axes = {axis: F.expr(value) for axis, value in _AXES.items()}
     raw = customers.where("recency IS NOT NULL").withColumns(
-        {axis: F.expr(value) for axis, value in _AXES.items()}
+        {**axes, "segment_no": segment_position("segment") - 1}
     )
     moments = {}
     for axis in _AXES:
@@ -39,52 +39,50 @@ def _points(customers: DataFrame) -> DataFrame:
     return with_group_totals(raw, (), moments).selectExpr(
         "customer_id",
         *FIGURES,
-        "segment",
+        "segment_no",
         *(f"zeroifnull(({axis} - {axis}_mean) / {axis}_deviation) AS {axis}" for axis in _AXES),
     )
 
 
-def _nearest(centres: Centres) -> Column:
-    """The number of the nearest centre, the lowest among equals.
+def _nearest(centres: Centres) -> str:
+    """SQL for the number of the nearest centre, the lowest among equals.
 
-    The centres are one array constant, so every pass runs the same compiled code.
+    The nearest centre c has the highest p.c - c.c / 2, which is linear in the point p.
     """
-    absent = [1e100] * len(_AXES)
-    flat = json.dumps([value for no in range(_CLUSTERS) for value in centres.get(no, absent)])
-    constant = f"from_json('{flat}', 'array<double>')"
-    distances = (
-        " + ".join(
-            f"pow({axis} - {constant}[{no * len(_AXES) + index}], 2)"
-            for index, axis in enumerate(_AXES)
-        )
-        for no in range(_CLUSTERS)
-    )
-    ranked = ", ".join(f"named_struct('far', {far}, 'no', {no})" for no, far in enumerate(distances))
-    return F.expr(f"least({ranked}).no")
+
+    def closeness(centre: list[float]) -> str:
+        products = " + ".join(f"{axis} * {value!r}D" for axis, value in zip(_AXES, centre))
+        return f"{products} - {sum(value * value for value in centre) / 2!r}D"
+
+    scores = (closeness(centres[no]) if no in centres else "NULL" for no in range(_CLUSTERS))
+    listed = f"cast(array({', '.join(scores)}) AS array<double>)"
+    return f"int(array_position({listed}, array_max({listed}))) - 1"
 
 
 def refine_segments(
-    customers: DataFrame, tolerance: float = 0.01, max_passes: int = 200
+    customers: DataFrame, tolerance: float = 0.02, max_passes: int = 200
 ) -> DataFrame:
     """Give every dated customer a ``cluster_no`` from 0 to 7.
 
-    Customers are regrouped until at most the fraction ``tolerance`` of them has a centre nearer
+    Customers are regrouped until less than the fraction ``tolerance`` of them has a centre nearer
     than their own. Each pass is one aggregation that returns eight rows.
     """
     points = materialize(_points(customers))
-    grouping = earlier = segment_position("segment") - 1
+    summary = (
+        F.array(*map(F.avg, _AXES)).alias("centre"),
+        F.count("*").alias("members"),
+        F.expr("count_if(no <> earlier) AS moved"),
+    )
+    grouping = earlier = "segment_no"
     for pass_no in range(max_passes):
-        groups = points.groupBy(grouping.alias("no")).agg(
-            F.array(*map(F.avg, _AXES)).alias("centre"),
-            F.count("*").alias("members"),
-            F.count_if(grouping != earlier).alias("moved"),
-        ).collect()
-        moved, members = sum(g.moved for g in groups), sum(g.members for g in groups)
+        regrouped = points.selectExpr(*_AXES, f"{grouping} AS no", f"{earlier} AS earlier")
+        groups = regrouped.groupBy("no").agg(*summary).collect()
+        members, moved = sum(g.members for g in groups), sum(g.moved for g in groups)
         # The segments themselves are never the answer: they may separate equal points.
-        if pass_no > 1 and moved <= tolerance * members:
+        if not members or (pass_no > 1 and moved < tolerance * members):
             logger.info("clusters settled after %d passes", pass_no)
             break
         earlier, grouping = grouping, _nearest({group.no: group.centre for group in groups})
     else:
         logger.warning("clusters haven't settled after %d passes", max_passes)
-    return points.select("customer_id", *FIGURES, earlier.alias("cluster_no"))
+    return points.selectExpr("customer_id", *FIGURES, f"{earlier} AS cluster_no")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAMES, is_number
-from txnlens.functions.text import squeeze, strip
+from txnlens.functions.text import squeeze
 from txnlens.operators.dates import date_text, read_dates, with_day_order
 
 # Full-width digits and punctuation, and their ASCII forms.
@@ -85,7 +85,10 @@ def read_free_form_dates(
     """
     text, day_first, respelled = date_text(column), F.col("_day_first"), F.col("_respelled")
     strict = read_dates(with_day_order(df, text, by), text, "_strict", day_first, "_strict_rule")
-    retried = strict.withColumn("_respelled", respell(F.when(F.isnull("_strict"), text)))
+    # Inside ``transform``, the long chain of rewrites stays out of the generated loop, which would
+    # otherwise grow too large for the JVM to compile.
+    failed = F.when(F.isnull("_strict"), F.array(text))
+    retried = strict.withColumn("_respelled", F.transform(failed, respell)[0])
     # What is left of "Monday the 5th" isn't day 5 of a spreadsheet.
     both = read_dates(retried, F.when(~is_number(respelled), respelled), "_free", day_first)
     return both.withColumns(

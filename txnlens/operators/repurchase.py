@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from txnlens.functions.money import to_cents
 from txnlens.operators import rfm
 from txnlens.operators.mapping import require_ready
-from txnlens.operators.scale import with_group_totals
 from txnlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 HORIZON_DAYS = 90
 
+_PERIODS_BACK = (2, 1)
 _FEATURES = ("sqrt(recency)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
 # Probabilities are grouped into this many steps to measure the model's quality.
 _PROBABILITY_STEPS = 10_000
@@ -50,39 +50,37 @@ class Backtest:
     brier_score: float | None
 
 
-def _snapshots(lines: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+def _snapshots(lines: DataFrame, days: int) -> list[DataFrame]:
     """Figures and next period's outcome two periods and one period before the end, in one scan."""
     dated = lines.where("invoice_date IS NOT NULL")
     end, period = dated.agg(F.max("invoice_date")).scalar(), F.make_dt_interval(F.lit(days))
-    date, periods_back = F.col("invoice_date"), F.col("periods_back")
-    age = F.when(date > end - period, 0).when(date > end - period * 2, 1).otherwise(2)
-    orders = dated.withColumn("age", age).groupBy("customer_id", "invoice_no", "age").agg(
-        F.max(date).alias("seen"),
-        F.sum(to_cents(F.col("total_price"))).alias("cents"),
-        F.bool_or(F.col("quantity") > 0).alias("bought"),
+    date = F.col("invoice_date")
+    aged = dated.withColumns(
+        {
+            "age": F.when(date > end - period, 0).when(date > end - period * 2, 1).otherwise(2),
+            "cents": to_cents(F.col("total_price")),
+        }
     )
-
-    def known(column: str) -> Column:
-        return F.when(F.col("age") >= periods_back, F.col(column))
-
-    totals = materialize(
-        orders.withColumn("periods_back", F.explode(F.lit([1, 2])))
-        .groupBy("periods_back", "customer_id")
-        .agg(
-            F.max(known("seen")).alias("last_seen"),
-            F.count_distinct(known("invoice_no")).alias("frequency"),
-            F.sum(known("cents")).alias("cents"),
-            (F.count_if(F.col("bought") & (F.col("age") == periods_back - 1)) > 0).alias("bought_again"),
+    per_order, per_customer = [], []
+    for back in _PERIODS_BACK:
+        per_order += [
+            f"max(if(age >= {back}, invoice_date, NULL)) AS seen_{back}",
+            f"sum(if(age >= {back}, cents, NULL)) AS cents_{back}",
+            f"count_if(age = {back - 1} AND quantity > 0) AS later_{back}",
+        ]
+        per_customer.append(
+            f"""struct(max(seen_{back}) AS last_seen, count(invoice_no, seen_{back}) AS frequency,
+                       sum(cents_{back}) AS cents, sum(later_{back}) > 0 AS bought_again
+                ) AS totals_{back}"""
         )
-        .where("last_seen IS NOT NULL")
-    )
+    orders = aged.groupBy("customer_id", "invoice_no").agg(*map(F.expr, per_order))
+    totals = materialize(orders.groupBy("customer_id").agg(*map(F.expr, per_customer)))
 
     def snapshot(back: int) -> DataFrame:
-        then = with_group_totals(totals.where(periods_back == back), (), {"latest": F.max("last_seen")})
-        figures = rfm.with_figures(then.where("customer_id IS NOT NULL"))
-        return figures.select("customer_id", *rfm.FIGURES, "bought_again")
+        then = totals.select("customer_id", f"totals_{back}.*").where("last_seen IS NOT NULL")
+        return rfm.customer_figures(then).select("customer_id", *rfm.FIGURES, "bought_again")
 
-    return snapshot(2), snapshot(1)
+    return [snapshot(back) for back in _PERIODS_BACK]
 
 
 def fit(examples: DataFrame) -> RepurchaseModel:

@@ -67,7 +67,7 @@ def with_figures(totals: DataFrame) -> DataFrame:
 
 def customer_figures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three figures per customer. Guests set the latest date too, but aren't customers."""
-    dated = with_group_totals(materialize(totals), by, {"latest": F.max("last_seen")})
+    dated = with_group_totals(totals, by, {"latest": F.max("last_seen")})
     return with_figures(dated.where("customer_id IS NOT NULL"))
 
 
@@ -88,7 +88,7 @@ def score_figures(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def score_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Segment customers from ``customer_totals``, however these were kept up to date."""
-    return score_figures(customer_figures(totals, by), by)
+    return score_figures(customer_figures(materialize(totals), by), by)
 
 
 def segment_customers(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -28,19 +28,24 @@ def _bytes_of(value: Column, data_type: T.DataType) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
 ) -> DataFrame:
     """Join a table with one row per key onto rows whose keys may be skewed.
 
-    The lookup is computed now and measured. Within ``spark.txnlens.broadcastLimitBytes`` it is
-    broadcast and the rows aren't shuffled at all; beyond it, both sides are shuffled with the
-    hot keys split over many tasks. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is measured now, and checkpointed on the way unless it is ``stored`` already. Within
+    ``spark.txnlens.broadcastLimitBytes`` it is broadcast and the rows aren't shuffled at all;
+    beyond it, both sides are shuffled with the hot keys split over many tasks. ``how`` is inner,
+    left, left_semi or left_anti.
     """
-    size = Observation()
-    row_bytes = _bytes_of(F.struct("*"), lookup.schema)
-    lookup = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")))
+    size = F.sum(_bytes_of(F.struct("*"), lookup.schema)).alias("bytes")
+    if stored:
+        measured = lookup.agg(size).first()
+    else:
+        observation = Observation()
+        lookup = materialize(lookup.observe(observation, size))
+        measured = observation.get
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if (size.get["bytes"] or 0) <= limit:
+    if (measured["bytes"] or 0) <= limit:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = salted_join(rows, lookup, keys, how)

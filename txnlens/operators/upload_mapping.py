@@ -5,6 +5,7 @@ Every file has its own header, so a mapping is data here: columns on the file's
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from txnlens.functions.numbers import extract_number, finite
 from txnlens.operators.dates import convert_date, read_dates
 from txnlens.operators.mapping import NAME_SEPARATORS, Aliases, name_rules
 from txnlens.operators.scale import join_lookup
-from txnlens.sources.uploads import cell_at, files_of, inferred_type, records_of
+from txnlens.sources.uploads import (
+    cell_at,
+    column_at,
+    files_of,
+    inferred_type,
+    records_of,
+    type_evidence,
+)
 
 # Rules claim columns in turn: one whose field is still open takes the leftmost free column that
 # it fits. Column numbers count from 1.
@@ -123,20 +131,28 @@ def confirm(suggested: DataFrame, choices: DataFrame | None = None) -> DataFrame
     )
 
 
-def _per_field(df: DataFrame, fields=FIELDS) -> DataFrame:
-    """Each row once per field, with ``standard_field``, its ``_slot`` and its ``source_column``."""
-    slots = F.explode(F.lit([FIELDS.index(field) for field in fields]))
-    return df.withColumn("_slot", slots).withColumns(
-        {
-            "standard_field": F.lit(list(FIELDS))[F.col("_slot")],
-            "source_column": F.expr("sources[_slot]"),
-        }
-    )
+def _per_field(files: DataFrame) -> DataFrame:
+    """Each loaded file once per field, with ``_slot``, ``standard_field`` and ``source_column``."""
+    slots = F.posexplode("sources").alias("_slot", "source_column")
+    fields = files.where("load_status = 'ok'").select("*", slots)
+    return fields.withColumn("standard_field", F.expr(f"array{FIELDS}[_slot]"))
+
+
+def _mapped_values(confirmed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each block once per field, with the non-null cells of that field's column in ``_values``."""
 
+    def column(field: Column) -> Column:
+        slot = F.array_position(F.expr(f"array{FIELDS}"), field).cast("int") - 1
+        index = F.col("source_indexes")[slot]
+        return F.struct(
+            field.alias("standard_field"),
+            F.col("sources")[slot].alias("source_column"),
+            index.alias("_index"),
+            F.array_compact(column_at(index)).alias("_values"),
+        )
 
-def _mapped_cells(confirmed: DataFrame, fields=FIELDS) -> DataFrame:
-    cells = _per_field(records_of(confirmed), fields)
-    return cells.withColumn("cell", cell_at("record", F.expr("source_indexes[_slot]")))
+    columns = F.inline(F.transform(F.lit(list(fields)), column))
+    return confirmed.where("load_status = 'ok'").select("*", columns)
 
 
 def suggestion_report(suggested: DataFrame) -> DataFrame:
@@ -146,7 +162,7 @@ def suggestion_report(suggested: DataFrame) -> DataFrame:
         .when(F.col("standard_field").isin(*DISPENSABLE_FIELDS), "missing_optional")
         .otherwise("to_map")
     )
-    return _per_field(files_of(suggested).where("load_status = 'ok'")).select(
+    return _per_field(files_of(suggested)).select(
         "file_id",
         "standard_field",
         "source_column",
@@ -157,7 +173,7 @@ def suggestion_report(suggested: DataFrame) -> DataFrame:
 
 def confirmation_report(confirmed: DataFrame) -> DataFrame:
     """For every loaded file and field: the final column, and what is wrong with the mapping."""
-    return _per_field(files_of(confirmed).where("load_status = 'ok'")).select(
+    return _per_field(files_of(confirmed)).select(
         "file_id",
         "standard_field",
         "source_column",
@@ -182,57 +198,61 @@ def mapping_summary(confirmed: DataFrame) -> DataFrame:
 
 def mapping_profile(confirmed: DataFrame) -> DataFrame:
     """For every mapped field: a sample and how many cells are usable, to expose wrong mappings."""
-    field, cell = F.col("standard_field"), F.col("cell")
+    field = F.col("standard_field")
     is_date = field == "InvoiceDate"
-    cells = _mapped_cells(confirmed).where("source_column IS NOT NULL")
+    numbers = F.filter("_values", lambda cell: extract_number(cell).isNotNull())
+    columns = _mapped_values(confirmed, FIELDS).where("source_column IS NOT NULL")
+    # A block's dates become rows of their own for parsing; any other column stays one row.
+    pieces = columns.withColumns(
+        {
+            "_sample": F.get("_values", 0),
+            "_filled": F.array_size("_values"),
+            "_numbers": F.when(field.isin(*NUMERIC_FIELDS), F.array_size(numbers)),
+        }
+    ).withColumn("_text", F.explode_outer(F.when(is_date, F.col("_values"))))
     # The day order decides which date a text means, not whether it is one.
-    cells = read_dates(cells, F.when(is_date, cell), "_date")
-    usable = (
-        F.when(is_date, F.isnotnull("_date"))
-        .when(field.isin(*NUMERIC_FIELDS), extract_number(cell).isNotNull())
-        .otherwise(cell.isNotNull())
-    )
-    return cells.groupBy("file_id", "standard_field", "source_column").agg(
-        F.min_by(cell, F.when(cell.isNotNull(), F.col("row_no"))).alias("first_sample"),
-        F.count("*").alias("row_count"),
-        F.count_if(cell.isNull()).alias("null_count"),
-        F.count_if(usable).alias("usable_count"),
+    parsed = read_dates(pieces, F.col("_text"), "_date")
+    filled = F.when(is_date, F.count("_text")).otherwise(F.sum("_filled"))
+    usable = F.when(is_date, F.count("_date")).otherwise(F.sum(F.coalesce("_numbers", "_filled")))
+    return parsed.groupBy("file_id", "standard_field", "source_column").agg(
+        F.expr("min_by(_sample, if(_filled > 0, first_row_no, NULL)) AS first_sample"),
+        F.max("row_count").alias("row_count"),
+        (F.max("row_count") - filled).alias("null_count"),
+        usable.alias("usable_count"),
     )
 
 
 def analysis_readiness(confirmed: DataFrame) -> DataFrame:
     """For every loaded file and analysis: the missing fields and the column to convert first."""
 
-    def column_type(field: str) -> Column:
-        index = F.col("source_indexes")[FIELDS.index(field)]
-        return inferred_type(cell_at("record", index), F.get("date_cells", index)).alias(field)
-
     def is_met(need: str) -> str:
         if need == "TotalPrice":
             return "(money_source IS NOT NULL)"
         return "(" + " OR ".join(map(_mapped, need.split("|"))) + ")"
 
-    def is_mistyped(field: str) -> str:
-        fitting = "'timestamp'" if field == "InvoiceDate" else "'integer', 'decimal', 'empty'"
-        return f"{_mapped(field)} AND {field} NOT IN ({fitting})"
-
     def verdict(analysis: str, needs: tuple[str, ...]) -> str:
         unmet = ", ".join(f"if({is_met(need)}, NULL, '{need}')" for need in needs)
-        mistyped = " ".join(f"WHEN {is_mistyped(f)} THEN '{f}'" for f in TYPED_FIELDS if f in needs)
+        checked = tuple(field for field in TYPED_FIELDS if field in needs)
         return f"""struct('{analysis}' AS analysis, concat_ws(',', {unmet}) AS missing_fields,
-                          CASE {mistyped} END AS convert_first)"""
+                          get(array_intersect(array{checked}, _mistyped), 0) AS convert_first)"""
 
+    fits = """source_column IS NULL OR if(standard_field = 'InvoiceDate', _type = 'timestamp',
+                                          _type IN ('integer', 'decimal', 'empty'))"""
     verdicts = ", ".join(verdict(analysis, needs) for analysis, needs in ANALYSIS_NEEDS.items())
+    file = ("file_id", "sources", "money_source")
     return (
-        records_of(confirmed)
-        .groupBy("file_id", "sources", "money_source")
-        .agg(*map(column_type, TYPED_FIELDS))
+        _mapped_values(confirmed, TYPED_FIELDS)
+        .withColumns(type_evidence(F.col("_values"), F.col("_index")))
+        .groupBy(*file, "standard_field", "source_column")
+        .agg(inferred_type().alias("_type"))
+        .groupBy(*file)
+        .agg(F.expr(f"collect_list(if({fits}, NULL, standard_field)) AS _mistyped"))
         .selectExpr("file_id", f"inline(array({verdicts}))")
         .withColumn("is_ready", F.expr("missing_fields = '' AND convert_first IS NULL"))
     )
 
 
-def standardize(confirmed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def standardize(confirmed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The standard lines of all accepted files, with the file columns named in ``keep``.
 
     Each file is one export with its own day order. Its unmapped cells are in ``other_columns``.

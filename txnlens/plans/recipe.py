@@ -164,12 +164,12 @@ class Recipe:
     def _chain(
         self, df: DataFrame, take: Callable[[DataFrame, Step, int], DataFrame]
     ) -> DataFrame:
-        shuffled = False
+        pending = []
         for step_no, step in self.runnable(column_types(df)).items():
-            if shuffled and step.rereads_input:
-                df, shuffled = materialize(df), False
+            if any(map(step.would_repeat, pending)):
+                df, pending = materialize(df), []
             df = take(df, step, step_no)
-            shuffled |= step.shuffles
+            pending.append(step)
         return df
 
     def _log(self, totals: Mapping[str, object]) -> CleaningLog:

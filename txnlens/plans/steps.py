@@ -67,10 +67,6 @@ def _blank(what: str, value: object) -> str | None:
 class Step(ABC):
     """One use of a cleaning tool."""
 
-    shuffles = False
-    # Whether the step runs a query over all of its input before it passes the rows on.
-    rereads_input = False
-
     @property
     def tool(self) -> str:
         """The name under which sessions record the step, such as ``drop_by_text``."""
@@ -80,6 +76,10 @@ class Step(ABC):
         """Why the step can't run on a table with these columns, or None if it can."""
         return None
 
+    def would_repeat(self, earlier: "Step") -> bool:
+        """Whether this step reads its input twice, so that an earlier step would shuffle twice."""
+        return False
+
     def ignored_columns(self, types: ColumnTypes) -> list[str]:
         """Absent columns that the step does without."""
         return []
@@ -128,7 +128,6 @@ class DropDuplicates(Step):
     """Keep one of identical rows: the one with the lowest ``position``, if that is given."""
 
     position: str | None = None
-    shuffles = True
 
     def obstacle(self, types):
         return _absent([self.position] if self.position else [], types)
@@ -268,10 +267,10 @@ class ConvertDate(Step):
     day_first: bool | None = None
     by: Sequence[str] = ()
 
-    @property
-    def rereads_input(self):
-        # The vote of a whole table is a subquery, which shares the shuffles of the main query.
-        return self.day_first is None and bool(self.by)
+    def would_repeat(self, earlier):
+        # A whole table's vote is a subquery, which shares a shuffle if it needs all of its columns.
+        inferred = self.day_first is None and isinstance(earlier, DropDuplicates)
+        return inferred and bool(self.by or earlier.position)
 
     def obstacle(self, types):
         if is_temporal(types.get(self.column)):
@@ -335,23 +334,25 @@ class Check(Step):
         return traced
 
 
+class _RowCheck(Check):
+    def would_repeat(self, earlier):
+        return isinstance(earlier, DropDuplicates)
+
+
 @dataclass(frozen=True)
-class ExpectNoRepeats(Check):
+class ExpectNoRepeats(_RowCheck):
     """No two rows are identical."""
 
-    rereads_input = True
-
     def violation(self, df):
         repeated = cleaning.count_copies(df).where("copies > 1")
         return None if repeated.isEmpty() else "rows repeat; add a drop_duplicates step"
 
 
 @dataclass(frozen=True)
-class ExpectPositive(Check):
+class ExpectPositive(_RowCheck):
     """No number in the column is zero or negative."""
 
     column: str
-    rereads_input = True
 
     def violation(self, df):
         if absent := _absent([self.column], column_types(df)):

@@ -22,14 +22,14 @@ def _cells(spark: SparkSession, sf_dir: str, file_format: str) -> DataFrame:
     return cells.select("file_id", "row_no", "column_no", "column_name", "cell")
 
 
-def _suggested(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _suggested(spark: SparkSession, sf_dir: str, with_records: bool = False) -> DataFrame:
     aliases = load_aliases(load_table(spark, sf_dir, "field_aliases"))
-    return upload_mapping.suggest(uploads.read_blocks(_files(spark, sf_dir)), aliases)
+    return upload_mapping.suggest(uploads.read_blocks(_files(spark, sf_dir), with_records), aliases)
 
 
-def _confirmed(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _confirmed(spark: SparkSession, sf_dir: str, with_records: bool = False) -> DataFrame:
     choices = load_table(spark, sf_dir, "mapping_choices")
-    return upload_mapping.confirm(_suggested(spark, sf_dir), choices)
+    return upload_mapping.confirm(_suggested(spark, sf_dir, with_records), choices)
 
 
 def csv_encoding_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def workbook_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upload_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each upload loads, with its format, size and shape."""
-    return uploads.files_of(uploads.read_blocks(_files(spark, sf_dir))).select(
+    return uploads.files_of(uploads.read_blocks(_files(spark, sf_dir), with_records=False)).select(
         "file_id", "file_format", "size_bytes", "load_status", "row_count", "column_count"
     )
 
@@ -76,12 +76,12 @@ def mapping_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mapping_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample and the usable cells of each mapped field, in which wrong mappings stand out."""
-    return upload_mapping.mapping_profile(_confirmed(spark, sf_dir))
+    return upload_mapping.mapping_profile(_confirmed(spark, sf_dir, with_records=True))
 
 
 def analysis_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which analyses each upload is ready for, and what to map or convert for the others."""
-    return upload_mapping.analysis_readiness(_confirmed(spark, sf_dir))
+    return upload_mapping.analysis_readiness(_confirmed(spark, sf_dir, with_records=True))
 
 
 def upload_ingest(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

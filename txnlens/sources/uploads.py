@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txnlens.functions.numbers import CELL_KINDS, cell_kind
+from txnlens.functions.numbers import CELL_KINDS, common_kind
 from txnlens.functions.text import missing_to_null
 from txnlens.operators.cleaning import PREVIEW_ROWS
 from txnlens.operators.scale import spread
@@ -48,7 +48,7 @@ def folder_as_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _blocks_of(upload: dict) -> Iterator[dict]:
+def _blocks_of(upload: dict, with_records: bool) -> Iterator[dict]:
     content, kind = upload.pop("file_bytes"), upload["file_format"]
     block = upload | {"first_row_no": 1, "records": []}
     if kind is None:
@@ -68,16 +68,20 @@ def _blocks_of(upload: dict) -> Iterator[dict]:
         return
     status = "ok" if records else "empty"
     block |= {"load_status": status, "header": header, "row_count": len(records)}
-    for start in range(0, len(records) or 1, RECORDS_PER_BLOCK):
+    if not (records and with_records):
+        yield block
+        return
+    for start in range(0, len(records), RECORDS_PER_BLOCK):
         run = records[start : start + RECORDS_PER_BLOCK]
         yield block | {"first_row_no": start + 1, "records": run}
 
 
-def read_blocks(uploads: DataFrame) -> DataFrame:
+def read_blocks(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     """Parse every upload into blocks. Columns other than ``file_bytes`` are passed on.
 
     ``load_status`` is ok, empty (only a header), unreadable or unsupported; ``load_error`` says
-    why a file didn't load. A bad file never stops the others.
+    why a file didn't load. A bad file never stops the others. Without ``with_records``, files are
+    still read to the end, but each gives one block that holds no records.
     """
     files = spread(uploads).withColumns(
         {
@@ -90,7 +94,8 @@ def read_blocks(uploads: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, records = [], 0
-        for block in (b for batch in batches for f in batch.to_pylist() for b in _blocks_of(f)):
+        arrived = (upload for batch in batches for upload in batch.to_pylist())
+        for block in (block for upload in arrived for block in _blocks_of(upload, with_records)):
             pending.append(block)
             records += len(block["records"]) + 1
             if records >= _RECORDS_PER_BATCH:
@@ -133,20 +138,50 @@ def cells_of(blocks: DataFrame) -> DataFrame:
     )
 
 
-def inferred_type(cell: Column, date_cells: Column) -> Column:
-    """Aggregate over a column's cells: empty, timestamp, integer, decimal or text."""
-    all_dates = (F.count(cell) > 0) & (F.count(cell) == F.max(date_cells))
-    return F.when(all_dates, "timestamp").otherwise(F.lit(list(CELL_KINDS))[F.max(cell_kind(cell))])
+def column_at(index: Column) -> Column:
+    """A block's cells of one column, in order."""
+    return F.transform("records", lambda record: cell_at(record, index))
+
+
+def type_evidence(filled: Column, index: Column) -> dict[str, Column]:
+    """What a block's non-null cells of one column say about its type, for ``inferred_type``."""
+    return {
+        "_kind": common_kind(filled),
+        "_filled": F.array_size(filled),
+        "_dates": F.get("date_cells", index),
+    }
+
+
+def inferred_type() -> Column:
+    """Aggregate over a column's ``type_evidence``: empty, timestamp, integer, decimal or text."""
+    return F.expr(
+        f"if(sum(_filled) = nullif(max(_dates), 0), 'timestamp', array{CELL_KINDS}[max(_kind)])"
+    )
 
 
 def column_profiles(blocks: DataFrame) -> DataFrame:
-    """For every column of every file with rows: its type, its nulls and its first cells."""
-    cell, index = F.col("cell"), F.col("column_no") - 1
-    early = F.when(F.col("row_no") <= PREVIEW_ROWS, F.struct("row_no", cell))
-    return cells_of(blocks).groupBy("file_id", "column_no", "column_name").agg(
-        inferred_type(cell, F.get("date_cells", index)).alias("inferred_type"),
-        F.count_if(cell.isNull()).alias("null_count"),
-        F.sort_array(F.collect_list(early))["cell"].alias("preview"),
+    """For every column of every file with rows: its type, its nulls and its first cells.
+
+    Each block is summed up where it lies, so only one small row per column is shuffled.
+    """
+    columns = F.transform(
+        "header",
+        lambda name, index: F.struct(
+            index.alias("_index"), name.alias("column_name"), column_at(index).alias("_cells")
+        ),
+    )
+    preview = F.when(F.col("first_row_no") == 1, F.slice("_cells", 1, PREVIEW_ROWS))
+    return (
+        blocks.where("load_status = 'ok'")
+        .select("file_id", "first_row_no", "row_count", "date_cells", F.inline(columns))
+        .withColumn("_values", F.array_compact("_cells"))
+        .withColumns({**type_evidence(F.col("_values"), F.col("_index")), "preview": preview})
+        .groupBy("file_id", (F.col("_index") + 1).alias("column_no"), "column_name")
+        .agg(
+            inferred_type().alias("inferred_type"),
+            (F.max("row_count") - F.sum("_filled")).alias("null_count"),
+            F.max("preview").alias("preview"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.calendar import week_slot
 from txnlens.functions.money import sum_cents
 from txnlens.operators import products, rfm, sales
+from txnlens.operators.cleaning import drop_duplicates
 from txnlens.operators.scale import union_all
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import publish_table, read_table
@@ -39,7 +40,7 @@ class WeekdayHourOrders(PublishingJob):
 
     def transform(self, stream):
         orders = stream.select(week_slot("invoice_date").alias("slot"), "invoice_no").dropna()
-        return orders.dropDuplicates().groupBy("slot").agg(F.count("*").alias("order_count"))
+        return drop_duplicates(orders).groupBy("slot").agg(F.count("*").alias("order_count"))
 
     def commit(self, batch, batch_id):
         publish_table(sales.fill_week(batch), self.result_root, batch_id=batch_id)
@@ -83,7 +84,7 @@ class CustomerSegments(PublishingJob):
 
     def transform(self, stream):
         # State has one entry per invoice, not a set per customer, so no account outgrows a task.
-        new_invoices = stream.select("customer_id", "invoice_no").dropna().dropDuplicates()
+        new_invoices = drop_duplicates(stream.select("customer_id", "invoice_no").dropna())
         spending = stream.select("customer_id", "invoice_date", "total_price")
         return union_all([spending, new_invoices]).groupBy("customer_id").agg(
             F.max("invoice_date").alias("last_seen"),

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from txnlens.operators.cancellations import MATCH_KEYS, CancellationRule
-from txnlens.operators.cleaning import holds
+from txnlens.operators.cleaning import drop_duplicates, holds
 from txnlens.operators.mapping import FieldMapping, to_standard, validate_mapping
 from txnlens.operators.scale import join_lookup
 from txnlens.plans.recipe import Recipe
@@ -54,14 +54,14 @@ class StandingSales(PublishingJob):
         self.sales = KeyedTable(spark, self.result_root, MATCH_KEYS)
 
     def transform(self, stream):
-        return stream.dropDuplicates()
+        return drop_duplicates(stream)
 
     def commit(self, batch, batch_id):
         batch = materialize(batch)
         newly_undone = self.rule.undone_keys(batch)
         self.undone.append(newly_undone, batch_id)
         sales = self.rule.with_keys(batch.where(~holds(self.rule.is_cancellation(batch))))
-        standing = join_lookup(sales, self.undone.read(), MATCH_KEYS, "left_anti")
+        standing = join_lookup(sales, self.undone.read(), MATCH_KEYS, "left_anti", stored=True)
         self.sales.amend(add=standing, delete=newly_undone, batch_id=batch_id)
 
     def result(self):

@@ -38,13 +38,13 @@ class UploadIngest(PublishingJob):
 
     def commit(self, batch, batch_id):
         examined = examine(batch, self.choices, self.aliases)
-        self.load_log.append(load_log(examined).withColumn("batch_id", F.lit(batch_id)), batch_id)
-        latest = F.max(F.struct("uploaded_at", "file_id", "batch_id")).alias("latest")
+        arrived = load_log(examined).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.load_log.append(arrived, batch_id)
+        accepted = self.load_log.read().where("problem IS NULL")
         winners = (
-            self.load_log.read()
-            .where("problem IS NULL")
+            join_lookup(accepted, arrived.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
             .groupBy(*FILE_KEY)
-            .agg(latest)
+            .agg(F.max(F.struct("uploaded_at", "file_id", "batch_id")).alias("latest"))
             .where(F.col("latest.batch_id") == batch_id)
             .select("latest.file_id")
         )
