@@ -90,8 +90,8 @@ def convert_dates(values: list, day_first: bool | None = None) -> list[datetime
         votes = [re.match(r"(\d\d?)[/-](\d\d?)[/-]\d{2,4}(\D|$)", text) for text in texts]
         day_first = sum((int(vote[1]) > 12) - (int(vote[2]) > 12) for vote in votes if vote) > 0
     found = {
-        text: _numeric_date(Fraction(text)) if NUMBER.fullmatch(text) else _written_date(text, day_first)
-        for text in set(texts)
+        t: _numeric_date(Fraction(t)) if NUMBER.fullmatch(t) else _written_date(t, day_first)
+        for t in set(texts)
     }
     first, end = datetime(1677, 9, 21), datetime(2262, 4, 12)
     return [found[text] if found[text] and first <= found[text] < end else None for text in texts]
@@ -124,7 +124,7 @@ class Upload:
     def _csv(self) -> list[list]:
         for self.encoding in ("utf-8-sig", "gbk", "latin-1"):
             self.text = self.file_bytes.decode(self.encoding, "replace")
-            if "�" not in self.text:
+            if "\ufffd" not in self.text:
                 break
         records, cells, state = [], [""], "line start"
         for piece in re.findall(r"\r\n|.", self.text + "\n", re.DOTALL):
@@ -150,7 +150,9 @@ class Upload:
 
         try:
             archive = zipfile.ZipFile(io.BytesIO(self.file_bytes))
-            parts = {name.split("/")[-1]: archive.read(name).decode() for name in archive.namelist()}
+            parts = {
+                name.split("/")[-1]: archive.read(name).decode() for name in archive.namelist()
+            }
             link = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
             sheet = parts[re.search(rf'"{link}"[^>]*/(\w+\.xml)', parts["workbook.xml.rels"])[1]]
         except (zipfile.BadZipFile, KeyError):

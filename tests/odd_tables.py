@@ -26,7 +26,7 @@ TIMES = [
     datetime(2024, 3, 10, 2, 30),
 ]
 DATE_TEXTS = [
-    None, "", " 　", "soon", "10:30", "1/2/2024", "1/2/2024 0:00", "13/2/2024 9:05",
+    None, "", " \u3000", "soon", "10:30", "1/2/2024", "1/2/2024 0:00", "13/2/2024 9:05",
     "2/13/2024 9:05:07", "31/31/2024", "2-3-2024", "2/3-2024", "2/30/2024", "3/10/2024 2:30",
     "2024-03-10 02:30:00", "2024-03-10T02:30:00.1234567", "2024.1.5", "2024/1/5 7:00", "2024-7",
     "2024-01-01T00:30+08:00", "2024-01-01 23:00:00-03:30", "2024-01-01T08:00Z", "2024-01-01 24:00",
@@ -40,7 +40,7 @@ NUMBER_TEXTS = [
     None, "", " ", "0", "1", "2", "-1", "-2", " 5 ", "\t3\n", "2.0", "1e3", ".5", "5.", "5d", "NaN",
     "1,200", "$-3.00", "￥1,234.50", "(12.50)", "3 pcs", "10-15", "1.2.3", "１２.５", "\xa02", "0.005",
 ]
-NAMES = [None, "", " ", "Mug", " Mug　", "mug", "Tea  Tin", "Ｚ", "😀", 'a "b",\nc', "NA"]
+NAMES = [None, "", " ", "Mug", " Mug\u3000", "mug", "Tea  Tin", "Ｚ", "😀", 'a "b",\nc', "NA"]
 
 
 def _lines(rng: random.Random, dates: list, invoices: list) -> list[tuple]:
@@ -168,13 +168,16 @@ def _uploads() -> list[tuple]:
     long_file = header + "".join(f"\nc{n % 7},i{n},1/2/2024,{n},0.1" for n in range(2500))
     files = [
         ("a.csv", f'{header},note\r\nc,i,13/1/2024,2,"$1,200","x ""y""\r\nz"\r\n\r\nc,NA,2/1/2024'),
-        ("a.csv", f"﻿{header}\nc,i,2/1/2024, 3 ,1e3\n,,,,\n \n"),
+        ("a.csv", f"\ufeff{header}\nc,i,2/1/2024, 3 ,1e3\n,,,,\n \n"),
         ("A.CSV", "会员卡号,单号,下单时间,金额\n甲,1,20240105,￥5.5".encode("gbk")),
         ("a.csv", "N° commande,Acheteur,Date,Prix\n1,Zoé,5-Jan-2024,3".encode("latin-1")),
         ("long.csv", long_file + "\nc,i,31/1/2024,many,1"),
         ("swap.csv", "CustomerID,InvoiceNo,InvoiceDate,Quantity,UnitPrice,TotalPrice\nc,i,0,2,7,9"),
         ("twice.csv", f"{header},Price\nc,i,2024,1,2,3"),
-        ("alike.csv", "id,_,,order_no,Order No,my invoice date,total\nc,,,1,2,2024,9223372036854775808"),
+        (
+            "alike.csv",
+            "id,_,,order_no,Order No,my invoice date,total\nc,,,1,2,2024,9223372036854775808",
+        ),
         ("open.csv", f'{header}\nc,"i'),
         ("ragged.csv", f"{header}\n1,2,3,4,5,6"),
         ("bare.csv", header),

@@ -21,7 +21,8 @@ def test_recency_counts_elapsed_days_back_from_a_guests_purchase(spark):
         (3, None, None, None),
         (None, "c", datetime(2024, 1, 3), 1.0),
     ]
-    customers = rfm.segment_customers(frame(spark, LINES, rows)).withColumn("size", rfm.bubble_size())
+    customers = rfm.segment_customers(frame(spark, LINES, rows))
+    customers = customers.withColumn("size", rfm.bubble_size())
     assert sorted(rows_of(customers, "customer_id", *rfm.FIGURES, "segment", "label")) == [
         (1, 2, 1, 5.0, "011", "重要保持客户"),
         (2, 1, 1, -5.0, "110", "一般价值客户"),
@@ -47,7 +48,9 @@ def test_money_is_summed_like_decimals(spark, amounts, total):
 
 def test_the_last_month_is_kept_though_incomplete(spark):
     rows = [(datetime(2026, month, 1), month * 10) for month in (1, 2, 3)]
-    monthly = sales.monthly_sales(frame(spark, "invoice_date timestamp_ntz, total_price long", rows))
+    monthly = sales.monthly_sales(
+        frame(spark, "invoice_date timestamp_ntz, total_price long", rows)
+    )
     assert sorted(rows_of(monthly, "sales_month", "total_sales")) == [
         ("2026-01", 10), ("2026-02", 20), ("2026-03", 30),
     ]
@@ -69,7 +72,9 @@ def test_products_go_by_code_or_else_by_name(spark, key):
 
 def test_codes_are_shown_by_their_usual_name(spark):
     rows = [(1, "商品甲", 1, 10.0), (1, " 商品甲", 1, 10.0), (1, "a", 1, 10.0), (2, " ", 1, 40.0)]
-    lines = frame(spark, "stock_code int, description string, quantity long, total_price double", rows)
+    lines = frame(
+        spark, "stock_code int, description string, quantity long, total_price double", rows
+    )
     assert leaders(lines) == [("商品甲", 3), ("2", 1), ("2", 40), ("商品甲", 30)]
 
 
@@ -83,7 +88,9 @@ def test_quartiles_are_exact_over_many_ranges(spark, uncoalesced, size):
 
 def test_a_price_on_an_edge_is_in_the_bin_that_the_edge_opens(spark):
     def histogram(values):
-        return sorted(rows_of(prices.price_histogram(frame(spark, "unit_price double", zip(values)))))
+        return sorted(
+            rows_of(prices.price_histogram(frame(spark, "unit_price double", zip(values))))
+        )
 
     edges = [lower for _, lower, _, _ in histogram([0.07, 913.0])]
     assert [count for *_, count in histogram([*edges, 913.0])] == [1] * 48 + [2]

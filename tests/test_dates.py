@@ -13,7 +13,9 @@ from txnlens.queries.dates import convert_mixed_dates, infer_day_first, parse_fr
 
 
 def converted(spark, values, data_type="string", **options):
-    df = convert_date(frame(spark, f"n int, date {data_type}", enumerate(values)), "date", **options)
+    df = convert_date(
+        frame(spark, f"n int, date {data_type}", enumerate(values)), "date", **options
+    )
     return [date for _, date in sorted(rows_of(df))]
 
 

@@ -13,7 +13,9 @@ from txnlens.session import temporary_settings
 
 @pytest.fixture(params=["large", "odd", "barren"])
 def tables(request):
-    return sample_dir("sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
+    if request.param == "large":
+        return sample_dir("sf0.1")
+    return request.getfixturevalue(request.param)
 
 
 def assert_counts_are_close(result, sql, tables):
@@ -27,7 +29,8 @@ def assert_counts_are_close(result, sql, tables):
 
 
 def test_distinct_kpis(spark, tables):
-    counts = "count(*), count(DISTINCT invoice), count(DISTINCT customer_id), count(DISTINCT stock_code)"
+    counts = """count(*), count(DISTINCT invoice), count(DISTINCT customer_id),
+                count(DISTINCT stock_code)"""
     sql = f"""
         SELECT strftime(invoice_date, '%Y-%m'), {counts} FROM ledger_lines
         WHERE invoice_date IS NOT NULL GROUP BY 1
@@ -39,7 +42,8 @@ def test_filter_counts_come_from_the_stored_summaries(spark, tables, tmp_path):
     sql = f"""
         SELECT filter_id, count(present), count(DISTINCT invoice), count(DISTINCT customer_id)
         FROM saved_filters f
-        LEFT JOIN (SELECT 1 AS present, * REPLACE (date_trunc('second', invoice_date) AS invoice_date)
+        LEFT JOIN (SELECT 1 AS present,
+                          * REPLACE (date_trunc('second', invoice_date) AS invoice_date)
                    FROM ledger_lines) l ON {FILTER_SELECTS_LINE}
         WHERE {FILTER_IS_VALID} GROUP BY 1"""
     result = estimates.approx_filter_counts(spark, tables, str(tmp_path))

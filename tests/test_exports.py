@@ -21,12 +21,16 @@ def test_a_table_survives_a_folder_of_csv_files(spark, data_dir, tmp_path, log,
     expected = [[None if c in MISSING_WORDS else c for c in row] for row in rows_of(original)]
     assert_same_rows(rows_of(export.rows), expected)
     size = sum(file.stat().st_size for file in tmp_path.glob("export/*.csv"))
-    shape = {"rows": len(expected), "columns": len(original.columns), "format": "CSV", "bytes": size}
+    shape = {
+        "rows": len(expected), "columns": len(original.columns), "format": "CSV", "bytes": size
+    }
     assert export.profile() == shape and str(shape) in log.text
 
 
 def test_awkward_cells_survive_csv(spark, tmp_path):
-    cells = [' a ', '"', '""', 'x"', ',', '\\', '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#x", "\t", "text"]
+    cells = [
+        ' a ', '"', '""', 'x"', ',', '\\', '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#x", "\t", "text"
+    ]
     rows = [(cell, cell) for cell in cells]
     export_csv(frame(spark, "text string, again string", rows).coalesce(1), f"{tmp_path}/out")
     assert rows_of(load_export(spark, f"{tmp_path}/out").rows) == rows
@@ -42,7 +46,9 @@ def test_each_file_is_read_in_its_own_encoding(spark, tmp_path, log):
 
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
     file = tmp_path / "orders.csv"
-    file.write_text("数量,unit.price,code,date\n" + "1,2,3,2024-01-05\n" * 3000 + "NA,2.5,3d,\n", "gbk")
+    file.write_text(
+        "数量,unit.price,code,date\n" + "1,2,3,2024-01-05\n" * 3000 + "NA,2.5,3d,\n", "gbk"
+    )
     export = load_export(spark, str(file))
     assert export.name == "orders"
     assert export.rows.dtypes == [

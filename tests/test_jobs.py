@@ -10,7 +10,7 @@ from txnlens import cli
 from txnlens.errors import EmptyInputError, MappingError, NotReadyError, QualityError
 from txnlens.jobs.cleaning import clean_and_export
 from txnlens.jobs.history import CustomerLedger, LineHistory
-from txnlens.jobs.report import publish_filtered_reports, publish_report
+from txnlens.jobs.report import publish_filtered_reports, report_on
 from txnlens.operators.charts import CHARTS
 from txnlens.operators.filters import LineFilter
 from txnlens.operators.mapping import suggest_mapping
@@ -46,7 +46,9 @@ def export(spark, source):
 def test_the_cleaned_export_goes_beside_an_untouched_source(spark, source, export, log):
     clean_and_export(export, retail_recipe(suggest_mapping(export.rows.columns)))
     cleaned = load_export(spark, str(source.with_name("orders_cleaned"))).rows
-    assert sorted(rows_of(cleaned, "Invoice", "Description")) == [(1, ' Mug, "large" '), (4, "Lamp")]
+    assert sorted(rows_of(cleaned, "Invoice", "Description")) == [
+        (1, ' Mug, "large" '), (4, "Lamp")
+    ]
     assert source.read_text() == ORDERS
     assert "5 -> 4 rows" in log.text and "4 -> 2 rows" in log.text and "['soon']" in log.text
 
@@ -63,8 +65,8 @@ def test_a_rerun_replaces_only_that_sources_report(spark, source, export, tmp_pa
     assert {path.name for path in output.glob("orders_report/*/chart=*")} == {
         f"chart={chart}" for chart in CHARTS
     }
-    publish_report(Export("other", export.rows), str(output))
-    publish_report(Export("orders", export.rows.where("Invoice = '4'")), str(output))
+    report_on(Export("other", export.rows), str(output))
+    report_on(Export("orders", export.rows.where("Invoice = '4'")), str(output))
     for name, customers in (("orders", {("9",)}), ("other", {("7",), ("9",)})):
         points = read_table(spark, f"{output}/{name}_report").where("chart = 'rfm_scatter'")
         assert set(rows_of(points, "item")) == customers
@@ -73,11 +75,11 @@ def test_a_rerun_replaces_only_that_sources_report(spark, source, export, tmp_pa
 def test_a_report_is_refused_before_anything_is_written(export, tmp_path):
     output = tmp_path / "out"
     with pytest.raises(EmptyInputError):
-        publish_report(Export("none", export.rows.limit(0)), str(output))
+        report_on(Export("none", export.rows.limit(0)), str(output))
     with pytest.raises(MappingError, match="CustomerID"):
-        publish_report(Export("anonymous", export.rows.drop("Customer ID")), str(output))
+        report_on(Export("anonymous", export.rows.drop("Customer ID")), str(output))
     with pytest.raises(NotReadyError, match="convert_date"):
-        publish_report(export, str(output), Recipe(steps.DropDuplicates()))
+        report_on(export, str(output), Recipe(steps.DropDuplicates()))
     assert not output.exists()
 
 
@@ -87,7 +89,9 @@ def test_a_changed_filter_replaces_only_its_own_results(spark, odd, tmp_path, lo
         return set(rows_of(points.where("chart = 'monthly_trend'"), "filter_id", "item"))
 
     february, march = date(2024, 2, 1), date(2024, 3, 1)
-    assert months(dict.fromkeys((1, 2, 3), LineFilter(march))) == {(n, "2024-03") for n in (1, 2, 3)}
+    assert months(dict.fromkeys((1, 2, 3), LineFilter(march))) == {
+        (n, "2024-03") for n in (1, 2, 3)
+    }
     changed = {2: LineFilter(february, february), 3: LineFilter(march, february)}
     assert months(changed) == {(1, "2024-03"), (2, "2024-02")}
     assert "filter 3 is refused" in log.text
@@ -121,7 +125,9 @@ def test_the_command_line_takes_a_recipe_and_a_mapping(spark, source, tmp_path):
         {"tool": "convert_date", "column_names": ["InvoiceDate"]},
     ]
     (tmp_path / "recipe.json").write_text(json.dumps(recipe))
-    options = ["--recipe", f"{tmp_path}/recipe.json", "--map", "CustomerID=Country", "--map", "Country="]
+    options = [
+        "--recipe", f"{tmp_path}/recipe.json", "--map", "CustomerID=Country", "--map", "Country="
+    ]
     assert cli.main(["segment", str(source), str(tmp_path), *options]) == 0
     customers = read_table(spark, f"{tmp_path}/orders_customers")
     assert rows_of(customers, "customer_id", "frequency", "monetary") == [("Albrenia", 2, 80.0)]

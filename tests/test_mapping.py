@@ -58,7 +58,9 @@ def test_bad_mappings_are_refused(columns, mapping, message):
 
 
 def test_suggestions_ignore_case_and_separators():
-    columns = ["order_ID", "user_ID", "sku_ID", "order_date", "order_time", "quantity", "final_unit_price"]
+    columns = [
+        "order_ID", "user_ID", "sku_ID", "order_date", "order_time", "quantity", "final_unit_price"
+    ]
     assert suggest_mapping(columns) == {
         "CustomerID": "user_ID",
         "InvoiceNo": "order_ID",

@@ -19,7 +19,9 @@ from txnlens.sources.catalog import ledger
 def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir):
     sql = f"""SELECT customer_id, recency, frequency, monetary, segment
               FROM ({customers_sql.RFM_SCORES}) WHERE recency IS NOT NULL ORDER BY 1"""
-    scored, found = run_sql(sql, data_dir)[1], sorted(rows_of(customers.rfm_clusters(spark, data_dir)))
+    scored, found = run_sql(sql, data_dir)[1], sorted(
+        rows_of(customers.rfm_clusters(spark, data_dir))
+    )
     assert_same_rows([row[:4] for row in found], [row[:4] for row in scored])
     points = np.array([(r, np.log1p(f), np.log1p(max(m, 0))) for _, r, f, m, _ in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -35,7 +35,9 @@ def comparisons(spark, request):
             if item.module is request.module:
                 case = item.callspec.params
                 data_dir = request.getfixturevalue(case["tables"])
-                futures[item.name] = pool.submit(compare, spark, data_dir, case["query"], case["sql"])
+                futures[item.name] = pool.submit(
+                    compare, spark, data_dir, case["query"], case["sql"]
+                )
         yield futures
         pool.shutdown(cancel_futures=True)
 

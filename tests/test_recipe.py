@@ -28,7 +28,7 @@ def test_coercion_deletes_everything_but_the_number(spark):
 
 
 def test_normalizing_follows_unicode(spark):
-    values = ["　 a\t\xa0b\r\n", " ", "straße", "ｉ", None]
+    values = ["\u3000 a\t\xa0b\r\n", " ", "straße", "ｉ", None]
     step = steps.NormalizeText(case="upper")
     assert cells(spark, step, values) == ["A B", "", "STRASSE", "Ｉ", None]
 
@@ -71,7 +71,9 @@ def test_one_cancellation_undoes_all_matching_sales_and_nulls_never_match(spark)
         ("C5", None, "a", 2.0, -3), ("5", None, "a", 2.0, 3),
         ("C6", 1, "a", 2.0, -(2**63)),
     ]
-    schema = "invoice_no string, customer_id int, stock_code string, unit_price double, quantity long"
+    schema = (
+        "invoice_no string, customer_id int, stock_code string, unit_price double, quantity long"
+    )
     result = Recipe(steps.DropCancellationPairs()).apply(frame(spark, schema, rows))
     assert sorted(rows_of(result, "invoice_no")) == [("3",), ("5",), ("c4",)]
 
@@ -123,7 +125,8 @@ def test_failing_values_are_shown_even_if_none_repeats(spark):
 
 
 def test_an_empty_table_has_a_log_of_zeros(spark):
-    log = Recipe(steps.DropDuplicates(), steps.ConvertDate("d")).run(frame(spark, "d string", [])).log
+    recipe = Recipe(steps.DropDuplicates(), steps.ConvertDate("d"))
+    log = recipe.run(frame(spark, "d string", [])).log
     assert (log.raw_rows, log.steps[1].dates.success_rate) == (0, 1)
 
 

@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from txnlens.operators import scale
-from txnlens.queries import cleaning, customers, products, retail, sales, shops
-from txnlens.queries import cleaning_sql, customers_sql, retail_sql, shops_sql
+from txnlens.queries import (
+    cleaning,
+    cleaning_sql,
+    customers,
+    customers_sql,
+    products,
+    retail,
+    retail_sql,
+    sales,
+    shops,
+    shops_sql,
+)
 
 
 @pytest.fixture
@@ -80,7 +90,9 @@ def test_unused_columns_are_not_read(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "query", [products.country_month_top_products, products.top_list_facts, cleaning.value_candidates]
+    "query", [
+        products.country_month_top_products, products.top_list_facts, cleaning.value_candidates
+    ]
 )
 def test_rankings_are_cut_before_the_shuffle(spark, sample, query):
     plan = plan_of(query(spark, sample)).splitlines()

@@ -63,7 +63,9 @@ def run_with_a_crash(delivery: Delivery, monkeypatch, published: bool):
         (streams.standing_sales, "invoice_lines", True),
     ],
 )
-def test_a_crash_loses_and_repeats_nothing(spark, odd, tmp_path, monkeypatch, job, table, published):
+def test_a_crash_loses_and_repeats_nothing(
+    spark, odd, tmp_path, monkeypatch, job, table, published
+):
     result = run_with_a_crash(Delivery(spark, odd, table, tmp_path, job), monkeypatch, published)
     assert_matches_sql(result, getattr(streams_sql, job.__name__.upper()), odd)
 
@@ -84,6 +86,9 @@ def test_the_latest_accepted_upload_stands(spark, data_dir, tmp_path, monkeypatc
     delivery = Delivery(spark, data_dir, "upload_files", tmp_path, job)
     result = run_with_a_crash(delivery, monkeypatch, published=False)
     assert_same_rows(rows_of(result), brute_force.standing_uploads(data_dir))
-    reasons = [(f.file_id, f.problem if f.status == "ok" else f.status) for f in brute_force.uploads(data_dir)]
+    reasons = [
+        (f.file_id, f.problem if f.status == "ok" else f.status)
+        for f in brute_force.uploads(data_dir)
+    ]
     refused = UploadIngest(spark, delivery.root).refused()
     assert_same_rows(rows_of(refused, "file_id", "problem"), [row for row in reasons if row[1]])

@@ -27,7 +27,12 @@ def loaded(files):
 
 def test_encodings(spark, data_dir, files):
     expected = [
-        (f.file_id, f.encoding.removesuffix("-sig"), f.file_bytes[:3] == b"\xef\xbb\xbf", len(f.text))
+        (
+            f.file_id,
+            f.encoding.removesuffix("-sig"),
+            f.file_bytes[:3] == b"\xef\xbb\xbf",
+            len(f.text),
+        )
         for f in files
         if f.format == "CSV"
     ]
@@ -114,7 +119,9 @@ def test_mapping_profile(spark, data_dir, loaded):
             elif field in NUMERIC_FIELDS:
                 values = [brute_force.coerce(cell) for cell in cells]
             sample, usable = next(filter(None, cells), None), len(values) - values.count(None)
-            expected.append((f.file_id, field, source, sample, len(cells), cells.count(None), usable))
+            expected.append(
+                (f.file_id, field, source, sample, len(cells), cells.count(None), usable)
+            )
     assert_same_rows(rows_of(queries.mapping_profile(spark, data_dir)), expected)
 
 
@@ -130,7 +137,9 @@ def test_analysis_readiness(spark, data_dir, loaded):
                 if field in needs
                 and field in f.mapped
                 and f.column_type(f.header.index(f.mapped[field]))
-                not in (["timestamp"] if field == "InvoiceDate" else ["integer", "decimal", "empty"])
+                not in (
+                    ["timestamp"] if field == "InvoiceDate" else ["integer", "decimal", "empty"]
+                )
             ]
             first = next(iter(mistyped), None)
             expected.append((f.file_id, analysis, missing, first, not missing and not first))

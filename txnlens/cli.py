@@ -57,7 +57,7 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> tuple[Export, Recipe
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean an export and publish its nine chart datasets."""
     export, recipe, mapping = _plan(spark, args)
-    report.publish_report(export, args.output, recipe, mapping)
+    report.report_on(export, args.output, recipe, mapping)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:

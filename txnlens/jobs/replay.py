@@ -21,7 +21,9 @@ _AUDIT_COLUMNS = (
     "recipe_id bigint, step_no int, tool string, "
     "rows_before bigint, rows_after bigint, removed_rows bigint"
 )
-_RUN_COLUMNS = "source string, recipe_id bigint, raw_rows bigint, clean_rows bigint, step_log string"
+_RUN_COLUMNS = (
+    "source string, recipe_id bigint, raw_rows bigint, clean_rows bigint, step_log string"
+)
 
 
 def _sessions(export: Export, recorded: DataFrame, position: str | None) -> dict[int, list[Event]]:

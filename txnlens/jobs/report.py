@@ -14,7 +14,7 @@ from txnlens.plans.recipe import Recipe
 from txnlens.plans.standard import retail_recipe
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import publish_table, write_scratch
-from txnlens.sources.exports import Export
+from txnlens.sources.exports import Export, load_export
 from txnlens.sources.settings import literal_frame
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,18 @@ def stage_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def publish_report(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    recipe: Recipe | None = None,
+    mapping: FieldMapping | None = None,
+    **load_options,
+) -> DataFrame:
+    """From the raw export at ``source`` to its report; ``load_options`` go to ``load_export``."""
+    return report_on(load_export(spark, source, **load_options), output_dir, recipe, mapping)
+
+
+def report_on(
     export: Export,
     output_dir: str,
     recipe: Recipe | None = None,

@@ -157,10 +157,8 @@ def value_candidates(
 ) -> DataFrame:
     """The first distinct values of each text column by ``position``, for picking what to drop."""
     columns = columns or [name for name, kind in column_types(df).items() if is_text(kind)]
-    cells = df.select(
-        named(position).alias("_position"),
-        F.posexplode(F.array(*(text_of(df, name) for name in columns))).alias("_index", "candidate"),
-    )
+    values = F.posexplode(F.array(*(text_of(df, name) for name in columns)))
+    cells = df.select(named(position).alias("_position"), values.alias("_index", "candidate"))
     firsts = (
         cells.where("candidate IS NOT NULL")
         .groupBy("_index", "candidate")

@@ -17,7 +17,8 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def _facts(df: DataFrame, by: Sequence[str], *facts: tuple[str, str, str, str]) -> DataFrame:
     """Turn each row into facts, given as SQL for the fact, its rank, its item and its figure."""
     structs = ", ".join(
-        f"struct({fact} AS fact, {rank} AS rank_no, string({item}) AS item, double({figure}) AS figure)"
+        f"struct({fact} AS fact, {rank} AS rank_no, "
+        f"string({item}) AS item, double({figure}) AS figure)"
         for fact, rank, item, figure in facts
     )
     return df.select(*by, F.expr(f"inline(array({structs}))"))
@@ -69,8 +70,8 @@ def chart_insights(lines: DataFrame) -> DataFrame:
             caption(
                 sales.trend_facts(sales.monthly_sales(lines)).where("month_count > 0"),
                 "'monthly_trend'",
-                "Over %d months from %s to %s, sales were highest in %s (%s) and lowest in %s (%s). "
-                "From the first month to the last they are %s.",
+                "Over %d months from %s to %s, sales were highest in %s (%s) and lowest in %s "
+                "(%s). From the first month to the last they are %s.",
                 "month_count", "first_month", "last_month",
                 "peak_month", "format_number(peak_sales, 0)",
                 "low_month", "format_number(low_sales, 0)", "trend",

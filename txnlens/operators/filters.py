@@ -129,4 +129,5 @@ def filter_options(lines: DataFrame) -> DataFrame:
         countries = lines.select(F.col("country").alias("option_value")).dropna().distinct()
         numbered = running_total(countries, "option_value", F.lit(1), "position_no")
         options.append(numbered.withColumn("option_kind", F.lit("country")))
-    return union_all(options).select("option_kind", F.col("position_no").cast("int"), "option_value")
+    position = F.col("position_no").cast("int")
+    return union_all(options).select("option_kind", position, "option_value")

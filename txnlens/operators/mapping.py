@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txnlens.errors import EmptyInputError, MappingError, NotReadyError
 from txnlens.fields import (
@@ -145,6 +146,7 @@ def require_ready(lines: DataFrame, analysis: str) -> DataFrame:
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Pass on a table that has at least one row."""
-    if df.isEmpty():
+    # Unlike ``isEmpty``, which starts a task for every split, this stops at the first row.
+    if not df.select(F.lit(1)).take(1):
         raise EmptyInputError(f"{what} has no rows")
     return df

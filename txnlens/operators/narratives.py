@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnlens.operators.rfm import FIGURES
 from txnlens.session import ship_with_tasks
 from txnlens.workspace import materialize
 
@@ -88,7 +89,7 @@ def briefs(facts: DataFrame, by: Sequence[str]) -> DataFrame:
         "Sales: from %s to %s; best month %s, weakest month %s.\n"
         "Products: most units %s; most revenue %s.",
         F.format_number(value("customer_count"), 0),
-        *(F.format_number(value(f"avg_{name}"), 1) for name in ("recency", "frequency", "monetary")),
+        *(F.format_number(value(f"avg_{name}"), 1) for name in FIGURES),
         *map(listed, ("top_segment", "first_month", "last_month", "peak_month", "low_month")),
         *map(listed, ("top_quantity", "top_revenue")),
     )

@@ -75,8 +75,8 @@ def top_products(
 
 def best_sellers(totals: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
     """Both lists from one pass over ``product_totals``, as ``ranking``, ``rank_no``, ``figure``."""
-    figures = (F.struct(F.lit(r).alias("ranking"), F.col(r).cast("double").alias("figure")) for r in RANKINGS)
-    listed = totals.where("product IS NOT NULL").select("*", F.inline(F.array(*figures)))
+    figures = ", ".join(f"struct('{r}' AS ranking, double({r}) AS figure)" for r in RANKINGS)
+    listed = totals.where("product IS NOT NULL").selectExpr("*", f"inline(array({figures}))")
     return top_n(listed.drop(*RANKINGS), n, _best_first("figure"), [*by, "ranking"])
 
 

@@ -33,7 +33,8 @@ def monthly_sales_by_segment(lines: DataFrame, customers: DataFrame) -> DataFram
             from_cents(F.sum("cents")).alias("total_sales"),
             F.count_distinct("invoice_no").alias("order_count"),
         )
-        .select(month_text(F.col("month")).alias("sales_month"), "segment", "total_sales", "order_count")
+        .withColumn("sales_month", month_text(F.col("month")))
+        .select("sales_month", "segment", "total_sales", "order_count")
     )
 
 

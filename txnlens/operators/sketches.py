@@ -106,10 +106,10 @@ def heavy_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.0005)
         F.col("stock_code").cast("string"), F.col("quantity").cast("bigint").alias("units")
     )
     summaries = sold.mapInArrow(summarize, "stock_code string, units bigint")
-    merged = materialize(summaries.groupBy("stock_code").agg(F.sum("units").alias("quantity_estimate")))
+    merged = summaries.groupBy("stock_code").agg(F.sum("units").alias("quantity_estimate"))
     all_units = F.max(F.when(F.isnull("stock_code"), F.col("quantity_estimate")))
     return (
-        with_group_totals(merged, (), {"all_units": all_units})
+        with_group_totals(materialize(merged), (), {"all_units": all_units})
         .where("stock_code IS NOT NULL")
         .where(F.col("quantity_estimate") >= F.col("all_units") * (share - error))
     )

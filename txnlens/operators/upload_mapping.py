@@ -34,26 +34,25 @@ from txnlens.sources.uploads import (
     type_evidence,
 )
 
+# The numbers, from 1, of the header columns that a rule fits.
+_FITTING_COLUMNS = """
+    if(rule.kind = 'fuzzy',
+       array_compact(transform(_keys, (key, index) -> if(
+           key <> '' AND (contains(key, rule.key) OR contains(rule.key, key)), index + 1, NULL))),
+       array(int(array_position(_keys, rule.key))))"""
+
 # Rules claim columns in turn: one whose field is still open takes the leftmost free column that
-# it fits. Column numbers count from 1.
-_CLAIMS = """
+# it fits.
+_CLAIMS = f"""
     aggregate(
         filter(_rules, rule -> rule.kind = 'fuzzy' OR array_contains(_keys, rule.key)),
         cast(array() AS array<struct<field: string, column_no: int, kind: string>>),
-        (claims, rule) -> if(array_contains(claims.field, rule.field), claims, concat(
+        (claims, rule) -> if(
+            array_contains(claims.field, rule.field),
             claims,
-            transform(
-                slice(array_except(
-                    CASE rule.kind
-                        WHEN 'fuzzy' THEN filter(
-                            sequence(1, size(_keys)),
-                            n -> _keys[n - 1] <> '' AND (
-                                contains(_keys[n - 1], rule.key) OR contains(rule.key, _keys[n - 1])))
-                        ELSE array(int(array_position(_keys, rule.key)))
-                    END,
-                    claims.column_no), 1, 1),
-                n -> named_struct('field', rule.field, 'column_no', n, 'kind', rule.kind)))))
-"""
+            claims || transform(
+                slice(array_except({_FITTING_COLUMNS}, claims.column_no), 1, 1),
+                n -> named_struct('field', rule.field, 'column_no', n, 'kind', rule.kind))))"""
 
 
 def _source(field: str) -> str:
@@ -67,16 +66,14 @@ def _mapped(*fields: str) -> str:
 
 def suggest(blocks: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     """Add ``sources`` and ``match_kinds``, with one entry per standard field, from the header."""
-    rules = json.dumps([rule._asdict() for rule in name_rules(aliases)])
+    rules = F.from_json(
+        F.lit(json.dumps([rule._asdict() for rule in name_rules(aliases)])),
+        "array<struct<field string, key string, kind string>>",
+    )
+    keys = F.transform("header", lambda name: F.regexp_replace(F.lower(name), NAME_SEPARATORS, ""))
     claim = "transform(_fields, field -> get(filter(_claims, claim -> claim.field = field), 0))"
     return (
-        blocks.withColumns(
-            {
-                "_fields": F.lit(list(FIELDS)),
-                "_rules": F.from_json(F.lit(rules), "array<struct<field string, key string, kind string>>"),
-                "_keys": F.transform("header", lambda name: F.regexp_replace(F.lower(name), NAME_SEPARATORS, "")),
-            }
-        )
+        blocks.withColumns({"_fields": F.expr(f"array{FIELDS}"), "_rules": rules, "_keys": keys})
         # The generator makes Spark fold the rules once per file, however often the result is used.
         .withColumn("_claims", F.explode(F.array(F.expr(_CLAIMS))))
         .withColumn("_claims", F.expr(claim))
@@ -103,14 +100,13 @@ def confirm(suggested: DataFrame, choices: DataFrame | None = None) -> DataFrame
             .groupBy("file_id")
             .agg(F.map_from_entries(F.collect_set(entry)).alias("_chosen"))
         )
-        merged = """zip_with(_fields, sources, (field, suggestion) -> CASE
+        merged = f"""zip_with(array{FIELDS}, sources, (field, suggestion) -> CASE
             WHEN NOT coalesce(map_contains_key(_chosen, field), false) THEN suggestion
             WHEN array_contains(header, _chosen[field]) THEN _chosen[field] END)"""
         suggested = (
             join_lookup(suggested, chosen, ["file_id"])
-            .withColumn("_fields", F.lit(list(FIELDS)))
             .withColumn("sources", F.explode(F.array(F.expr(merged))))
-            .drop("_fields", "_chosen")
+            .drop("_chosen")
         )
     money_source = f"""CASE WHEN {_mapped("TotalPrice")} THEN 'mapped'
                             WHEN {_mapped("Quantity", "UnitPrice")} THEN 'derived' END"""

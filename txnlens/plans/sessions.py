@@ -114,14 +114,13 @@ def _with_distinct_names(actions: list[Action], types: ColumnTypes) -> list[Acti
             while name.lower() in taken or (name != wanted and name in mentioned):
                 name += "_"
             names[wanted] = name
-    return [
-        replace(
-            action,
-            column_names=tuple(names.get(name, name) for name in action.column_names),
-            argument=names.get(action.argument) if action.tool == "derive_column" else action.argument,
-        )
-        for action in actions
-    ]
+
+    def renamed(action: Action) -> Action:
+        if action.tool == "derive_column":
+            action = replace(action, argument=names.get(action.argument))
+        return replace(action, column_names=[names.get(c, c) for c in action.column_names])
+
+    return [renamed(action) for action in actions]
 
 
 def load_sessions(

@@ -23,10 +23,8 @@ from txnlens.plans.steps import (
 
 def retail_recipe(mapping: Mapping[str, str]) -> Recipe:
     """The six steps for a wholesaler's invoice lines, on whichever columns ``mapping`` names."""
-    invoice, customer, product, price, quantity, date = (
-        mapping.get(field, field)
-        for field in ("InvoiceNo", "CustomerID", "StockCode", "UnitPrice", "Quantity", "InvoiceDate")
-    )
+    fields = ("InvoiceNo", "CustomerID", "StockCode", "UnitPrice", "Quantity", "InvoiceDate")
+    invoice, customer, product, price, quantity, date = (mapping.get(f, f) for f in fields)
     return Recipe(
         DropDuplicates(),
         DropMissing((customer, invoice, date, quantity, price)),

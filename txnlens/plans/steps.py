@@ -189,7 +189,8 @@ class DropByRange(_RowFilter):
     def obstacle(self, types):
         if not re.fullmatch(rf"\s*{NUMBER}\s*", str(self.threshold), re.ASCII):
             return f"the threshold {self.threshold!r} isn't a number"
-        return _unknown("comparison", self.op, cleaning.COMPARISONS) or _absent([self.column], types)
+        unknown = _unknown("comparison", self.op, cleaning.COMPARISONS)
+        return unknown or _absent([self.column], types)
 
     def unwanted(self, df):
         return cleaning.matches_range(df, self.column, self.op, float(self.threshold))

@@ -53,7 +53,8 @@ SELECT * REPLACE ({finite("list_unit_price")} AS list_unit_price,
                   {finite("final_unit_price")} AS final_unit_price)
 FROM market_orders"""
 
-LEDGER_RENAMED = f"SELECT * RENAME (invoice AS invoice_no, price AS unit_price) FROM ({LEDGER_ROWS})"
+LEDGER_RENAMED = f"""
+SELECT * RENAME (invoice AS invoice_no, price AS unit_price) FROM ({LEDGER_ROWS})"""
 
 
 def standard(rows: str, g: str = "0") -> str:
@@ -89,7 +90,8 @@ def with_dates(rows: str, column: str, by: str = "0", day_first: str | None = No
     """Add the column's ``date_text``, the ``date_rule`` of a number, and ``parsed``."""
     if day_first is None:
         for_day, for_month = (
-            f"sum({day_votes('date_text', group)}::INT) OVER (PARTITION BY {by})" for group in (1, 2)
+            f"sum({day_votes('date_text', group)}::INT) OVER (PARTITION BY {by})"
+            for group in (1, 2)
         )
         day_first = f"{for_day} > {for_month}"
     return rf"""
@@ -121,7 +123,8 @@ readings AS (
         CASE WHEN scaled >= 0 AND scaled < 2958466 * one
              THEN scaled * 86400000000 // one - 25569 * 86400000000 END AS serial_micros,
         translate(w.day, '/.', '--') AS dashed,
-        CASE WHEN regexp_matches(dashed, '^\d{{4}}') THEN try_strptime(dashed, ['%Y-%m-%d', '%Y-%m'])
+        CASE WHEN regexp_matches(dashed, '^\d{{4}}')
+                 THEN try_strptime(dashed, ['%Y-%m-%d', '%Y-%m'])
              WHEN regexp_matches(dashed, '[A-Za-z]')
                  THEN try_strptime(dashed, ['%b %d, %Y', '%d-%b-%Y'])
              WHEN day_first THEN try_strptime(dashed, ['%d-%m-%Y', '%m-%d-%Y'])
@@ -160,7 +163,8 @@ FROM ({with_dates(rows, column, by, day_first)})"""
 UNDONE_BY_A_CANCELLATION = """EXISTS (
     SELECT 1 FROM candidates c
     WHERE starts_with(c.invoice_no, 'C') AND c.customer_id = s.customer_id
-      AND c.stock_code = s.stock_code AND c.unit_price = s.unit_price AND c.quantity = -s.quantity)"""
+      AND c.stock_code = s.stock_code AND c.unit_price = s.unit_price
+      AND c.quantity = -s.quantity)"""
 
 
 def standing(rows: str) -> str:
@@ -211,7 +215,8 @@ def week_grid(lines: str, groups: str = "SELECT 0 AS g") -> str:
 SELECT week.g, (slot // 24)::INT AS weekday_no, (slot % 24)::INT AS hour_no,
        count(DISTINCT invoice_no) AS order_count
 FROM (SELECT g, unnest(range(168)) AS slot FROM ({groups})) week
-LEFT JOIN ({lines}) l ON l.g = week.g AND (isodow(invoice_date) - 1) * 24 + hour(invoice_date) = slot
+LEFT JOIN ({lines}) l
+  ON l.g = week.g AND (isodow(invoice_date) - 1) * 24 + hour(invoice_date) = slot
 GROUP BY ALL"""
 
 
@@ -233,11 +238,13 @@ labels AS (
     SELECT g, stock_code, spelling FROM sold WHERE spelling <> '' GROUP BY g, stock_code, spelling
     QUALIFY row_number() OVER (PARTITION BY g, stock_code ORDER BY count(*) DESC, spelling) = 1),
 figures AS (
-    SELECT g, stock_code, 'quantity' AS ranking, {money("quantity")} AS figure FROM sold GROUP BY ALL
+    SELECT g, stock_code, 'quantity' AS ranking, {money("quantity")} AS figure
+    FROM sold GROUP BY ALL
     UNION ALL
     SELECT g, stock_code, 'revenue', {money("total_price")} FROM sold GROUP BY ALL)
 SELECT g, ranking,
-       (row_number() OVER (PARTITION BY g, ranking ORDER BY figure DESC, stock_code))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY g, ranking ORDER BY figure DESC, stock_code))::INT
+           AS rank_no,
        stock_code, coalesce(spelling, stock_code) AS label, figure::DOUBLE AS figure
 FROM figures LEFT JOIN labels USING (g, stock_code)
 QUALIFY rank_no <= 10"""

@@ -8,7 +8,7 @@ from txnlens.jobs.report import publish_report
 from txnlens.operators.quality import quality_checks
 from txnlens.plans.standard import MARKET_MAPPING, MARKET_RECIPE
 from txnlens.plans.steps import Check
-from txnlens.sources.catalog import load_table, table_export
+from txnlens.sources.catalog import SCHEMAS, load_table, table_export, table_path
 from txnlens.workspace import scratch_path
 
 
@@ -24,9 +24,14 @@ def market_full_report(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the marketplace's nine chart datasets. Products go by their codes."""
-    export = table_export(spark, sf_dir, "market_orders")
-    output_dir = output_dir or scratch_path(spark, "report")
-    return publish_report(export, output_dir, MARKET_RECIPE, MARKET_MAPPING)
+    return publish_report(
+        spark,
+        table_path(sf_dir, "market_orders"),
+        output_dir or scratch_path(spark, "report"),
+        MARKET_RECIPE,
+        MARKET_MAPPING,
+        schema=SCHEMAS["market_orders"],
+    )
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

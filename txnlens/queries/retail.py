@@ -16,7 +16,7 @@ from txnlens.plans.standard import retail_recipe
 from txnlens.plans.steps import ConvertDate
 from txnlens.session import run_concurrently
 from txnlens.sinks.tables import publish_table
-from txnlens.sources.catalog import ledger, load_table, table_export
+from txnlens.sources.catalog import SCHEMAS, ledger, load_table, table_export, table_path
 from txnlens.workspace import scratch_path
 
 OLDER, NEWER = "ledger_lines", "invoice_lines"
@@ -39,8 +39,8 @@ def retail_full_report(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean, map and segment the newer export, and publish its nine chart datasets."""
-    export = table_export(spark, sf_dir, NEWER)
-    return report.publish_report(export, output_dir or scratch_path(spark, "report"))
+    source, output_dir = table_path(sf_dir, NEWER), output_dir or scratch_path(spark, "report")
+    return report.publish_report(spark, source, output_dir, schema=SCHEMAS[NEWER])
 
 
 def retail_clean_export(
@@ -126,7 +126,8 @@ def rfm_incremental_refresh(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the older export's invoice totals, fold in the newer one, and rescore everyone."""
-    totals = CustomerLedger(spark, f"{output_dir or scratch_path(spark, 'refresh')}/customer_ledger")
+    output_dir = output_dir or scratch_path(spark, "refresh")
+    totals = CustomerLedger(spark, f"{output_dir}/customer_ledger")
     for name in (OLDER, NEWER):
         totals.merge(table_export(spark, sf_dir, name))
     return totals.rescore().drop(*rfm.SCORES, "label")

@@ -100,10 +100,12 @@ UNION ALL (SELECT 'last_month', 1, sales_month, total_sales FROM months ORDER BY
 UNION ALL (SELECT 'peak_month', 1, sales_month, total_sales FROM months ORDER BY 4 DESC, 3 LIMIT 1)
 UNION ALL (SELECT 'low_month', 1, sales_month, total_sales FROM months ORDER BY 4, 3 LIMIT 1)
 UNION ALL
-SELECT 'top_' || ranking, rank_no, label, figure FROM ({top_ten("FROM clean")}) WHERE rank_no <= 3"""
+SELECT 'top_' || ranking, rank_no, label, figure FROM ({top_ten("FROM clean")})
+WHERE rank_no <= 3"""
 
 _LINES_UNDER_EACH_FILTER = f"""
-SELECT l.* REPLACE (filter_id AS g) FROM saved_filters f JOIN ({LEDGER}) l ON {FILTER_SELECTS_LINE}"""
+SELECT l.* REPLACE (filter_id AS g)
+FROM saved_filters f JOIN ({LEDGER}) l ON {FILTER_SELECTS_LINE}"""
 
 FILTERED_FULL_REPORT = f"""
 SELECT * RENAME (g AS filter_id)

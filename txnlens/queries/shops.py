@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlens.fields import FIELD_COLUMNS
 from txnlens.jobs.cleaning import publish_standard_table
 from txnlens.jobs.report import stage_lines
-from txnlens.operators import facts, narratives, products, rfm, sales
+from txnlens.operators import charts, facts, narratives, products, rfm, sales
 from txnlens.operators.mapping import to_standard
 from txnlens.plans.standard import SHOP_MAPPING, SHOP_RECIPE
+from txnlens.sinks.tables import publish_table
 from txnlens.sources.catalog import load_table, table_export
 from txnlens.workspace import materialize, scratch_path
 
@@ -50,6 +51,13 @@ def shop_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lists.selectExpr("shop_id", "ranking", "rank_no", "product AS description", "figure")
 
 
+def shop_full_report(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the nine chart datasets of every shop."""
+    lines = stage_lines(_shop_lines(spark, sf_dir), *_BY_SHOP)
+    root = f"{output_dir or scratch_path(spark, 'report')}/shop_orders_report"
+    return publish_table(charts.chart_points(lines, _BY_SHOP), root, ["chart"])
+
+
 def report_narratives(
     spark: SparkSession, sf_dir: str, model: narratives.LanguageModel | None = None
 ) -> DataFrame:

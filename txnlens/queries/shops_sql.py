@@ -3,6 +3,7 @@
 from txnlens.queries.common_sql import (
     TREND_FACTS,
     by_month,
+    chart_points,
     coerced,
     dates_converted,
     money,
@@ -41,3 +42,6 @@ FROM clean JOIN trends USING (g) GROUP BY shop_id, month_count, peak_month, low_
 
 SHOP_TOP_PRODUCTS = f"""
 SELECT g AS shop_id, ranking, rank_no, stock_code AS description, figure FROM ({top_ten(_LINES)})"""
+
+SHOP_FULL_REPORT = f"""
+SELECT * RENAME (g AS shop_id) FROM ({chart_points(_LINES, "SELECT DISTINCT g FROM charted")})"""

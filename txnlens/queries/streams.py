@@ -34,7 +34,8 @@ def best_sellers(market_orders: DataFrame, root: str, **options) -> DataFrame:
 
 def standing_sales(invoice_lines: DataFrame, root: str, **options) -> DataFrame:
     """The wholesaler's distinct sales that haven't been cancelled."""
-    return cleaning.StandingSales(invoice_lines.sparkSession, root, **options).catch_up(invoice_lines)
+    job = cleaning.StandingSales(invoice_lines.sparkSession, root, **options)
+    return job.catch_up(invoice_lines)
 
 
 def monthly_sales(ledger_lines: DataFrame, root: str, **options) -> DataFrame:

@@ -23,6 +23,8 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A report has more generated classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Recording a Python call site for every expression slows plan building severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

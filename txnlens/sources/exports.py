@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import posixpath
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -88,10 +89,13 @@ def _inventory(spark: SparkSession, path: str) -> tuple[str, int]:
     """The one extension of the files under a path, and their size. No content is read."""
     if not filesystem.exists(spark, path):
         raise SourceError(f"there is no file or folder {path}")
-    extension = F.regexp_extract("path", r"\.([^./]*)\z", 1).alias("extension")
-    listing = spark.read.format("binaryFile").load(path).select(extension, "length")
-    found = listing.agg(F.min(F.lower("extension")), F.max(F.lower("extension")), F.sum("length"))
-    lowest, highest, size_bytes = found.first()
+    if (size_bytes := filesystem.file_size(spark, path)) is not None:
+        lowest = highest = posixpath.splitext(path)[1][1:].lower()
+    else:
+        extension = F.lower(F.regexp_extract("path", r"\.([^./]*)\z", 1))
+        listing = spark.read.format("binaryFile").load(path)
+        found = listing.agg(F.min(extension), F.max(extension), F.sum("length"))
+        lowest, highest, size_bytes = found.first()
     if not size_bytes:
         raise EmptyInputError(f"{path} holds no data")
     if lowest != highest or lowest not in EXTENSIONS:
@@ -115,7 +119,9 @@ def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
         f"CASE WHEN every({fits_utf8}) THEN 'UTF-8' WHEN every({fits_gbk}) THEN 'GBK' "
         "ELSE 'ISO-8859-1' END"
     )
-    lenient = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+    lenient = {
+        "spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"
+    }
     file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     files = defaultdict(list)
     with temporary_settings(spark, lenient):

@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None for a folder."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if there is no such folder."""
     system, location = _locate(spark, folder)
