@@ -120,7 +120,7 @@ def test_the_log_counts_every_step_in_one_pass(spark, log):
 
 def test_failing_values_are_shown_even_if_none_repeats(spark):
     junk = spark.range(5000).selectExpr("'x' || id AS date")
-    dates = Recipe(steps.ConvertDate("date")).count(junk).steps[0].dates
+    dates = Recipe(steps.ConvertDate("date")).count(junk).log.steps[0].dates
     assert dates.failed == 5000 and 1 <= len(dates.samples) <= 5
 
 

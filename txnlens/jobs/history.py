@@ -46,7 +46,7 @@ class LineHistory:
     def merge(self, export: Export, mapping: FieldMapping | None = None) -> None:
         """Upsert an export. Only its own lines are written; they take the history's types."""
         lines = invoiced_lines(export, mapping).withColumn("source_table", F.lit(export.name))
-        self.table.upsert(self.table.conform(lines))
+        self.table.merge(self.table.conform(lines))
 
     def lines(self) -> DataFrame:
         return self.table.read()

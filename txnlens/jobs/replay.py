@@ -67,9 +67,9 @@ def audit_sessions(
     spark = export.rows.sparkSession
     sessions = _sessions(export, recorded, position)
     branches = [(i, state) for i, events in sessions.items() for state in _furthest_states(events)]
-    logs = run_concurrently(spark, [partial(s.recipe.count, export.rows) for _, s in branches])
+    counted = run_concurrently(spark, [partial(s.recipe.count, export.rows) for _, s in branches])
     rows_at = {}
-    for (recipe_id, state), log in zip(branches, logs):
+    for (recipe_id, state), log in zip(branches, (run.log for run in counted)):
         for depth, rows in enumerate([log.raw_rows, *(step.rows_after for step in log.steps)]):
             rows_at[recipe_id, state.step_nos[:depth]] = rows
 

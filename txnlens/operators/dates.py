@@ -81,6 +81,8 @@ def day_order(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 def with_day_order(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
     """Add ``_day_first``: what ``day_order`` finds for each row's export."""
+    if df.isStreaming:
+        raise ValueError("the day order can't be inferred from a stream; pass day_first")
     for_day, for_month = _votes(text)
     return with_group_totals(df, by, {"_day_first": for_day > for_month})
 

@@ -131,10 +131,14 @@ class Recipe:
         start = df.withColumn(KEPT, F.lit(1).cast("bigint"))
         return self._chain(start, lambda rows, step, step_no: step.trace(rows, step_no))
 
-    def count(self, df: DataFrame) -> CleaningLog:
-        """Log the rows before and after every step, from one pass that stores nothing."""
+    def count(self, df: DataFrame) -> CleaningRun:
+        """Log every step from one pass that stores nothing and reads only the columns it tests.
+
+        The rows are computed again when they are used, so prefer ``run`` if a step shuffles.
+        """
         traced = self.trace(df)
-        return self._log(traced.agg(*_tally_totals(traced)).first().asDict())
+        totals = traced.agg(*_tally_totals(traced)).first()
+        return CleaningRun(kept_rows(traced), self._log(totals.asDict()))
 
     def run(
         self, df: DataFrame, store: Callable[[DataFrame], DataFrame] = write_scratch

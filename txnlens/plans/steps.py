@@ -46,9 +46,13 @@ def kept_rows(traced: DataFrame) -> DataFrame:
 
 
 def _remove(traced: DataFrame, condition: Column, step_no: int) -> DataFrame:
-    removed = tally("removed", step_no)
-    marked = traced.withColumn(removed, (F.expr(f"{KEPT} = 1") & condition).cast("bigint"))
-    return marked.withColumn(KEPT, F.expr(f"{KEPT} - {removed}"))
+    kept = F.col(KEPT)
+    return traced.withColumns(
+        {
+            tally("removed", step_no): F.when(condition, kept).otherwise(0),
+            KEPT: F.when(condition, 0).otherwise(kept),
+        }
+    )
 
 
 def _absent(columns: Iterable[str], types: ColumnTypes) -> str | None:

@@ -22,10 +22,7 @@ _REPLAY_COLUMNS = """
 
 
 def _filtered(df: DataFrame, *filters: steps.Step) -> DataFrame:
-    """Log what row filters remove, which reads only the tested columns, and apply them."""
-    recipe = Recipe(*filters)
-    recipe.count(df)
-    return recipe.apply(df)
+    return Recipe(*filters).count(df).rows
 
 
 def drop_duplicate_rows(

@@ -80,7 +80,7 @@ def retail_dropped_rows(
 def retail_cleaning_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the newer export before and after each step of the retail recipe."""
     raw = load_table(spark, sf_dir, NEWER)
-    return _recipe(raw).count(raw).to_frame(spark)
+    return _recipe(raw).count(raw).log.to_frame(spark)
 
 
 def dashboard_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:

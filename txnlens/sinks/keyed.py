@@ -1,6 +1,6 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnlens.errors import SourceError
 from txnlens.functions.columns import named
 from txnlens.operators.scale import join_lookup, union_all
-from txnlens.sinks.tables import FULL, Version, Versions, discard
+from txnlens.sinks.tables import FULL, Version, Versions, discard, write_parquet
 
 APPEND, UPSERT, AMEND = "append", "upsert", "amend"
 
@@ -52,18 +52,35 @@ class KeyedTable:
         )
 
     def replace_all(self, rows: DataFrame, batch_id: int = -1) -> None:
-        self._commit(FULL, rows, None, batch_id)
+        self._commit(FULL, rows, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
-        self._commit(APPEND, rows, None, batch_id)
+        self._commit(APPEND, rows, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int = -1) -> None:
-        """Replace all stored rows of the keys that ``rows`` has, and add the other rows."""
-        self._commit(UPSERT, rows, None, batch_id)
+        """Replace all stored rows of the keys that ``rows`` has, without reading the table."""
+        self._commit(UPSERT, rows, batch_id)
+
+    def merge(self, rows: DataFrame) -> None:
+        """``upsert`` for a large change whose keys are mostly new.
+
+        The keys that the table already has are found now, by shuffling nothing but distinct keys.
+        Readers then have few keys to leave out, and needn't shuffle the table to do so.
+        """
+        stored = [self._rows(version).select(*self.keys) for version in self.versions.current()]
+        if not stored:
+            self.replace_all(rows)
+            return
+
+        def repeated_keys(written: DataFrame) -> DataFrame:
+            arriving = written.select(*self.keys).distinct()
+            return union_all(stored).distinct().join(arriving, self.keys)
+
+        self._commit(AMEND, rows, delete=repeated_keys)
 
     def amend(self, add: DataFrame, delete: DataFrame, batch_id: int = -1) -> None:
         """Delete the stored rows with the keys in ``delete`` and add rows, in one change."""
-        self._commit(AMEND, add, delete, batch_id)
+        self._commit(AMEND, add, batch_id, lambda _: delete)
 
     def read(self) -> DataFrame:
         versions = self.versions.current()
@@ -83,15 +100,21 @@ class KeyedTable:
         later = [self._rows(version) for version in versions[len(earlier):]]
         return union_all([standing.drop("_in", "_by"), *later])
 
-    def _commit(self, kind: str, rows: DataFrame, delete: DataFrame | None, batch_id: int) -> None:
-        """A stream batch that is already published isn't written again."""
+    def _commit(
+        self,
+        kind: str,
+        rows: DataFrame,
+        batch_id: int = -1,
+        delete: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Write rows, and the keys that ``delete`` gives for them, unless the batch is done."""
         if batch_id >= 0 and self.versions.has_batch(batch_id):
             discard(rows)
             return
         with self.versions.publish(kind, batch_id) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(f"{path}/rows")
-            if delete is not None:
-                delete.select(*self.keys).write.parquet(f"{path}/deleted")
+            written = write_parquet(rows, f"{path}/rows", self.partition_by)
+            if delete:
+                delete(written).select(*self.keys).write.parquet(f"{path}/deleted")
         self._schema = rows.schema
         if kind != FULL and len(self.versions.current()) > self.compact_after:
             self.replace_all(self.read())
