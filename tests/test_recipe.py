@@ -118,6 +118,14 @@ def test_the_log_counts_every_step_in_one_pass(spark, log):
     assert "ignores the absent column 'coupon'" in log.text
 
 
+@pytest.mark.parametrize(("telling_qty", "month"), [(1, 1), (0, 2)])
+def test_only_remaining_rows_decide_the_day_order(spark, telling_qty, month):
+    df = frame(spark, "date string, qty int", [("31/01/2026", telling_qty), ("02/01/2026", 2)])
+    recipe = Recipe(steps.DropByRange("qty", "<=", 0), steps.ConvertDate("date"))
+    for rows in (recipe.apply(df), recipe.run(df).rows):
+        assert rows.where("qty = 2").first().date.month == month
+
+
 def test_failing_values_are_shown_even_if_none_repeats(spark):
     junk = spark.range(5000).selectExpr("'x' || id AS date")
     dates = Recipe(steps.ConvertDate("date")).count(junk).log.steps[0].dates

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
 from tests.odd_tables import sheet_row, workbook
-from tests.support import assert_same_rows, rows_of
-from txnlens.fields import ANALYSIS_NEEDS, FIELDS, NUMERIC_FIELDS, TYPED_FIELDS
-from txnlens.jobs.ingest import ingest_uploads
+from tests.support import assert_same_rows, frame, rows_of
+from txnlens.fields import ANALYSIS_NEEDS, DEFAULT_ALIASES, FIELDS, NUMERIC_FIELDS, TYPED_FIELDS
+from txnlens.jobs.ingest import LARGE_FILE_ROWS, examine, ingest_uploads
+from txnlens.operators.upload_mapping import standardize
 from txnlens.queries import uploads as queries
 from txnlens.sources.delimited import UnreadableFile, decode, split_records
 from txnlens.sources.uploads import folder_as_uploads
@@ -175,6 +177,16 @@ def test_a_folder_is_ingested_with_its_other_columns_and_its_refusals(spark, tmp
     assert "'read_as_gbk': 1" in log.text
 
 
+def test_a_very_long_file_is_converted_by_several_tasks(spark):
+    content = b"Customer ID,Invoice,Date,Amount" + b"\nc,i,2024,1" * (LARGE_FILE_ROWS + 1)
+    upload = frame(
+        spark, "file_id int, file_name string, file_bytes binary", [(1, "a.csv", content)]
+    )
+    lines = standardize(examine(upload, None, DEFAULT_ALIASES))
+    sizes = [size for _, size in rows_of(lines.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == LARGE_FILE_ROWS + 1 and len(sizes) > 1
+
+
 def test_one_bad_byte_rules_an_encoding_out():
     assert decode("é".encode() * 5000 + b"\xff")[0] == "latin-1"
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.fields import DEFAULT_ALIASES
@@ -12,10 +12,13 @@ from txnlens.operators.upload_mapping import confirm, standardize, suggest
 from txnlens.session import run_concurrently
 from txnlens.sinks.tables import Versions, write_parquet
 from txnlens.sources.uploads import files_of, read_blocks
-from txnlens.workspace import materialize
+from txnlens.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
+# If a file has more rows, blocks are dealt out anew so that no task converts all of them.
+LARGE_FILE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -31,18 +34,23 @@ class Ingestion:
 
 def examine(uploads: DataFrame, choices: DataFrame | None, aliases: Aliases) -> DataFrame:
     """Parse, map and validate every upload once, for all that is derived from it afterwards."""
-    first = "first_row_no = 1"
-    counts = Observation()
-    confirmed = confirm(suggest(read_blocks(uploads), aliases), choices).observe(
-        counts,
-        F.expr(f"count_if({first} AND problem IS NULL) AS accepted"),
-        F.expr(f"count_if({first} AND problem IS NOT NULL) AS refused"),
-        F.expr(f"count_if({first} AND file_encoding = 'gbk') AS read_as_gbk"),
-        F.expr(f"count_if({first} AND file_encoding = 'latin-1') AS read_as_latin_1"),
+
+    def files(condition: str) -> Column:
+        return F.expr(f"count_if(first_row_no = 1 AND {condition})")
+
+    examined, found = materialize_and_measure(
+        confirm(suggest(read_blocks(uploads), aliases), choices),
+        accepted=files("problem IS NULL"),
+        refused=files("problem IS NOT NULL"),
+        read_as_gbk=files("file_encoding = 'gbk'"),
+        read_as_latin_1=files("file_encoding = 'latin-1'"),
+        large=files(f"row_count > {LARGE_FILE_ROWS}"),
     )
-    examined = materialize(confirmed)
-    logger.info("examined uploads: %s", counts.get)
-    return examined
+    logger.info("examined uploads: %s", found)
+    if not found["large"]:
+        return examined
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return materialize(examined.repartition(cores, "file_id", "first_row_no"))
 
 
 def load_log(examined: DataFrame) -> DataFrame:

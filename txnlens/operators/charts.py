@@ -1,8 +1,10 @@
 """The nine chart datasets of a report, as one table of points."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.operators import prices, products, rfm, sales
@@ -23,40 +25,53 @@ CHARTS = (
 )
 
 
+def _point(chart: str, item: str, figure: str, label: str = "NULL") -> str:
+    """SQL for one point, from SQL for its parts."""
+    return f"""struct({chart} AS chart, string({item}) AS item, string({label}) AS label,
+                      double({figure}) AS figure)"""
+
+
+def _points(df: DataFrame, by: Sequence[str], *points: str) -> DataFrame:
+    return df.select(*by, F.expr(f"inline(array({', '.join(points)}))"))
+
+
+def _customer_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    customers = rfm.segment_customers(lines, by)
+    pie = _point("'label_pie'", "segment", "customer_count", "label")
+    spend = _point("'label_avg_spend'", "segment", "avg_monetary", "label")
+    bubble = _point("'rfm_scatter'", "customer_id", "bubble_size", "label")
+    return [
+        _points(rfm.segment_sizes(customers, by), by, pie, spend),
+        _points(customers.withColumn("bubble_size", rfm.bubble_size()), by, bubble),
+    ]
+
+
+def _sales_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    trend = _point("'monthly_trend'", "sales_month", "total_sales")
+    week = _point("'weekday_hour_heatmap'", "weekday_no || '-' || hour_no", "order_count")
+    year = _point("'month_heatmap'", "printf('%04d-%02d', year_no, month_no)", "order_count")
+    return [
+        _points(sales.monthly_sales(lines, by), by, trend),
+        _points(sales.weekday_hour_orders(lines, by), by, week),
+        _points(sales.year_month_orders(lines, by), by, year),
+    ]
+
+
+def _product_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    prices_bin = _point("'price_distribution'", "bin_no", "line_count")
+    seller = _point("'top_' || ranking", "product", "figure", "label")
+    return [
+        _points(prices.price_histogram(lines, by), by, prices_bin),
+        _points(products.best_sellers(products.product_totals(lines, by), by=by), by, seller),
+    ]
+
+
 def chart_points(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per point of every chart: ``chart``, ``item``, ``label`` and ``figure``.
 
     Each dataset scans only the few columns that it needs, so ``lines`` should be a stored table.
     """
-
-    def points(
-        df: DataFrame, chart: Column | str, item: str, figure: Column | str, labelled: bool = False
-    ) -> DataFrame:
-        return df.select(
-            *by,
-            F.lit(chart).alias("chart"),
-            F.expr(item).cast("string").alias("item"),
-            F.expr("label" if labelled else "string(NULL)").alias("label"),
-            (F.col(figure) if isinstance(figure, str) else figure).cast("double").alias("figure"),
-        )
-
     require_ready(lines, "overview")
-    customers, histogram = run_concurrently(
-        lines.sparkSession,
-        [lambda: rfm.segment_customers(lines, by), lambda: prices.price_histogram(lines, by)],
-    )
-    sizes = rfm.segment_sizes(customers, by)
-    lists = products.best_sellers(products.product_totals(lines, by), by=by)
-    week, years = sales.weekday_hour_orders(lines, by), sales.year_month_orders(lines, by)
-    return union_all(
-        [
-            points(sizes, "label_pie", "segment", "customer_count", labelled=True),
-            points(sizes, "label_avg_spend", "segment", "avg_monetary", labelled=True),
-            points(customers, "rfm_scatter", "customer_id", rfm.bubble_size(), labelled=True),
-            points(sales.monthly_sales(lines, by), "monthly_trend", "sales_month", "total_sales"),
-            points(lists, F.expr("'top_' || ranking"), "product", "figure", labelled=True),
-            points(histogram, "price_distribution", "bin_no", "line_count"),
-            points(week, "weekday_hour_heatmap", "weekday_no || '-' || hour_no", "order_count"),
-            points(years, "month_heatmap", "printf('%04d-%02d', year_no, month_no)", "order_count"),
-        ]
-    )
+    topics = (_customer_charts, _sales_charts, _product_charts)
+    datasets = run_concurrently(lines.sparkSession, [partial(t, lines, by) for t in topics])
+    return union_all(list(chain.from_iterable(datasets)))

@@ -79,6 +79,13 @@ def day_order(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def could_be_day_first(df: DataFrame, column: str) -> bool:
+    """Whether any selection of these rows would be inferred to be day-first."""
+    text = date_text(column)
+    telling = dates.proves_day_first(text) & ~dates.proves_month_first(text)
+    return df.isStreaming or not df.where(telling).isEmpty()
+
+
 def with_day_order(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
     """Add ``_day_first``: what ``day_order`` finds for each row's export."""
     if df.isStreaming:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.operators.scale import running_total, with_group_totals
-from txnlens.workspace import materialize
+from txnlens.operators.scale import materialize_with_totals, running_total
 
 HISTOGRAM_BINS = 49
 QUARTILES = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
@@ -20,7 +19,7 @@ def positive_prices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _price_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines per distinct price: far fewer rows than lines, and all that the analyses need."""
-    return materialize(positive_prices(lines, by).groupBy(*by, "price").count())
+    return positive_prices(lines, by).groupBy(*by, "price").count()
 
 
 def price_quartiles(lines: DataFrame) -> DataFrame:
@@ -29,9 +28,8 @@ def price_quartiles(lines: DataFrame) -> DataFrame:
     Spark's ``percentile`` holds every distinct value in one task. Here each distinct price learns
     the span of ranks that it occupies, and only those at a wanted rank are passed on.
     """
-    counts = _price_counts(lines)
-    total = counts.agg(F.sum("count")).scalar()
-    ranked = running_total(counts, "price", F.col("count"), "_through").withColumn("_all", total)
+    counts = materialize_with_totals(_price_counts(lines), (), {"_all": F.sum("count")})
+    ranked = running_total(counts, "price", F.col("count"), "_through")
 
     def price_at(rank: Column) -> Column:
         spans = (F.col("_through") - F.col("count") <= rank) & (rank < F.col("_through"))
@@ -56,7 +54,7 @@ def price_histogram(
     def edge(k: str) -> str:
         return f"if({k} >= {bins}, hi, lo * pow(hi / lo, ({k}) / {bins}))"
 
-    bounded = with_group_totals(
+    bounded = materialize_with_totals(
         _price_counts(lines, by), by, {"lo": F.min("price"), "hi": F.max("price")}
     )
     # Logarithms only find the nearest edge. Comparing with that edge settles the side, so that

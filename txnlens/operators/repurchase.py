@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.money import to_cents
 from txnlens.operators import rfm
 from txnlens.operators.mapping import require_ready
+from txnlens.operators.scale import with_group_totals
 from txnlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -78,7 +79,9 @@ def _snapshots(lines: DataFrame, days: int) -> list[DataFrame]:
 
     def snapshot(back: int) -> DataFrame:
         then = totals.select("customer_id", f"totals_{back}.*").where("last_seen IS NOT NULL")
-        return rfm.customer_figures(then).select("customer_id", *rfm.FIGURES, "bought_again")
+        dated = with_group_totals(then, (), {"latest": F.max("last_seen")})
+        figures = rfm.with_figures(dated.where("customer_id IS NOT NULL"))
+        return figures.select("customer_id", *rfm.FIGURES, "bought_again")
 
     return [snapshot(back) for back in _PERIODS_BACK]
 

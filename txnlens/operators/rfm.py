@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.calendar import whole_days
 from txnlens.functions.money import from_cents, sum_cents
 from txnlens.operators.mapping import require_ready
-from txnlens.operators.scale import with_group_totals
-from txnlens.workspace import materialize
+from txnlens.operators.scale import materialize_with_totals, with_group_totals
 
 # The eight segments in display order. The digits say: recent, frequent, high-spending.
 SEGMENT_LABELS = {
@@ -67,7 +66,7 @@ def with_figures(totals: DataFrame) -> DataFrame:
 
 def customer_figures(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three figures per customer. Guests set the latest date too, but aren't customers."""
-    dated = with_group_totals(totals, by, {"latest": F.max("last_seen")})
+    dated = materialize_with_totals(totals, by, {"latest": F.max("last_seen")})
     return with_figures(dated.where("customer_id IS NOT NULL"))
 
 
@@ -88,7 +87,7 @@ def score_figures(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def score_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Segment customers from ``customer_totals``, however these were kept up to date."""
-    return score_figures(customer_figures(materialize(totals), by), by)
+    return score_figures(customer_figures(totals, by), by)
 
 
 def segment_customers(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +103,7 @@ def bubble_size(monetary: Column | str = "monetary") -> Column:
 def mean_figures() -> list[Column]:
     """Aggregates: the number of customers and the three means that divide them."""
     return [
-        F.count("*").alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
         F.avg("recency").alias("avg_recency"),
         F.avg("frequency").alias("avg_frequency"),
         (F.avg(F.rint(F.col("monetary") * 100)) / 100).alias("avg_monetary"),
@@ -113,11 +112,12 @@ def mean_figures() -> list[Column]:
 
 def rfm_kpis(lines: DataFrame) -> DataFrame:
     """One row: the instant that recency counts back from, the customers and their means."""
-    totals = materialize(customer_totals(require_ready(lines, "rfm")))
-    latest = totals.agg(F.max("last_seen")).scalar()
-    customers = with_figures(totals.where("customer_id IS NOT NULL").withColumn("latest", latest))
-    snapshot = latest + F.expr("INTERVAL 24 HOURS")
-    return customers.agg(*mean_figures()).select(snapshot.alias("snapshot_ts"), "*")
+    totals = customer_totals(require_ready(lines, "rfm"))
+    everyone = with_figures(materialize_with_totals(totals, (), {"latest": F.max("last_seen")}))
+    # The guests' row stays for its date, without figures.
+    known = {name: F.when(F.isnotnull("customer_id"), F.col(name)) for name in FIGURES}
+    snapshot = F.expr("max(latest) + INTERVAL 24 HOURS AS snapshot_ts")
+    return everyone.withColumns(known).agg(snapshot, *mean_figures())
 
 
 def segment_sizes(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlens.functions.columns import named
-from txnlens.workspace import materialize
+from txnlens.workspace import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.txnlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -37,13 +37,11 @@ def join_lookup(
     beyond it, both sides are shuffled with the hot keys split over many tasks. ``how`` is inner,
     left, left_semi or left_anti.
     """
-    size = F.sum(_bytes_of(F.struct("*"), lookup.schema)).alias("bytes")
+    size = F.sum(_bytes_of(F.struct("*"), lookup.schema))
     if stored:
-        measured = lookup.agg(size).first()
+        measured = lookup.agg(size.alias("bytes")).first()
     else:
-        observation = Observation()
-        lookup = materialize(lookup.observe(observation, size))
-        measured = observation.get
+        lookup, measured = materialize_and_measure(lookup, bytes=size)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if (measured["bytes"] or 0) <= limit:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
@@ -93,6 +91,19 @@ def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Col
     return join_lookup(keyed, keyed.groupBy("_group").agg(*aggregates), ["_group"]).drop("_group")
 
 
+def materialize_with_totals(
+    df: DataFrame, by: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """``with_group_totals`` of a costly ``df``. A whole table's totals take no further pass."""
+    if by:
+        return with_group_totals(materialize(df), by, totals)
+    # As text, timestamps come back without passing through any time zone.
+    as_text = {name: total.cast("string") for name, total in totals.items()}
+    stored, found = materialize_and_measure(df, **as_text)
+    types = (field.dataType for field in df.agg(*totals.values()).schema)
+    return stored.withColumns({n: F.lit(found[n]).cast(kind) for n, kind in zip(totals, types)})
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

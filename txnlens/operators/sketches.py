@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from txnlens.functions.calendar import month_of, month_text
 from txnlens.operators.filters import SavedFilters, under_each_filter
 from txnlens.operators.prices import QUARTILES, positive_prices
-from txnlens.operators.scale import union_all, with_group_totals
+from txnlens.operators.scale import materialize_with_totals, union_all
 from txnlens.sources.settings import literal_frame
-from txnlens.workspace import materialize
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error below 1%.
 SKETCH_BITS = 14
@@ -109,7 +108,7 @@ def heavy_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.0005)
     merged = summaries.groupBy("stock_code").agg(F.sum("units").alias("quantity_estimate"))
     all_units = F.max(F.when(F.isnull("stock_code"), F.col("quantity_estimate")))
     return (
-        with_group_totals(materialize(merged), (), {"all_units": all_units})
+        materialize_with_totals(merged, (), {"all_units": all_units})
         .where("stock_code IS NOT NULL")
         .where(F.col("quantity_estimate") >= F.col("all_units") * (share - error))
     )

@@ -166,14 +166,15 @@ class Recipe:
         return repeat_rows(by_step.drop(*tallies), "_times")
 
     def _chain(
-        self, df: DataFrame, take: Callable[[DataFrame, Step, int], DataFrame]
+        self, raw: DataFrame, take: Callable[[DataFrame, Step, int], DataFrame]
     ) -> DataFrame:
-        pending = []
-        for step_no, step in self.runnable(column_types(df)).items():
-            if any(map(step.would_repeat, pending)):
-                df, pending = materialize(df), []
+        df, earlier, stored_steps = raw, [], 0
+        for step_no, step in self.runnable(column_types(raw)).items():
+            step = step.simplified(raw, earlier)
+            if any(map(step.would_repeat, earlier[stored_steps:])):
+                df, stored_steps = materialize(df), len(earlier)
             df = take(df, step, step_no)
-            pending.append(step)
+            earlier.append(step)
         return df
 
     def _log(self, totals: Mapping[str, object]) -> CleaningLog:

@@ -7,7 +7,7 @@ say what became of them, so that a single pass yields the result and the row cou
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,14 @@ class Step(ABC):
         """Why the step can't run on a table with these columns, or None if it can."""
         return None
 
+    def rewrites(self, column: str) -> bool:
+        """Whether the step may change values of this column, rather than only drop rows."""
+        return False
+
+    def simplified(self, raw: DataFrame, earlier: Sequence["Step"]) -> "Step":
+        """A cheaper step with the same effect on what the earlier steps leave of the raw rows."""
+        return self
+
     def would_repeat(self, earlier: "Step") -> bool:
         """Whether this step reads its input twice, so that an earlier step would shuffle twice."""
         return False
@@ -209,6 +217,9 @@ class CoerceNumeric(_OverColumns):
     def targets(self, types):
         return [name for name in super().targets(types) if not is_numeric(types[name])]
 
+    def rewrites(self, column):
+        return column in self.columns
+
     def types_after(self, types):
         return types | dict.fromkeys(self.targets(types), T.DoubleType())
 
@@ -231,6 +242,9 @@ class NormalizeText(_OverColumns):
     def obstacle(self, types):
         return _unknown("case", self.case, (None, *cleaning.CASES)) or super().obstacle(types)
 
+    def rewrites(self, column):
+        return not self.columns or column in self.columns
+
     def apply(self, df):
         return cleaning.normalize_text(df, self.targets(column_types(df)), self.case)
 
@@ -257,6 +271,9 @@ class DeriveColumn(Step):
         twins = [name for name in types if name != self.name and name.lower() == self.name.lower()]
         return f"{self.name!r} differs from {twins[0]!r} only in letter case" if twins else None
 
+    def rewrites(self, column):
+        return column == self.name
+
     def types_after(self, types):
         return types | {self.name: T.DoubleType()}
 
@@ -272,6 +289,16 @@ class ConvertDate(Step):
     day_first: bool | None = None
     by: Sequence[str] = ()
 
+    def rewrites(self, column):
+        return column == self.column
+
+    def simplified(self, raw, earlier):
+        """Most exports hold no day-first date at all, which a scan of one raw column can show."""
+        as_raw = earlier and not any(step.rewrites(self.column) for step in earlier)
+        if self.day_first is None and as_raw and not dates.could_be_day_first(raw, self.column):
+            return replace(self, day_first=False)
+        return self
+
     def would_repeat(self, earlier):
         # A whole table's vote is a subquery, which shares a shuffle if it needs all of its columns.
         inferred = self.day_first is None and isinstance(earlier, DropDuplicates)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from txnlens.errors import ConfigurationError
 
@@ -34,3 +34,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into a reliable checkpoint, for results that are read several times."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and take aggregates of the rows in the same pass."""
+    observation = Observation()
+    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed), observation.get
