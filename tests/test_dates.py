@@ -1,5 +1,7 @@
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -119,6 +121,9 @@ FREE_FORM = {
     "1/2/99 7:00": "1999-01-02 07:00",
     "31.12.68": "2068-12-31",
     "20240105T103000Z": "2024-01-05 10:30",
+    "20240105 10:30:00,25+08": "2024-01-05 02:30:00.25",
+    "2024. 1. 5. 10h30": "2024-01-05 10:30",
+    "1 / 5 / 2024 - 1:00 PM +02:00": "2024-01-05 11:00",
     "2024年3月5日": "2024-03-05",
     "２０２４年３月５日（星期二）下午3点20分": "2024-03-05 15:20",
     "2024년 3월 5일": "2024-03-05",
@@ -137,6 +142,26 @@ def test_free_form_spellings(spark):
     assert found == dict(zip(FREE_FORM, moments(*FREE_FORM.values())))
 
 
+@pytest.mark.filterwarnings("ignore:Parsing dates")
+def test_free_form_reads_what_pandas_reads(spark):
+    days = [
+        "%B %d, %Y", "%d %b, %Y", "%b-%d-%Y", "%d/%b/%Y", "%Y %B %d", "%A %B %d %Y", "%a, %d %b %y",
+        "%m-%d-%y", "%m.%d.%Y", "%b %d '%y", "%Y%m%d", "%d. %B %Y", "%Y. %m. %d.", "%d%b%y",
+    ]
+    clocks = [
+        "", " %I:%M%p", ", %I:%M:%S %p", " at %I%p", " %H:%M:%S,%f", " %H:%M:%S UTC",
+        " %H:%M:%S +0530", " %I:%M %p -02:00", "T%H%M%S", "T%H", " %Hh%M", " - %H:%M",
+    ]
+    texts = [
+        (datetime(2020, 1, 1) + timedelta(seconds=654321 * n)).strftime(day + clock)
+        for n, (day, clock) in enumerate(product(days, clocks))
+    ]
+    known = {text: pd.to_datetime(text, errors="coerce", utc=True) for text in texts}
+    expected = {text: when.tz_localize(None) for text, when in known.items() if when is not pd.NaT}
+    found = read_free_form_dates(frame(spark, "text string", zip(expected)), "text", "date", "rule")
+    assert len(expected) > 150 and dict(rows_of(found, "text", "date")) == expected
+
+
 def test_free_form_reading_only_adds_to_the_strict_one(spark, sample):
     strict = dict(rows_of(convert_mixed_dates(spark, sample), "row_id", "order_ts"))
     rows = parse_free_form_dates(spark, sample).collect()

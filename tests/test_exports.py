@@ -41,7 +41,7 @@ def test_each_file_is_read_in_its_own_encoding(spark, tmp_path, log):
     for encoding, name in names.items():
         (tmp_path / f"[{encoding}] 1+1%.CSV").write_text(f"name,n\r\n{name},1\r\n", encoding)
     assert set(rows_of(load_export(spark, str(tmp_path)).rows)) == {(n, 1) for n in names.values()}
-    assert "is read as GBK" in log.text and "is read as ISO-8859-1" in log.text
+    assert "read as GBK" in log.text and "read as ISO-8859-1" in log.text
 
 
 def test_types_are_inferred_from_all_rows(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Cleaning steps and recipes on hand-made rows."""
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_same_rows, frame, rows_of
 from txnlens.errors import QualityError
@@ -132,6 +133,18 @@ def test_failing_values_are_shown_even_if_none_repeats(spark):
     assert dates.failed == 5000 and 1 <= len(dates.samples) <= 5
 
 
+@pytest.mark.parametrize("first_step", [steps.DropDuplicates(), steps.DropMissing(["id"])])
+def test_retried_tasks_are_counted_and_stored_once(spark, first_step):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("made-up loss of a task")
+
+    flaky = spark.range(0, 90_000, numPartitions=3).mapInArrow(fail_once, "id long")
+    run = Recipe(first_step, steps.DropByRange("id", "<", 100)).run(flaky)
+    assert (run.log.raw_rows, run.log.clean_rows, run.rows.count()) == (90_000, 89_900, 89_900)
+
+
 def test_an_empty_table_has_a_log_of_zeros(spark):
     recipe = Recipe(steps.DropDuplicates(), steps.ConvertDate("d"))
     log = recipe.run(frame(spark, "d string", [])).log
@@ -171,3 +184,10 @@ def test_quality_checks_count_repeats_too(spark):
 
 def test_a_preview_shows_ten_rows_as_text(spark):
     assert rows_of(cleaning.preview(spark.range(50), "id")) == [(str(n),) for n in range(10)]
+
+
+def test_candidates_include_values_that_first_occur_in_the_last_row(spark):
+    df = spark.range(50_000).selectExpr("id", "string(-id) AS a", "if(id = 49999, 'late', '') AS b")
+    assert sorted(rows_of(cleaning.value_candidates(df, "id", limit=2))) == [
+        ("a", 1, "0"), ("a", 2, "-1"), ("b", 1, ""), ("b", 2, "late"),
+    ]

@@ -24,11 +24,17 @@ _WEEKDAY = (
 )
 _DAY, _YEAR, _GAP = r"(\d\d?)", r"'?(\d{4}|\d\d)(?= |\z)", "[ /.-]"
 _CLOCK = r"\d\d?:\d\d(?::\d\d(?:\.\d+)?)?"
+_TIME, _OFFSET = f"{_CLOCK}(?: [AP]M)?", r"[+-]\d\d:\d\d"
 _SHORT_YEAR_DATE = r"\A(\d\d?[/-](?:\d\d?|[a-z]{3})[/-])"
+_OFFSET_AFTER_HALF = rf"(?<=M){_OFFSET}\z"
 
 # Pattern and replacement, applied in order to lower-case text.
 _REWRITES = (
-    # Words that add nothing.
+    # A decimal comma, then words and punctuation that add nothing.
+    (r"(?<=:\d\d:\d\d),(?=\d)", "."),
+    (rf" - (?={_CLOCK})", " "),
+    (r" ?/ ?", "/"),
+    (r"\A(\d+)\. ?(\d+)\. ?(\d+)\.?", "$1.$2.$3"),
     (rf"{_WEEKDAY}|\b(?:at|of|on|the)\b|,", " "),
     (r"(?<=\d)(?:st|nd|rd|th)\b", ""),
     (_LONG_MONTH, "$1"),
@@ -41,18 +47,21 @@ _REWRITES = (
     (rf"(?:上午|早上) ?({_CLOCK})", " $1am"),
     (rf"(?:下午|晚上) ?({_CLOCK})", " $1pm"),
     # Times of day.
+    (r"(?<=\d)t(\d\d)(\d\d)(\d\d)|(?<=\A\d{8}) (\d\d)(\d\d)(\d\d)", " $1$4:$2$5:$3$6"),
+    (r"(?<=\d)t(\d\d)(\d\d)|\b(\d\d?)h(\d\d)\b", " $1$3:$2$4"),
+    (r"(?<=\d)t(\d\d)(?![\d:])", " $1:00"),
+    (r"(?<=\d)t(?=\d)", " "),
     (r"\bnoon\b", "12:00"),
     (r"\bmidnight\b", "0:00"),
     (r"(?<![\d:.])(\d\d?)(?= ?[ap]\.?m\b)", "$1:00"),
     (r"(?<=\d) ?a\.?m\b\.?", " AM"),
     (r"(?<=\d) ?p\.?m\b\.?", " PM"),
     (r"\A +| +\z|(?<= ) +", ""),
-    (r"\A(\d{4})(\d\d)(\d\d)[t ](\d\d):?(\d\d):?(\d\d)", "$1-$2-$3 $4:$5:$6"),
-    (r"(?<=\d)t(?=\d)", " "),
-    (rf"({_CLOCK}) ?(?:utc|gmt)? ?([+-]\d\d):?(\d\d)\b", "$1$2:$3"),
+    (rf"({_TIME}) ?(?:utc|gmt)? ?([+-]\d\d):?(\d\d)\b", "$1$2:$3"),
+    (rf"({_TIME}) ?(?:utc|gmt)? ?([+-]\d\d)(?= |\z)", "$1$2:00"),
     (r"(?<=\d) ?(?:utc|gmt|z)\b|(?<=M) (?:utc|gmt)\b", ""),
     # A time that comes first, or before the year, moves to the end.
-    (rf"(?<![^ ])((?>{_CLOCK}(?: [AP]M|[+-]\d\d:\d\d)?)) (.+)", "$2 $1"),
+    (rf"(?<![^ ])((?>{_TIME}(?:{_OFFSET})?)) (.+)", "$2 $1"),
     # Day, month name and year in any common order.
     (rf"\A(\d{{4}}){_GAP}{_MONTH}{_GAP}{_DAY}(?= |\z)", "$3-$2-$1"),
     (rf"\A{_DAY}{_GAP}*{_MONTH}{_GAP}?{_YEAR}", "$1-$2-$3"),
@@ -60,6 +69,7 @@ _REWRITES = (
     (rf"\A{_MONTH}{_GAP}?(\d{{4}})\z", "1-$1-$2"),
     # Numbers with other separators, and a month without a day.
     (rf"\A{_DAY}{_GAP}{_DAY}{_GAP}{_YEAR}", "$1/$2/$3"),
+    (r"\A(\d{4})(\d\d)(\d\d) ", "$1-$2-$3 "),
     (rf"\A(\d{{4}}) {_DAY} {_DAY}(?= |\z)", "$1-$2-$3"),
     (r"\A(\d\d?)[/-](\d{4})\z|\A(\d{4})/(\d\d?)\z", "$2$3-$1$4"),
     # Two-digit years as in POSIX: 69 to 99 are in the 1900s.
@@ -89,8 +99,13 @@ def read_free_form_dates(
     # otherwise grow too large for the JVM to compile.
     failed = F.when(F.isnull("_strict"), F.array(text))
     retried = strict.withColumn("_respelled", F.transform(failed, respell)[0])
+    # No accepted layout has both AM or PM and an offset, so such an offset is applied here.
+    offset = F.regexp_substr(respelled, F.lit(_OFFSET_AFTER_HALF))
+    ahead = F.coalesce(offset, F.lit("0:00")).try_cast("interval hour to minute")
+    local = F.regexp_replace(respelled, _OFFSET_AFTER_HALF, "")
     # What is left of "Monday the 5th" isn't day 5 of a spreadsheet.
-    both = read_dates(retried, F.when(~is_number(respelled), respelled), "_free", day_first)
+    both = read_dates(retried, F.when(~is_number(respelled), local), "_free", day_first)
+    both = both.withColumn("_free", F.col("_free") - ahead)
     return both.withColumns(
         {
             into: F.coalesce("_strict", "_free"),

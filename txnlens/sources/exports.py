@@ -110,7 +110,7 @@ def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Each file under the first of UTF-8, GBK and Latin-1 that fits all of its lines.
 
     No character of these encodings holds a line feed, so lines are tested apart and in parallel.
-    What is collected has one row per file, like the listing that Spark already holds.
+    File names are collected only if their encodings differ; Spark holds that listing anyway.
     """
     # Java also accepts GBK's user-defined areas, which a Latin-1 file can hit by chance.
     fits_gbk = r"NOT decode(binary(value), 'GBK') RLIKE '[\\uFFFD\\p{Co}]'"
@@ -123,12 +123,19 @@ def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
         "spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"
     }
     file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    files = defaultdict(list)
     with temporary_settings(spark, lenient):
-        for name, found in spark.read.text(path).groupBy(file).agg(charset).collect():
-            files[found].append(filesystem.without_wildcards(name))
-            if found != "UTF-8":
-                logger.info("%s isn't UTF-8 and is read as %s", name, found)
+        lines = spark.read.text(path)
+        found = materialize(lines.groupBy(file.alias("file")).agg(charset.alias("charset")))
+    counts = dict(found.groupBy("charset").count().collect())
+    for name in counts.keys() - {"UTF-8"}:
+        logger.info(
+            "%d of the files in %s aren't UTF-8 and are read as %s", counts[name], path, name
+        )
+    if len(counts) <= 1:
+        return {next(iter(counts), "UTF-8"): [path]}
+    files = defaultdict(list)
+    for row in found.collect():
+        files[row.charset].append(filesystem.without_wildcards(row.file))
     return dict(files)
 
 

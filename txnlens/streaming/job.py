@@ -7,6 +7,7 @@ lost, so state is kept for good, in RocksDB rather than on the executors' heaps.
 import logging
 import threading
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +106,14 @@ class StreamJob(ABC):
         settings = dict(STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        self.spark.streams.addListener(log)
-        try:
+        with ExitStack() as cleanup:
+            self.spark.streams.addListener(log)
+            cleanup.callback(self.spark.streams.removeListener, log)
             with temporary_settings(self.spark, settings):
                 query = (writer.trigger(**trigger) if trigger else writer).start()
+            cleanup.callback(query.stop)
             query.awaitTermination()
             log.ended.wait(_LOG_DRAIN_SECONDS)
-        finally:
-            self.spark.streams.removeListener(log)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
