@@ -50,18 +50,27 @@ class CancellationRule:
 
 
 def flag_cancellation_pairs(
-    df: DataFrame, rule: CancellationRule, flag: str, among: Column | str = "true"
+    df: DataFrame,
+    rule: CancellationRule,
+    flag: str,
+    among: Column | str = "true",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Mark cancellations, and the sales undone by those of them that are ``among`` the rows."""
+    """Mark cancellations, and the sales undone by those of them that are ``among`` the rows.
+
+    ``origin`` is the raw table that ``df`` was reduced from, if any; see ``join_lookup``.
+    """
     undone = rule.undone_keys(df.where(among)).withColumn(flag, F.lit(True))
-    flagged = join_lookup(rule.with_keys(df), undone, MATCH_KEYS).drop(*MATCH_KEYS)
-    return flagged.withColumn(flag, holds(F.col(flag) | rule.is_cancellation(df)))
+    keyed_origin = None if origin is None else rule.with_keys(origin)
+    flagged = join_lookup(rule.with_keys(df), undone, MATCH_KEYS, origin=keyed_origin)
+    cancelled = holds(F.col(flag) | rule.is_cancellation(df))
+    return flagged.drop(*MATCH_KEYS).withColumn(flag, cancelled)
 
 
 def drop_cancellation_pairs(
-    df: DataFrame, rule: CancellationRule = CancellationRule()
+    df: DataFrame, rule: CancellationRule = CancellationRule(), origin: DataFrame | None = None
 ) -> DataFrame:
     """The rows that are neither cancellations nor undone by one."""
     # Spark would move an anti join below earlier steps and repeat their work inside its keys.
-    flagged = flag_cancellation_pairs(df, rule, "_cancelled")
+    flagged = flag_cancellation_pairs(df, rule, "_cancelled", origin=origin)
     return flagged.where("NOT _cancelled").drop("_cancelled")

@@ -28,14 +28,20 @@ def _bytes_of(value: Column, data_type: T.DataType) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    stored: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join a table with one row per key onto rows whose keys may be skewed.
 
     The lookup is measured now, and checkpointed on the way unless it is ``stored`` already. Within
     ``spark.txnlens.broadcastLimitBytes`` it is broadcast and the rows aren't shuffled at all;
     beyond it, both sides are shuffled with the hot keys split over many tasks. ``how`` is inner,
-    left, left_semi or left_anti.
+    left, left_semi or left_anti. If ``rows`` is costly, hot keys are looked for in its ``origin``:
+    the table with the same keys that it was reduced from.
     """
     size = F.sum(_bytes_of(F.struct("*"), lookup.schema))
     if stored:
@@ -46,12 +52,14 @@ def join_lookup(
     if (measured["bytes"] or 0) <= limit:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = salted_join(rows, lookup, keys, how)
+        joined = _salted_join(rows, lookup, keys, how, rows if origin is None else origin)
     own = rows.columns
     return joined.select(*map(named, own + [name for name in joined.columns if name not in own]))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, origin: DataFrame
+) -> DataFrame:
     """A shuffled join in which no key brings much more than a fair share of rows to one task.
 
     Only the lookup rows of hot buckets are repeated. Rows are salted by the partition that they
@@ -59,7 +67,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*map(named, keys)), F.lit(_KEY_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    sizes = origin.groupBy(bucket.alias("_bucket")).count()
     fair_share = sizes.agg(F.sum("count")).scalar() / min(partitions, _KEY_BUCKETS // 4)
     hot = sizes.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_ways"))
     hot = F.broadcast(hot.where("_ways > 1"))

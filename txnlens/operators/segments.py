@@ -15,8 +15,9 @@ GUEST = "guest"
 ABSENT = "none"
 
 
-def _with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_lookup(rows, customers.select("customer_id", "segment"), ["customer_id"])
+def _with_segment(totals: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
+    segments = customers.select("customer_id", "segment")
+    return join_lookup(totals, segments, ["customer_id"], origin=lines)
 
 
 def monthly_sales_by_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def monthly_sales_by_segment(lines: DataFrame, customers: DataFrame) -> DataFram
         .agg(sum_cents("total_price").alias("cents"))
     )
     return (
-        _with_segment(orders, customers)
+        _with_segment(orders, lines, customers)
         .groupBy("month", F.coalesce("segment", F.lit(GUEST)).alias("segment"))
         .agg(
             from_cents(F.sum("cents")).alias("total_sales"),
@@ -46,7 +47,7 @@ def top_products_by_segment(lines: DataFrame, customers: DataFrame, n: int = TOP
         .agg(sum_cents("total_price").alias("cents"))
     )
     totals = (
-        _with_segment(purchases, customers)
+        _with_segment(purchases, lines, customers)
         .groupBy("segment", "stock_code")
         .agg(from_cents(F.sum("cents")).alias("revenue"), F.count("*").alias("customer_count"))
     )

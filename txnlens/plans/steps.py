@@ -7,7 +7,7 @@ say what became of them, so that a single pass yields the result and the row cou
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -335,16 +335,23 @@ class DropCancellationPairs(Step):
     """Drop cancellations and the sales that they undo."""
 
     rule: CancellationRule = CancellationRule()
+    origin: DataFrame | None = field(default=None, compare=False, repr=False)
 
     def obstacle(self, types):
         return _blank("prefix", self.rule.prefix) or _absent(self.rule.columns, types)
 
+    def simplified(self, raw, earlier):
+        """Look for hot keys in the raw table, instead of running the earlier steps for that."""
+        if any(step.rewrites(column) for step in earlier for column in self.rule.columns):
+            return self
+        return replace(self, origin=raw)
+
     def apply(self, df):
-        return cancellations.drop_cancellation_pairs(df, self.rule)
+        return cancellations.drop_cancellation_pairs(df, self.rule, self.origin)
 
     def trace(self, traced, step_no):
         flagged = cancellations.flag_cancellation_pairs(
-            traced, self.rule, "_cancelled", among=F.col(KEPT) == 1
+            traced, self.rule, "_cancelled", among=F.col(KEPT) == 1, origin=self.origin
         )
         return _remove(flagged, F.col("_cancelled"), step_no).drop("_cancelled")
 

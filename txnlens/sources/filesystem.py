@@ -28,7 +28,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM: fetching entries one by one would slow a stream down as it grows old.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{system.makeQualified(location)}/")[1:]
 
 
 def create_empty(spark: SparkSession, path: str) -> None:

@@ -18,6 +18,8 @@ class MonthlySales(PublishingJob):
     """Lines and sales per month. A batch upserts the months that it changes, however old."""
 
     output_mode = "update"
+    # The state is one row per month, and lines are summed before they reach it.
+    state_partitions = 1
 
     @cached_property
     def months(self) -> KeyedTable:

@@ -75,12 +75,13 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.result_root = f"{self.root}/result"
-        self.state_partitions = state_partitions
+        self.state_partitions = state_partitions or self.state_partitions
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan."""
