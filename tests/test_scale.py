@@ -53,6 +53,13 @@ def test_running_totals_span_partitions(spark, uncoalesced):
     assert sorted(rows_of(totals)) == [(n, n * (n + 1) // 2) for n in range(2000)]
 
 
+def test_running_totals_restart_in_each_group_however_large(spark, uncoalesced):
+    df = spark.range(3000).selectExpr("id", "if(id < 2000, NULL, id div 10) AS shop")
+    totals = scale.running_total(df, "id", F.lit(1), "total", ["shop"])
+    expected = [(n, 1 + (n if n < 2000 else n % 10)) for n in range(3000)]
+    assert sorted(rows_of(totals, "id", "total")) == expected
+
+
 def test_a_long_run_of_copies_is_written_by_several_tasks(spark):
     repeated = scale.repeat_rows(spark.range(2).selectExpr("id", "id * 1000001 AS n"), "n")
     tasks = rows_of(repeated.groupBy("id", F.spark_partition_id()).count(), "id", "count")

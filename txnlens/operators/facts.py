@@ -57,52 +57,48 @@ def fact_sheet(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def chart_insights(lines: DataFrame) -> DataFrame:
+def chart_insights(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A caption for each of the six sales and product charts; none for a chart without data."""
 
     def caption(df: DataFrame, chart: str, template: str, *values: str) -> DataFrame:
         text = F.format_string(template, *map(F.expr, values))
-        return df.select(F.expr(chart).alias("chart"), text.alias("insight"))
+        return df.select(*by, F.expr(chart).alias("chart"), text.alias("insight"))
 
     require_ready(require_ready(lines, "sales"), "product")
-    return union_all(
-        [
-            caption(
-                sales.trend_facts(sales.monthly_sales(lines)).where("month_count > 0"),
-                "'monthly_trend'",
-                "Over %d months from %s to %s, sales were highest in %s (%s) and lowest in %s "
-                "(%s). From the first month to the last they are %s.",
-                "month_count", "first_month", "last_month",
-                "peak_month", "format_number(peak_sales, 0)",
-                "low_month", "format_number(low_sales, 0)", "trend",
-            ),
-            caption(
-                sales.time_slot_facts(sales.slot_orders(lines)).where("active_slots > 0"),
-                "'weekday_hour_heatmap'",
-                "Orders peak on %s at %d:00 (%d orders); %d of the week's 168 hours saw orders.%s",
-                f"array{WEEKDAYS}[peak_weekday]", "peak_hour", "peak_orders", "active_slots",
-                "if(lacks_hours, ' The data seem to carry no time of day.', '')",
-            ),
-            caption(
-                sales.season_facts(sales.year_month_orders(lines)).where("year_count > 0"),
-                "'month_heatmap'",
-                "From %d to %d, orders were highest in %s (%d) and lowest in %s (%d).",
-                "first_year", "last_year",
-                "monthname(make_date(2000, high_month, 1))", "high_orders",
-                "monthname(make_date(2000, low_month, 1))", "low_orders",
-            ),
-            caption(
-                products.top_list_facts(products.best_sellers(products.product_totals(lines))),
-                "'top_' || ranking",
-                "%s leads by %s with %s; the %d listed products total %s.",
-                "champion", "ranking", "format_number(champion_figure, 0)",
-                "list_length", "format_number(list_total, 0)",
-            ),
-            caption(
-                prices.price_quartiles(lines).where("line_count > 0"),
-                "'price_distribution'",
-                "The median unit price is %s; half of all lines lie between %s and %s.",
-                *(f"format_number({name}_price, 2)" for name in ("median", "q1", "q3")),
-            ),
-        ]
+    trend = caption(
+        sales.trend_facts(sales.monthly_sales(lines, by), by).where("month_count > 0"),
+        "'monthly_trend'",
+        "Over %d months from %s to %s, sales were highest in %s (%s) and lowest in %s (%s). "
+        "From the first month to the last they are %s.",
+        "month_count", "first_month", "last_month", "peak_month", "format_number(peak_sales, 0)",
+        "low_month", "format_number(low_sales, 0)", "trend",
+    )
+    week = caption(
+        sales.time_slot_facts(sales.slot_orders(lines, by), by).where("active_slots > 0"),
+        "'weekday_hour_heatmap'",
+        "Orders peak on %s at %d:00 (%d orders); %d of the week's 168 hours saw orders.%s",
+        f"array{WEEKDAYS}[peak_weekday]", "peak_hour", "peak_orders", "active_slots",
+        "if(lacks_hours, ' The data seem to carry no time of day.', '')",
+    )
+    seasons = caption(
+        sales.season_facts(sales.year_month_orders(lines, by), by).where("year_count > 0"),
+        "'month_heatmap'",
+        "From %d to %d, orders were highest in %s (%d) and lowest in %s (%d).",
+        "first_year", "last_year", "monthname(make_date(2000, high_month, 1))", "high_orders",
+        "monthname(make_date(2000, low_month, 1))", "low_orders",
+    )
+    lists = products.best_sellers(products.product_totals(lines, by), by=by)
+    champions = caption(
+        products.top_list_facts(lists, by),
+        "'top_' || ranking",
+        "%s leads by %s with %s; the %d listed products total %s.",
+        "champion", "ranking", "format_number(champion_figure, 0)",
+        "list_length", "format_number(list_total, 0)",
+    )
+    price_range = caption(
+        prices.price_quartiles(lines, by).where("line_count > 0"),
+        "'price_distribution'",
+        "The median unit price is %s; half of all lines lie between %s and %s.",
+        *(f"format_number({name}_price, 2)" for name in ("median", "q1", "q3")),
     )
+    return union_all([trend, week, seasons, champions, price_range])

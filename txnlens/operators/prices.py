@@ -22,14 +22,14 @@ def _price_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return positive_prices(lines, by).groupBy(*by, "price").count()
 
 
-def price_quartiles(lines: DataFrame) -> DataFrame:
-    """One row with the exact quartiles, interpolated between neighbouring prices.
+def price_quartiles(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact quartiles of each group, interpolated between neighbouring prices.
 
     Spark's ``percentile`` holds every distinct value in one task. Here each distinct price learns
     the span of ranks that it occupies, and only those at a wanted rank are passed on.
     """
-    counts = materialize_with_totals(_price_counts(lines), (), {"_all": F.sum("count")})
-    ranked = running_total(counts, "price", F.col("count"), "_through")
+    counts = materialize_with_totals(_price_counts(lines, by), by, {"_all": F.sum("count")})
+    ranked = running_total(counts, "price", F.col("count"), "_through", by)
 
     def price_at(rank: Column) -> Column:
         spans = (F.col("_through") - F.col("count") <= rank) & (rank < F.col("_through"))
@@ -40,7 +40,7 @@ def price_quartiles(lines: DataFrame) -> DataFrame:
         below, above = price_at(F.floor(rank)), price_at(F.ceil(rank))
         return below + (above - below) * F.max(rank % 1)
 
-    return ranked.agg(
+    return ranked.groupBy(*by).agg(
         F.zeroifnull(F.max("_all")).alias("line_count"),
         *(quantile(p).alias(name) for name, p in QUARTILES.items()),
     )

@@ -25,16 +25,19 @@ def product_key(columns: Sequence[str]) -> str:
     raise NotReadyError("products need StockCode or Description; add either to the mapping")
 
 
-def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``label``, ``quantity`` and ``revenue`` per ``product``, and a null product for the rest.
+def _has_whole_units(lines: DataFrame) -> bool:
+    """Other quantities are summed in hundredths, like money."""
+    return isinstance(lines.schema["quantity"].dataType, IntegralType)
 
-    The label is the code's most frequent trimmed description, the smallest among equals, or else
-    the code. Totals are first taken per spelling, so one scan serves both.
-    """
+
+def _quantity(lines: DataFrame, units: Column) -> Column:
+    return F.zeroifnull(units) if _has_whole_units(lines) else from_cents(units)
+
+
+def _totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``product_totals`` with the unrounded ``_units``, which can be summed further."""
     key = product_key(lines.columns)
-    whole_units = isinstance(lines.schema["quantity"].dataType, IntegralType)
-    # Fractional quantities are summed in hundredths, like money.
-    units = F.sum("quantity") if whole_units else sum_cents("quantity")
+    units = F.sum("quantity") if _has_whole_units(lines) else sum_cents("quantity")
     sums = [units.alias("_units"), sum_cents("total_price").alias("_cents")]
     product = F.col(key).alias("product")
     if key == "description" or "description" not in lines.columns:
@@ -57,11 +60,21 @@ def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *by,
         "product",
         F.coalesce("_name", F.col("product").cast("string")).alias("label"),
-        (F.zeroifnull("_units") if whole_units else from_cents(F.col("_units"))).alias("quantity"),
+        _quantity(lines, F.col("_units")).alias("quantity"),
         from_cents(F.col("_cents")).alias("revenue"),
+        "_units",
     )
 
 
+def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``label``, ``quantity`` and ``revenue`` per ``product``, and a null product for the rest.
+
+    The label is the code's most frequent trimmed description, the smallest among equals, or else
+    the code. Totals are first taken per spelling, so one scan serves both.
+    """
+    return _totals(lines, by).drop("_units")
+
+
 def _best_first(figure: str) -> list[Column]:
     return [F.desc(figure), F.asc("product")]
 
@@ -90,17 +103,17 @@ def top_list_facts(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def product_kpis(lines: DataFrame) -> DataFrame:
-    """One row: number of products, units sold, median price and the best earner."""
+def product_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of products, units sold, median price and the best earner."""
     candidate = F.struct(-F.col("revenue"), "product", "label", "revenue")
     best = F.min(F.when(F.isnotnull("product"), candidate))
-    products = product_totals(require_ready(lines, "product")).agg(
+    products = _totals(require_ready(lines, "product"), by).groupBy(*by).agg(
         F.count("product").alias("product_count"),
-        F.zeroifnull(F.sum("quantity")).alias("total_quantity"),
+        _quantity(lines, F.sum("_units")).alias("total_quantity"),
         best["label"].alias("best_product"),
         F.zeroifnull(best["revenue"]).alias("best_revenue"),
     )
-    median = price_quartiles(lines).select(F.zeroifnull("median_price").alias("median_price"))
-    return side_by_side([products, median]).select(
-        "product_count", "total_quantity", "median_price", "best_product", "best_revenue"
+    median = price_quartiles(lines, by).select(*by, "median_price")
+    return side_by_side([products, median], by).fillna(0, ["median_price"]).select(
+        *by, "product_count", "total_quantity", "median_price", "best_product", "best_revenue"
     )

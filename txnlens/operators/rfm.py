@@ -110,14 +110,14 @@ def mean_figures() -> list[Column]:
     ]
 
 
-def rfm_kpis(lines: DataFrame) -> DataFrame:
-    """One row: the instant that recency counts back from, the customers and their means."""
-    totals = customer_totals(require_ready(lines, "rfm"))
-    everyone = with_figures(materialize_with_totals(totals, (), {"latest": F.max("last_seen")}))
+def rfm_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The instant that recency counts back from, the customers and their means."""
+    totals = customer_totals(require_ready(lines, "rfm"), by)
+    everyone = with_figures(materialize_with_totals(totals, by, {"latest": F.max("last_seen")}))
     # The guests' row stays for its date, without figures.
     known = {name: F.when(F.isnotnull("customer_id"), F.col(name)) for name in FIGURES}
     snapshot = F.expr("max(latest) + INTERVAL 24 HOURS AS snapshot_ts")
-    return everyone.withColumns(known).agg(snapshot, *mean_figures())
+    return everyone.withColumns(known).groupBy(*by).agg(snapshot, *mean_figures())
 
 
 def segment_sizes(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:

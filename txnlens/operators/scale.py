@@ -68,7 +68,8 @@ def _salted_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*map(named, keys)), F.lit(_KEY_BUCKETS))
     sizes = origin.groupBy(bucket.alias("_bucket")).count()
-    fair_share = sizes.agg(F.sum("count")).scalar() / min(partitions, _KEY_BUCKETS // 4)
+    sizes = materialize_with_totals(sizes, (), {"_all": F.sum("count")})
+    fair_share = F.col("_all") / min(partitions, _KEY_BUCKETS // 4)
     hot = sizes.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_ways"))
     hot = F.broadcast(hot.where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1))
@@ -79,9 +80,9 @@ def _salted_join(
 
     # Equal keys only fall into the same bucket if they have the same type.
     lookup = lookup.withColumns({key: named(key).cast(rows.schema[key].dataType) for key in keys})
-    spread = salted(rows, F.spark_partition_id() % ways)
+    split = salted(rows, F.spark_partition_id() % ways)
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return split.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
@@ -136,26 +137,33 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], by: Sequence[str] = ()
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
-def running_total(df: DataFrame, order: str, weight: Column, name: str) -> DataFrame:
-    """Add the sum of ``weight`` through each row, in the order of a column without repeats.
+def running_total(
+    df: DataFrame, order: str, weight: Column, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add each group's sum of ``weight`` up to the row, in the order of a column without repeats.
 
-    Rows are summed within ranges of that column. Only the ranges' totals, one row per shuffle
-    partition, meet in one place.
+    Rows are sorted into ranges of even size and summed within them. A group that runs over into
+    the next range starts there at an offset. There is at most one such offset per range, however
+    many groups there are, so the offsets can be broadcast.
     """
-    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
     # Range bounds are drawn at random, so both readers below must see the same draw.
     ranged = materialize(ranged)
-    through_range = F.sum("_weight").over(Window.orderBy("_range"))
+    piece = F.struct(*by, "_range").alias("_piece")
+    in_order = Window.partitionBy(*by).orderBy("_range")
+    earlier_ranges = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy("_range")
+        ranged.groupBy(*by, "_range")
         .agg(F.sum(weight).alias("_weight"))
-        .select("_range", (through_range - F.col("_weight")).alias("_offset"))
+        .select(piece, F.sum("_weight").over(earlier_ranges).alias("_offset"))
+        .where("_offset IS NOT NULL")
     )
-    within_range = F.sum(weight).over(Window.partitionBy("_range").orderBy(order))
+    within_piece = F.sum(weight).over(Window.partitionBy(*by, "_range").orderBy(order))
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_offset") + within_range)
-        .drop("_range", "_offset")
+        ranged.select("*", piece)
+        .join(F.broadcast(offsets), "_piece", "left")
+        .withColumn(name, F.zeroifnull("_offset") + within_piece)
+        .drop("_piece", "_range", "_offset")
     )
 
 

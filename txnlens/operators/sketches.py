@@ -18,6 +18,7 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 RANK_ACCURACY = 1000
 
+_BATCHES_PER_SHRINK = 6
 _DISTINCT = {"order": "invoice_no", "customer": "customer_id", "product": "stock_code"}
 
 
@@ -83,21 +84,26 @@ def heavy_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.0005)
     counters = int(1 / error) + 1
     schema = pa.schema({"stock_code": pa.string(), "units": pa.int64()})
 
+    def shrink(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = (
+            pa.Table.from_batches(batches, schema)
+            .group_by("stock_code", use_threads=False)
+            .aggregate([("units", "sum")])
+            .sort_by([("units_sum", "descending")])
+        )
+        toll = sums["units_sum"][counters] if len(sums) > counters else 0
+        top = sums.slice(0, counters)
+        lowered = pc.subtract(top["units_sum"], toll)
+        return pa.table([top["stock_code"], lowered], schema=schema).to_batches()
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, units = [], 0
         for batch in batches:
             units += pc.sum(batch["units"], min_count=0).as_py()
-            sums = (
-                pa.Table.from_batches([*kept, batch.cast(schema)])
-                .group_by("stock_code", use_threads=False)
-                .aggregate([("units", "sum")])
-                .sort_by([("units_sum", "descending")])
-            )
-            toll = sums["units_sum"][counters] if len(sums) > counters else 0
-            top = sums.slice(0, counters)
-            lowered = [top["stock_code"], pc.subtract(top["units_sum"], toll)]
-            kept = pa.table(lowered, schema=schema).to_batches()
-        yield from kept
+            kept.append(batch.cast(schema))
+            if len(kept) > _BATCHES_PER_SHRINK:
+                kept = shrink(kept)
+        yield from shrink(kept)
         # The task's exact units travel under the null code.
         yield pa.record_batch([[None], [units]], schema=schema)
 

@@ -1,8 +1,10 @@
 """Ready-made recipes and mappings for the three kinds of export that the library knows."""
 
-from collections.abc import Mapping
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnlens.operators.cancellations import CancellationRule
+from txnlens.operators.mapping import FieldMapping
 from txnlens.plans.recipe import Recipe
 from txnlens.plans.steps import (
     CoerceNumeric,
@@ -21,20 +23,39 @@ from txnlens.plans.steps import (
 )
 
 
-def retail_recipe(mapping: Mapping[str, str]) -> Recipe:
+def _retail_rule(mapping: FieldMapping) -> CancellationRule:
+    fields = ("InvoiceNo", "CustomerID", "StockCode", "UnitPrice", "Quantity")
+    return CancellationRule(*(mapping.get(field) or field for field in fields))
+
+
+def retail_recipe(mapping: FieldMapping) -> Recipe:
     """The six steps for a wholesaler's invoice lines, on whichever columns ``mapping`` names."""
-    fields = ("InvoiceNo", "CustomerID", "StockCode", "UnitPrice", "Quantity", "InvoiceDate")
-    invoice, customer, product, price, quantity, date = (mapping.get(f, f) for f in fields)
+    rule, date = _retail_rule(mapping), mapping.get("InvoiceDate") or "InvoiceDate"
     return Recipe(
         DropDuplicates(),
-        DropMissing((customer, invoice, date, quantity, price)),
-        DropCancellationPairs(CancellationRule(invoice, customer, product, price, quantity)),
-        DropByRange(quantity, "<=", 0),
-        DropByRange(price, "<=", 0),
+        DropMissing((rule.customer, rule.invoice, date, rule.quantity, rule.price)),
+        DropCancellationPairs(rule),
+        DropByRange(rule.quantity, "<=", 0),
+        DropByRange(rule.price, "<=", 0),
         ConvertDate(date),
     )
 
 
+# Why each of the first five steps above removes a row.
+_DROP_REASONS = (
+    "duplicate", "missing_value", "cancelled_sale", "quantity_not_positive", "price_not_positive",
+)
+
+
+def retail_rejects(raw: DataFrame, mapping: FieldMapping) -> DataFrame:
+    """Every row that the retail recipe removes, unchanged, with its ``drop_reason``."""
+    removed = retail_recipe(mapping).without(ConvertDate).removed_rows(raw)
+    reason = F.element_at(F.lit(list(_DROP_REASONS)), F.col("step_no"))
+    cancels = (reason == "cancelled_sale") & _retail_rule(mapping).is_cancellation(raw)
+    explained = removed.withColumn("drop_reason", F.when(cancels, "cancellation").otherwise(reason))
+    return explained.drop("step_no")
+
+
 # A marketplace's order lines: gifts have a price of zero. Each step is verified before the next.
 MARKET_RECIPE = Recipe(
     DropDuplicates(),

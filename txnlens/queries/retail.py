@@ -3,16 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnlens.jobs import cleaning, report
 from txnlens.jobs.history import CustomerLedger, LineHistory
 from txnlens.operators import facts, quality, rfm, segments
-from txnlens.operators.cancellations import CancellationRule
 from txnlens.operators.filters import load_filters
 from txnlens.operators.mapping import suggest_mapping, to_standard
 from txnlens.plans.recipe import Recipe
-from txnlens.plans.standard import retail_recipe
+from txnlens.plans.standard import retail_recipe, retail_rejects
 from txnlens.plans.steps import ConvertDate
 from txnlens.session import run_concurrently
 from txnlens.sinks.tables import publish_table
@@ -21,11 +19,6 @@ from txnlens.workspace import scratch_path
 
 OLDER, NEWER = "ledger_lines", "invoice_lines"
 
-# Why each of the retail recipe's steps removes a row.
-_DROP_REASONS = (
-    "duplicate", "missing_value", "cancelled_sale", "quantity_not_positive", "price_not_positive",
-)
-
 
 def _recipe(raw: DataFrame) -> Recipe:
     return retail_recipe(suggest_mapping(raw.columns))
@@ -69,12 +62,8 @@ def retail_dropped_rows(
 ) -> DataFrame:
     """Publish every row that the retail recipe removes from the newer export, with the reason."""
     raw = load_table(spark, sf_dir, NEWER)
-    removed = _recipe(raw).without(ConvertDate).removed_rows(raw)
-    reason = F.element_at(F.lit(list(_DROP_REASONS)), F.col("step_no"))
-    cancels = (reason == "cancelled_sale") & CancellationRule().is_cancellation(raw)
-    explained = removed.withColumn("drop_reason", F.when(cancels, "cancellation").otherwise(reason))
     root = f"{output_dir or scratch_path(spark, 'dropped')}/{NEWER}_dropped"
-    return publish_table(explained.drop("step_no"), root)
+    return publish_table(retail_rejects(raw, suggest_mapping(raw.columns)), root)
 
 
 def retail_cleaning_log(spark: SparkSession, sf_dir: str) -> DataFrame:

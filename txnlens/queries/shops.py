@@ -51,6 +51,11 @@ def shop_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lists.selectExpr("shop_id", "ranking", "rank_no", "product AS description", "figure")
 
 
+def shop_product_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each shop's range size, units sold, exact median price and best earner."""
+    return products.product_kpis(stage_lines(_shop_lines(spark, sf_dir), *_BY_SHOP), _BY_SHOP)
+
+
 def shop_full_report(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the nine chart datasets of every shop."""
     lines = stage_lines(_shop_lines(spark, sf_dir), *_BY_SHOP)

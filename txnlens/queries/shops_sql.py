@@ -43,5 +43,14 @@ FROM clean JOIN trends USING (g) GROUP BY shop_id, month_count, peak_month, low_
 SHOP_TOP_PRODUCTS = f"""
 SELECT g AS shop_id, ranking, rank_no, stock_code AS description, figure FROM ({top_ten(_LINES)})"""
 
+SHOP_PRODUCT_KPIS = f"""
+WITH clean AS MATERIALIZED ({_LINES}),
+best AS (FROM ({top_ten("FROM clean")}) WHERE ranking = 'revenue' AND rank_no = 1)
+SELECT shop_id, count(DISTINCT description) AS product_count,
+       {money("quantity")}::DOUBLE AS total_quantity,
+       coalesce(median(unit_price) FILTER (unit_price > 0), 0) AS median_price,
+       any_value(label) AS best_product, coalesce(any_value(figure), 0) AS best_revenue
+FROM clean LEFT JOIN best USING (g) GROUP BY shop_id"""
+
 SHOP_FULL_REPORT = f"""
 SELECT * RENAME (g AS shop_id) FROM ({chart_points(_LINES, "SELECT DISTINCT g FROM charted")})"""
