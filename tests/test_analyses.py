@@ -57,7 +57,7 @@ def test_the_last_month_is_kept_though_incomplete(spark):
 
 
 def leaders(lines):
-    lists = products.best_sellers(products.product_totals(lines))
+    lists = products.labelled_best_sellers(lines)
     return rows_of(lists.orderBy("ranking", "rank_no"), "label", "figure")
 
 

@@ -8,7 +8,6 @@ from tests.support import rows_of, run_sql, sample_dir
 from txnlens.operators.sketches import heavy_sellers
 from txnlens.queries import estimates
 from txnlens.queries.common_sql import FILTER_IS_VALID, FILTER_SELECTS_LINE
-from txnlens.session import temporary_settings
 
 
 @pytest.fixture(params=["large", "odd", "barren"])
@@ -66,10 +65,9 @@ def test_price_quartiles(spark, tables):
 
 def assert_heavy_sellers(found, units):
     total = sum(units.values())
-    assert {code for code, n in units.items() if n >= 0.005 * total} <= {row[0] for row in found}
-    for code, estimate, all_units in found:
-        assert all_units == total and units[code] >= 0.0045 * total
-        assert 0 <= units[code] - estimate <= 0.0005 * total
+    assert sorted(found) == sorted(
+        (code, n, total) for code, n in units.items() if n * 200 >= total
+    )
 
 
 def test_best_sellers(spark, tables):
@@ -79,7 +77,7 @@ def test_best_sellers(spark, tables):
     assert_heavy_sellers(found, dict(run_sql(sql, tables)[1]))
 
 
-def test_a_steady_seller_is_found_among_far_more_products_than_counters(spark):
+def test_a_steady_seller_is_found_among_far_more_products_than_buckets(spark):
     lines = spark.range(0, 60_000, numPartitions=3).selectExpr(
         "if(id % 30 = 0, 'steady', string(id)) AS stock_code",
         "if(id % 30 = 0, 1, 1 + id % 11) AS quantity",
@@ -87,7 +85,6 @@ def test_a_steady_seller_is_found_among_far_more_products_than_counters(spark):
     units = Counter()
     for code, quantity in rows_of(lines):
         units[code] += quantity
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2500"}):
-        found = rows_of(heavy_sellers(lines))
+    found = rows_of(heavy_sellers(lines, buckets=500))
     assert [row[0] for row in found] == ["steady"]
     assert_heavy_sellers(found, units)

@@ -10,7 +10,7 @@ from txnlens import cli
 from txnlens.errors import EmptyInputError, MappingError, NotReadyError, QualityError
 from txnlens.jobs.cleaning import clean_and_export
 from txnlens.jobs.history import CustomerLedger, LineHistory
-from txnlens.jobs.report import publish_filtered_reports, report_on
+from txnlens.jobs.report import filtered_reports, publish_filtered_reports, report_on
 from txnlens.operators.charts import CHARTS
 from txnlens.operators.filters import LineFilter
 from txnlens.operators.mapping import suggest_mapping
@@ -94,6 +94,7 @@ def test_a_changed_filter_replaces_only_its_own_results(spark, odd, tmp_path, lo
     }
     changed = {2: LineFilter(february, february), 3: LineFilter(march, february)}
     assert months(changed) == {(1, "2024-03"), (2, "2024-02")}
+    assert set(rows_of(filtered_reports(spark, str(tmp_path)).read(), "filter_id")) == {(1,), (2,)}
     assert "filter 3 is refused" in log.text
     assert len(list(tmp_path.glob("*/rows/filter_id=1/chart=*"))) == len(CHARTS)
 

@@ -10,7 +10,6 @@ from txnlens.queries import (
     cleaning_sql,
     customers,
     customers_sql,
-    products,
     retail,
     retail_sql,
     sales,
@@ -97,9 +96,7 @@ def test_unused_columns_are_not_read(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "query", [
-        products.country_month_top_products, products.top_list_facts, cleaning.value_candidates
-    ]
+    "query", [shops.shop_top_products, customers.segment_top_products, cleaning.value_candidates]
 )
 def test_rankings_are_cut_before_the_shuffle(spark, sample, query):
     plan = plan_of(query(spark, sample)).splitlines()

@@ -38,6 +38,8 @@ def clean_and_export(export: Export, recipe: Recipe, output_dir: str | None = No
 
     Nothing is exported if one of the recipe's checks fails.
     """
+    if not (output_dir or export.path):
+        raise ValueError(f"{export.name} wasn't loaded from a path, so it needs an output_dir")
     run = recipe.run(require_rows(export.rows, export.name))
     target = f"{output_dir or filesystem.parent(export.path)}/{export.name}_cleaned"
     export_csv(run.rows, target)

@@ -60,6 +60,12 @@ def report_on(
     return report
 
 
+def filtered_reports(spark: SparkSession, root: str) -> KeyedTable:
+    """The table that holds each filter's chart datasets."""
+    schema = "item string, label string, figure double, filter_id bigint, chart string"
+    return KeyedTable(spark, root, ["filter_id"], ["filter_id", "chart"], schema=schema)
+
+
 def publish_filtered_reports(lines: DataFrame, filters: SavedFilters, root: str) -> DataFrame:
     """Publish the chart datasets of every valid filter, each in its own folder under ``root``.
 
@@ -69,6 +75,6 @@ def publish_filtered_reports(lines: DataFrame, filters: SavedFilters, root: str)
     spark = lines.sparkSession
     points = chart_points(under_each_filter(lines, valid_filters(filters)), ["filter_id"])
     rerun = literal_frame(spark, ({"filter_id": i} for i in filters), "filter_id bigint")
-    reports = KeyedTable(spark, root, ["filter_id"], partition_by=["filter_id", "chart"])
+    reports = filtered_reports(spark, root)
     reports.amend(add=points, delete=rerun)
     return reports.read().select(*points.columns)

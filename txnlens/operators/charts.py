@@ -58,12 +58,13 @@ def _sales_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
 
 
 def _product_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    prices_bin = _point("'price_distribution'", "bin_no", "line_count")
     seller = _point("'top_' || ranking", "product", "figure", "label")
-    return [
-        _points(prices.price_histogram(lines, by), by, prices_bin),
-        _points(products.best_sellers(products.product_totals(lines, by), by=by), by, seller),
-    ]
+    return [_points(products.labelled_best_sellers(lines, by=by), by, seller)]
+
+
+def _price_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    bar = _point("'price_distribution'", "bin_no", "line_count")
+    return [_points(prices.price_histogram(lines, by), by, bar)]
 
 
 def chart_points(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,6 +73,6 @@ def chart_points(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each dataset scans only the few columns that it needs, so ``lines`` should be a stored table.
     """
     require_ready(lines, "overview")
-    topics = (_customer_charts, _sales_charts, _product_charts)
+    topics = (_customer_charts, _sales_charts, _product_charts, _price_charts)
     datasets = run_concurrently(lines.sparkSession, [partial(t, lines, by) for t in topics])
     return union_all(list(chain.from_iterable(datasets)))

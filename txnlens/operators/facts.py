@@ -46,7 +46,7 @@ def fact_sheet(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         (f"'{which}_month'", "1", f"{which}_month", f"{which}_sales")
         for which in ("first", "last", "peak", "low")
     ]
-    lists = products.best_sellers(products.product_totals(lines, by), TOP_PRODUCTS, by)
+    lists = products.labelled_best_sellers(lines, TOP_PRODUCTS, by)
     return union_all(
         [
             _figures(customers.groupBy(*by).agg(*rfm.mean_figures()), by),
@@ -87,9 +87,8 @@ def chart_insights(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "first_year", "last_year", "monthname(make_date(2000, high_month, 1))", "high_orders",
         "monthname(make_date(2000, low_month, 1))", "low_orders",
     )
-    lists = products.best_sellers(products.product_totals(lines, by), by=by)
     champions = caption(
-        products.top_list_facts(lists, by),
+        products.top_list_facts(products.labelled_best_sellers(lines, by=by), by),
         "'top_' || ranking",
         "%s leads by %s with %s; the %d listed products total %s.",
         "champion", "ranking", "format_number(champion_figure, 0)",

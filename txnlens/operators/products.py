@@ -1,4 +1,4 @@
-"""Product totals, readable product names and best-seller lists."""
+"""Product totals, best-seller lists and readable product names."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,8 @@ from txnlens.functions.money import from_cents, sum_cents
 from txnlens.functions.text import strip
 from txnlens.operators.mapping import require_ready
 from txnlens.operators.prices import price_quartiles
-from txnlens.operators.scale import side_by_side, top_n
+from txnlens.operators.scale import join_lookup, side_by_side, top_n
+from txnlens.workspace import materialize
 
 TOP_N = 10
 RANKINGS = ("quantity", "revenue")
@@ -35,44 +36,17 @@ def _quantity(lines: DataFrame, units: Column) -> Column:
 
 
 def _totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``product_totals`` with the unrounded ``_units``, which can be summed further."""
-    key = product_key(lines.columns)
+    """``product_totals`` with unrounded ``_units``, which can be summed further."""
     units = F.sum("quantity") if _has_whole_units(lines) else sum_cents("quantity")
-    sums = [units.alias("_units"), sum_cents("total_price").alias("_cents")]
-    product = F.col(key).alias("product")
-    if key == "description" or "description" not in lines.columns:
-        totals = lines.groupBy(*by, product).agg(*sums, F.lit(None).alias("_name"))
-    else:
-        name = F.col("_name")
-        spelling = strip(F.col("description").cast("string")).alias("_name")
-        commonest = F.min(F.when(name != "", F.struct(-F.col("_lines"), name)))["_name"]
-        totals = (
-            lines.groupBy(*by, product, spelling)
-            .agg(*sums, F.count("*").alias("_lines"))
-            .groupBy(*by, "product")
-            .agg(
-                F.sum("_units").alias("_units"),
-                F.sum("_cents").alias("_cents"),
-                commonest.alias("_name"),
-            )
-        )
-    return totals.select(
-        *by,
-        "product",
-        F.coalesce("_name", F.col("product").cast("string")).alias("label"),
-        _quantity(lines, F.col("_units")).alias("quantity"),
-        from_cents(F.col("_cents")).alias("revenue"),
-        "_units",
+    return lines.groupBy(*by, F.col(product_key(lines.columns)).alias("product")).agg(
+        units.alias("_units"), from_cents(sum_cents("total_price")).alias("revenue")
     )
 
 
 def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``label``, ``quantity`` and ``revenue`` per ``product``, and a null product for the rest.
-
-    The label is the code's most frequent trimmed description, the smallest among equals, or else
-    the code. Totals are first taken per spelling, so one scan serves both.
-    """
-    return _totals(lines, by).drop("_units")
+    """``quantity`` and ``revenue`` per ``product``; lines without one make up the null product."""
+    quantity = _quantity(lines, F.col("_units")).alias("quantity")
+    return _totals(lines, by).select(*by, "product", quantity, "revenue")
 
 
 def _best_first(figure: str) -> list[Column]:
@@ -93,8 +67,39 @@ def best_sellers(totals: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> D
     return top_n(listed.drop(*RANKINGS), n, _best_first("figure"), [*by, "ranking"])
 
 
+def with_labels(ranked: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each ranked product's ``label``: its most frequent description, or else its code.
+
+    Descriptions are trimmed, blank ones ignored, and the smallest wins a tie. They are the widest
+    column, so they are read in a second scan and shuffled only for the ranked products.
+    """
+    code = F.col("product").cast("string")
+    if not {"stock_code", "description"} <= set(lines.columns):
+        return ranked.withColumn("label", code)
+    key = F.struct(*by, "product") if by else F.col("product")
+    ranked = materialize(ranked.withColumn("_key", key))
+    named_lines = lines.withColumn("product", F.col("stock_code")).select(
+        key.alias("_key"), F.col("description").cast("string")
+    )
+    name = F.col("_name")
+    labels = (
+        join_lookup(named_lines, ranked.select("_key"), ["_key"], "left_semi", stored=True)
+        .groupBy("_key", strip(F.col("description")).alias("_name"))
+        .count()
+        .groupBy("_key")
+        .agg(F.min(F.when(name != "", F.struct(-F.col("count"), name)))["_name"].alias("label"))
+    )
+    labelled = ranked.join(labels, "_key", "left").drop("_key")
+    return labelled.withColumn("label", F.coalesce("label", code))
+
+
+def labelled_best_sellers(lines: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
+    """From lines to both lists with their labels."""
+    return with_labels(best_sellers(product_totals(lines, by), n, by), lines, by)
+
+
 def top_list_facts(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The champion, length and total of each list in ``best_sellers``."""
+    """The champion, length and total of each list in ``labelled_best_sellers``."""
     return lists.groupBy(*by, "ranking").agg(
         F.min_by("label", "rank_no").alias("champion"),
         F.max("figure").alias("champion_figure"),
@@ -105,15 +110,19 @@ def top_list_facts(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def product_kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of products, units sold, median price and the best earner."""
-    candidate = F.struct(-F.col("revenue"), "product", "label", "revenue")
-    best = F.min(F.when(F.isnotnull("product"), candidate))
-    products = _totals(require_ready(lines, "product"), by).groupBy(*by).agg(
+    best = F.min(F.when(F.isnotnull("product"), F.struct(-F.col("revenue"), "product", "revenue")))
+    figures = _totals(require_ready(lines, "product"), by).groupBy(*by).agg(
         F.count("product").alias("product_count"),
         _quantity(lines, F.sum("_units")).alias("total_quantity"),
-        best["label"].alias("best_product"),
+        best["product"].alias("product"),
         F.zeroifnull(best["revenue"]).alias("best_revenue"),
     )
     median = price_quartiles(lines, by).select(*by, "median_price")
-    return side_by_side([products, median], by).fillna(0, ["median_price"]).select(
-        *by, "product_count", "total_quantity", "median_price", "best_product", "best_revenue"
+    return side_by_side([with_labels(figures, lines, by), median], by).select(
+        *by,
+        "product_count",
+        "total_quantity",
+        F.zeroifnull("median_price").alias("median_price"),
+        F.col("label").alias("best_product"),
+        "best_revenue",
     )

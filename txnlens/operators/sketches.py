@@ -1,9 +1,7 @@
 """Estimates from summaries of bounded size, for data on which exact answers cost too much."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
 RANK_ACCURACY = 1000
 
-_BATCHES_PER_SHRINK = 6
 _DISTINCT = {"order": "invoice_no", "customer": "customer_id", "product": "stock_code"}
 
 
@@ -74,47 +71,23 @@ def approx_price_quartiles(lines: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def heavy_sellers(lines: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """Every product with at least ``share`` of all units sold, and none below ``share - error``.
+def heavy_sellers(lines: DataFrame, share: float = 0.005, buckets: int = 2**15) -> DataFrame:
+    """The products with at least ``share`` of all units sold, without a total for every product.
 
-    Each task keeps a weighted Misra-Gries summary of ``1 / error`` counters. Summaries merge by
-    addition (Agarwal et al., "Mergeable Summaries", 2012), so an estimate is never too high and
-    at most ``error`` of all units too low.
+    A first scan sums units in a fixed number of hash buckets. A heavy product lies in a heavy
+    bucket, of which there are at most ``1 / share``. A second scan totals only the products in
+    those, so its figures are exact (Fang et al., "Computing Iceberg Queries Efficiently", 1998).
     """
-    counters = int(1 / error) + 1
-    schema = pa.schema({"stock_code": pa.string(), "units": pa.int64()})
-
-    def shrink(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        sums = (
-            pa.Table.from_batches(batches, schema)
-            .group_by("stock_code", use_threads=False)
-            .aggregate([("units", "sum")])
-            .sort_by([("units_sum", "descending")])
-        )
-        toll = sums["units_sum"][counters] if len(sums) > counters else 0
-        top = sums.slice(0, counters)
-        lowered = pc.subtract(top["units_sum"], toll)
-        return pa.table([top["stock_code"], lowered], schema=schema).to_batches()
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, units = [], 0
-        for batch in batches:
-            units += pc.sum(batch["units"], min_count=0).as_py()
-            kept.append(batch.cast(schema))
-            if len(kept) > _BATCHES_PER_SHRINK:
-                kept = shrink(kept)
-        yield from shrink(kept)
-        # The task's exact units travel under the null code.
-        yield pa.record_batch([[None], [units]], schema=schema)
-
     sold = lines.where("stock_code IS NOT NULL AND quantity > 0").select(
-        F.col("stock_code").cast("string"), F.col("quantity").cast("bigint").alias("units")
+        "stock_code", "quantity", F.pmod(F.xxhash64("stock_code"), F.lit(buckets)).alias("bucket")
     )
-    summaries = sold.mapInArrow(summarize, "stock_code string, units bigint")
-    merged = summaries.groupBy("stock_code").agg(F.sum("units").alias("quantity_estimate"))
-    all_units = F.max(F.when(F.isnull("stock_code"), F.col("quantity_estimate")))
+    coarse = sold.groupBy("bucket").agg(F.sum("quantity").alias("units"))
+    is_heavy = F.col("units") / F.col("all_units") >= share
+    heavy = materialize_with_totals(coarse, (), {"all_units": F.sum("units")}).where(is_heavy)
     return (
-        materialize_with_totals(merged, (), {"all_units": all_units})
-        .where("stock_code IS NOT NULL")
-        .where(F.col("quantity_estimate") >= F.col("all_units") * (share - error))
+        sold.join(F.broadcast(heavy), "bucket")
+        .groupBy("stock_code", "all_units")
+        .agg(F.sum("quantity").alias("units"))
+        .where(is_heavy)
+        .select("stock_code", F.col("units").alias("quantity_estimate"), "all_units")
     )

@@ -1,5 +1,7 @@
 """Products and prices of the wholesaler's ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,34 +10,34 @@ from txnlens.operators import prices, products
 from txnlens.sources.catalog import ledger
 
 
+def _top_ten(lines: DataFrame, ranking: str, by: Sequence[str] = ()) -> DataFrame:
+    totals = products.product_totals(lines, by).select(*by, "product", ranking)
+    top = products.with_labels(products.top_products(totals, ranking, by=by), lines, by)
+    return top.select(*by, "rank_no", F.col("product").alias("stock_code"), "label", ranking)
+
+
 def top_products_by_quantity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten products with most units sold, each with its usual name."""
-    top = products.top_products(products.product_totals(ledger(spark, sf_dir)), "quantity")
-    return top.selectExpr("rank_no", "product AS stock_code", "label", "quantity AS total_quantity")
+    top = _top_ten(ledger(spark, sf_dir), "quantity")
+    return top.withColumnRenamed("quantity", "total_quantity")
 
 
 def top_products_by_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten products that earn most, each with its usual name."""
-    top = products.top_products(products.product_totals(ledger(spark, sf_dir)), "revenue")
-    return top.selectExpr("rank_no", "product AS stock_code", "label", "revenue")
+    return _top_ten(ledger(spark, sf_dir), "revenue")
 
 
 def country_month_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best earners of every country and month, so that a filter needs only a lookup."""
     lines = ledger(spark, sf_dir).where("country IS NOT NULL AND invoice_date IS NOT NULL")
-    by = ["country", "month"]
-    totals = products.product_totals(lines.withColumn("month", month_of("invoice_date")), by)
-    return (
-        products.top_products(totals, "revenue", by=by)
-        .withColumns({"sales_month": month_text(F.col("month")), "stock_code": F.col("product")})
-        .select("country", "sales_month", "rank_no", "stock_code", "label", "revenue")
-    )
+    lines = lines.withColumn("sales_month", month_of("invoice_date"))
+    top = _top_ten(lines, "revenue", ["country", "sales_month"])
+    return top.withColumn("sales_month", month_text(F.col("sales_month")))
 
 
 def top_list_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The champion and the total of both top-ten lists."""
-    totals = products.product_totals(ledger(spark, sf_dir))
-    return products.top_list_facts(products.best_sellers(totals))
+    return products.top_list_facts(products.labelled_best_sellers(ledger(spark, sf_dir)))
 
 
 def product_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:

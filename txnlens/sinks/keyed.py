@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnlens.errors import SourceError
 from txnlens.functions.columns import named
@@ -21,6 +22,7 @@ class KeyedTable:
 
     A change stores only its new rows and the keys that it withdraws. Readers leave out the rows
     whose key a later change withdrew. Rows with a null in their key are never withdrawn.
+    A partitioned table needs its ``schema``, since folder names carry no types.
     """
 
     def __init__(
@@ -30,13 +32,14 @@ class KeyedTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
+        schema: StructType | str | None = None,
     ):
         self.spark = spark
         self.versions = Versions(spark, root)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
-        self._schema = None
+        self._schema = schema
 
     def exists(self) -> bool:
         return bool(self.versions.published())
