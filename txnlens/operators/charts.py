@@ -11,6 +11,7 @@ from txnlens.operators import prices, products, rfm, sales
 from txnlens.operators.mapping import require_ready
 from txnlens.operators.scale import union_all
 from txnlens.session import run_concurrently
+from txnlens.sinks.tables import write_scratch
 
 CHARTS = (
     "label_pie",
@@ -57,6 +58,12 @@ def _sales_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     ]
 
 
+def _order_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    """Three of these count distinct invoices, so the lines are first reduced to orders, once."""
+    orders = write_scratch(sales.order_totals(lines, by))
+    return _customer_charts(orders, by) + _sales_charts(orders, by)
+
+
 def _product_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     seller = _point("'top_' || ranking", "product", "figure", "label")
     return [_points(products.labelled_best_sellers(lines, by=by), by, seller)]
@@ -70,9 +77,9 @@ def _price_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
 def chart_points(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per point of every chart: ``chart``, ``item``, ``label`` and ``figure``.
 
-    Each dataset scans only the few columns that it needs, so ``lines`` should be a stored table.
+    Orders, products and prices each scan a few columns, so ``lines`` should be a stored table.
     """
     require_ready(lines, "overview")
-    topics = (_customer_charts, _sales_charts, _product_charts, _price_charts)
+    topics = (_order_charts, _product_charts, _price_charts)
     datasets = run_concurrently(lines.sparkSession, [partial(t, lines, by) for t in topics])
     return union_all(list(chain.from_iterable(datasets)))

@@ -176,9 +176,8 @@ def value_candidates(
     shuffle of all their values. The other columns are aggregated over every row.
     """
     columns = columns or [name for name, kind in column_types(df).items() if is_text(kind)]
-    start = df.agg(F.min(named(position))).first()[0] or 0
-    early = _first_positions(df.where(named(position) < start + _EARLY_SPAN), position, columns)
-    early = materialize(early)
+    early_end = df.agg(F.try_add(F.min(named(position)), F.lit(_EARLY_SPAN))).first()[0]
+    early = materialize(_first_positions(df.where(named(position) < early_end), position, columns))
     sizes = dict(early.groupBy("column_name").count().collect())
     unsettled = [name for name in columns if sizes.get(name, 0) < limit]
     firsts = early.where(~F.col("column_name").isin(unsettled))

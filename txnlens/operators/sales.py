@@ -30,6 +30,13 @@ def _weekday(slot: Column) -> Column:
     return F.floor(slot / HOURS_PER_DAY).cast("int")
 
 
+def order_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One line per customer, invoice and time, which gives the same customer and sales figures."""
+    return lines.groupBy(*by, "customer_id", "invoice_no", "invoice_date").agg(
+        (sum_cents("total_price") / 100).alias("total_price")
+    )
+
+
 def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines and sales of every month that has dated lines. Works on streams."""
     return (

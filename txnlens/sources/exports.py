@@ -86,24 +86,25 @@ def load_export(
 
 
 def _inventory(spark: SparkSession, path: str) -> tuple[str, int]:
-    """The one extension of the files under a path, and their size. No content is read."""
+    """The extension of a path, or else of all files under it, and their size. Reads no content."""
     if not filesystem.exists(spark, path):
         raise SourceError(f"there is no file or folder {path}")
-    if (size_bytes := filesystem.file_size(spark, path)) is not None:
-        lowest = highest = posixpath.splitext(path)[1][1:].lower()
-    else:
+    found = {posixpath.splitext(path.rstrip("/"))[1][1:].lower()}
+    if (size_bytes := filesystem.file_size(spark, path)) is None:
         extension = F.lower(F.regexp_extract("path", r"\.([^./]*)\z", 1))
         listing = spark.read.format("binaryFile").load(path)
-        found = listing.agg(F.min(extension), F.max(extension), F.sum("length"))
-        lowest, highest, size_bytes = found.first()
+        *extremes, size_bytes = listing.agg(
+            F.min(extension), F.max(extension), F.sum("length")
+        ).first()
+        found = found.intersection(EXTENSIONS) or set(extremes)
     if not size_bytes:
         raise EmptyInputError(f"{path} holds no data")
-    if lowest != highest or lowest not in EXTENSIONS:
+    if len(found) > 1 or found.isdisjoint(EXTENSIONS):
         raise SourceError(
-            f"{path} holds files ending in {sorted({lowest, highest})}; "
+            f"{path} holds files ending in {sorted(found)}; "
             f"all must have the same extension, one of {list(EXTENSIONS)}"
         )
-    return lowest, size_bytes
+    return found.pop(), size_bytes
 
 
 def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
