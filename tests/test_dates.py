@@ -3,7 +3,7 @@ from itertools import product
 
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
@@ -70,7 +70,7 @@ def test_odd_spellings_agree_with_strptime(spark, day_first):
     assert converted(spark, DATE_TEXTS, day_first=day_first) == expected
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.datetimes(datetime(1678, 1, 1), datetime(2261, 12, 31)), min_size=40))
 def test_any_moment_survives_every_full_spelling(spark, times):
     layouts = [

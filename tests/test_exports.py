@@ -3,11 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, rows_of
 from txnlens.errors import EmptyInputError, SourceError
 from txnlens.functions.text import MISSING_WORDS
+from txnlens.session import temporary_settings
 from txnlens.sinks.csv import export_csv
 from txnlens.sources.catalog import SCHEMAS, load_table
 from txnlens.sources.exports import load_export
@@ -56,6 +58,14 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     ]
 
 
+def test_a_file_without_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(20_000)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        rows = load_export(spark, str(tmp_path), multiline=False).rows
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(rows_of(rows)) == [(n, "a,b") for n in range(20_000)]
+
+
 def test_a_folder_of_workbooks_is_one_typed_table(spark, tmp_path):
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / name).write_bytes(odd_tables.workbook(odd_tables.ORDERS_SHEET))
@@ -90,6 +100,7 @@ def test_what_cannot_be_loaded_is_named(spark, tmp_path, name, content, error, m
         ("a,b\n1,many", "should hold int but has: many"),
         ("b,a\n1,2", "header does not conform"),
         ("a,b\n1,2,3", "longer than the header"),
+        ("a,b\n1,,3", "longer than the header"),
     ],
 )
 def test_a_file_that_does_not_fit_stops_the_read(spark, tmp_path, second_file, message):

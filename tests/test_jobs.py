@@ -112,11 +112,16 @@ def test_merging_an_export_again_changes_nothing(spark, odd, tmp_path):
 def test_a_later_export_takes_the_historys_types(spark, tmp_path):
     day = datetime(2024, 1, 1)
     older = "invoice string, user_id long, date string, amount double, region string"
-    newer = "order_no int, customer_id int, order_date date, total int"
+    newer = "order_no int, customer_id double, order_date date, total int, sku string"
     history = LineHistory(spark, str(tmp_path))
     history.merge(Export("old", frame(spark, older, [(n, 1, "2024", 1.5, "x") for n in "112"])))
-    history.merge(Export("new", frame(spark, newer, [(1, 2, day.date(), 9)])))
-    expected = [(2, "1", day, None, 9.0, "new"), (1, "2", day, "x", 1.5, "old")]
+    history.merge(Export("new", frame(spark, newer, [(1, 2.0, day.date(), 9, "a")])))
+    with pytest.raises(Exception, match="customer_id should hold bigint but has: 2.5"):
+        history.merge(Export("bad", frame(spark, newer, [(1, 2.5, day.date(), 9, "a")])))
+    expected = [
+        (2, "1", day, None, None, None, "a", None, 9.0, "new"),
+        (1, "2", day, None, None, None, None, "x", 1.5, "old"),
+    ]
     assert_same_rows(rows_of(history.lines()), expected)
 
 

@@ -40,7 +40,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> tuple[Export, Recipe, FieldMapping]:
-    export = load_export(spark, args.source, args.schema, args.encoding, not args.single_line)
+    multiline = not args.single_line
+    export = load_export(spark, args.source, args.schema, args.encoding, multiline).staged()
     chosen = dict(entry.split("=", 1) for entry in args.map)
     mapping = suggest_mapping(export.rows.columns) | chosen
     if not args.recipe:

@@ -30,3 +30,17 @@ def is_floating(data_type: T.DataType) -> bool:
 
 def is_temporal(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.TimestampNTZType, T.TimestampType, T.DateType))
+
+
+def cast_exactly(df: DataFrame, name: str, data_type: T.DataType) -> Column:
+    """A column in another type. A value that would vanish or be cut off stops the job instead."""
+    value, own_type = named(name), df.schema[name].dataType
+    if own_type == data_type:
+        return value
+    converted = value.try_cast(data_type)
+    intact = converted.isNotNull()
+    if is_numeric(own_type) and is_numeric(data_type):
+        intact &= converted == value
+    complaint = F.lit(f"column {name} should hold {data_type.simpleString()} but has: ")
+    refusal = F.raise_error(F.concat(complaint, value.cast("string")))
+    return F.when(intact | value.isNull(), converted).otherwise(refusal).alias(name)

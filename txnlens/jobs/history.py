@@ -7,7 +7,7 @@ again after a stop, gives the same tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.fields import STANDARD_COLUMNS
+from txnlens.fields import FIELD_COLUMNS, NUMERIC_FIELDS, STANDARD_COLUMNS
 from txnlens.functions.columns import is_temporal
 from txnlens.functions.money import sum_cents
 from txnlens.operators import rfm
@@ -26,7 +26,7 @@ from txnlens.sources.exports import Export
 
 
 def invoiced_lines(export: Export, mapping: FieldMapping | None = None) -> DataFrame:
-    """An export's standard lines, without repeats and without rows that name no invoice."""
+    """An export in all nine standard columns, without repeats or rows that name no invoice."""
     raw = export.rows
     mapping = mapping or suggest_mapping(raw.columns)
     validate_mapping(raw.columns, mapping)
@@ -34,7 +34,12 @@ def invoiced_lines(export: Export, mapping: FieldMapping | None = None) -> DataF
     if not is_temporal(raw.schema[mapping["InvoiceDate"]].dataType):
         recipe = recipe.then(ConvertDate(mapping["InvoiceDate"]))
     lines = require_ready(to_standard(recipe.apply(raw), mapping), "rfm")
-    return lines.select(*(name for name in STANDARD_COLUMNS if name in lines.columns))
+    absent = {
+        column: F.lit(None).cast("double" if field in NUMERIC_FIELDS else "string")
+        for field, column in FIELD_COLUMNS.items()
+        if column not in lines.columns
+    }
+    return lines.withColumns(absent).select(*STANDARD_COLUMNS)
 
 
 class LineHistory:

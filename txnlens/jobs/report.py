@@ -34,7 +34,8 @@ def publish_report(
     **load_options,
 ) -> DataFrame:
     """From the raw export at ``source`` to its report; ``load_options`` go to ``load_export``."""
-    return report_on(load_export(spark, source, **load_options), output_dir, recipe, mapping)
+    export = load_export(spark, source, **load_options).staged()
+    return report_on(export, output_dir, recipe, mapping)
 
 
 def report_on(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnlens.errors import SourceError
-from txnlens.functions.columns import named
+from txnlens.functions.columns import cast_exactly
 from txnlens.operators.scale import join_lookup, union_all
 from txnlens.sinks.tables import FULL, Version, Versions, discard, write_parquet
 
@@ -45,14 +45,11 @@ class KeyedTable:
         return bool(self.versions.published())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows with the stored table's columns and types; null for a column that they lack."""
+        """Rows in the stored table's types, if there is a table yet."""
         if not self.exists():
             return rows
         stored = self._rows(self.versions.current()[0]).schema
-        values = {name: named(name) for name in rows.columns}
-        return rows.select(
-            *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in stored)
-        )
+        return rows.select(*(cast_exactly(rows, field.name, field.dataType) for field in stored))
 
     def replace_all(self, rows: DataFrame, batch_id: int = -1) -> None:
         self._commit(FULL, rows, batch_id)

@@ -1,31 +1,24 @@
 """Loading one export with its own column names: a file or folder of CSV, .xlsx or Parquet."""
 
-import csv
-import io
 import logging
 import posixpath
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from txnlens.errors import EmptyInputError, SourceError
-from txnlens.functions.columns import column_types, is_floating, is_text, named
+from txnlens.functions.columns import cast_exactly, column_types, is_floating, named
 from txnlens.functions.numbers import CELL_KINDS, cell_kind, finite
-from txnlens.functions.text import missing_to_null
-from txnlens.operators.scale import union_all
-from txnlens.session import temporary_settings
-from txnlens.sources import filesystem, uploads
+from txnlens.sinks.tables import write_scratch
+from txnlens.sources import csv_files, filesystem, uploads
 from txnlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 EXTENSIONS = ("csv", "xlsx", "parquet")
-# Quoted column names may hold line breaks.
-_MAX_HEADER_LINES = 1000
 _KIND_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 
@@ -39,6 +32,10 @@ class Export:
     file_format: str | None = None
     size_bytes: int | None = None
 
+    def staged(self) -> "Export":
+        """CSV stored once by column, since a recipe would otherwise parse it several times."""
+        return replace(self, rows=write_scratch(self.rows)) if self.file_format == "CSV" else self
+
     def profile(self) -> dict[str, object]:
         """Count the rows, and log and return the export's shape and size."""
         profile = {
@@ -76,7 +73,7 @@ def load_export(
     if extension == "parquet":
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     elif extension == "csv":
-        text = _read_csv(spark, path, encoding, multiline)
+        text = csv_files.read_cells(spark, path, encoding, multiline)
         rows = _typed(text, schema or _inferred_schema(text))
     else:
         text, date_cells = _read_workbooks(spark, path)
@@ -107,80 +104,6 @@ def _inventory(spark: SparkSession, path: str) -> tuple[str, int]:
     return found.pop(), size_bytes
 
 
-def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Each file under the first of UTF-8, GBK and Latin-1 that fits all of its lines.
-
-    No character of these encodings holds a line feed, so lines are tested apart and in parallel.
-    File names are collected only if their encodings differ; Spark holds that listing anyway.
-    """
-    # Java also accepts GBK's user-defined areas, which a Latin-1 file can hit by chance.
-    fits_gbk = r"NOT decode(binary(value), 'GBK') RLIKE '[\\uFFFD\\p{Co}]'"
-    fits_utf8 = "is_valid_utf8(value)"
-    charset = F.expr(
-        f"CASE WHEN every({fits_utf8}) THEN 'UTF-8' WHEN every({fits_gbk}) THEN 'GBK' "
-        "ELSE 'ISO-8859-1' END"
-    )
-    lenient = {
-        "spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"
-    }
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    with temporary_settings(spark, lenient):
-        lines = spark.read.text(path)
-        found = materialize(lines.groupBy(file.alias("file")).agg(charset.alias("charset")))
-    counts = dict(found.groupBy("charset").count().collect())
-    for name in counts.keys() - {"UTF-8"}:
-        logger.info(
-            "%d of the files in %s aren't UTF-8 and are read as %s", counts[name], path, name
-        )
-    if len(counts) <= 1:
-        return {next(iter(counts), "UTF-8"): [path]}
-    files = defaultdict(list)
-    for row in found.collect():
-        files[row.charset].append(filesystem.without_wildcards(row.file))
-    return dict(files)
-
-
-def _read_csv(spark: SparkSession, path: str, encoding: str | None, multiline: bool) -> DataFrame:
-    """All cells as text. Reading fails on a file whose header differs from the others'."""
-    groups = {encoding: [path]} if encoding else _files_by_charset(spark, path)
-    if any(charset.upper() not in ("UTF-8", "ISO-8859-1") for charset in groups):
-        # The scan checks this again whenever it runs, so it has to stay set.
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-
-    charset, files = next(iter(groups.items()))
-    header = _checked_header(_first_record(spark, files[0], charset), path)
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_ragged")])
-    options = {
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": multiline,
-        "columnNameOfCorruptRecord": "_ragged",
-        # A parser that skips unused columns can't notice surplus cells.
-        "columnPruning": False,
-    }
-    text = union_all(
-        [
-            spark.read.options(**options, encoding=charset).csv(files, schema)
-            for charset, files in groups.items()
-        ]
-    )
-    # A ragged record that fills the last column has too many cells; shorter ones are padded.
-    fits = F.isnull("_ragged") | named(header[-1]).isNull()
-    complaint = F.concat(F.lit("a record is longer than the header: "), "_ragged")
-    checked = text.where(F.assert_true(fits, complaint).isNull())
-    return checked.select(*(missing_to_null(named(name)).alias(name) for name in header))
-
-
-def _first_record(spark: SparkSession, path: str, charset: str) -> list[str]:
-    lines = spark.read.text(path).where("value <> ''").select(F.col("value").cast("binary"))
-    start = b"\n".join(row.value for row in lines.take(_MAX_HEADER_LINES))
-    text = start.decode(charset, "replace").removeprefix("\ufeff")
-    if not text:
-        raise EmptyInputError(f"{path} has no header")
-    return next(csv.reader(io.StringIO(text)))
-
-
 def _read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, list[int]]:
     """All first sheets' cells as text, and the number of date cells in each column."""
     blocks = materialize(uploads.read_blocks(uploads.folder_as_uploads(spark, path)))
@@ -190,18 +113,12 @@ def _read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, list[int
     headers = files.select("header").distinct().take(2)
     if len(headers) > 1:
         raise SourceError(f"the workbooks in {path} have different headers; ingest them as uploads")
-    header = _checked_header(headers[0].header, path)
+    header = csv_files.distinct_names(headers[0].header, path)
     date_cells = files.agg(*(F.sum(F.get("date_cells", i)) for i in range(len(header)))).first()
     cells = (uploads.cell_at("record", index).alias(name) for index, name in enumerate(header))
     return uploads.records_of(blocks).select(*cells), list(date_cells)
 
 
-def _checked_header(header: Sequence[str], path: str) -> Sequence[str]:
-    if len({name.lower() for name in header}) < len(header):
-        raise SourceError(f"the header of {path} repeats a name: {list(header)}")
-    return header
-
-
 def _inferred_schema(text: DataFrame, date_cells: Sequence[int] = ()) -> StructType:
     """The narrowest type that fits every cell of each column. CSV dates stay text."""
     cells = [named(name) for name in text.columns]
@@ -219,13 +136,4 @@ def _typed(text: DataFrame, schema: StructType) -> DataFrame:
     """Cast text to the schema. A cell that doesn't fit stops the read instead of vanishing."""
     if absent := [name for name in schema.names if name not in text.columns]:
         raise SourceError(f"the export has no column named {absent}; it has {text.columns}")
-
-    def cast(field: StructField) -> Column:
-        cell = named(field.name)
-        if is_text(field.dataType):
-            return cell
-        complaint = f"column {field.name} should hold {field.dataType.simpleString()} but has: "
-        misfit = F.when(cell.isNotNull(), F.raise_error(F.concat(F.lit(complaint), cell)))
-        return F.coalesce(cell.try_cast(field.dataType), misfit).alias(field.name)
-
-    return text.select(*map(cast, schema))
+    return text.select(*(cast_exactly(text, field.name, field.dataType) for field in schema))
