@@ -100,7 +100,8 @@ def test_a_step_that_cannot_run_is_logged_and_skipped(spark, log, step, reason):
 def test_undo_drops_the_last_step():
     first, second = steps.DropDuplicates(), steps.DropMissing(("a",))
     assert Recipe(first).then(second).undo() == Recipe(first)
-    assert Recipe().undo() == Recipe()
+    assert Recipe().undo() == Recipe(first, second).reset() == Recipe()
+    assert Recipe(first).can_undo and not Recipe().can_undo
 
 
 def test_the_log_counts_every_step_in_one_pass(spark, log):

@@ -134,6 +134,7 @@ def write_narratives(
     facts: DataFrame,
     by: Sequence[str],
     model: LanguageModel | None = None,
+    instructions: str = INSTRUCTIONS,
     tasks: int = 8,
     threads: int = 4,
 ) -> DataFrame:
@@ -142,7 +143,7 @@ def write_narratives(
     At most ``tasks * threads`` requests are open at once. ``written_by`` is 'model', or 'template'
     where there is no model or it failed; ``error`` then says how.
     """
-    prompted = briefs(facts, by).withColumn("prompt", F.concat(F.lit(INSTRUCTIONS), "brief"))
+    prompted = briefs(facts, by).withColumn("prompt", F.concat(F.lit(instructions), "brief"))
     if model is None:
         logger.info("no language model is set in %s; narratives follow a template", URL_SETTING)
         answered = prompted.selectExpr("*", "string(NULL) AS answer", "string(NULL) AS error")

@@ -96,9 +96,16 @@ class Recipe:
     def then(self, *steps: Step) -> "Recipe":
         return Recipe(*self.steps, *steps)
 
+    @property
+    def can_undo(self) -> bool:
+        return bool(self.steps)
+
     def undo(self) -> "Recipe":
         return Recipe(*self.steps[:-1])
 
+    def reset(self) -> "Recipe":
+        return Recipe()
+
     def without(self, kind: type[Step]) -> "Recipe":
         return Recipe(*(step for step in self.steps if not isinstance(step, kind)))
 

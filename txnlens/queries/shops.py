@@ -1,5 +1,7 @@
 """Many small shops in one run, each cleaned and analysed as if it were alone."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.fields import FIELD_COLUMNS
@@ -7,23 +9,31 @@ from txnlens.jobs.cleaning import publish_standard_table
 from txnlens.jobs.report import stage_lines
 from txnlens.operators import charts, facts, narratives, products, rfm, sales
 from txnlens.operators.mapping import to_standard
+from txnlens.operators.scale import spread
 from txnlens.plans.standard import SHOP_MAPPING, SHOP_RECIPE
 from txnlens.sinks.tables import publish_table
-from txnlens.sources.catalog import load_table, table_export
+from txnlens.sources.catalog import table_export
+from txnlens.sources.exports import Export
 from txnlens.workspace import materialize, scratch_path
 
 _BY_SHOP = ("shop_id",)
 
 
+def _export(spark: SparkSession, sf_dir: str) -> Export:
+    # Normalizing ten text columns costs far more than reading them.
+    export = table_export(spark, sf_dir, "shop_orders")
+    return replace(export, rows=spread(export.rows))
+
+
 def _shop_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return to_standard(SHOP_RECIPE.apply(load_table(spark, sf_dir, "shop_orders")), SHOP_MAPPING)
+    return to_standard(SHOP_RECIPE.apply(_export(spark, sf_dir).rows), SHOP_MAPPING)
 
 
 def shop_clean_standardize(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the shops' all-text exports as one typed standard table."""
-    export = table_export(spark, sf_dir, "shop_orders")
+    export = _export(spark, sf_dir)
     output_dir = output_dir or scratch_path(spark, "standard")
     lines = publish_standard_table(export, SHOP_RECIPE, SHOP_MAPPING, output_dir).rows
     return lines.select("row_id", "shop_id", *(FIELD_COLUMNS[field] for field in SHOP_MAPPING))
