@@ -142,6 +142,11 @@ def test_free_form_spellings(spark):
     assert found == dict(zip(FREE_FORM, moments(*FREE_FORM.values())))
 
 
+def test_dotted_dates_settle_their_own_day_order(spark):
+    df = frame(spark, "text string", [("31.12.2024",), ("05.03.2024",)])
+    assert (datetime(2024, 3, 5),) in rows_of(read_free_form_dates(df, "text", "date", "r"), "date")
+
+
 @pytest.mark.filterwarnings("ignore:Parsing dates")
 def test_free_form_reads_what_pandas_reads(spark):
     days = [

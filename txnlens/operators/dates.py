@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnlens.functions import dates
 from txnlens.functions.columns import is_temporal, named
 from txnlens.functions.text import strip
-from txnlens.operators.scale import side_by_side, top_n, with_group_totals
+from txnlens.operators.scale import group_key, join_lookup, side_by_side, top_n, with_group_totals
 from txnlens.workspace import materialize
 
 FAILED_SAMPLES = 5
@@ -87,11 +87,16 @@ def could_be_day_first(df: DataFrame, column: str) -> bool:
 
 
 def with_day_order(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``_day_first``: what ``day_order`` finds for each row's export."""
+    """Add ``_day_first``, which is true in the exports that ``day_order`` finds to be so."""
     if df.isStreaming:
         raise ValueError("the day order can't be inferred from a stream; pass day_first")
     for_day, for_month = _votes(text)
-    return with_group_totals(df, by, {"_day_first": for_day > for_month})
+    if not by:
+        return with_group_totals(df, (), {"_day_first": for_day > for_month})
+    # Leaving out the month-first exports keeps the lookup within a broadcast for longer.
+    keyed = df.withColumn("_export", group_key(by))
+    orders = keyed.groupBy("_export").agg((for_day > for_month).alias("_day_first"))
+    return join_lookup(keyed, orders.where("_day_first"), ["_export"]).drop("_export")
 
 
 def parse_dates(
@@ -126,22 +131,25 @@ def conversion_audit(
     ``suspect`` counts ten-digit numbers that were read as compact dates but could be Unix seconds.
     """
     text = F.col("_text")
-    parsed = parse_dates(
-        df.select(*by, position, date_text(column).alias("_text")),
-        text, "_parsed", by=by, rule_into="_rule",
-    )
+    texts = df.select(*by, position, date_text(column).alias("_text"))
+    parsed = parse_dates(texts, text, "_parsed", by=by, rule_into="_rule")
     compact = F.when(F.col("_rule") == "compact", strip(text)).cast("double")
+    # One row per export and failing text, and one for all of the export's other rows.
     outcomes = materialize(
-        parsed.groupBy(*by, failing_text(text, F.col("_parsed")).alias("_failing")).agg(
-            F.count("*").alias("_rows"),
+        parsed.withColumn("_failing", failing_text(text, F.col("_parsed")))
+        .groupBy(*by, "_failing")
+        .agg(
             F.count("_parsed").alias("parsed"),
+            F.count("_failing").alias("failed"),
             F.count_if((compact >= 1e9) & (compact < 1e10)).alias("suspect"),
             F.min(position).alias("_first_seen"),
         )
-    ).withColumn("failed", F.when(F.isnotnull("_failing"), F.col("_rows")))
-    counts = outcomes.groupBy(*by).agg(
-        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("parsed", "failed", "suspect"))
-    ).withColumn("supplied", F.col("parsed") + F.col("failed"))
+    )
+    counts = (
+        outcomes.groupBy(*by)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("parsed", "failed", "suspect")))
+        .withColumn("supplied", F.col("parsed") + F.col("failed"))
+    )
     samples = (
         top_n(outcomes.where("_failing IS NOT NULL"), FAILED_SAMPLES, [F.col("_first_seen")], by)
         .groupBy(*by)

@@ -86,6 +86,12 @@ def respell(text: Column) -> Column:
     return text
 
 
+def _with_slashes(text: Column) -> Column:
+    """Just enough rewriting for 31.12.2024 to have its say on the day order."""
+    start = r"\A\s*(\d\d?) ?[./ ] ?(\d\d?) ?[./ ] ?(?=\d++(?!:))"
+    return F.regexp_replace(text, start, "$1/$2/")
+
+
 def read_free_form_dates(
     df: DataFrame, column: str, into: str, rule_into: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -94,7 +100,8 @@ def read_free_form_dates(
     ``rule_into`` gets the rule that fit: compact, unix, serial, written or free_form.
     """
     text, day_first, respelled = date_text(column), F.col("_day_first"), F.col("_respelled")
-    strict = read_dates(with_day_order(df, text, by), text, "_strict", day_first, "_strict_rule")
+    ordered = with_day_order(df, _with_slashes(text), by)
+    strict = read_dates(ordered, text, "_strict", day_first, "_strict_rule")
     # Inside ``transform``, the long chain of rewrites stays out of the generated loop, which would
     # otherwise grow too large for the JVM to compile.
     failed = F.when(F.isnull("_strict"), F.array(text))

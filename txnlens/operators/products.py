@@ -11,7 +11,7 @@ from txnlens.functions.money import from_cents, sum_cents
 from txnlens.functions.text import strip
 from txnlens.operators.mapping import require_ready
 from txnlens.operators.prices import price_quartiles
-from txnlens.operators.scale import join_lookup, side_by_side, top_n
+from txnlens.operators.scale import group_key, join_lookup, side_by_side, top_n
 from txnlens.workspace import materialize
 
 TOP_N = 10
@@ -76,7 +76,7 @@ def with_labels(ranked: DataFrame, lines: DataFrame, by: Sequence[str] = ()) ->
     code = F.col("product").cast("string")
     if not {"stock_code", "description"} <= set(lines.columns):
         return ranked.withColumn("label", code)
-    key = F.struct(*by, "product") if by else F.col("product")
+    key = group_key([*by, "product"]) if by else F.col("product")
     ranked = materialize(ranked.withColumn("_key", key))
     named_lines = lines.withColumn("product", F.col("stock_code")).select(
         key.alias("_key"), F.col("description").cast("string")

@@ -85,6 +85,11 @@ def _salted_join(
     return split.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """Columns as one join key. Structs that hold nulls compare equal, so null is a group too."""
+    return F.struct(*map(named, by))
+
+
 def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of each row's group, or of the whole table if ``by`` is empty.
 
@@ -95,8 +100,7 @@ def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Col
     if not by:
         overall = df.agg(F.struct(*aggregates)).scalar()
         return df.select("*", overall.alias("_totals")).select("*", "_totals.*").drop("_totals")
-    # Structs that hold nulls compare equal, so a null key is a group like any other.
-    keyed = df.withColumn("_group", F.struct(*map(named, by)))
+    keyed = df.withColumn("_group", group_key(by))
     return join_lookup(keyed, keyed.groupBy("_group").agg(*aggregates), ["_group"]).drop("_group")
 
 
@@ -149,7 +153,7 @@ def running_total(
     ranged = df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
     # Range bounds are drawn at random, so both readers below must see the same draw.
     ranged = materialize(ranged)
-    piece = F.struct(*by, "_range").alias("_piece")
+    piece = group_key([*by, "_range"]).alias("_piece")
     in_order = Window.partitionBy(*by).orderBy("_range")
     earlier_ranges = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -164,6 +164,7 @@ class Recipe:
         """One row for each row that the recipe removes, with the ``step_no`` that does it.
 
         Values are as the last step leaves them, so leave out conversions to see the raw ones.
+        A removed duplicate shows the position of the row that stayed.
         """
         traced = self.trace(df)
         tallies = tally_columns(traced)
