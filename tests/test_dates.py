@@ -138,7 +138,8 @@ FREE_FORM = {
 
 def test_free_form_spellings(spark):
     df = frame(spark, "text string", [(text,) for text in FREE_FORM])
-    found = dict(rows_of(read_free_form_dates(df, "text", "date", "rule"), "text", "date"))
+    each_alone = read_free_form_dates(df, "text", "date", "rule", by=["text"])
+    found = dict(rows_of(each_alone, "text", "date"))
     assert found == dict(zip(FREE_FORM, moments(*FREE_FORM.values())))
 
 

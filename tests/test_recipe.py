@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 from txnlens.errors import QualityError
 from txnlens.operators import cleaning
 from txnlens.operators.cancellations import CancellationRule
@@ -97,6 +97,16 @@ def test_a_step_that_cannot_run_is_logged_and_skipped(spark, log, step, reason):
     assert reason in log.text
 
 
+def test_a_filter_on_a_derived_column_does_not_repeat_the_coercion(spark):
+    recipe = Recipe(
+        steps.CoerceNumeric(["qty"]),
+        steps.DeriveColumn("square", "qty", "*", "qty"),
+        steps.DropByRange("square", ">", 9),
+    )
+    df = spark.range(9).selectExpr("string(id) AS qty")
+    assert plan_of(recipe.apply(df)).count("regexp_replace") == 2
+
+
 def test_undo_drops_the_last_step():
     first, second = steps.DropDuplicates(), steps.DropMissing(("a",))
     assert Recipe(first).then(second).undo() == Recipe(first)

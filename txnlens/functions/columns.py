@@ -32,6 +32,15 @@ def is_temporal(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.TimestampNTZType, T.TimestampType, T.DateType))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that Spark won't copy into later expressions.
+
+    A filter is pushed below a projection with the expression pasted in wherever it names the
+    column, which can multiply the work many times over. Filters stay above a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def cast_exactly(df: DataFrame, name: str, data_type: T.DataType) -> Column:
     """A column in another type. A value that would vanish or be cut off stops the job instead."""
     value, own_type = named(name), df.schema[name].dataType

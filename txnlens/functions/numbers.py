@@ -32,7 +32,7 @@ def extract_number(text: Column) -> Column:
     """
     remains = F.regexp_replace(text, r"[^\p{Nd}.\-]+", "")
     plain = r"-?(?:0*[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++)"
-    # Marking the rest as NaN uses the text once, which stays cheap when Spark inlines it.
+    # A failing cast would throw an exception per row, so the rest is spelled as NaN first.
     marked = F.regexp_replace(remains, rf"\A(?!{plain}\z).*", "NaN")
     return F.nanvl(marked.cast("double"), F.lit(None))
 

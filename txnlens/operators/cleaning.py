@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.columns import column_types, is_floating, is_numeric, is_text, named
+from txnlens.functions.columns import (
+    column_types,
+    computed_once,
+    is_floating,
+    is_numeric,
+    is_text,
+    named,
+)
 from txnlens.functions.numbers import as_number, extract_number, finite
 from txnlens.functions.text import WHITE_SPACE, as_text, squeeze
 from txnlens.operators.scale import top_n
@@ -127,10 +134,10 @@ def drop_by_range(df: DataFrame, column: str, op: str, threshold: float) -> Data
 
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn text such as '$1,234.50' or '3 pcs' into numbers. Numeric columns stay as they are."""
-    types = column_types(df)
-    return df.withColumns(
-        {c: extract_number(text_of(df, c)) for c in columns if not is_numeric(types[c])}
-    )
+    for name in columns:
+        if not is_numeric(df.schema[name].dataType):
+            df = df.withColumn(name, computed_once(extract_number(text_of(df, name))))
+    return df
 
 
 def normalize_text(

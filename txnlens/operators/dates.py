@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions import dates
-from txnlens.functions.columns import is_temporal, named
+from txnlens.functions.columns import computed_once, is_temporal, named
 from txnlens.functions.text import strip
 from txnlens.operators.scale import group_key, join_lookup, side_by_side, top_n, with_group_totals
 from txnlens.workspace import materialize
@@ -54,10 +54,8 @@ def read_dates(
     ]
     for stage in stages:
         df = df.withColumns(stage)
-    # A later filter on a plain projection would be pushed down with all stages inlined into it
-    # many times over. Filters stay above a generator.
     timestamp = F.coalesce("_everyday", dates.to_timestamp("_micros"))
-    df = df.withColumn(into, F.explode(F.array(timestamp)))
+    df = df.withColumn(into, computed_once(timestamp))
     if rule_into:
         rules = [F.when(F.isnotnull(name), name.lstrip("_")) for name in numeric_rules]
         rule = F.coalesce(*rules, F.lit("written"))

@@ -21,6 +21,7 @@ from txnlens.fields import (
     STANDARD_COLUMNS,
     TYPED_FIELDS,
 )
+from txnlens.functions.columns import computed_once
 from txnlens.functions.numbers import extract_number, finite
 from txnlens.operators.dates import convert_date, read_dates
 from txnlens.operators.mapping import NAME_SEPARATORS, Aliases, name_rules
@@ -74,8 +75,7 @@ def suggest(blocks: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     claim = "transform(_fields, field -> get(filter(_claims, claim -> claim.field = field), 0))"
     return (
         blocks.withColumns({"_fields": F.expr(f"array{FIELDS}"), "_rules": rules, "_keys": keys})
-        # The generator makes Spark fold the rules once per file, however often the result is used.
-        .withColumn("_claims", F.explode(F.array(F.expr(_CLAIMS))))
+        .withColumn("_claims", computed_once(F.expr(_CLAIMS)))
         .withColumn("_claims", F.expr(claim))
         .withColumns(
             {
@@ -105,7 +105,7 @@ def confirm(suggested: DataFrame, choices: DataFrame | None = None) -> DataFrame
             WHEN array_contains(header, _chosen[field]) THEN _chosen[field] END)"""
         suggested = (
             join_lookup(suggested, chosen, ["file_id"])
-            .withColumn("sources", F.explode(F.array(F.expr(merged))))
+            .withColumn("sources", computed_once(F.expr(merged)))
             .drop("_chosen")
         )
     money_source = f"""CASE WHEN {_mapped("TotalPrice")} THEN 'mapped'

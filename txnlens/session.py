@@ -25,6 +25,8 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # A report has more generated classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # The JVM never compiles longer methods, as a recipe on a wide table can generate.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             # Recording a Python call site for every expression slows plan building severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
