@@ -6,10 +6,12 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 from txnlens.errors import NotReadyError
 from txnlens.functions.money import from_cents, sum_cents
 from txnlens.operators import facts, prices, products, rfm, sales
+from txnlens.queries import products_sql, retail, sales_sql
+from txnlens.sources.catalog import ledger
 
 LINES = "customer_id int, invoice_no string, invoice_date timestamp_ntz, total_price double"
 
@@ -115,3 +117,36 @@ def test_captions_state_the_facts(spark):
         "101.50 and 300.50.",
     }
     assert facts.chart_insights(lines.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        rfm.rfm_kpis,
+        facts.fact_sheet,
+        facts.chart_insights,
+        lambda lines, by: rfm.segment_summary(rfm.segment_customers(lines, by), by),
+        lambda lines, by: rfm.segment_facts(rfm.segment_customers(lines, by), by),
+    ],
+    ids=["kpis", "fact_sheet", "captions", "segment_summary", "segment_facts"],
+)
+def test_a_group_is_analysed_as_if_alone_even_if_its_key_is_null(spark, odd, analysis):
+    lines = ledger(spark, odd)
+    among_others = analysis(lines, ["country"]).where("country IS NULL").drop("country")
+    alone = rows_of(analysis(lines.where("country IS NULL"), []))
+    assert alone
+    assert_same_rows(rows_of(among_others), alone)
+
+
+def test_the_ledgers_captions_agree_with_its_facts(spark, data_dir):
+    def fact(sql, column):
+        columns, rows = run_sql(sql, data_dir)
+        return rows[0][columns.index(column)]
+
+    captions = dict(rows_of(retail.chart_insights(spark, data_dir)))
+    peak_month = fact(sales_sql.MONTHLY_TREND_FACTS, "peak_month")
+    peak_hour = fact(sales_sql.TIME_SLOT_FACTS, "peak_hour")
+    assert f"highest in {peak_month}" in captions["monthly_trend"]
+    assert f"at {peak_hour}:00" in captions["weekday_hour_heatmap"]
+    assert f"({fact(sales_sql.SEASON_FACTS, 'high_orders')})" in captions["month_heatmap"]
+    assert captions["top_revenue"].startswith(fact(products_sql.PRODUCT_KPIS, "best_product"))

@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         if run is not _merge:
             job.add_argument("--recipe", help="a JSON list of steps; the retail recipe by default")
     query = command(_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("tables", help="the folder that holds the Parquet tables")
     query.add_argument("--output", help="a new folder for the result")
     return parser
