@@ -191,6 +191,9 @@ def _uploads() -> list[tuple]:
         ("bare.xlsx", workbook(sheet_row(1, "a", "b"))),
         ("headless.xlsx", workbook(sheet_row(2, "a"))),
         ("text.xlsx", header),
+        ("marked.csv", b"\xef\xbb\xbfa\n\xff"),
+        ("surrogate.csv", b"a\n\xed\xa0\x80"),
+        ("astral.csv", "a\n😀\0"),
     ]
     return [
         (file_id, 1, name, datetime(2025, 7, 1), body.encode() if isinstance(body, str) else body)

@@ -186,18 +186,29 @@ def column_profiles(blocks: DataFrame) -> DataFrame:
 
 
 def detect_encodings(uploads: DataFrame) -> DataFrame:
-    """The encoding of every CSV upload, whether it has a byte order mark, and its characters."""
+    """The encoding of every CSV upload, whether it has a byte order mark, and its characters.
+
+    Spark settles UTF-8 itself, so only the other files' bytes are sent to Python.
+    """
 
     @F.udf("file_encoding string, char_count bigint", useArrow=True)
     def decoded(content):
-        encoding, text = decode(bytes(content))
+        encoding, text = decode(bytes(content or b""))
         return encoding, len(text)
 
     ship_with_tasks()
-    files = uploads.where(file_format(F.col("file_name")) == "CSV")
-    return files.withColumn("_decoded", decoded("file_bytes")).select(
-        "file_id",
-        "_decoded.file_encoding",
-        F.expr("startswith(file_bytes, X'EFBBBF')").alias("has_bom"),
-        "_decoded.char_count",
+    text, is_utf8 = F.col("file_bytes").cast("string"), F.col("_utf8_chars").isNotNull()
+    has_bom = F.expr("startswith(file_bytes, X'EFBBBF')")
+    encoding = F.when(is_utf8, ENCODINGS[0]).otherwise(F.col("_other.file_encoding"))
+    return (
+        uploads.where(file_format(F.col("file_name")) == "CSV")
+        .withColumn("has_bom", has_bom)
+        .withColumn("_utf8_chars", F.length(F.try_validate_utf8(text)) - has_bom.cast("int"))
+        .withColumn("_other", decoded(F.when(~is_utf8, F.col("file_bytes"))))
+        .select(
+            "file_id",
+            encoding.alias("file_encoding"),
+            "has_bom",
+            F.coalesce("_utf8_chars", "_other.char_count").alias("char_count"),
+        )
     )
