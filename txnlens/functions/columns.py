@@ -12,6 +12,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the table's own columns has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def column_types(df: DataFrame) -> ColumnTypes:
     return {field.name: field.dataType for field in df.schema}
 
