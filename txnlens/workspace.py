@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from txnlens.errors import ConfigurationError
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+LOCAL_DIR_VARIABLE = "TXNLENS_WORK_DIR"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then works in the folder that the environment
+    variable ``TXNLENS_WORK_DIR`` names, or else in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ConfigurationError(
                 f"set {SHARED_DIR_SETTING} to a folder that all executors can reach"
             )
-        folder = tempfile.mkdtemp(prefix="txnlens-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
+        folder = os.environ.get(LOCAL_DIR_VARIABLE) or in_warehouse
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
