@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
@@ -85,6 +85,7 @@ def test_the_rest_keeps_its_layout_and_emptied_documents_go(spark):
     assert_same_rows(rows_of(cleaned), [rows[0], (2, " One\n\ntwo three ", 16), rows[3]])
 
 
+@example(b"\0\0", 2)
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=200).map(bytes), st.integers(1, 60))
 def test_refinement_sorts_suffixes_to_the_depth(data, depth):
     order = sort_suffixes(np.frombuffer(data, np.uint8), depth).tolist()

@@ -62,7 +62,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     grams = _q_grams(data).astype(np.uint64)
     suffixes = np.argsort(grams)
     # Beyond the end, pointers fall below all others, which puts shorter suffixes first.
-    pointers = np.concatenate([np.empty(len(data), np.int64), -1 - np.arange(depth)])
+    pointers = np.concatenate([np.empty(len(data), np.int64), -1 - np.arange(depth + _Q)])
 
     def split(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Make a bucket of each run of equal keys; the slots of those with several members."""
@@ -71,7 +71,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
         return slots[~(begins & np.roll(begins, -1))]
 
     def refine(slots: np.ndarray) -> None:
-        for offset in range(_Q, depth, _Q):
+        for offset in range(_Q, depth + _Q, _Q):
             members = suffixes[slots]
             keys = (pointers[members] << 32) + pointers[members + offset]
             order = np.argsort(keys)
