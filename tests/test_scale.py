@@ -31,8 +31,9 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_large_lookup_gives_the_rows_of_a_plain_join(no_broadcasts, skewed, lookup, how):
-    joined = scale.join_lookup(skewed, lookup, ["key"], how)
+@pytest.mark.parametrize("sparse", [False, True])
+def test_a_large_lookup_gives_the_rows_of_a_plain_join(no_broadcasts, skewed, lookup, how, sparse):
+    joined = scale.join_lookup(skewed, lookup, ["key"], how, sparse=sparse)
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how), *joined.columns))
     assert joined.columns[:2] == skewed.columns and "SortMergeJoin" in plan_of(joined)
 
@@ -71,6 +72,7 @@ def test_a_long_run_of_copies_is_written_by_several_tasks(spark):
         (cleaning.drop_cancellation_pairs, cleaning_sql.DROP_CANCELLATION_PAIRS),
         (customers.segment_monthly_sales, customers_sql.SEGMENT_MONTHLY_SALES),
         (retail.retail_clean_export, retail_sql.RETAIL_CLEAN_EXPORT),
+        (retail.clean_filtered_charts, retail_sql.CLEAN_FILTERED_CHARTS),
         (retail.retail_history_merge, retail_sql.RETAIL_HISTORY_MERGE),
         (shops.shop_customer_segments, shops_sql.SHOP_CUSTOMER_SEGMENTS),
     ],

@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.columns import is_numeric, named
+from txnlens.functions.columns import is_numeric, named, unused_name
 from txnlens.operators.cleaning import holds, number_of, text_of
-from txnlens.operators.scale import join_lookup
+from txnlens.operators.scale import group_key, join_lookup
 
-MATCH_KEYS = ("_customer", "_product", "_price", "_quantity")
+
+def match_keys(df: DataFrame) -> list[str]:
+    """The names under which a rule adds to this table the values that it compares."""
+    return [unused_name(df, stem) for stem in ("customer", "product", "price", "quantity")]
 
 
 @dataclass(frozen=True)
@@ -18,6 +21,7 @@ class CancellationRule:
 
     A cancellation undoes every row with its customer, product and price and the opposite
     quantity, earlier or later. There is no one-to-one pairing, and a null never matches.
+    Customers are only the same ``within`` equal values of these columns, such as their shop.
     """
 
     invoice: str = "invoice_no"
@@ -26,51 +30,48 @@ class CancellationRule:
     price: str = "unit_price"
     quantity: str = "quantity"
     prefix: str = "C"
+    within: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return (self.invoice, self.customer, self.product, self.price, self.quantity)
+        return (self.invoice, self.customer, self.product, self.price, self.quantity, *self.within)
 
     def is_cancellation(self, df: DataFrame) -> Column:
         """Null for a null invoice, which keeps the test in a form that reaches the file scan."""
         return text_of(df, self.invoice).startswith(self.prefix.strip())
 
     def with_keys(self, df: DataFrame) -> DataFrame:
-        """Add the ``MATCH_KEYS`` columns."""
+        """Add the ``match_keys`` columns."""
         numeric = is_numeric(df.schema[self.quantity].dataType)
         quantity = named(self.quantity) if numeric else number_of(df, self.quantity)
-        values = (named(self.customer), named(self.product), named(self.price), quantity)
-        return df.withColumns(dict(zip(MATCH_KEYS, values)))
+        customer = named(self.customer)
+        if self.within:
+            customer = F.when(customer.isNotNull(), group_key([*self.within, self.customer]))
+        values = (customer, named(self.product), named(self.price), quantity)
+        return df.withColumns(dict(zip(match_keys(df), values)))
 
     def undone_keys(self, df: DataFrame) -> DataFrame:
-        """The distinct ``MATCH_KEYS`` of the sales that the cancellations in ``df`` undo."""
-        keys = self.with_keys(df.where(self.is_cancellation(df))).select(*MATCH_KEYS)
-        opposite = F.try_subtract(F.lit(0), "_quantity").try_cast(keys.schema["_quantity"].dataType)
-        return keys.withColumn("_quantity", opposite).dropna().distinct()
+        """The ``match_keys`` of the sales that the cancellations in ``df`` undo."""
+        keys = self.with_keys(df.where(self.is_cancellation(df))).select(*match_keys(df))
+        quantity = keys.schema[-1]
+        opposite = F.try_subtract(F.lit(0), quantity.name).try_cast(quantity.dataType)
+        return keys.withColumn(quantity.name, opposite).dropna()
 
 
 def flag_cancellation_pairs(
-    df: DataFrame,
-    rule: CancellationRule,
-    flag: str,
-    among: Column | str = "true",
-    origin: DataFrame | None = None,
+    df: DataFrame, rule: CancellationRule, flag: str, among: Column | str = "true"
 ) -> DataFrame:
-    """Mark cancellations, and the sales undone by those of them that are ``among`` the rows.
-
-    ``origin`` is the raw table that ``df`` was reduced from, if any; see ``join_lookup``.
-    """
-    undone = rule.undone_keys(df.where(among)).withColumn(flag, F.lit(True))
-    keyed_origin = None if origin is None else rule.with_keys(origin)
-    flagged = join_lookup(rule.with_keys(df), undone, MATCH_KEYS, origin=keyed_origin)
+    """Mark cancellations, and the sales undone by those of them that are ``among`` the rows."""
+    undone = rule.undone_keys(df.where(among)).distinct().withColumn(flag, F.lit(True))
+    flagged = join_lookup(rule.with_keys(df), undone, match_keys(df), sparse=True)
     cancelled = holds(F.col(flag) | rule.is_cancellation(df))
-    return flagged.drop(*MATCH_KEYS).withColumn(flag, cancelled)
+    return flagged.drop(*match_keys(df)).withColumn(flag, cancelled)
 
 
 def drop_cancellation_pairs(
-    df: DataFrame, rule: CancellationRule = CancellationRule(), origin: DataFrame | None = None
+    df: DataFrame, rule: CancellationRule = CancellationRule()
 ) -> DataFrame:
     """The rows that are neither cancellations nor undone by one."""
     # Spark would move an anti join below earlier steps and repeat their work inside its keys.
-    flagged = flag_cancellation_pairs(df, rule, "_cancelled", origin=origin)
-    return flagged.where("NOT _cancelled").drop("_cancelled")
+    flag = unused_name(df, "cancelled")
+    return flag_cancellation_pairs(df, rule, flag).where(~F.col(flag)).drop(flag)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.functions.columns import column_types, is_temporal
+from txnlens.functions.columns import column_types, is_temporal, unused_name
 from txnlens.functions.money import from_cents, sum_cents
 from txnlens.operators.cleaning import count_copies, matches_range
 from txnlens.operators.scale import side_by_side
@@ -11,10 +11,11 @@ from txnlens.operators.scale import side_by_side
 
 def quality_checks(df: DataFrame, price: str, date: str, total: str) -> DataFrame:
     """One row: repeats, prices of zero or less, and whether the date and total are in place."""
-    copies = F.col("copies")
+    counter = unused_name(df, "copies")
+    copies = F.col(counter)
     free = F.when(matches_range(df, price, "<=", 0), copies)
     return (
-        count_copies(df)
+        count_copies(df, counter)
         .agg(
             F.zeroifnull(F.sum(copies)).alias("row_count"),
             F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows"),

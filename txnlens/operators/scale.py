@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlens.functions.columns import named
+from txnlens.functions.columns import named, unused_name
 from txnlens.workspace import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.txnlens.broadcastLimitBytes"
@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Keys are counted in this many hash buckets to find the hot ones, whatever their number.
 _KEY_BUCKETS = 16384
+# A Bloom filter of a lookup's keys has at most so many 64-bit words, which bounds its broadcast.
+_FILTER_WORDS = 1 << 21
 _REPEATS_PER_PIECE = 100_000
 
 
@@ -34,29 +36,61 @@ def join_lookup(
     how: str = "left",
     stored: bool = False,
     origin: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Join a table with one row per key onto rows whose keys may be skewed.
+    """Join a table with one row, or a few, per key onto rows whose keys may be skewed.
 
     The lookup is measured now, and checkpointed on the way unless it is ``stored`` already. Within
     ``spark.txnlens.broadcastLimitBytes`` it is broadcast and the rows aren't shuffled at all;
     beyond it, both sides are shuffled with the hot keys split over many tasks. ``how`` is inner,
     left, left_semi or left_anti. If ``rows`` is costly, hot keys are looked for in its ``origin``:
-    the table with the same keys that it was reduced from.
+    the table with the same keys that it was reduced from. If matches are ``sparse``, only the rows
+    that may have one are shuffled.
     """
-    size = F.sum(_bytes_of(F.struct("*"), lookup.schema))
+    measures = {"bytes": F.sum(_bytes_of(F.struct("*"), lookup.schema)), "keys": F.count("*")}
     if stored:
-        measured = lookup.agg(size.alias("bytes")).first()
+        measured = lookup.agg(*(value.alias(name) for name, value in measures.items())).first()
     else:
-        lookup, measured = materialize_and_measure(lookup, bytes=size)
+        lookup, measured = materialize_and_measure(lookup, **measures)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if (measured["bytes"] or 0) <= limit:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = _salted_join(rows, lookup, keys, how, rows if origin is None else origin)
+        # Equal keys only have equal hashes if they have the same type.
+        lookup = lookup.withColumns({k: named(k).cast(rows.schema[k].dataType) for k in keys})
+        if sparse:
+            joined = _filtered_join(rows, lookup, keys, how, measured["keys"])
+        else:
+            joined = _salted_join(rows, lookup, keys, how, rows if origin is None else origin)
     own = rows.columns
     return joined.select(*map(named, own + [name for name in joined.columns if name not in own]))
 
 
+def _filtered_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int
+) -> DataFrame:
+    """A shuffled join of only those rows that pass a Bloom filter of the lookup's keys.
+
+    The others bypass it. Both branches share any shuffle that ``rows`` ends in. A lookup that
+    outgrows the filter lets more rows pass, and Spark's skew handling splits hot keys among them.
+    """
+    word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
+    hashed = F.xxhash64(*map(named, keys))
+    place = F.pmod(F.shiftright(hashed, 12), F.lit(min(lookup_rows // 4 + 1, _FILTER_WORDS)))
+    one, two = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftright(hashed, at) % 64))
+        for at in (0, 6)
+    )
+    bits = one.bitwiseOR(two)
+    words = lookup.groupBy(place.alias(word)).agg(F.bit_or(bits).alias(mask))
+    tested = rows.withColumn(word, place).join(F.broadcast(words), word, "left")
+    passes = F.zeroifnull(mask).bitwiseAND(bits) == bits
+    joined = tested.where(passes).drop(word, mask).join(lookup.hint("merge"), list(keys), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, tested.where(~passes).drop(word, mask)])
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, origin: DataFrame
 ) -> DataFrame:
@@ -70,19 +104,18 @@ def _salted_join(
     sizes = origin.groupBy(bucket.alias("_bucket")).count()
     sizes = materialize_with_totals(sizes, (), {"_all": F.sum("count")})
     fair_share = F.col("_all") / min(partitions, _KEY_BUCKETS // 4)
-    hot = sizes.select("_bucket", F.ceil(F.col("count") / fair_share).alias("_ways"))
-    hot = F.broadcast(hot.where("_ways > 1"))
-    ways = F.coalesce("_ways", F.lit(1))
+    own_bucket, ways, salt = (unused_name(rows, stem) for stem in ("bucket", "ways", "salt"))
+    hot = sizes.select("_bucket", F.ceil(F.col("count") / fair_share)).toDF(own_bucket, ways)
+    hot = F.broadcast(hot.where(F.col(ways) > 1))
+    parts = F.coalesce(ways, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-        return side.withColumn("_salt", salt).drop("_bucket", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        side = side.withColumn(own_bucket, bucket).join(hot, own_bucket, "left")
+        return side.withColumn(salt, value).drop(own_bucket, ways)
 
-    # Equal keys only fall into the same bucket if they have the same type.
-    lookup = lookup.withColumns({key: named(key).cast(rows.schema[key].dataType) for key in keys})
-    split = salted(rows, F.spark_partition_id() % ways)
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return split.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    split = salted(rows, F.spark_partition_id() % parts)
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return split.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def group_key(by: Sequence[str]) -> Column:
@@ -97,11 +130,12 @@ def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Col
     materialize it first if it is costly.
     """
     aggregates = [total.alias(name) for name, total in totals.items()]
+    group = unused_name(df, "group")
     if not by:
         overall = df.agg(F.struct(*aggregates)).scalar()
-        return df.select("*", overall.alias("_totals")).select("*", "_totals.*").drop("_totals")
-    keyed = df.withColumn("_group", group_key(by))
-    return join_lookup(keyed, keyed.groupBy("_group").agg(*aggregates), ["_group"]).drop("_group")
+        return df.select("*", overall.alias(group)).select("*", f"{group}.*").drop(group)
+    keyed = df.withColumn(group, group_key(by))
+    return join_lookup(keyed, keyed.groupBy(group).agg(*aggregates), [group]).drop(group)
 
 
 def materialize_with_totals(
@@ -175,14 +209,15 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as the column ``times`` says; long runs are written by many tasks."""
     count = F.col(times)
     starts = F.sequence(F.lit(1), count, F.lit(_REPEATS_PER_PIECE))
-    pieces = df.where(count > 0).withColumn("_start", F.explode(starts))
-    end = F.least(count, F.col("_start") + (_REPEATS_PER_PIECE - 1))
+    start, copy = unused_name(df, "start"), unused_name(df, "copy")
+    pieces = df.where(count > 0).withColumn(start, F.explode(starts))
+    end = F.least(count, F.col(start) + (_REPEATS_PER_PIECE - 1))
     # The pieces are tiny until they are expanded, so Spark mustn't merge their partitions.
     cores = df.sparkSession.sparkContext.defaultParallelism
     return (
         pieces.repartition(cores, *map(named, pieces.columns))
-        .withColumn("_copy", F.explode(F.sequence("_start", end)))
-        .drop(times, "_start", "_copy")
+        .withColumn(copy, F.explode(F.sequence(start, end)))
+        .drop(times, start, copy)
     )
 
 
