@@ -22,7 +22,6 @@ from txnlens.functions.columns import (
 from txnlens.functions.numbers import as_number, extract_number, finite
 from txnlens.functions.text import WHITE_SPACE, as_text, squeeze
 from txnlens.operators.scale import top_n
-from txnlens.workspace import materialize
 
 TEXT_CONDITIONS = ("equals", "contains", "startswith", "in_list")
 COMPARISONS = {
@@ -38,7 +37,6 @@ CASES = {"upper": F.upper, "lower": F.lower}
 
 CANDIDATE_LIMIT = 300
 PREVIEW_ROWS = 10
-_EARLY_SPAN = 5000
 
 
 def text_of(df: DataFrame, column: str) -> Column:
@@ -83,9 +81,9 @@ def matches_range(df: DataFrame, column: str, op: str, threshold: float) -> Colu
     return holds(COMPARISONS[op](number_of(df, column), float(threshold)))
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """One of each set of identical rows, with their number in ``copies``."""
-    return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("copies"))
+def count_copies(df: DataFrame, into: str) -> DataFrame:
+    """One of each set of identical rows, with their number in a new column."""
+    return df.groupBy(*map(named, df.columns)).agg(F.count("*").alias(into))
 
 
 def _thin_copies(stream: DataFrame) -> DataFrame:
@@ -161,35 +159,19 @@ def derive_column(df: DataFrame, name: str, left: str, op: str, right: str) -> D
     return df.withColumn(name, finite(ARITHMETIC[op](number_of(df, left), number_of(df, right))))
 
 
-def _first_positions(df: DataFrame, position: str, columns: Sequence[str]) -> DataFrame:
-    """Every distinct value of the columns, with the lowest position at which it occurs."""
+def value_candidates(
+    df: DataFrame, position: str, columns: Sequence[str] = (), limit: int = CANDIDATE_LIMIT
+) -> DataFrame:
+    """The first distinct values of each text column by ``position``, to pick from; one scan."""
+    columns = columns or [name for name, kind in column_types(df).items() if is_text(kind)]
     cells = F.array(*(text_of(df, name) for name in columns))
     values = F.inline(F.arrays_zip(F.lit(list(columns)), cells))
-    return (
+    firsts = (
         df.select(named(position).alias("_position"), values.alias("column_name", "candidate"))
         .where("candidate IS NOT NULL")
         .groupBy("column_name", "candidate")
         .agg(F.min("_position").alias("_position"))
     )
-
-
-def value_candidates(
-    df: DataFrame, position: str, columns: Sequence[str] = (), limit: int = CANDIDATE_LIMIT
-) -> DataFrame:
-    """The first distinct values of each text column by a numeric ``position``, to pick from.
-
-    The result is that of the whole table. A column whose list is already full among the earliest
-    rows can't gain from later ones, which spares near-unique columns, such as order numbers, a
-    shuffle of all their values. The other columns are aggregated over every row.
-    """
-    columns = columns or [name for name, kind in column_types(df).items() if is_text(kind)]
-    early_end = df.agg(F.try_add(F.min(named(position)), F.lit(_EARLY_SPAN))).first()[0]
-    early = materialize(_first_positions(df.where(named(position) < early_end), position, columns))
-    sizes = dict(early.groupBy("column_name").count().collect())
-    unsettled = [name for name in columns if sizes.get(name, 0) < limit]
-    firsts = early.where(~F.col("column_name").isin(unsettled))
-    if unsettled:
-        firsts = firsts.unionByName(_first_positions(df, position, unsettled))
     ranked = top_n(firsts, limit, [F.col("_position")], ["column_name"])
     return ranked.select("column_name", F.col("rank_no").alias("position_no"), "candidate")
 
