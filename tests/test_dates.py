@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -5,12 +6,13 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import DATE_TEXTS
 from tests.support import frame, plan_of, rows_of
 from txnlens.operators.dates import conversion_audit, convert_date
-from txnlens.operators.free_dates import read_free_form_dates
+from txnlens.operators.free_dates import parse_free_form
 from txnlens.queries.dates import convert_mixed_dates, infer_day_first, parse_free_form_dates
 
 
@@ -59,11 +61,36 @@ def test_numeric_text_is_exact_and_floored(spark):
         "1704013112": "1704-01-31 12:00",
         "1e-999999999": "1899-12-30",
         "1e999999999": None,
+        "45000.9999999999999999999": "2023-03-15 23:59:59.999999",
+        "45000.33333333333333333333333": "2023-03-15 07:59:59.999999",
+        "45000.33333333333333333333334": "2023-03-15 08:00",
+        "1704067200.9999999999999999999": "2024-01-01 00:00:00.999999",
+        "-100000000.00000000000000000000001": "1966-10-31 14:13:19.999999",
+        "2024.0000000000000000001": "1905-07-16",
+        "+0.002024000000000000000000000E6": "2024-01-01",
+        "-1e-30": None,
+        "-0.0e999": "1899-12-30",
         "9" * 500: None,
     }
     assert converted(spark, cases) == moments(*cases.values())
 
 
+def test_long_numbers_agree_with_fractions(spark):
+    rng = random.Random(0)
+
+    def digits(most):
+        return "".join(rng.choices(rng.choice(["0123456789", "09", "0"]), k=rng.randint(1, most)))
+
+    signs, exponents = ["", "", "+", "-"], ["", "", "e3", "E-7", "e+12"]
+    texts = [f"{s}{digits(21)}.{digits(45)}{e}" for s, e in [*product(signs, exponents)] * 150]
+    # These lie a hair beside a whole microsecond, or on it.
+    for _ in range(3000):
+        places = rng.randint(8, 40)
+        nearest = rng.randrange(10**15) * 10**places // 86_400_000_000
+        texts.append(f"{nearest + rng.randint(0, 1)}e-{places}")
+    assert converted(spark, texts) == brute_force.convert_dates(texts)
+
+
 @pytest.mark.parametrize("day_first", [False, True])
 def test_odd_spellings_agree_with_strptime(spark, day_first):
     expected = brute_force.convert_dates(DATE_TEXTS, day_first)
@@ -138,14 +165,14 @@ FREE_FORM = {
 
 def test_free_form_spellings(spark):
     df = frame(spark, "text string", [(text,) for text in FREE_FORM])
-    each_alone = read_free_form_dates(df, "text", "date", "rule", by=["text"])
+    each_alone = parse_free_form(df, F.col("text"), "date", by=["text"])
     found = dict(rows_of(each_alone, "text", "date"))
     assert found == dict(zip(FREE_FORM, moments(*FREE_FORM.values())))
 
 
 def test_dotted_dates_settle_their_own_day_order(spark):
     df = frame(spark, "text string", [("31.12.2024",), ("05.03.2024",)])
-    assert (datetime(2024, 3, 5),) in rows_of(read_free_form_dates(df, "text", "date", "r"), "date")
+    assert (datetime(2024, 3, 5),) in rows_of(parse_free_form(df, F.col("text"), "date"), "date")
 
 
 @pytest.mark.filterwarnings("ignore:Parsing dates")
@@ -164,7 +191,7 @@ def test_free_form_reads_what_pandas_reads(spark):
     ]
     known = {text: pd.to_datetime(text, errors="coerce", utc=True) for text in texts}
     expected = {text: when.tz_localize(None) for text, when in known.items() if when is not pd.NaT}
-    found = read_free_form_dates(frame(spark, "text string", zip(expected)), "text", "date", "rule")
+    found = parse_free_form(frame(spark, "text string", zip(expected)), F.col("text"), "date")
     assert len(expected) > 150 and dict(rows_of(found, "text", "date")) == expected
 
 

@@ -9,6 +9,7 @@ input once; ``operators.dates`` puts them together.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,8 +51,7 @@ _START = r"\A\p{IsWhite_Space}*+"
 _ABOVE_TWELVE = r"(?:1[3-9]|[2-9]\d)"
 _COMPACT = (
     r"\A(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-    r"(?:(?:0[1-9]|1[0-2])(?:(?:0[1-9]|[12]\d|3[01])(?:(?:[01]\d|2[0-3])(?:[0-5]\d){0,2})?)?)?"
-    r"\.0*+\z"
+    r"(?:(?:0[1-9]|1[0-2])(?:(?:0[1-9]|[12]\d|3[01])(?:(?:[01]\d|2[0-3])(?:[0-5]\d){0,2})?)?)?\z"
 )
 
 
@@ -123,41 +123,73 @@ def is_number(text: Column) -> Column:
     return text.rlike(rf"\A{NUMBER}\z")
 
 
-def exact_number(text: Column) -> Column:
-    """Numeric text below 1e20 to 18 places; a double would lose digits of Unix nanoseconds."""
-    # Scaling 1e-999999999 to 18 places would take minutes, so vanishing numbers skip the cast.
-    settled = F.when(text.cast("double") == 0, "0").otherwise(text)
-    return F.when(is_number(text), settled.try_cast("decimal(38,18)"))
-
-
-def compact_micros(number: str) -> Column:
-    """An ``exact_number`` read as yyyy[MM[dd[HH[mm[ss]]]]] with a year from 1678 to 2261."""
-    given = f"string(bigint({number}))"
-    digits = f"concat({given}, substr('00000101000000', length({given}) + 1))"
-    iso = F.regexp_replace(F.expr(digits), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6Z")
-    looks_compact = F.col(number).cast("string").rlike(_COMPACT)
-    return F.when(looks_compact, F.unix_micros(iso.try_cast("timestamp_ltz")))
-
-
-def unix_micros(number: str) -> Column:
-    """An ``exact_number`` read as Unix time, whose unit follows from its magnitude."""
-    return F.expr(
-        f"""CASE WHEN abs({number}) >= 1e8BD THEN bigint(floor(
-            cast(floor({number}, 6) AS decimal(27,6)) * cast(CASE
-                WHEN abs({number}) < 1e11BD THEN 1000000
-                WHEN abs({number}) < 1e14BD THEN 1000
-                WHEN abs({number}) < 1e17BD THEN 1
-                ELSE 0.001 END AS decimal(10,3)))) END"""
-    )
+class ExactNumber(NamedTuple):
+    """The names of the columns that hold a number of any length without losing a digit.
 
+    ``digits`` has the significant ones, of which ``point`` lie before the decimal point. ``fixed``
+    has the same with zeros around them, so that the point always comes after the twentieth.
+    """
 
-def serial_micros(number: str) -> Column:
-    """An ``exact_number`` read as a spreadsheet's days since 1899-12-30; 25569 is 1970-01-01."""
-    return F.expr(
-        f"""CASE WHEN {number} >= 0 AND {number} < 2958466 THEN
-            bigint(floor(cast({number} AS decimal(25,18)) * 86400000000BD))
-            - 25569 * 86400000000 END"""
-    )
+    digits: str
+    point: str
+    fixed: str
+    negative: str
+
+    def stages(self, text: str) -> list[dict[str, Column]]:
+        """Projections that fill the columns from one of text; null unless it is below 1e20."""
+        mantissa = f"substring_index(lower({text}), 'e', 1)"
+        exponent = f"if(contains(lower({text}), 'e'), substring_index(lower({text}), 'e', -1), '0')"
+        decimals = f"if(contains({text}, '.'), length({mantissa}) - instr({text}, '.'), 0)"
+        shifted = f"length({self.digits}) - {decimals} + double({exponent})"
+        # Anything below 1e-20 is less than a microsecond, however much less.
+        point = F.expr(f"if({self.digits} = '', 0, int(greatest(least({shifted}, 21), -20)))")
+        zeros = f"repeat('0', 20 - {self.point})"
+        digits = F.expr(f"trim(LEADING '0' FROM translate({mantissa}, '+-.', ''))")
+        return [
+            {self.digits: F.when(is_number(F.col(text)), digits)},
+            {self.point: F.when(F.isnotnull(self.digits), point)},
+            {
+                self.fixed: F.expr(
+                    f"if({self.point} <= 20, {zeros} || {self.digits} || repeat('0', 36), NULL)"
+                ),
+                self.negative: F.expr(f"startswith({text}, '-') AND {self.digits} <> ''"),
+            },
+        ]
+
+    def _ends_by(self, place: str) -> str:
+        return f"length(trim(TRAILING '0' FROM {self.fixed})) <= {place}"
+
+    def compact_micros(self) -> Column:
+        """The number read as yyyy[MM[dd[HH[mm[ss]]]]] with a year from 1678 to 2261."""
+        whole = F.expr(f"substr({self.fixed}, 21 - {self.point}, {self.point})")
+        filled = F.concat(whole, F.expr(f"substr('00000101000000', {self.point} + 1)"))
+        iso = F.regexp_replace(filled, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6Z")
+        is_natural = F.expr(f"NOT {self.negative} AND {self._ends_by('20')}")
+        micros = F.unix_micros(iso.try_cast("timestamp_ltz"))
+        return F.when(is_natural & whole.rlike(_COMPACT), micros)
+
+    def unix_micros(self) -> Column:
+        """The number read as Unix time: seconds from nine digits, and a finer unit every three."""
+        cut = f"35 - int({self.point} DIV 3) * 3"
+        micros = f"bigint(left({self.fixed}, {cut}))"
+        floored = f"if({self.negative}, -{micros} - if({self._ends_by(cut)}, 0, 1), {micros})"
+        return F.expr(f"CASE WHEN {self.point} BETWEEN 9 AND 20 THEN {floored} END")
+
+    def serial_micros(self) -> Column:
+        """The number read as a spreadsheet's days since 1899-12-30; 25569 is 1970-01-01.
+
+        A day has 27 / 3125 * 1e13 microseconds. So beyond the thirteenth decimal it only matters
+        how many 27ths the rest holds, and j / 27 is the three digits of 37 * j for ever.
+        """
+        rest = f"substr({self.fixed}, 34)"
+        guess = f"int(left({rest}, 3)) DIV 37"
+        threshold = f"repeat(lpad(string({guess} * 37), 3, '0'), length({rest}))"
+        twenty_sevenths = f"greatest({guess} - int({rest} < {threshold}), 0)"
+        return F.expr(
+            f"""CASE WHEN {self.point} <= 7 AND NOT {self.negative} THEN
+                (bigint(left({self.fixed}, 20)) - 25569) * 86400000000
+                + (27 * bigint(substr({self.fixed}, 21, 13)) + {twenty_sevenths}) DIV 3125 END"""
+        )
 
 
 def to_timestamp(micros: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions import dates
-from txnlens.functions.columns import computed_once, is_temporal, named
+from txnlens.functions.columns import computed_once, is_temporal, named, unused_name
 from txnlens.functions.text import strip
 from txnlens.operators.scale import group_key, join_lookup, side_by_side, top_n, with_group_totals
 from txnlens.workspace import materialize
@@ -37,27 +37,28 @@ def read_dates(
     ``rule_into`` names a column for the rule that fit: compact, unix, serial or written.
     Each stage is a projection of its own, so that no pattern is matched twice. Works on streams.
     """
-    rest = F.col("_rest")
+    stems = ("spelling", "everyday", "rest", "parts", "written", "micros")
+    spelling, everyday, rest, parts, written, micros = (unused_name(df, stem) for stem in stems)
+    number = dates.ExactNumber(*(unused_name(df, stem) for stem in dates.ExactNumber._fields))
     numeric_rules = {
-        "_compact": dates.compact_micros("_number"),
-        "_unix": dates.unix_micros("_number"),
-        "_serial": dates.serial_micros("_number"),
+        unused_name(df, "compact"): number.compact_micros(),
+        unused_name(df, "unix"): number.unix_micros(),
+        unused_name(df, "serial"): number.serial_micros(),
     }
     stages = [
-        {"_spelling": text},
-        {"_everyday": dates.everyday_timestamp(F.col("_spelling"), day_first)},
-        {"_rest": F.when(F.isnull("_everyday"), strip(F.col("_spelling")))},
-        {"_number": dates.exact_number(rest)},
-        {"_parts": F.when(F.isnull("_number"), dates.written_parts(rest, day_first))},
-        {**numeric_rules, "_written": dates.written_micros("_parts")},
-        {"_micros": F.coalesce(*numeric_rules, "_written")},
+        {spelling: text},
+        {everyday: dates.everyday_timestamp(F.col(spelling), day_first)},
+        {rest: F.when(F.isnull(everyday), strip(F.col(spelling)))},
+        *number.stages(rest),
+        {parts: F.when(F.isnull(number.digits), dates.written_parts(F.col(rest), day_first))},
+        {**numeric_rules, written: dates.written_micros(parts)},
+        {micros: F.coalesce(*numeric_rules, written)},
     ]
     for stage in stages:
         df = df.withColumns(stage)
-    timestamp = F.coalesce("_everyday", dates.to_timestamp("_micros"))
-    df = df.withColumn(into, computed_once(timestamp))
+    df = df.withColumn(into, computed_once(F.coalesce(everyday, dates.to_timestamp(micros))))
     if rule_into:
-        rules = [F.when(F.isnotnull(name), name.lstrip("_")) for name in numeric_rules]
+        rules = [F.when(F.isnotnull(name), name.strip("_")) for name in numeric_rules]
         rule = F.coalesce(*rules, F.lit("written"))
         df = df.withColumn(rule_into, F.when(named(into).isNotNull(), rule))
     return df.drop(*(name for stage in stages for name in stage))
@@ -84,17 +85,18 @@ def could_be_day_first(df: DataFrame, column: str) -> bool:
     return df.isStreaming or not df.where(telling).isEmpty()
 
 
-def with_day_order(df: DataFrame, text: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``_day_first``, which is true in the exports that ``day_order`` finds to be so."""
+def with_day_order(df: DataFrame, text: Column, into: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add a column that is true in the exports that ``day_order`` finds to be day-first."""
     if df.isStreaming:
         raise ValueError("the day order can't be inferred from a stream; pass day_first")
     for_day, for_month = _votes(text)
     if not by:
-        return with_group_totals(df, (), {"_day_first": for_day > for_month})
+        return with_group_totals(df, (), {into: for_day > for_month})
     # Leaving out the month-first exports keeps the lookup within a broadcast for longer.
-    keyed = df.withColumn("_export", group_key(by))
-    orders = keyed.groupBy("_export").agg((for_day > for_month).alias("_day_first"))
-    return join_lookup(keyed, orders.where("_day_first"), ["_export"]).drop("_export")
+    export = unused_name(df, "export")
+    keyed = df.withColumn(export, group_key(by))
+    orders = keyed.groupBy(export).agg((for_day > for_month).alias(into))
+    return join_lookup(keyed, orders.where(into), [export]).drop(export)
 
 
 def parse_dates(
@@ -108,8 +110,9 @@ def parse_dates(
     """``read_dates``, inferring the day order of each export in ``by`` unless it is given."""
     if day_first is not None:
         return read_dates(df, text, into, day_first, rule_into)
-    df = with_day_order(df, text, by)
-    return read_dates(df, text, into, F.col("_day_first"), rule_into).drop("_day_first")
+    order = unused_name(df, "day_first")
+    ordered = with_day_order(df, text, order, by)
+    return read_dates(ordered, text, into, F.col(order), rule_into).drop(order)
 
 
 def convert_date(

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.functions.columns import unused_name
 from txnlens.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAMES, is_number
 from txnlens.functions.text import squeeze
-from txnlens.operators.dates import date_text, read_dates, with_day_order
+from txnlens.operators.dates import read_dates, with_day_order
 
 # Full-width digits and punctuation, and their ASCII forms.
 _WIDE, _NARROW = "０１２３４５６７８９：／－．，（）", "0123456789:/-.,()"
@@ -92,30 +93,33 @@ def _with_slashes(text: Column) -> Column:
     return F.regexp_replace(text, start, "$1/$2/")
 
 
-def read_free_form_dates(
-    df: DataFrame, column: str, into: str, rule_into: str, by: Sequence[str] = ()
+def parse_free_form(
+    df: DataFrame,
+    text: Column,
+    into: str,
+    day_first: bool | None = None,
+    by: Sequence[str] = (),
+    rule_into: str | None = None,
 ) -> DataFrame:
-    """Read a column like ``convert_date``, then try the values that failed in free form.
+    """Read ``text`` like ``parse_dates``, then try the values that failed in free form.
 
-    ``rule_into`` gets the rule that fit: compact, unix, serial, written or free_form.
+    ``rule_into`` names a column for the rule that fit: compact, unix, serial, written or free_form.
     """
-    text, day_first, respelled = date_text(column), F.col("_day_first"), F.col("_respelled")
-    ordered = with_day_order(df, _with_slashes(text), by)
-    strict = read_dates(ordered, text, "_strict", day_first, "_strict_rule")
+    helpers = [unused_name(df, stem) for stem in ("order", "strict", "rule", "respelled", "free")]
+    order, strict, strict_rule, respelled, free = helpers
+    if day_first is None:
+        df, day_first = with_day_order(df, _with_slashes(text), order, by), F.col(order)
+    df = read_dates(df, text, strict, day_first, strict_rule)
     # Inside ``transform``, the long chain of rewrites stays out of the generated loop, which would
     # otherwise grow too large for the JVM to compile.
-    failed = F.when(F.isnull("_strict"), F.array(text))
-    retried = strict.withColumn("_respelled", F.transform(failed, respell)[0])
+    df = df.withColumn(respelled, F.transform(F.when(F.isnull(strict), F.array(text)), respell)[0])
     # No accepted layout has both AM or PM and an offset, so such an offset is applied here.
     offset = F.regexp_substr(respelled, F.lit(_OFFSET_AFTER_HALF))
     ahead = F.coalesce(offset, F.lit("0:00")).try_cast("interval hour to minute")
     local = F.regexp_replace(respelled, _OFFSET_AFTER_HALF, "")
     # What is left of "Monday the 5th" isn't day 5 of a spreadsheet.
-    both = read_dates(retried, F.when(~is_number(respelled), local), "_free", day_first)
-    both = both.withColumn("_free", F.col("_free") - ahead)
-    return both.withColumns(
-        {
-            into: F.coalesce("_strict", "_free"),
-            rule_into: F.coalesce("_strict_rule", F.when(F.isnotnull("_free"), "free_form")),
-        }
-    ).drop("_day_first", "_strict", "_strict_rule", "_respelled", "_free")
+    df = read_dates(df, F.when(~is_number(F.col(respelled)), local), free, day_first)
+    results = {into: F.coalesce(strict, F.col(free) - ahead)}
+    if rule_into:
+        results[rule_into] = F.coalesce(strict_rule, F.when(F.isnotnull(free), "free_form"))
+    return df.withColumns(results).drop(*helpers)

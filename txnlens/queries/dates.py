@@ -52,5 +52,5 @@ def date_conversion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_free_form_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order's timestamp, also from spellings such as 'Friday, 11 October 2024'."""
-    times = _order_times(spark, sf_dir)
-    return free_dates.read_free_form_dates(times, _COLUMN, "order_ts", "date_rule", _BY_SHOP)
+    times, text = _order_times(spark, sf_dir), dates.date_text(_COLUMN)
+    return free_dates.parse_free_form(times, text, "order_ts", by=_BY_SHOP, rule_into="date_rule")
