@@ -1,7 +1,10 @@
 """Cleaning steps and recipes on hand-made rows."""
 
+from datetime import datetime
+
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 from txnlens.errors import QualityError
@@ -141,7 +144,7 @@ def test_only_remaining_rows_decide_the_day_order(spark, telling_qty, month):
 def test_failing_values_are_shown_even_if_none_repeats(spark):
     junk = spark.range(5000).selectExpr("'x' || id AS date")
     dates = Recipe(steps.ConvertDate("date")).count(junk).log.steps[0].dates
-    assert dates.failed == 5000 and 1 <= len(dates.samples) <= 5
+    assert dates.failed == 5000 and len(set(dates.samples)) == 5
 
 
 @pytest.mark.parametrize("first_step", [steps.DropDuplicates(), steps.DropMissing(["id"])])
@@ -185,7 +188,31 @@ def test_a_check_names_the_step_that_satisfies_it(spark, check, fix):
     df = frame(spark, "date string, price double", [("2024", 1.0), ("2024", 1.0), ("2024", 0.0)])
     with pytest.raises(QualityError, match=fix.tool):
         Recipe(check).run(df)
-    Recipe(fix, check).trace(df)
+    with pytest.raises(QualityError, match=fix.tool):
+        Recipe(check, fix).apply(df)
+    assert_same_rows(rows_of(Recipe(fix, check).run(df).rows), rows_of(Recipe(fix).apply(df)))
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_columns_named_like_the_tools_helpers_are_left_alone(spark, request, joins):
+    request.getfixturevalue(joins)
+    names = """copies _copies _number _digits _rest _day_first _export _group _supplied _cancelled
+               _customer _quantity _bucket _salt _word _mask _strict _free _times _start""".split()
+    rows = [("1", 1, "a", 2.0, 3, "13/1/2024")] * 2 + [("C2", 2, "a", 2.0, -3, "2024")]
+    schema = """invoice_no string, customer_id int, stock_code string, unit_price double,
+                quantity int, date string"""
+    df = frame(spark, schema, rows).withColumns({name: F.lit(name) for name in names})
+    for options in ({"by": ["copies"]}, {"free_form": True}):
+        recipe = Recipe(
+            steps.DropDuplicates(),
+            steps.ExpectNoRepeats(),
+            steps.DropCancellationPairs(),
+            steps.ConvertDate("date", **options),
+        )
+        for cleaned in (recipe.apply(df), recipe.run(df).rows):
+            assert rows_of(cleaned, "date", *names) == [(datetime(2024, 1, 13), *names)]
+    assert rows_of(recipe.undo().removed_rows(df), *names) == [tuple(names)] * 2
+    assert quality_checks(df, "unit_price", "date", "total").first()[:2] == (3, 1)
 
 
 def test_quality_checks_count_repeats_too(spark):

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.functions.columns import ColumnTypes, column_types
+from txnlens.errors import QualityError
+from txnlens.functions.columns import ColumnTypes, column_types, unused_name
 from txnlens.operators.dates import FAILED_SAMPLES
 from txnlens.operators.scale import repeat_rows
-from txnlens.plans.steps import KEPT, Step, kept_rows, tally, tally_columns
+from txnlens.plans.steps import KEPT, Step, kept_rows, start_trace, tally, tally_columns
 from txnlens.sinks.tables import write_scratch
 from txnlens.sources.settings import literal_frame
 from txnlens.workspace import materialize
@@ -135,8 +136,7 @@ class Recipe:
 
     def trace(self, df: DataFrame) -> DataFrame:
         """All rows, with tallies that say whether they are kept and which step removed them."""
-        start = df.withColumn(KEPT, F.lit(1).cast("bigint"))
-        return self._chain(start, lambda rows, step, step_no: step.trace(rows, step_no))
+        return self._chain(start_trace(df), lambda rows, step, step_no: step.trace(rows, step_no))
 
     def count(self, df: DataFrame) -> CleaningRun:
         """Log every step from one pass that stores nothing and reads only the columns it tests.
@@ -154,14 +154,15 @@ class Recipe:
 
         ``store`` must write the rows that it is given in a single action without a shuffle, and
         return the stored table. The counts are taken in that write's own tasks, whose results
-        Spark accepts exactly once even if they are retried.
+        Spark accepts exactly once even if they are retried. If a check fails, that is raised
+        after the write, so ``store`` shouldn't make the rows visible yet.
         """
         traced, totals = self.trace(df), Observation()
         stored = store(kept_rows(traced.observe(totals, *_tally_totals(traced))))
         return CleaningRun(stored, self._log(totals.get))
 
-    def removed_rows(self, df: DataFrame) -> DataFrame:
-        """One row for each row that the recipe removes, with the ``step_no`` that does it.
+    def removed_rows(self, df: DataFrame, into: str = "step_no") -> DataFrame:
+        """One row for each row that the recipe removes, with the number of the step that does.
 
         Values are as the last step leaves them, so leave out conversions to see the raw ones.
         A removed duplicate shows the position of the row that stayed.
@@ -170,8 +171,9 @@ class Recipe:
         tallies = tally_columns(traced)
         removed = [tally("removed", step_no) for step_no in range(len(self.steps) + 1)]
         counts = F.array(*(F.col(name) if name in tallies else F.lit(0) for name in removed))
-        by_step = traced.select("*", F.posexplode(counts).alias("step_no", "_times"))
-        return repeat_rows(by_step.drop(*tallies), "_times")
+        times = unused_name(traced, "times")
+        by_step = traced.select("*", F.posexplode(counts).alias(into, times))
+        return repeat_rows(by_step.drop(*tallies), times)
 
     def _chain(
         self, raw: DataFrame, take: Callable[[DataFrame, Step, int], DataFrame]
@@ -191,6 +193,8 @@ class Recipe:
         raw_rows = rows = totals[KEPT] + sum(removed)
         outcomes = []
         for step_no, step, gone in zip(numbers, self.steps, removed):
+            if totals.get(tally("wrong", step_no)):
+                raise QualityError(step.complaint)
             dates = None
             if tally("parsed", step_no) in totals:
                 dates = DateOutcome(
@@ -210,9 +214,14 @@ def _tally_totals(traced: DataFrame) -> list[Column]:
     def total(name: str) -> str:
         if dict(traced.dtypes)[name] != "string":
             return f"coalesce(sum({name}), 0)"
-        # The sketch reports nothing if no value is frequent, hence the two extremes.
+        # The sketch lists all of a few values, but nothing of many rare ones. Those fill every
+        # hash bucket instead.
         common = f"approx_top_k({name}, {FAILED_SAMPLES}, 256).item"
-        values = f"array_compact(array_union({common}, array(min({name}), max({name}))))"
+        by_bucket = ", ".join(
+            f"min(if(pmod(hash({name}), {FAILED_SAMPLES}) = {bucket}, {name}, NULL))"
+            for bucket in range(FAILED_SAMPLES)
+        )
+        values = f"array_compact(array_union({common}, array({by_bucket})))"
         return f"slice({values}, 1, {FAILED_SAMPLES})"
 
     return [F.expr(total(name)).alias(name) for name in tally_columns(traced)]

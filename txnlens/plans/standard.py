@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.functions.columns import unused_name
 from txnlens.operators.cancellations import CancellationRule
 from txnlens.operators.mapping import FieldMapping
 from txnlens.plans.recipe import Recipe
@@ -28,7 +29,7 @@ def _retail_rule(mapping: FieldMapping) -> CancellationRule:
     return CancellationRule(*(mapping.get(field) or field for field in fields))
 
 
-def retail_recipe(mapping: FieldMapping) -> Recipe:
+def retail_recipe(mapping: FieldMapping, free_form_dates: bool = False) -> Recipe:
     """The six steps for a wholesaler's invoice lines, on whichever columns ``mapping`` names."""
     rule, date = _retail_rule(mapping), mapping.get("InvoiceDate") or "InvoiceDate"
     return Recipe(
@@ -37,7 +38,7 @@ def retail_recipe(mapping: FieldMapping) -> Recipe:
         DropCancellationPairs(rule),
         DropByRange(rule.quantity, "<=", 0),
         DropByRange(rule.price, "<=", 0),
-        ConvertDate(date),
+        ConvertDate(date, free_form=free_form_dates),
     )
 
 
@@ -49,14 +50,15 @@ _DROP_REASONS = (
 
 def retail_rejects(raw: DataFrame, mapping: FieldMapping) -> DataFrame:
     """Every row that the retail recipe removes, unchanged, with its ``drop_reason``."""
-    removed = retail_recipe(mapping).without(ConvertDate).removed_rows(raw)
-    reason = F.element_at(F.lit(list(_DROP_REASONS)), F.col("step_no"))
+    step_no = unused_name(raw, "step_no")
+    removed = retail_recipe(mapping).without(ConvertDate).removed_rows(raw, step_no)
+    reason = F.element_at(F.lit(list(_DROP_REASONS)), F.col(step_no))
     cancels = (reason == "cancelled_sale") & _retail_rule(mapping).is_cancellation(raw)
     explained = removed.withColumn("drop_reason", F.when(cancels, "cancellation").otherwise(reason))
-    return explained.drop("step_no")
+    return explained.drop(step_no)
 
 
-# A marketplace's order lines: gifts have a price of zero. Each step is verified before the next.
+# A marketplace's order lines: gifts have a price of zero. The outcome of each step is verified.
 MARKET_RECIPE = Recipe(
     DropDuplicates(),
     ExpectNoRepeats(),
@@ -84,15 +86,20 @@ MARKET_MAPPING = {
     "TotalPrice": "total_price",
 }
 
-# The all-text exports of many small shops in one table; each shop has its own day order.
-SHOP_RECIPE = Recipe(
-    NormalizeText(),
-    DropDuplicates(position="row_id"),
-    DropByText("order_status", "in_list", ("cancelled", "已取消")),
-    CoerceNumeric(("qty", "price", "amount")),
-    ConvertDate("order_time", by=("shop_id",)),
-    DropMissing(("member_no", "order_no", "order_time", "amount")),
-)
+
+def shop_recipe(free_form_dates: bool = False) -> Recipe:
+    """For the all-text exports of many small shops in one table; each has its own day order."""
+    return Recipe(
+        NormalizeText(),
+        DropDuplicates(position="row_id"),
+        DropByText("order_status", "in_list", ("cancelled", "已取消")),
+        CoerceNumeric(("qty", "price", "amount")),
+        ConvertDate("order_time", by=("shop_id",), free_form=free_form_dates),
+        DropMissing(("member_no", "order_no", "order_time", "amount")),
+    )
+
+
+SHOP_RECIPE = shop_recipe()
 SHOP_MAPPING = {
     "CustomerID": "member_no",
     "InvoiceNo": "order_no",
@@ -103,3 +110,12 @@ SHOP_MAPPING = {
     "Country": "region",
     "TotalPrice": "amount",
 }
+
+# The standard lines of uploaded files, each shop's on their own; refunds start with R.
+UPLOAD_RECIPE = Recipe(
+    DropDuplicates(),
+    DropMissing(("customer_id", "invoice_no", "invoice_date", "total_price")),
+    DropCancellationPairs(CancellationRule(product="product", prefix="R", within=("shop_id",))),
+    DropByRange("quantity", "<=", 0),
+    DropByRange("unit_price", "<=", 0),
+)

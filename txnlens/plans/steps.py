@@ -7,7 +7,7 @@ say what became of them, so that a single pass yields the result and the row cou
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from txnlens.functions.columns import (
     is_temporal,
     is_text,
     named,
+    unused_name,
 )
 from txnlens.functions.numbers import NUMBER
-from txnlens.operators import cancellations, cleaning, dates
+from txnlens.operators import cancellations, cleaning, dates, free_dates
 from txnlens.operators.cancellations import CancellationRule
 
 TALLY_PREFIX = "_tally_"
@@ -32,7 +33,7 @@ KEPT = f"{TALLY_PREFIX}kept"
 
 
 def tally(kind: str, step_no: int) -> str:
-    """The column in which a step counts rows (removed, parsed, failed) or notes a sample."""
+    """The column where a step counts rows (removed, parsed, failed, wrong) or notes a sample."""
     return f"{TALLY_PREFIX}{kind}_{step_no}"
 
 
@@ -40,6 +41,10 @@ def tally_columns(traced: DataFrame) -> list[str]:
     return [name for name in traced.columns if name.startswith(TALLY_PREFIX)]
 
 
+def start_trace(df: DataFrame) -> DataFrame:
+    return df.withColumn(KEPT, F.lit(1).cast("bigint"))
+
+
 def kept_rows(traced: DataFrame) -> DataFrame:
     """The table as the steps traced so far leave it."""
     return traced.where(f"{KEPT} = 1").drop(*tally_columns(traced))
@@ -55,6 +60,21 @@ def _remove(traced: DataFrame, condition: Column, step_no: int) -> DataFrame:
     )
 
 
+def _merge_copies(traced: DataFrame, position: str | None = None) -> DataFrame:
+    """One of each set of identical rows, with the sums of their tallies."""
+    types = column_types(traced)
+    merged = {n: F.max(n) if is_text(types[n]) else F.sum(n) for n in tally_columns(traced)}
+    if position:
+        merged[position] = F.min(F.when(F.col(KEPT) == 1, named(position)))
+    sets = traced.groupBy(*(named(name) for name in types if name not in merged))
+    return sets.agg(*(value.alias(n) for n, value in merged.items())).select(*map(named, types))
+
+
+def _count_surplus(sets: DataFrame, into: str) -> DataFrame:
+    survivor = F.least(KEPT, F.lit(1))
+    return sets.withColumns({into: F.col(KEPT) - survivor, KEPT: survivor})
+
+
 def _absent(columns: Iterable[str], types: ColumnTypes) -> str | None:
     absent = [name for name in columns if name not in types]
     return f"no column named {', '.join(map(repr, absent))}" if absent else None
@@ -148,17 +168,7 @@ class DropDuplicates(Step):
         return cleaning.drop_duplicates(df, self.position)
 
     def trace(self, traced, step_no):
-        types = column_types(traced)
-        merged = {n: F.max(n) if is_text(types[n]) else F.sum(n) for n in tally_columns(traced)}
-        if self.position:
-            merged[self.position] = F.min(F.when(F.col(KEPT) == 1, named(self.position)))
-        sets = traced.groupBy(*(named(name) for name in types if name not in merged)).agg(
-            *(value.alias(name) for name, value in merged.items())
-        )
-        survivor = F.least(KEPT, F.lit(1))
-        return sets.select(*map(named, types)).withColumns(
-            {tally("removed", step_no): F.col(KEPT) - survivor, KEPT: survivor}
-        )
+        return _count_surplus(_merge_copies(traced, self.position), tally("removed", step_no))
 
 
 @dataclass(frozen=True)
@@ -283,19 +293,25 @@ class DeriveColumn(Step):
 
 @dataclass(frozen=True)
 class ConvertDate(Step):
-    """Convert a column to timestamps, inferring each export's day order unless it is given."""
+    """Convert a column to timestamps, inferring each export's day order unless it is given.
+
+    With ``free_form``, spellings such as 12/1/10, 01.12.2010 and January 5, 2024 are read too.
+    """
 
     column: str = "InvoiceDate"
     day_first: bool | None = None
     by: Sequence[str] = ()
+    free_form: bool = False
 
     def rewrites(self, column):
         return column == self.column
 
     def simplified(self, raw, earlier):
         """Most exports hold no day-first date at all, which a scan of one raw column can show."""
+        if self.day_first is not None or self.free_form:
+            return self
         as_raw = earlier and not any(step.rewrites(self.column) for step in earlier)
-        if self.day_first is None and as_raw and not dates.could_be_day_first(raw, self.column):
+        if as_raw and not dates.could_be_day_first(raw, self.column):
             return replace(self, day_first=False)
         return self
 
@@ -312,22 +328,25 @@ class ConvertDate(Step):
     def types_after(self, types):
         return types | {self.column: T.TimestampNTZType()}
 
+    def _parse(self, df: DataFrame, text: Column) -> DataFrame:
+        parse = free_dates.parse_free_form if self.free_form else dates.parse_dates
+        return parse(df, text, self.column, self.day_first, self.by)
+
     def apply(self, df):
-        return dates.convert_date(df, self.column, self.day_first, self.by)
+        return self._parse(df, dates.date_text(self.column))
 
     def trace(self, traced, step_no):
         # Removed rows neither vote nor count.
         text = F.when(F.col(KEPT) == 1, dates.date_text(self.column))
-        supplied, parsed, sample = F.col("_supplied"), named(self.column), tally("sample", step_no)
-        converted = dates.parse_dates(
-            traced.withColumn("_supplied", text), supplied, self.column, self.day_first, self.by
-        )
+        supplied, sample = unused_name(traced, "supplied"), tally("sample", step_no)
+        converted = self._parse(traced.withColumn(supplied, text), F.col(supplied))
+        parsed = named(self.column)
         counts = {
             tally("parsed", step_no): parsed.isNotNull().cast("bigint"),
             tally("failed", step_no): F.isnotnull(sample).cast("bigint"),
         }
-        sampled = converted.withColumn(sample, dates.failing_text(supplied, parsed))
-        return sampled.withColumns(counts).drop("_supplied")
+        sampled = converted.withColumn(sample, dates.failing_text(F.col(supplied), parsed))
+        return sampled.withColumns(counts).drop(supplied)
 
 
 @dataclass(frozen=True)
@@ -335,51 +354,58 @@ class DropCancellationPairs(Step):
     """Drop cancellations and the sales that they undo."""
 
     rule: CancellationRule = CancellationRule()
-    origin: DataFrame | None = field(default=None, compare=False, repr=False)
 
     def obstacle(self, types):
         return _blank("prefix", self.rule.prefix) or _absent(self.rule.columns, types)
 
-    def simplified(self, raw, earlier):
-        """Look for hot keys in the raw table, instead of running the earlier steps for that."""
-        if any(step.rewrites(column) for step in earlier for column in self.rule.columns):
-            return self
-        return replace(self, origin=raw)
-
     def apply(self, df):
-        return cancellations.drop_cancellation_pairs(df, self.rule, self.origin)
+        return cancellations.drop_cancellation_pairs(df, self.rule)
 
     def trace(self, traced, step_no):
-        flagged = cancellations.flag_cancellation_pairs(
-            traced, self.rule, "_cancelled", among=F.col(KEPT) == 1, origin=self.origin
-        )
-        return _remove(flagged, F.col("_cancelled"), step_no).drop("_cancelled")
+        flag = unused_name(traced, "cancelled")
+        flagged = cancellations.flag_cancellation_pairs(traced, self.rule, flag, F.col(KEPT) == 1)
+        return _remove(flagged, F.col(flag), step_no).drop(flag)
 
 
 class Check(Step):
-    """A step that changes nothing, and stops the recipe if the rows so far aren't as expected."""
+    """A step that changes nothing, and fails the recipe if the rows so far aren't as expected.
+
+    In a traced recipe, offending rows are counted in the same pass that cleans them.
+    """
 
+    @property
     @abstractmethod
-    def violation(self, df: DataFrame) -> str | None:
-        """What is wrong with the table, or None."""
+    def complaint(self) -> str:
+        """What is wrong if the check fails, and which step would mend it."""
+
+    def accepts(self, types: ColumnTypes) -> bool:
+        """The part of the check that needs no data."""
+        return True
+
+    def count_offenders(self, traced: DataFrame, into: str) -> DataFrame:
+        """Add a tally of the rows that fail, if the check looks at rows."""
+        return traced
 
     def apply(self, df):
-        if violation := self.violation(df):
-            raise QualityError(violation)
+        traced, wrong = self.trace(start_trace(df), 0), tally("wrong", 0)
+        if wrong in traced.columns and not traced.where(f"{wrong} > 0").isEmpty():
+            raise QualityError(self.complaint)
         return df
 
     def trace(self, traced, step_no):
-        self.apply(kept_rows(traced))
-        return traced
+        if not self.accepts(column_types(traced)):
+            raise QualityError(self.complaint)
+        return self.count_offenders(traced, tally("wrong", step_no))
 
 
 @dataclass(frozen=True)
 class ExpectNoRepeats(Check):
-    """No two rows are identical."""
+    """No two rows are identical. Right after ``DropDuplicates`` this takes no further shuffle."""
+
+    complaint = "rows repeat; add a drop_duplicates step"
 
-    def violation(self, df):
-        repeated = cleaning.count_copies(df).where("copies > 1")
-        return None if repeated.isEmpty() else "rows repeat; add a drop_duplicates step"
+    def count_offenders(self, traced, into):
+        return _count_surplus(_merge_copies(traced), into)
 
 
 @dataclass(frozen=True)
@@ -388,12 +414,16 @@ class ExpectPositive(Check):
 
     column: str
 
-    def violation(self, df):
-        if absent := _absent([self.column], column_types(df)):
-            return absent
-        if df.where(cleaning.matches_range(df, self.column, "<=", 0)).isEmpty():
-            return None
-        return f"{self.column!r} has values of zero or less; add a drop_by_range step"
+    @property
+    def complaint(self):
+        return f"{self.column!r} is absent or has values of zero or less; add a drop_by_range step"
+
+    def accepts(self, types):
+        return self.column in types
+
+    def count_offenders(self, traced, into):
+        offends = cleaning.matches_range(traced, self.column, "<=", 0)
+        return traced.withColumn(into, F.when(offends, F.col(KEPT)).otherwise(0))
 
 
 @dataclass(frozen=True)
@@ -402,11 +432,13 @@ class ExpectTimestamp(Check):
 
     column: str
 
-    def violation(self, df):
-        if is_temporal(column_types(df).get(self.column)):
-            return None
+    @property
+    def complaint(self):
         return f"{self.column!r} doesn't hold timestamps; add a convert_date step"
 
+    def accepts(self, types):
+        return is_temporal(types.get(self.column))
+
 
 @dataclass(frozen=True)
 class ExpectColumn(Check):
@@ -414,6 +446,9 @@ class ExpectColumn(Check):
 
     column: str
 
-    def violation(self, df):
-        absent = _absent([self.column], column_types(df))
-        return absent and f"{absent}; add a derive_column step"
+    @property
+    def complaint(self):
+        return f"no column named {self.column!r}; add a derive_column step"
+
+    def accepts(self, types):
+        return self.column in types
