@@ -2,13 +2,17 @@
 
 import json
 import logging
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import column_types
-from txnlens.plans.sessions import Event, State, load_sessions
+from txnlens.plans.recipe import Recipe
+from txnlens.plans.sessions import Event, load_sessions
+from txnlens.plans.steps import Step
 from txnlens.session import run_concurrently
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import publish_table
@@ -26,14 +30,15 @@ _RUN_COLUMNS = (
 )
 
 
-def _sessions(export: Export, recorded: DataFrame, position: str | None) -> dict[int, list[Event]]:
-    sessions = load_sessions(recorded, column_types(export.rows), position)
-    for recipe_id, events in sessions.items():
+def _sessions(
+    export: Export, recorded: DataFrame, position: str | None
+) -> Iterator[tuple[int, list[Event]]]:
+    for recipe_id, events in load_sessions(recorded, column_types(export.rows), position):
         for event in events:
             if event.obstacle:
                 step_no = event.action.step_no
                 logger.warning("recipe %d skips step %d: %s", recipe_id, step_no, event.obstacle)
-    return sessions
+        yield recipe_id, events
 
 
 def replay_sessions(
@@ -41,20 +46,41 @@ def replay_sessions(
 ) -> dict[int, DataFrame]:
     """Publish each session's result as ``recipe_<id>``. Steps that were taken back never run."""
 
-    def replay(recipe_id: int, events: list[Event]) -> DataFrame:
+    def replay(recipe_id: int, events: list[Event]) -> tuple[int, DataFrame]:
         cleaned = events[-1].state.recipe.apply(export.rows)
-        return publish_table(cleaned, f"{output_dir}/recipe_{recipe_id}")
+        return recipe_id, publish_table(cleaned, f"{output_dir}/recipe_{recipe_id}")
 
-    sessions = _sessions(export, recorded, position)
-    replays = [partial(replay, *session) for session in sessions.items()]
-    return dict(zip(sessions, run_concurrently(export.rows.sparkSession, replays)))
+    replays = (partial(replay, *session) for session in _sessions(export, recorded, position))
+    return dict(run_concurrently(export.rows.sparkSession, replays))
 
 
-def _furthest_states(events: list[Event]) -> list[State]:
-    """The states that no later step builds on. Every other state lies on the way to one."""
-    states = {event.state.step_nos: event.state for event in events}
-    passed = {step_nos[:-1] for step_nos in states if step_nos}
-    return [state for step_nos, state in states.items() if step_nos not in passed]
+def _rows_after(rows: DataFrame, paths: set[tuple[Step, ...]]) -> dict[tuple[Step, ...], int]:
+    """The rows left by each of these sequences of steps, which hold all their own beginnings.
+
+    They form a tree. Each stretch between its forks is counted in one pass, and what it leaves is
+    stored if branches go on from there, so no step runs twice.
+    """
+    next_steps = defaultdict(set)
+    for path in paths - {()}:
+        next_steps[path[:-1]].add(path[-1])
+    sizes = {}
+
+    def count_from(fork: tuple[Step, ...], table: DataFrame, step: Step) -> None:
+        path = (*fork, step)
+        while len(next_steps[path]) == 1:
+            path = (*path, *next_steps[path])
+        stretch = Recipe(*path[len(fork) :])
+        run = stretch.run(table) if next_steps[path] else stretch.count(table)
+        counts = [run.log.raw_rows, *(outcome.rows_after for outcome in run.log.steps)]
+        sizes.update({path[: len(fork) + depth]: count for depth, count in enumerate(counts)})
+        count_branches(path, run.rows)
+
+    def count_branches(fork: tuple[Step, ...], table: DataFrame) -> None:
+        branches = [partial(count_from, fork, table, step) for step in next_steps[fork]]
+        run_concurrently(rows.sparkSession, branches)
+
+    count_branches((), rows)
+    return sizes or {(): rows.count()}
 
 
 def audit_sessions(
@@ -62,20 +88,18 @@ def audit_sessions(
 ) -> DataFrame:
     """The row counts around every action of every session; each run is added to a history.
 
-    Undo and reset make a session a tree of states. One pass per branch counts all of its steps.
+    Undo and reset make a session a tree of states, whose branches share their common steps.
     """
-    spark = export.rows.sparkSession
-    sessions = _sessions(export, recorded, position)
-    branches = [(i, state) for i, events in sessions.items() for state in _furthest_states(events)]
-    counted = run_concurrently(spark, [partial(s.recipe.count, export.rows) for _, s in branches])
-    rows_at = {}
-    for (recipe_id, state), log in zip(branches, (run.log for run in counted)):
-        for depth, rows in enumerate([log.raw_rows, *(step.rows_after for step in log.steps)]):
-            rows_at[recipe_id, state.step_nos[:depth]] = rows
 
+    def count(recipe_id: int, events: list[Event]) -> tuple[int, list[Event], list[int]]:
+        paths = [(), *(event.state.recipe.steps for event in events)]
+        rows_after = _rows_after(export.rows, set(paths))
+        return recipe_id, events, [rows_after[path] for path in paths]
+
+    spark = export.rows.sparkSession
+    counts = (partial(count, *session) for session in _sessions(export, recorded, position))
     audit, runs = [], []
-    for recipe_id, events in sessions.items():
-        sizes = [rows_at[recipe_id, ()], *(rows_at[recipe_id, e.state.step_nos] for e in events)]
+    for recipe_id, events, sizes in run_concurrently(spark, counts):
         entries = [
             {
                 **vars(event.action),

@@ -1,6 +1,6 @@
 """Recorded cleaning sessions: rows of tool uses, undos and resets, turned into recipes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -12,10 +12,11 @@ from txnlens.operators.cancellations import CancellationRule
 from txnlens.plans import steps
 from txnlens.plans.recipe import Recipe
 from txnlens.session import ship_with_tasks
-from txnlens.sources.settings import collect_settings
 
 UNDO_DEPTH = 15
 DAY_ORDERS = {None: None, "dayfirst": True, "monthfirst": False}
+# The argument with which convert_date also reads dates in free form.
+FREE_FORM = "free_form"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ class Action:
             case "drop_by_range", [column]:
                 return steps.DropByRange(column, self.op, self.argument)
             case "convert_date", [column] if self.op in DAY_ORDERS:
-                return steps.ConvertDate(column, DAY_ORDERS[self.op])
+                free_form = self.argument == FREE_FORM
+                return steps.ConvertDate(column, DAY_ORDERS[self.op], free_form=free_form)
             case "derive_column", [left, right]:
                 return steps.DeriveColumn(self.argument, left, self.op, right)
             case "drop_cancellation_pairs", [_, _, _, _, _] as columns:
@@ -125,13 +127,11 @@ def _with_distinct_names(actions: list[Action], types: ColumnTypes) -> list[Acti
 
 def load_sessions(
     recorded: DataFrame, types: ColumnTypes, position: str | None = None
-) -> dict[int, list[Event]]:
-    """The events of every session in a table of recorded actions, by ``recipe_id``."""
-    rows = sorted(collect_settings(recorded, "recorded actions"), key=lambda row: row.recipe_id)
-    return {
-        recipe_id: follow(map(Action.of, actions), types, position)
-        for recipe_id, actions in groupby(rows, key=lambda row: row.recipe_id)
-    }
+) -> Iterator[tuple[int, list[Event]]]:
+    """Each ``recipe_id`` in a table of recorded actions with its events, fetched when due."""
+    rows = recorded.repartition("recipe_id").sortWithinPartitions("recipe_id").toLocalIterator()
+    for recipe_id, actions in groupby(rows, key=lambda row: row.recipe_id):
+        yield recipe_id, follow(map(Action.of, actions), types, position)
 
 
 def dry_run(recorded: DataFrame, types: ColumnTypes, position: str | None = None) -> DataFrame:

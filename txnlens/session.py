@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -53,9 +54,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
+    results = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        for due in batched(actions, 8 * MAX_CONCURRENT_ACTIONS):
+            futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in due]
+            results += [future.result() for future in futures]
+    return results
 
 
 def ship_with_tasks() -> None:
