@@ -10,18 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir
-from txnlens.operators import narratives, repurchase
+from txnlens.errors import NarrationError
+from txnlens.operators import clustering, narratives, repurchase
 from txnlens.queries import customers, customers_sql, shops, shops_sql
 from txnlens.queries.common_sql import LEDGER, segmented
 from txnlens.sources.catalog import ledger
 
 
-def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir):
+@pytest.mark.parametrize("tolerance", [0.02, 0])
+def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir, tolerance):
     sql = f"""SELECT customer_id, recency, frequency, monetary, segment
               FROM ({customers_sql.RFM_SCORES}) WHERE recency IS NOT NULL ORDER BY 1"""
-    scored, found = run_sql(sql, data_dir)[1], sorted(
-        rows_of(customers.rfm_clusters(spark, data_dir))
-    )
+    if tolerance:
+        clusters = customers.rfm_clusters(spark, data_dir)
+    else:
+        clusters = clustering.refine_segments(customers.rfm_scores(spark, data_dir), tolerance)
+    scored, found = run_sql(sql, data_dir)[1], sorted(rows_of(clusters))
     assert_same_rows([row[:4] for row in found], [row[:4] for row in scored])
     points = np.array([(r, np.log1p(f), np.log1p(max(m, 0))) for _, r, f, m, _ in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -34,7 +38,7 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir):
 
     to_own, to_nearest = distances(found)
     assert {row[4] for row in found} <= set(range(8))
-    assert (to_own <= to_nearest + 1e-9).mean() >= 0.98
+    assert (to_own <= to_nearest + 1e-9).mean() >= 1 - tolerance
     assert to_own.sum() <= distances(scored)[0].sum()
 
 
@@ -65,10 +69,24 @@ def test_the_model_beats_recency_on_held_out_days(spark, scale):
     test = repurchase.backtest(ledger(spark, sample_dir(scale)))
     columns = ("buy_probability", "recency", "bought_again")
     probabilities, recencies, outcomes = zip(*rows_of(test.predictions, *columns))
-    assert test.auc == pytest.approx(auc(probabilities, outcomes), abs=1e-3)
+    assert test.auc == pytest.approx(auc(probabilities, outcomes), abs=1e-12)
     assert test.auc > auc([-days for days in recencies], outcomes)
 
 
+def test_the_model_learns_from_a_history_of_less_than_two_periods(spark):
+    lines = ledger(spark, sample_dir("sf0.1"))
+    start = lines.agg(F.max("invoice_date")).first()[0] - timedelta(days=170)
+    test = repurchase.backtest(lines.where(f"invoice_date > TIMESTAMP_NTZ '{start}'"))
+    recencies, outcomes = zip(*rows_of(test.predictions, "recency", "bought_again"))
+    assert all(test.model.weights) and test.auc > auc([-days for days in recencies], outcomes)
+
+
+def test_a_single_outcome_teaches_only_its_rate(spark):
+    schema = "recency int, frequency long, monetary double, bought_again boolean"
+    model = repurchase.fit(frame(spark, schema, [(n, n, 1.0, False) for n in range(9)]))
+    assert model.intercept == pytest.approx(-np.log(19)) and not any(model.weights)
+
+
 def test_the_model_learns_nothing_from_the_held_out_days(spark, sample):
     lines = ledger(spark, sample)
     cutoff = lines.agg(F.max("invoice_date")).first()[0] - timedelta(days=90)
@@ -92,7 +110,7 @@ def test_every_shop_gets_a_narrative_with_its_own_facts(spark, data_dir):
         assert found[shop_id].written_by == "template"
 
 
-def test_a_failing_request_falls_back_to_the_template(spark):
+def test_a_failing_request_falls_back_to_the_template_unless_all_fail(spark, log):
     # A made-up model that refuses one shop's prompt.
     def model(prompt):
         if "Lamp" in prompt:
@@ -104,7 +122,9 @@ def test_a_failing_request_falls_back_to_the_template(spark):
     first, second = sorted(narratives.write_narratives(sheet, ["shop"], model).collect())
     assert (first.narrative, first.written_by, first.error) == ("Sell more mugs.", "model", None)
     assert (second.written_by, second.error) == ("template", "TimeoutError: too slow")
-    assert "Keep Lamp in stock." in second.narrative
+    assert "Keep Lamp in stock." in second.narrative and "1 of 2 requests failed" in log.text
+    with pytest.raises(NarrationError, match="too slow"):
+        narratives.write_narratives(sheet.where("shop = 2"), ["shop"], model)
 
 
 def test_the_chat_client_retries_when_throttled(monkeypatch):

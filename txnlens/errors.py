@@ -31,3 +31,11 @@ class FilterError(TxnLensError):
 
 class QualityError(TxnLensError):
     """Cleaned rows failed a check."""
+
+
+class OutputError(TxnLensError):
+    """The place that a job should write to is taken."""
+
+
+class NarrationError(TxnLensError):
+    """The language model answered none of the requests."""

@@ -6,6 +6,7 @@ starting centres at random and offers no way to set them.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,13 +60,12 @@ def _nearest(centres: Centres) -> str:
     return f"int(array_position({listed}, array_max({listed}))) - 1"
 
 
-def refine_segments(
-    customers: DataFrame, tolerance: float = 0.02, max_passes: int = 200
-) -> DataFrame:
+def refine_segments(customers: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Give every dated customer a ``cluster_no`` from 0 to 7.
 
     Customers are regrouped until less than the fraction ``tolerance`` of them has a centre nearer
-    than their own. Each pass is one aggregation that returns eight rows.
+    than their own. Every move tightens the groups, so that point is always reached. Each pass is
+    one aggregation that returns eight rows.
     """
     points = materialize(_points(customers))
     summary = (
@@ -74,15 +74,13 @@ def refine_segments(
         F.expr("count_if(no <> earlier) AS moved"),
     )
     grouping = earlier = "segment_no"
-    for pass_no in range(max_passes):
+    for pass_no in count():
         regrouped = points.selectExpr(*_AXES, f"{grouping} AS no", f"{earlier} AS earlier")
         groups = regrouped.groupBy("no").agg(*summary).collect()
         members, moved = sum(g.members for g in groups), sum(g.moved for g in groups)
         # The segments themselves are never the answer: they may separate equal points.
-        if not members or (pass_no > 1 and moved < tolerance * members):
+        if not members or (pass_no > 1 and moved < max(tolerance * members, 1)):
             logger.info("clusters settled after %d passes", pass_no)
             break
         earlier, grouping = grouping, _nearest({group.no: group.centre for group in groups})
-    else:
-        logger.warning("clusters haven't settled after %d passes", max_passes)
     return points.selectExpr("customer_id", *FIGURES, f"{earlier} AS cluster_no")

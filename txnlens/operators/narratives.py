@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnlens.errors import NarrationError
 from txnlens.operators.rfm import FIGURES
 from txnlens.session import ship_with_tasks
-from txnlens.workspace import materialize
+from txnlens.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.txnlens.narrator.url"
 MODEL_SETTING = "spark.txnlens.narrator.model"
+TASKS_SETTING = "spark.txnlens.narrator.tasks"
 
 INSTRUCTIONS = (
     "You advise a retail shop. From the facts below and nothing else, diagnose its customers, "
@@ -127,7 +129,18 @@ def _ask(prompted: DataFrame, model: LanguageModel, tasks: int, threads: int) ->
 
     ship_with_tasks()
     schema = StructType([*prompted.schema]).add("answer", "string").add("error", "string")
-    return materialize(prompted.repartition(tasks).mapInArrow(answer, schema))
+    answered, outcome = materialize_and_measure(
+        prompted.repartition(tasks).mapInArrow(answer, schema),
+        asked=F.count("*"),
+        failed=F.count("error"),
+        error=F.min("error"),
+    )
+    if outcome["failed"]:
+        report = "{failed} of {asked} requests failed, for example with {error}".format(**outcome)
+        if outcome["failed"] == outcome["asked"]:
+            raise NarrationError(f"{report}; check the model's address and key")
+        logger.warning("%s; those narratives follow a template", report)
+    return answered
 
 
 def write_narratives(
@@ -135,19 +148,21 @@ def write_narratives(
     by: Sequence[str],
     model: LanguageModel | None = None,
     instructions: str = INSTRUCTIONS,
-    tasks: int = 8,
     threads: int = 4,
 ) -> DataFrame:
     """The ``prompt`` and ``narrative`` of each group of a ``fact_sheet``.
 
-    At most ``tasks * threads`` requests are open at once. ``written_by`` is 'model', or 'template'
-    where there is no model or it failed; ``error`` then says how.
+    Each task keeps ``threads`` requests open. There is one task per core, or as many as
+    ``spark.txnlens.narrator.tasks`` says. ``written_by`` is 'model', or 'template' where there is
+    no model or it failed; ``error`` then says how. If all requests fail, so does the job.
     """
     prompted = briefs(facts, by).withColumn("prompt", F.concat(F.lit(instructions), "brief"))
     if model is None:
         logger.info("no language model is set in %s; narratives follow a template", URL_SETTING)
         answered = prompted.selectExpr("*", "string(NULL) AS answer", "string(NULL) AS error")
     else:
+        spark = facts.sparkSession
+        tasks = int(spark.conf.get(TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
         answered = _ask(prompted, model, tasks, threads)
     return answered.select(
         *by,

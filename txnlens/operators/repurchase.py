@@ -2,21 +2,23 @@
 
 The last period of the data is held out. The model learns how customers' figures one period
 before the cutoff relate to their purchases up to the cutoff. It is then applied to their figures
-at the cutoff, and judged on the held-out period.
+at the cutoff, and judged on the held-out period. If less than two periods lie before the cutoff,
+the model learns from the two halves of what there is.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.money import to_cents
 from txnlens.operators import rfm
 from txnlens.operators.mapping import require_ready
-from txnlens.operators.scale import with_group_totals
+from txnlens.operators.scale import running_total, with_group_totals
 from txnlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -25,16 +27,14 @@ HORIZON_DAYS = 90
 
 _PERIODS_BACK = (2, 1)
 _FEATURES = ("sqrt(recency)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
-# Probabilities are grouped into this many steps to measure the model's quality.
-_PROBABILITY_STEPS = 10_000
 
 
 @dataclass(frozen=True)
 class RepurchaseModel:
-    """A logistic model. The default only says that recent customers are likelier to return."""
+    """A logistic model."""
 
-    intercept: float = 1.0
-    weights: tuple[float, ...] = (-0.1, 0.0, 0.0)
+    intercept: float
+    weights: tuple[float, ...]
 
     def probability(self) -> Column:
         terms = (F.expr(feature) * weight for feature, weight in zip(_FEATURES, self.weights))
@@ -52,15 +52,14 @@ class Backtest:
 
 
 def _snapshots(lines: DataFrame, days: int) -> list[DataFrame]:
-    """Figures and next period's outcome two periods and one period before the end, in one scan."""
-    dated = lines.where("invoice_date IS NOT NULL")
-    end, period = dated.agg(F.max("invoice_date")).scalar(), F.make_dt_interval(F.lit(days))
-    date = F.col("invoice_date")
-    aged = dated.withColumns(
-        {
-            "age": F.when(date > end - period, 0).when(date > end - period * 2, 1).otherwise(2),
-            "cents": to_cents(F.col("total_price")),
-        }
+    """Figures and what followed them, for training and at the cutoff, from one aggregation."""
+    dated, date = lines.where("invoice_date IS NOT NULL"), F.col("invoice_date")
+    period = F.make_dt_interval(F.lit(days))
+    cutoff = F.max(date) - period
+    split = cutoff - F.least(period, F.abs(cutoff - F.min(date)) / 2)
+    age = F.when(date > F.col("_cutoff"), 0).when(date > F.col("_split"), 1).otherwise(2)
+    aged = with_group_totals(dated, (), {"_cutoff": cutoff, "_split": split}).withColumns(
+        {"age": age, "cents": to_cents(F.col("total_price"))}
     )
     per_order, per_customer = [], []
     for back in _PERIODS_BACK:
@@ -87,16 +86,17 @@ def _snapshots(lines: DataFrame, days: int) -> list[DataFrame]:
 
 
 def fit(examples: DataFrame) -> RepurchaseModel:
-    """Learn from figures with ``bought_again``; the default model unless both outcomes occur."""
+    """Learn from figures with ``bought_again``; only the intercept unless both outcomes occur."""
     training = materialize(
         examples.select(
             array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features"),
             F.col("bought_again").cast("double").alias("label"),
         )
     )
-    if tuple(training.agg(F.min("label"), F.max("label")).first()) != (0.0, 1.0):
-        logger.warning("the history is too short to learn from; ranking customers by recency")
-        return RepurchaseModel()
+    buyers, others = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (buyers and others):
+        logger.warning("of %d customers to learn from, %d bought again", buyers + others, buyers)
+        return RepurchaseModel(math.log((buyers + 0.5) / (others + 0.5)), (0.0,) * len(_FEATURES))
     learned = LogisticRegression(regParam=0.01, tol=1e-3).fit(training)
     return RepurchaseModel(learned.intercept, tuple(map(float, learned.coefficients)))
 
@@ -104,16 +104,15 @@ def fit(examples: DataFrame) -> RepurchaseModel:
 def _quality(predictions: DataFrame) -> tuple[float | None, float | None]:
     """The area under the ROC curve and the mean squared error."""
     bought, probability = F.col("bought_again"), F.col("buy_probability")
-    steps = predictions.groupBy(F.floor(probability * _PROBABILITY_STEPS).alias("step")).agg(
+    steps = predictions.groupBy(probability).agg(
         F.count_if(bought).cast("double").alias("buyers"),
         F.count_if(~bought).cast("double").alias("others"),
         F.sum(F.pow(probability - bought.cast("int"), 2)).alias("error"),
     )
-    outranked = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
     return tuple(
-        steps.withColumn("outranked", outranked)
+        running_total(steps, "buy_probability", F.col("others"), "so_far")
         .selectExpr(
-            "try_divide(sum(buyers * outranked), sum(buyers) * sum(others))",
+            "try_divide(sum(buyers * (so_far - others / 2)), sum(buyers) * sum(others))",
             "sum(error) / sum(buyers + others)",
         )
         .first()
