@@ -26,13 +26,14 @@ def test_a_table_survives_a_folder_of_csv_files(spark, data_dir, tmp_path, log,
     shape = {
         "rows": len(expected), "columns": len(original.columns), "format": "CSV", "bytes": size
     }
-    assert export.profile() == shape and str(shape) in log.text
+    assert export.profile() == export.staged().profile() == shape and str(shape) in log.text
 
 
 def test_awkward_cells_survive_csv(spark, tmp_path):
     cells = [
         ' a ', '"', '""', 'x"', ',', '\\', '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#x", "\t", "text"
     ]
+    cells += ['\0"', 'a\0"b\0\0",\0']
     rows = [(cell, cell) for cell in cells]
     export_csv(frame(spark, "text string, again string", rows).coalesce(1), f"{tmp_path}/out")
     assert rows_of(load_export(spark, f"{tmp_path}/out").rows) == rows
@@ -58,12 +59,19 @@ def test_types_are_inferred_from_all_rows(spark, tmp_path):
     ]
 
 
+def test_a_header_may_span_any_number_of_lines(spark, tmp_path):
+    name = "first\n\n" + "x\n" * 1500 + "last"
+    (tmp_path / "a.csv").write_text(f'"{name}",n\n1,2\n')
+    assert load_export(spark, str(tmp_path)).rows.first().asDict() == {name: 1, "n": 2}
+
+
 def test_a_file_without_line_breaks_in_cells_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('n,text\n-1,"a\nb"\n')
     (tmp_path / "big.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(20_000)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
-        rows = load_export(spark, str(tmp_path), multiline=False).rows
-        assert rows.select(F.spark_partition_id()).distinct().count() > 1
-        assert sorted(rows_of(rows)) == [(n, "a,b") for n in range(20_000)]
+        rows = load_export(spark, str(tmp_path)).rows
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2
+        assert sorted(rows_of(rows)) == [(-1, "a\nb"), *((n, "a,b") for n in range(20_000))]
 
 
 def test_a_folder_of_workbooks_is_one_typed_table(spark, tmp_path):

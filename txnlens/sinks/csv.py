@@ -13,6 +13,7 @@ def export_csv(df: DataFrame, path: str) -> None:
         header=True,
         encoding="UTF-8",
         escape='"',
+        charToEscapeQuoteEscaping='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -5,6 +5,7 @@ import io
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,26 @@ from pyspark.sql.types import StringType, StructField, StructType
 from txnlens.errors import EmptyInputError, SourceError
 from txnlens.functions.columns import named
 from txnlens.functions.text import missing_to_null
-from txnlens.operators.scale import union_all
+from txnlens.operators.scale import materialize_with_totals, union_all
 from txnlens.session import temporary_settings
 from txnlens.sources import filesystem
-from txnlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 _REPLACE_BAD_BYTES = "spark.sql.legacy.codingErrorAction"
-# Quoted column names may hold line breaks.
-_MAX_HEADER_LINES = 1000
+# In these encodings, a byte that looks like a quote, comma or line feed always is one.
+_DETECTED = ("UTF-8", "GBK", "ISO-8859-1")
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_WHOLE_RECORD = rf"\A\uFEFF?+{_CELL}(?:,{_CELL})*+\z"
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+class _Dialect(NamedTuple):
+    """How a file has to be read. Only one without line breaks in its cells can be split."""
+
+    charset: str
+    multiline: bool
 
 
 def distinct_names(header: Sequence[str], path: str) -> Sequence[str]:
@@ -33,72 +43,96 @@ def distinct_names(header: Sequence[str], path: str) -> Sequence[str]:
     return header
 
 
-def read_cells(spark: SparkSession, path: str, encoding: str | None, multiline: bool) -> DataFrame:
-    """All cells as text, with null for missing ones.
+def read_cells(
+    spark: SparkSession, path: str, encoding: str | None, multiline: bool | None
+) -> DataFrame:
+    """All cells as text, with null for missing ones. What is None is found out for each file.
 
     Reading fails on a file with another header, and on a record that has surplus cells.
     """
-    groups = {encoding: [path]} if encoding else _files_by_charset(spark, path)
-    if any(charset.upper() not in ("UTF-8", "ISO-8859-1") for charset in groups):
+    if encoding and (multiline is not None or encoding.upper() not in _DETECTED):
+        groups = {_Dialect(encoding, multiline is not False): [path]}
+    else:
+        groups = _files_by_dialect(spark, path, encoding, multiline)
+    if any(charset.upper() not in ("UTF-8", "ISO-8859-1") for charset, _ in groups):
         # The scan checks this again whenever it runs, so it has to stay set.
         spark.conf.set(_ALL_CHARSETS, "true")
-    charset, files = next(iter(groups.items()))
+    (charset, _), files = next(iter(groups.items()))
     header = distinct_names(_first_record(spark, files[0], charset), path)
     schema = StructType([StructField(name, StringType()) for name in (*header, "_ragged")])
     options = {
         "header": True,
         "enforceSchema": False,
-        "escape": '"',
-        "multiLine": multiline,
+        **_QUOTING,
         "columnNameOfCorruptRecord": "_ragged",
         # A parser that skips unused columns can't notice surplus cells.
         "columnPruning": False,
     }
     text = union_all(
         [
-            spark.read.options(**options, encoding=charset).csv(files, schema)
-            for charset, files in groups.items()
+            spark.read.options(**options, encoding=charset, multiLine=breaks).csv(files, schema)
+            for (charset, breaks), files in groups.items()
         ]
     )
     # Short records are ragged too, but are only padded: nothing is in or beyond their last column.
     one_more = ", ".join(f"c{index} string" for index in range(len(header) + 1))
-    beyond = F.from_csv("_ragged", one_more, {"escape": '"'})[f"c{len(header)}"]
+    beyond = F.from_csv("_ragged", one_more, _QUOTING)[f"c{len(header)}"]
     fits = F.isnull("_ragged") | (named(header[-1]).isNull() & beyond.isNull())
     complaint = F.concat(F.lit("a record is longer than the header: "), "_ragged")
     checked = text.where(F.assert_true(fits, complaint).isNull())
     return checked.select(*(missing_to_null(named(name)).alias(name) for name in header))
 
 
-def _files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Each file under the first of UTF-8, GBK and Latin-1 that fits all of its lines.
+def _files_by_dialect(
+    spark: SparkSession, path: str, encoding: str | None, multiline: bool | None
+) -> dict[_Dialect, list[str]]:
+    """The paths to read in each dialect, from one pass that tests lines apart and in parallel.
 
-    No character of these encodings holds a line feed, so lines are tested apart and in parallel.
-    File names are collected only if their encodings differ; Spark holds that listing anyway.
+    A file's encoding is the first of UTF-8, GBK and Latin-1 that fits all of its lines, and it has
+    line breaks in cells if some line isn't a whole record. File names are fetched only if the files
+    must be read differently; Spark's reader holds that same listing on the driver anyway.
     """
     # Java also accepts GBK's user-defined areas, which a Latin-1 file can hit by chance.
     charset = r"""CASE
         WHEN every(is_valid_utf8(value)) THEN 'UTF-8'
         WHEN every(decode(binary(value), 'GBK') NOT RLIKE '[\\uFFFD\\p{Co}]') THEN 'GBK'
-        ELSE 'ISO-8859-1' END AS charset"""
+        ELSE 'ISO-8859-1' END"""
     file = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("file")
+    is_cut_off = F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)
+    tests = (
+        (F.lit(encoding) if encoding else F.expr(charset)).alias("charset"),
+        (F.bool_or(is_cut_off) if multiline is None else F.lit(multiline)).alias("multiline"),
+        F.bool_or(F.col("_metadata.file_block_start") > 0).alias("is_split"),
+    )
     with temporary_settings(spark, {_ALL_CHARSETS: "true", _REPLACE_BAD_BYTES: "true"}):
-        tested = spark.read.text(path).groupBy("_metadata.file_path").agg(F.expr(charset))
-        found = materialize(tested.select(file, "charset"))
-    counts = dict(found.groupBy("charset").count().collect())
-    for name in counts.keys() - {"UTF-8"}:
-        logger.info("%d files in %s aren't UTF-8 and are read as %s", counts[name], path, name)
+        tested = spark.read.text(path).groupBy("_metadata.file_path").agg(*tests)
+        tested = materialize_with_totals(tested, (), {"any_multiline": F.bool_or("multiline")})
+    # A file of a single split loses nothing by being read like those with line breaks.
+    whole = F.expr("multiline OR (any_multiline AND NOT is_split) AS multiline")
+    found = tested.select(file, "charset", whole)
+    counts = found.groupBy(*_Dialect._fields).count().collect()
+    for name, _, count in counts:
+        if name.upper() != "UTF-8":
+            logger.info("%d files in %s aren't UTF-8 and are read as %s", count, path, name)
     if len(counts) <= 1:
-        return {next(iter(counts), "UTF-8"): [path]}
+        return {_Dialect(*counts[0][:2]) if counts else _Dialect("UTF-8", True): [path]}
     files = defaultdict(list)
-    for row in found.collect():
-        files[row.charset].append(filesystem.without_wildcards(row.file))
+    for name, *dialect in found.toLocalIterator():
+        files[_Dialect(*dialect)].append(filesystem.without_wildcards(name))
     return dict(files)
 
 
 def _first_record(spark: SparkSession, path: str, charset: str) -> list[str]:
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
-    start = lines.select(F.col("value").cast("binary")).take(_MAX_HEADER_LINES)
-    text = b"\n".join(row.value for row in start).decode(charset, "replace").removeprefix("\ufeff")
-    if not text:
-        raise EmptyInputError(f"{path} has no header")
-    return next(csv.reader(io.StringIO(text)))
+    """The header. Quoted names may hold line breaks, so lines are fetched until it has ended."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    wanted = 16
+    while True:
+        start = lines.select(F.col("value").cast("binary")).take(wanted)
+        text = b"\n".join(row.value for row in start).decode(charset, "replace")
+        reader = csv.reader(io.StringIO(text.removeprefix("\ufeff")))
+        header = next(filter(None, reader), None)
+        if header and (reader.line_num < len(start) - 1 or len(start) < wanted):
+            return header
+        if len(start) < wanted:
+            raise EmptyInputError(f"{path} has no header")
+        wanted *= 16

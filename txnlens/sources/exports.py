@@ -5,7 +5,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,15 +31,20 @@ class Export:
     path: str | None = None
     file_format: str | None = None
     size_bytes: int | None = None
+    row_count: int | None = None
 
     def staged(self) -> "Export":
-        """CSV stored once by column, since a recipe would otherwise parse it several times."""
-        return replace(self, rows=write_scratch(self.rows)) if self.file_format == "CSV" else self
+        """CSV stored once by column and counted on the way, so that it is never parsed again."""
+        if self.file_format != "CSV":
+            return self
+        counted = Observation()
+        stored = write_scratch(self.rows.observe(counted, F.count("*").alias("rows")))
+        return replace(self, rows=stored, row_count=counted.get["rows"])
 
     def profile(self) -> dict[str, object]:
-        """Count the rows, and log and return the export's shape and size."""
+        """Log and return the export's shape and size; its rows are counted if they aren't yet."""
         profile = {
-            "rows": self.rows.count(),
+            "rows": self.rows.count() if self.row_count is None else self.row_count,
             "columns": len(self.rows.columns),
             "format": self.file_format,
             "bytes": self.size_bytes,
@@ -59,13 +64,13 @@ def load_export(
     path: str,
     schema: StructType | str | None = None,
     encoding: str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> Export:
     """Load the files under ``path``, which must share one format and one header.
 
-    Without a ``schema``, types are inferred from all rows; without an ``encoding``, that of each
-    CSV file is detected. Either costs one more pass over the data. Pass ``multiline=False`` if no
-    cell holds a line break: Spark can then split a large CSV file among tasks.
+    Without a ``schema``, types are inferred from all rows. Unless ``encoding`` and ``multiline``
+    say so, each CSV file is tested for its encoding and for line breaks within cells; a large file
+    that has none is split among tasks. Inference and test each cost one more pass over the data.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
