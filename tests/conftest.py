@@ -6,6 +6,8 @@ from tests import odd_tables
 from tests.support import sample_dir
 from txnlens.operators.scale import BROADCAST_LIMIT_SETTING
 from txnlens.session import build_session, temporary_settings
+from txnlens.sources.catalog import load_table
+from txnlens.sources.settings import load_aliases
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,11 @@ def sample() -> str:
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def aliases(spark, sample) -> dict[str, list[str]]:
+    return load_aliases(load_table(spark, sample, "field_aliases"))
+
+
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows())

@@ -5,9 +5,9 @@ import pytest
 
 from tests.support import frame, rows_of
 from txnlens.errors import FilterError, MappingError, NotReadyError
-from txnlens.fields import DEFAULT_ALIASES, FIELDS, STANDARD_COLUMNS
+from txnlens.fields import FIELDS, STANDARD_COLUMNS
 from txnlens.operators import upload_mapping
-from txnlens.operators.filters import LineFilter, active_rows
+from txnlens.operators.filters import LineFilter, active_rows, filter_row_counts, filter_table
 from txnlens.operators.mapping import (
     missing_fields,
     require_ready,
@@ -61,7 +61,14 @@ def test_suggestions_ignore_case_and_separators():
     columns = [
         "order_ID", "user_ID", "sku_ID", "order_date", "order_time", "quantity", "final_unit_price"
     ]
-    assert suggest_mapping(columns) == {
+    aliases = {
+        "CustomerID": ["User ID"],
+        "InvoiceNo": ["order-id"],
+        "InvoiceDate": ["Order Time", "order date", "UpdateTime"],
+        "StockCode": ["SKU ID"],
+    }
+    assert suggest_mapping(columns) == {"Quantity": "quantity", "UnitPrice": "final_unit_price"}
+    assert suggest_mapping(columns, aliases) == {
         "CustomerID": "user_ID",
         "InvoiceNo": "order_ID",
         "InvoiceDate": "order_time",
@@ -69,18 +76,18 @@ def test_suggestions_ignore_case_and_separators():
         "UnitPrice": "final_unit_price",
         "StockCode": "sku_ID",
     }
-    assert suggest_mapping(["ORDERDATE", "_"]) == {"InvoiceDate": "ORDERDATE"}
-    assert suggest_mapping(["update_time"]) == {"InvoiceDate": "update_time"}
+    assert suggest_mapping(["ORDERDATE", "_"], aliases) == {"InvoiceDate": "ORDERDATE"}
+    assert suggest_mapping(["update_time"], aliases) == {"InvoiceDate": "update_time"}
 
 
-def test_one_table_and_many_uploads_get_the_same_suggestions(spark):
+def test_one_table_and_many_uploads_get_the_same_suggestions(spark, aliases):
     rng = random.Random(3)
-    aliases = [alias for known in DEFAULT_ALIASES.values() for alias in known]
-    names = [*FIELDS, *aliases, "", "-", "id", "no", "e", "my quantity", "unit_price", "PRICE"]
+    others = [alias for known in aliases.values() for alias in known]
+    names = [*FIELDS, *others, "", "-", "id", "no", "e", "my quantity", "unit_price", "PRICE"]
     headers = [rng.choices(names, k=rng.randint(1, 14)) for _ in range(400)]
-    suggested = upload_mapping.suggest(frame(spark, "header array<string>", zip(headers)))
+    suggested = upload_mapping.suggest(frame(spark, "header array<string>", zip(headers)), aliases)
     for header, sources in rows_of(suggested, "header", "sources"):
-        assert sources == [suggest_mapping(header).get(field) for field in FIELDS]
+        assert sources == [suggest_mapping(header, aliases).get(field) for field in FIELDS]
 
 
 def test_either_code_or_name_is_enough_for_products():
@@ -108,5 +115,7 @@ def test_a_filter_ignores_absent_fields_but_refuses_reversed_months(spark):
     lines = frame(spark, "invoice_date timestamp_ntz", zip(times))
     february = LineFilter(date(2024, 2, 20), date(2024, 2, 3), "Anywhere")
     assert rows_of(active_rows(lines, february)) == [(times[0],)]
+    saved = filter_table(spark, {1: february, 2: LineFilter(to_month=date(2024, 3, 1))})
+    assert sorted(rows_of(filter_row_counts(lines, saved))) == [(1, True, 1, 3), (2, True, 2, 3)]
     with pytest.raises(FilterError):
         active_rows(lines, LineFilter(date(2024, 3, 1), date(2024, 2, 29)))

@@ -3,27 +3,23 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.errors import EmptyInputError, MappingError, NotReadyError
-from txnlens.fields import (
-    ANALYSIS_NEEDS,
-    DEFAULT_ALIASES,
-    FIELD_COLUMNS,
-    FIELDS,
-    REQUIRED_FIELDS,
-    TYPED_FIELDS,
-)
+from txnlens.fields import ANALYSIS_NEEDS, FIELD_COLUMNS, FIELDS, REQUIRED_FIELDS, TYPED_FIELDS
 from txnlens.functions.columns import column_types, is_numeric, is_temporal, named
 from txnlens.functions.numbers import finite
 from txnlens.functions.text import WHITE_SPACE
 from txnlens.operators.cleaning import number_of
 
 FieldMapping = Mapping[str, str | None]
+# Other header names of each field, most trusted first; they come from the user's table or file.
 Aliases = Mapping[str, Sequence[str]]
+NO_ALIASES: Aliases = MappingProxyType({})
 
 # Exports write the same header as "Order ID", "order_id" or "order-id".
 NAME_SEPARATORS = f"[{WHITE_SPACE}_-]"
@@ -41,7 +37,7 @@ def name_key(name: str) -> str:
     return re.sub(NAME_SEPARATORS, "", name.lower())
 
 
-def name_rules(aliases: Aliases = DEFAULT_ALIASES) -> list[NameRule]:
+def name_rules(aliases: Aliases = NO_ALIASES) -> list[NameRule]:
     """All rules in the order in which they may claim a column."""
     rules = []
     for field in FIELDS:
@@ -51,7 +47,7 @@ def name_rules(aliases: Aliases = DEFAULT_ALIASES) -> list[NameRule]:
     return [rule for rule in rules if rule.key]
 
 
-def suggest_mapping(columns: Sequence[str], aliases: Aliases = DEFAULT_ALIASES) -> dict[str, str]:
+def suggest_mapping(columns: Sequence[str], aliases: Aliases = NO_ALIASES) -> dict[str, str]:
     """The column that most likely holds each field, from the names alone.
 
     ``operators.upload_mapping`` applies the same rules to a table of headers.

@@ -10,6 +10,7 @@ from txnlens.operators import rfm
 from txnlens.operators.mapping import Aliases, to_standard
 from txnlens.plans.standard import MARKET_MAPPING, MARKET_STREAM_RECIPE
 from txnlens.plans.steps import ConvertDate
+from txnlens.sources.catalog import LEDGER_MAPPING
 from txnlens.streaming import analytics, cleaning, uploads
 
 
@@ -41,19 +42,19 @@ def standing_sales(invoice_lines: DataFrame, root: str, **options) -> DataFrame:
 def monthly_sales(ledger_lines: DataFrame, root: str, **options) -> DataFrame:
     """The ledger's lines and sales per month."""
     job = analytics.MonthlySales(ledger_lines.sparkSession, root, **options)
-    return job.catch_up(to_standard(ledger_lines))
+    return job.catch_up(to_standard(ledger_lines, LEDGER_MAPPING))
 
 
 def weekday_hour_orders(ledger_lines: DataFrame, root: str, **options) -> DataFrame:
     """The ledger's orders in each hour of the week."""
     job = analytics.WeekdayHourOrders(ledger_lines.sparkSession, root, **options)
-    return job.catch_up(to_standard(ledger_lines))
+    return job.catch_up(to_standard(ledger_lines, LEDGER_MAPPING))
 
 
 def customer_segments(ledger_lines: DataFrame, root: str, **options) -> DataFrame:
     """The ledger's customers with their figures and segments."""
     job = analytics.CustomerSegments(ledger_lines.sparkSession, root, **options)
-    return job.catch_up(to_standard(ledger_lines)).drop(*rfm.SCORES, "label")
+    return job.catch_up(to_standard(ledger_lines, LEDGER_MAPPING)).drop(*rfm.SCORES, "label")
 
 
 def ingested_files(

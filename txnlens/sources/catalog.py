@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnlens.fields import FIELD_COLUMNS
 from txnlens.operators.mapping import to_standard
 from txnlens.sources.exports import Export, without_nonfinite
 
@@ -34,6 +35,10 @@ SCHEMAS = {
     "saved_filters": "filter_id bigint, from_month date, to_month date, country string",
 }
 
+# Where the wholesaler's two exports hold the standard fields; neither has a line total.
+INVOICE_MAPPING = {field: name for field, name in FIELD_COLUMNS.items() if field != "TotalPrice"}
+LEDGER_MAPPING = INVOICE_MAPPING | {"InvoiceNo": "invoice", "UnitPrice": "price"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -51,4 +56,4 @@ def table_export(spark: SparkSession, data_dir: str, name: str) -> Export:
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ledger_lines`` as standard lines, uncleaned: with repeats, guests and cancellations."""
-    return to_standard(load_table(spark, data_dir, "ledger_lines"))
+    return to_standard(load_table(spark, data_dir, "ledger_lines"), LEDGER_MAPPING)

@@ -1,30 +1,17 @@
-"""Small tables that steer a job, such as recipes, saved filters and header aliases."""
+"""Moving the settings of a job, such as header aliases, between tables and plans."""
 
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.errors import SourceError
-
-MAX_SETTINGS_ROWS = 100_000
-
-
-def collect_settings(settings: DataFrame, what: str) -> list[Row]:
-    """All rows of a table from which plans are built. One that is too large for that is refused."""
-    rows = settings.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise SourceError(f"there are more than {MAX_SETTINGS_ROWS} {what}; run them in parts")
-    return rows
-
 
 def load_aliases(aliases: DataFrame) -> dict[str, list[str]]:
     """Each field's header names from a table of aliases, most preferred first."""
     by_field = defaultdict(list)
-    rows = collect_settings(aliases, "aliases")
-    for row in sorted(rows, key=lambda row: (row.alias_rank, row.alias_name)):
+    for row in sorted(aliases.toLocalIterator(), key=lambda row: (row.alias_rank, row.alias_name)):
         by_field[row.standard_field].append(row.alias_name)
     return dict(by_field)
 
