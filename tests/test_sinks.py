@@ -1,11 +1,14 @@
+import random
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
 from txnlens.errors import ConfigurationError, SourceError
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import Versions, publish_table, read_table
+from txnlens.sources import filesystem
 from txnlens.workspace import scratch_path, shared_dir
 
 
@@ -24,19 +27,51 @@ def test_a_write_that_stops_half_way_is_invisible(spark, tmp_path):
     assert spark.read.parquet(superseded).count() == 1
 
 
-@pytest.mark.parametrize("compact_after", [2, 100])
-def test_changes_apply_in_order(spark, tmp_path, compact_after):
+@pytest.mark.parametrize("fan_in", [2, 3, 100])
+def test_changes_apply_in_order(spark, tmp_path, fan_in):
     def rows(*values):
         return frame(spark, "key string, n int", values)
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=compact_after)
+    table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=fan_in)
     table.replace_all(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(rows(("a", 6), (None, 7)))
     table.amend(add=rows(("c", 8)), delete=rows(("b", 0)))
     table.append(rows(("b", 9)))
     expected = [("a", 6), ("b", 9), ("c", 4), ("c", 8), (None, 5), (None, 7)]
     assert_same_rows(rows_of(KeyedTable(spark, str(tmp_path), ["key"]).read()), expected)
-    assert len(table.versions.current()) <= compact_after
+    assert len(table.versions.current()) <= fan_in
+
+
+def test_merged_folders_still_withdraw_from_older_ones(spark, tmp_path, no_broadcasts):
+    rng, expected = random.Random(1), []
+    table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
+    for n in range(7):
+        added, gone = [(rng.randrange(9), n) for _ in range(5)], rng.sample(range(9), 2)
+        table.amend(frame(spark, "key int, n int", added), frame(spark, "key int", zip(gone)))
+        expected = [row for row in expected if row[0] not in gone] + added
+    assert [version.tier for version in table.versions.current()] == [2, 1, 0]
+    assert_same_rows(rows_of(table.read()), expected)
+
+
+def test_the_latest_version_of_a_key_stands_whenever_it_was_added(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2, latest_by=["version"])
+    for rows in ([(1, 5), (1, 5), (2, 1)], [(1, 3), (3, 1)], [(1, 4), (2, 2)]):
+        table.append(frame(spark, "key int, version int", rows))
+    assert sorted(rows_of(table.read())) == [(1, 5), (1, 5), (2, 2), (3, 1)]
+
+
+def test_a_commit_costs_no_more_after_a_long_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path))
+    for batch_id in range(100):
+        table.append(spark.range(10, numPartitions=1), batch_id)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/*.parquet"))
+    assert table.read().count() == 1000 and written < 3000 and len(table.versions.current()) < 10
+
+    probes = MagicMock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", probes)
+    table.append(spark.range(1), 100)
+    assert probes.call_count <= 3
+    assert Versions(spark, str(tmp_path)).has_batch(100) and probes.call_count < 30
 
 
 def test_a_batch_is_written_once(spark, tmp_path):

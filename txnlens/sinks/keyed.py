@@ -12,9 +12,11 @@ from txnlens.operators.scale import join_lookup, union_all
 from txnlens.sinks.tables import FULL, Version, Versions, discard, write_parquet
 
 APPEND, UPSERT, AMEND = "append", "upsert", "amend"
+_WITHDRAWING = (UPSERT, AMEND)
 
-# The table is rewritten whole after this many changes, which bounds the work of reading it.
-COMPACT_AFTER = 32
+# So many folders of one tier are merged into one of the next. After n changes, a row has been
+# rewritten about log(n) times, and readers open about as many groups of folders.
+FAN_IN = 8
 
 
 class KeyedTable:
@@ -22,7 +24,9 @@ class KeyedTable:
 
     A change stores only its new rows and the keys that it withdraws. Readers leave out the rows
     whose key a later change withdrew. Rows with a null in their key are never withdrawn.
-    A partitioned table needs its ``schema``, since folder names carry no types.
+    With ``latest_by``, only those rows of a key stand that have its highest values in these
+    columns, in whatever order they were added. A partitioned table needs its ``schema``, since
+    folder names carry no types.
     """
 
     def __init__(
@@ -31,18 +35,20 @@ class KeyedTable:
         root: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER,
+        fan_in: int = FAN_IN,
         schema: StructType | str | None = None,
+        latest_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.versions = Versions(spark, root)
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self.compact_after = compact_after
+        self.fan_in = fan_in
+        self.latest_by = list(latest_by)
         self._schema = schema
 
     def exists(self) -> bool:
-        return bool(self.versions.published())
+        return bool(self.versions.current())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the stored table's types, if there is a table yet."""
@@ -86,19 +92,26 @@ class KeyedTable:
         versions = self.versions.current()
         if not versions:
             raise SourceError(f"nothing has been published under {self.versions.root}")
-        changes = [version for version in versions[1:] if version.kind in (UPSERT, AMEND)]
-        if not changes:
-            return union_all([self._rows(version) for version in versions])
-        withdrawn = (
-            union_all([self._withdrawn(v).withColumn("_by", F.lit(v.number)) for v in changes])
-            .groupBy(*self.keys)
-            .agg(F.max("_by").alias("_by"))
-        )
-        earlier = [v for v in versions if v.number < changes[-1].number]
-        stored = union_all([self._rows(v).withColumn("_in", F.lit(v.number)) for v in earlier])
-        standing = join_lookup(stored, withdrawn, self.keys).where("_by IS NULL OR _by <= _in")
-        later = [self._rows(version) for version in versions[len(earlier):]]
-        return union_all([standing.drop("_in", "_by"), *later])
+        return self._standing(versions)
+
+    def _standing(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of consecutive versions that none of them withdraws or supersedes."""
+        parts = [self._rows(version) for version in versions]
+        changes = [at for at, version in enumerate(versions) if at and version.kind in _WITHDRAWING]
+        if changes:
+            keys = [self._withdrawn(versions[at]).withColumn("_by", F.lit(at)) for at in changes]
+            withdrawn = union_all(keys).groupBy(*self.keys).agg(F.max("_by").alias("_by"))
+            earlier = [parts[at].withColumn("_in", F.lit(at)) for at in range(changes[-1])]
+            marked = join_lookup(union_all(earlier), withdrawn, self.keys, sparse=True)
+            parts[: changes[-1]] = [marked.where("_by IS NULL OR _by <= _in").drop("_in", "_by")]
+        rows = union_all(parts)
+        if not self.latest_by:
+            return rows
+        rank = F.struct(*self.latest_by)
+        latest = F.nullif(F.max(rank), F.min(rank)).alias("_latest")
+        contested = rows.groupBy(*self.keys).agg(latest).where("_latest IS NOT NULL")
+        marked = join_lookup(rows, contested, self.keys, sparse=True)
+        return marked.where(F.isnull("_latest") | (rank == F.col("_latest"))).drop("_latest")
 
     def _commit(
         self,
@@ -116,11 +129,24 @@ class KeyedTable:
             if delete:
                 delete(written).select(*self.keys).write.parquet(f"{path}/deleted")
         self._schema = rows.schema
-        if kind != FULL and len(self.versions.current()) > self.compact_after:
-            self.replace_all(self.read())
+        self._compact()
+
+    def _compact(self) -> None:
+        """Merge the newest folders for as long as they fill a tier. Older ones aren't touched."""
+        while len(versions := self.versions.current()) >= self.fan_in:
+            older, newest = versions[: -self.fan_in], versions[-self.fan_in :]
+            if newest[0].tier > newest[-1].tier:
+                return
+            withdrawn = [self._withdrawn(v) for v in newest if older and v.kind in _WITHDRAWING]
+            kind = AMEND if withdrawn else APPEND
+            with self.versions.publish(kind, merging=self.fan_in) as path:
+                merged = self._standing(newest).hint("rebalance", *self.partition_by)
+                write_parquet(merged, f"{path}/rows", self.partition_by)
+                if withdrawn:
+                    union_all(withdrawn).distinct().write.parquet(f"{path}/deleted")
 
     def _rows(self, version: Version) -> DataFrame:
-        path = f"{version.path}/rows"
+        path = f"{self.versions.path(version)}/rows"
         if self._schema is None:
             self._schema = self.spark.read.parquet(path).schema
         return self.spark.read.schema(self._schema).parquet(path)
@@ -129,4 +155,4 @@ class KeyedTable:
         keys = self._rows(version).select(*self.keys)
         if version.kind == UPSERT:
             return keys
-        return self.spark.read.schema(keys.schema).parquet(f"{version.path}/deleted")
+        return self.spark.read.schema(keys.schema).parquet(f"{self.versions.path(version)}/deleted")

@@ -1,14 +1,15 @@
 """Parquet tables that are published whole or not at all.
 
-Every write goes to a new folder under the table's root and becomes visible when an empty marker
-file with that folder's name is created. A run that stops half-way leaves an unmarked folder,
-which readers ignore. Nothing is overwritten or deleted; a table has one writer at a time.
+Every write goes to a new folder under the table's root and becomes visible when the next numbered
+manifest appears, which lists the folders to read. A run that stops half-way leaves a folder that no
+manifest names. Nothing is overwritten or deleted; a table has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,20 @@ from txnlens.workspace import scratch_path
 FULL = "full"
 
 
-@dataclass(frozen=True, order=True)
-class Version:
-    """One published write. ``batch_id`` is the stream batch that made it, or -1."""
+class Version(NamedTuple):
+    """One published folder. ``tier`` says how often its rows have been merged with others."""
 
-    number: int
+    name: str
     kind: str
-    batch_id: int
-    path: str
+    tier: int
+
+
+class _Manifest(NamedTuple):
+    """The table after a write; ``batch_id`` is the latest stream batch that it holds, or -1."""
+
+    number: int = 0
+    batch_id: int = -1
+    versions: tuple[Version, ...] = ()
 
 
 class Versions:
@@ -35,42 +42,64 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen = _Manifest()
 
-    def published(self) -> list[Version]:
-        """Oldest first."""
-        versions = []
-        for name in filesystem.names_in(self.spark, f"{self.root}/_published"):
-            number, kind, batch_id, _ = name.split("_")
-            versions.append(Version(int(number), kind, int(batch_id), f"{self.root}/{name}"))
-        return sorted(versions)
+    def path(self, version: Version) -> str:
+        return f"{self.root}/{version.name}"
 
-    def current(self) -> list[Version]:
-        """The latest full write and the changes made since."""
-        versions = self.published()
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+    def current(self) -> tuple[Version, ...]:
+        """The folders that make up the table, oldest first."""
+        return self._latest().versions
 
     def latest_path(self) -> str:
-        versions = self.published()
-        if not versions:
+        if not (versions := self.current()):
             raise SourceError(f"nothing has been published under {self.root}")
-        return versions[-1].path
+        return self.path(versions[-1])
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        current = self.current()
-        return [version.path for version in self.published() if version not in current]
+        latest = self._latest()
+        earlier = {v for number in range(1, latest.number) for v in self._read(number).versions}
+        return sorted(map(self.path, earlier - set(latest.versions)))
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(version.batch_id >= batch_id for version in self.published())
+        return self._latest().batch_id >= batch_id
 
     @contextmanager
-    def publish(self, kind: str = FULL, batch_id: int = -1) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the block ends without an error."""
-        number = max((version.number for version in self.published()), default=0) + 1
-        name = f"{number:08d}_{kind}_{batch_id}_{uuid.uuid4().hex[:8]}"
-        yield f"{self.root}/{name}"
-        filesystem.create_empty(self.spark, f"{self.root}/_published/{name}")
+    def publish(self, kind: str = FULL, batch_id: int = -1, merging: int = 0) -> Iterator[str]:
+        """Yield a new folder to write to, and publish it if the block ends without an error.
+
+        A full write replaces all folders, and any other the last ``merging`` of them.
+        """
+        number, latest_batch, versions = self._latest()
+        kept = () if kind == FULL else versions[: len(versions) - merging]
+        tier = versions[-1].tier + 1 if merging else 0
+        new = Version(f"{number + 1:08d}_{kind}_{uuid.uuid4().hex[:8]}", kind, tier)
+        yield self.path(new)
+        manifest = _Manifest(number + 1, max(batch_id, latest_batch), (*kept, new))
+        text = json.dumps(manifest._asdict())
+        filesystem.create_text(self.spark, self._manifest_path(manifest.number), text)
+        self._seen = manifest
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_published/{number:08d}.json"
+
+    def _read(self, number: int) -> _Manifest:
+        content = json.loads(filesystem.read_text(self.spark, self._manifest_path(number)))
+        versions = tuple(Version(*version) for version in content["versions"])
+        return _Manifest(number, content["batch_id"], versions)
+
+    def _latest(self) -> _Manifest:
+        """Manifests are numbered without gaps, so a few probes find the last without a listing."""
+        number, step = self._seen.number, 1
+        while step:
+            if filesystem.exists(self.spark, self._manifest_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._seen.number:
+            self._seen = self._read(number)
+        return self._seen
 
 
 def discard(batch: DataFrame) -> None:
@@ -85,9 +114,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*df.columns) if partition_by else stored
 
 
-def write_scratch(df: DataFrame) -> DataFrame:
+def write_scratch(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows in the shared folder, by column, for analyses that each read a few columns."""
-    return write_parquet(df, scratch_path(df.sparkSession, "rows"))
+    return write_parquet(df, scratch_path(df.sparkSession, "rows"), partition_by)
 
 
 def publish_table(

@@ -2,12 +2,14 @@
 
 import posixpath
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,21 +25,28 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    # Joined in the JVM: fetching entries one by one would slow a stream down as it grows old.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return f",{listing[1:-1]}".split(f",{system.makeQualified(location)}/")[1:]
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which is atomic on object stores too. Fails if it exists."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Fails if it exists."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    _, draft = _locate(spark, f"{parent(path)}/.{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as file:
+        file.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was created by another writer")
 
 
 def stem(path: str) -> str:
