@@ -1,23 +1,19 @@
 """From a table of uploaded files to one standard table and a log of every file's fate."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.fields import DEFAULT_ALIASES
-from txnlens.operators.mapping import Aliases
-from txnlens.operators.upload_mapping import confirm, standardize, suggest
+from txnlens.operators.mapping import NO_ALIASES, Aliases
+from txnlens.operators.upload_mapping import map_uploads, standardize
 from txnlens.session import run_concurrently
 from txnlens.sinks.tables import Versions, write_parquet
-from txnlens.sources.uploads import files_of, read_blocks
-from txnlens.workspace import materialize, materialize_and_measure
+from txnlens.sources.uploads import files_of, store_blocks
 
-logger = logging.getLogger(__name__)
-
-# If a file has more rows, blocks are dealt out anew so that no task converts all of them.
-LARGE_FILE_ROWS = 100_000
+# A file sent again under the same name replaces the one that is earlier in this order.
+FILE_KEY = ("shop_id", "file_name")
+VERSION_ORDER = ("uploaded_at", "file_id")
 
 
 @dataclass(frozen=True)
@@ -34,23 +30,15 @@ class Ingestion:
 
 def examine(uploads: DataFrame, choices: DataFrame | None, aliases: Aliases) -> DataFrame:
     """Parse, map and validate every upload once, for all that is derived from it afterwards."""
+    blocks = map_uploads(uploads, choices, aliases)
+    return store_blocks(blocks, accepted="problem IS NULL", refused="problem IS NOT NULL")
 
-    def files(condition: str) -> Column:
-        return F.expr(f"count_if(first_row_no = 1 AND {condition})")
 
-    examined, found = materialize_and_measure(
-        confirm(suggest(read_blocks(uploads), aliases), choices),
-        accepted=files("problem IS NULL"),
-        refused=files("problem IS NOT NULL"),
-        read_as_gbk=files("file_encoding = 'gbk'"),
-        read_as_latin_1=files("file_encoding = 'latin-1'"),
-        large=files(f"row_count > {LARGE_FILE_ROWS}"),
-    )
-    logger.info("examined uploads: %s", found)
-    if not found["large"]:
-        return examined
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    return materialize(examined.repartition(cores, "file_id", "first_row_no"))
+def current_files(examined: DataFrame) -> DataFrame:
+    """``file_id`` and ``sources`` of the latest accepted upload of each shop and file name."""
+    versions = files_of(examined).where("problem IS NULL").groupBy(*FILE_KEY)
+    latest = versions.agg(F.max(F.struct(*VERSION_ORDER, "sources")).alias("latest"))
+    return latest.select(*FILE_KEY, "latest.file_id", "latest.sources")
 
 
 def load_log(examined: DataFrame) -> DataFrame:
@@ -62,7 +50,7 @@ def ingest_uploads(
     uploads: DataFrame,
     root: str,
     choices: DataFrame | None = None,
-    aliases: Aliases = DEFAULT_ALIASES,
+    aliases: Aliases = NO_ALIASES,
 ) -> Ingestion:
     """Publish ``lines`` and ``load_log`` together under ``root``.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from txnlens.fields import (
     ANALYSIS_NEEDS,
-    DEFAULT_ALIASES,
     DISPENSABLE_FIELDS,
     FIELD_COLUMNS,
     FIELDS,
@@ -22,15 +21,18 @@ from txnlens.fields import (
     TYPED_FIELDS,
 )
 from txnlens.functions.columns import computed_once
+from txnlens.functions.dates import proves_day_first, proves_month_first
 from txnlens.functions.numbers import extract_number, finite
-from txnlens.operators.dates import convert_date, read_dates
-from txnlens.operators.mapping import NAME_SEPARATORS, Aliases, name_rules
+from txnlens.operators.dates import read_dates
+from txnlens.operators.mapping import NAME_SEPARATORS, NO_ALIASES, Aliases, name_rules
 from txnlens.operators.scale import join_lookup
 from txnlens.sources.uploads import (
+    RECORDS_PER_BLOCK,
     cell_at,
     column_at,
     files_of,
     inferred_type,
+    read_blocks,
     records_of,
     type_evidence,
 )
@@ -65,7 +67,7 @@ def _mapped(*fields: str) -> str:
     return "(" + " AND ".join(f"{_source(field)} IS NOT NULL" for field in fields) + ")"
 
 
-def suggest(blocks: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
+def suggest(blocks: DataFrame, aliases: Aliases = NO_ALIASES) -> DataFrame:
     """Add ``sources`` and ``match_kinds``, with one entry per standard field, from the header."""
     rules = F.from_json(
         F.lit(json.dumps([rule._asdict() for rule in name_rules(aliases)])),
@@ -87,27 +89,35 @@ def suggest(blocks: DataFrame, aliases: Aliases = DEFAULT_ALIASES) -> DataFrame:
     )
 
 
-def confirm(suggested: DataFrame, choices: DataFrame | None = None) -> DataFrame:
-    """Let users' ``choices`` override the suggested ``sources``, and validate the outcome.
+def map_uploads(
+    uploads: DataFrame,
+    choices: DataFrame | None = None,
+    aliases: Aliases = NO_ALIASES,
+    with_records: bool = True,
+) -> DataFrame:
+    """Parse uploads into blocks, map their headers, and validate the outcome.
 
-    Adds ``source_indexes`` (from 0; the leftmost of a repeated name), ``money_source`` and
-    ``problem``. A choice that is null or names no header cell unmaps its field.
+    Users' ``choices`` override the suggested ``sources``; one that is null or names no header cell
+    unmaps its field. They are joined on before parsing, while a file is still one compact row. Adds
+    ``source_indexes`` (from 0; the leftmost of a repeated name), ``money_source`` and ``problem``.
     """
-    if choices is not None:
-        entry = F.struct("standard_field", "source_column")
-        chosen = (
-            choices.where(F.col("standard_field").isin(*FIELDS))
-            .groupBy("file_id")
-            .agg(F.map_from_entries(F.collect_set(entry)).alias("_chosen"))
-        )
-        merged = f"""zip_with(array{FIELDS}, sources, (field, suggestion) -> CASE
-            WHEN NOT coalesce(map_contains_key(_chosen, field), false) THEN suggestion
-            WHEN array_contains(header, _chosen[field]) THEN _chosen[field] END)"""
-        suggested = (
-            join_lookup(suggested, chosen, ["file_id"])
-            .withColumn("sources", computed_once(F.expr(merged)))
-            .drop("_chosen")
-        )
+    if choices is None:
+        return _validate(suggest(read_blocks(uploads, with_records), aliases))
+    entry = F.struct("standard_field", "source_column")
+    chosen = (
+        choices.where(F.col("standard_field").isin(*FIELDS))
+        .groupBy("file_id")
+        .agg(F.map_from_entries(F.collect_set(entry)).alias("_chosen"))
+    )
+    blocks = read_blocks(join_lookup(uploads, chosen, ["file_id"], sparse=True), with_records)
+    merged = f"""zip_with(array{FIELDS}, sources, (field, suggestion) -> CASE
+        WHEN NOT coalesce(map_contains_key(_chosen, field), false) THEN suggestion
+        WHEN array_contains(header, _chosen[field]) THEN _chosen[field] END)"""
+    overridden = suggest(blocks, aliases).withColumn("sources", computed_once(F.expr(merged)))
+    return _validate(overridden.drop("_chosen"))
+
+
+def _validate(suggested: DataFrame) -> DataFrame:
     money_source = f"""CASE WHEN {_mapped("TotalPrice")} THEN 'mapped'
                             WHEN {_mapped("Quantity", "UnitPrice")} THEN 'derived' END"""
     problem = f"""CASE
@@ -248,10 +258,25 @@ def analysis_readiness(confirmed: DataFrame) -> DataFrame:
     )
 
 
+def _with_day_order(accepted: DataFrame) -> DataFrame:
+    """Add each file's ``_day_first``. Only those of several blocks need their votes added up."""
+
+    def lead(so_far: Column, text: Column) -> Column:
+        return so_far + proves_day_first(text).cast("int") - proves_month_first(text).cast("int")
+
+    texts = F.array_compact(column_at(F.col("source_indexes")[FIELDS.index("InvoiceDate")]))
+    votes, is_long = F.reduce(texts, F.lit(0), lead), F.col("row_count") > RECORDS_PER_BLOCK
+    orders = accepted.where(is_long).groupBy("file_id").agg((F.sum(votes) > 0).alias("_day_first"))
+    ordered = join_lookup(accepted, orders.where("_day_first"), ["file_id"], sparse=True)
+    day_first = F.when(is_long, F.col("_day_first")).otherwise(votes > 0)
+    return ordered.withColumn("_day_first", day_first)
+
+
 def standardize(confirmed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The standard lines of all accepted files, with the file columns named in ``keep``.
 
     Each file is one export with its own day order. Its unmapped cells are in ``other_columns``.
+    The blocks are read twice, so they should be stored.
     """
     cells = {
         column: cell_at("record", F.col("source_indexes")[slot])
@@ -264,7 +289,7 @@ def standardize(confirmed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     total = F.when(F.col("money_source") == "mapped", F.col("total_price")).otherwise(
         finite(F.col("quantity") * F.col("unit_price"))
     )
-    accepted = confirmed.where("problem IS NULL").withColumn(
+    accepted = _with_day_order(confirmed.where("problem IS NULL")).withColumn(
         "_unmapped", F.expr("array_except(sequence(0, size(header) - 1), source_indexes)")
     )
     lines = (
@@ -272,6 +297,6 @@ def standardize(confirmed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .withColumns({**cells, "other_columns": F.map_from_entries(others)})
         .withColumns(numbers)
         .withColumn("total_price", total)
-        .select("file_id", "row_no", *keep, *STANDARD_COLUMNS, "other_columns")
     )
-    return convert_date(lines, "invoice_date", by=["file_id"])
+    dated = read_dates(lines, F.col("invoice_date"), "invoice_date", F.col("_day_first"))
+    return dated.select("file_id", "row_no", *keep, *STANDARD_COLUMNS, "other_columns")

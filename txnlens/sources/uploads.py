@@ -23,11 +23,13 @@ from txnlens.operators.scale import spread
 from txnlens.session import ship_with_tasks
 from txnlens.sources.delimited import ENCODINGS, UnreadableFile, decode, split_records
 from txnlens.sources.workbook import read_first_sheet
+from txnlens.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
 RECORDS_PER_BLOCK = 1000
 _RECORDS_PER_BATCH = 20_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BLOCK_COLUMNS = """
     load_status string, load_error string, file_encoding string, header array<string>,
     row_count bigint, date_cells array<bigint>, first_row_no int, records array<array<string>>
@@ -57,13 +59,10 @@ def _blocks_of(upload: dict, with_records: bool) -> Iterator[dict]:
     try:
         if kind == "CSV":
             block["file_encoding"], text = decode(content)
-            if block["file_encoding"] != ENCODINGS[0]:
-                logger.info("file %s is read as %s", upload["file_id"], block["file_encoding"])
             header, *records = split_records(text)
         else:
             (header, *records), block["date_cells"] = read_first_sheet(content)
     except UnreadableFile as error:
-        logger.warning("file %s is unreadable: %s", upload["file_id"], error)
         yield block | {"load_status": "unreadable", "load_error": str(error)}
         return
     status = "ok" if records else "empty"
@@ -108,6 +107,35 @@ def read_blocks(uploads: DataFrame, with_records: bool = True) -> DataFrame:
     return files.mapInArrow(parse, schema)
 
 
+def store_blocks(blocks: DataFrame, **conditions: str) -> DataFrame:
+    """Checkpoint blocks, so that no file is parsed again, and log what became of the files.
+
+    The log also counts the files that meet each of the named SQL ``conditions``. Blocks after a
+    file's first are dealt out anew, so that no one task has to work through a long file.
+    """
+    conditions = {
+        "unreadable": "load_status = 'unreadable'",
+        "read_as_gbk": "file_encoding = 'gbk'",
+        "read_as_latin_1": "file_encoding = 'latin-1'",
+        **conditions,
+    }
+    counts = {name: F.expr(f"count_if(first_row_no = 1 AND {c})") for name, c in conditions.items()}
+    stored, found = materialize_and_measure(
+        blocks, later=F.expr("count_if(first_row_no > 1)"), **counts
+    )
+    level = logging.WARNING if found["unreadable"] else logging.INFO
+    logger.log(level, "examined uploads: %s", {name: found[name] for name in counts})
+    tasks = max(min(found["later"], int(blocks.sparkSession.conf.get(_SHUFFLE_PARTITIONS))), 1)
+    later = stored.where("first_row_no > 1").repartition(tasks, "file_id", "first_row_no")
+    return stored.where("first_row_no = 1").union(later)
+
+
+def unreadable_files(blocks: DataFrame) -> DataFrame:
+    """The files that aren't what their names promise, each with its ``load_error``."""
+    unreadable = blocks.where("first_row_no = 1 AND load_status = 'unreadable'")
+    return unreadable.select("file_id", "file_name", "load_error")
+
+
 def files_of(blocks: DataFrame) -> DataFrame:
     """One row per file: whether it loads, its format, size, header and shape."""
     firsts = blocks.where("first_row_no = 1").drop("first_row_no", "records")
