@@ -1,19 +1,22 @@
 """Streams end in the tables that a batch analysis gives, in any order and across restarts."""
 
+import json
 import random
 from functools import partial
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 from txnlens.queries import streams, streams_sql
 from txnlens.sources import filesystem
 from txnlens.sources.catalog import SCHEMAS, load_table, table_path
 from txnlens.sources.settings import load_aliases
+from txnlens.streaming.analytics import BestSellers
 from txnlens.streaming.job import read_arrivals
 from txnlens.streaming.uploads import UploadIngest
 
@@ -37,17 +40,17 @@ class Delivery:
 
 def run_with_a_crash(delivery: Delivery, monkeypatch, published: bool):
     """Stop in the second batch, just before or after it publishes its result, and resume."""
-    publish = filesystem.create_empty
+    publish = filesystem.create_text
 
-    def crashing(spark, marker: str):
-        fatal = "/result/_published/" in marker and marker.split("_")[-2] == "1"
+    def crashing(spark, marker: str, manifest: str):
+        fatal = "/result/_published/" in marker and json.loads(manifest)["batch_id"] == 1
         if published or not fatal:
-            publish(spark, marker)
+            publish(spark, marker, manifest)
         if fatal:
             raise InterruptedError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(filesystem, "create_empty", crashing)
+        patch.setattr(filesystem, "create_text", crashing)
         delivery.run(0, 1)
     return delivery.run(2)
 
@@ -92,3 +95,17 @@ def test_the_latest_accepted_upload_stands(spark, data_dir, tmp_path, monkeypatc
     ]
     refused = UploadIngest(spark, delivery.root).refused()
     assert_same_rows(rows_of(refused, "file_id", "problem"), [row for row in reasons if row[1]])
+
+
+def test_all_totals_are_ranked_again_only_after_returns_have_lowered_a_list(spark, tmp_path):
+    job = BestSellers(spark, str(tmp_path))
+    job.totals.read = rereads = MagicMock(wraps=job.totals.read)
+
+    def listed_after(batch_id, totals):
+        rows = [(product, units, float(units)) for product, units in totals.items()]
+        job.commit(frame(spark, "product int, quantity long, revenue double", rows), batch_id)
+        return [row.product for row in job.result().orderBy("ranking", "rank_no").take(10)]
+
+    assert listed_after(0, {n: 100 - n for n in range(30)}) == list(range(10))
+    assert listed_after(1, {20: 200, 25: 0}) == [20, *range(9)] and not rereads.called
+    assert listed_after(2, {20: 1, 0: 2}) == list(range(1, 11)) and rereads.call_count == 1

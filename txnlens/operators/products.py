@@ -35,6 +35,11 @@ def _quantity(lines: DataFrame, units: Column) -> Column:
     return F.zeroifnull(units) if _has_whole_units(lines) else from_cents(units)
 
 
+def summed_quantity(lines: DataFrame) -> Column:
+    """Aggregate: the quantity of a line that stands for all those of its group."""
+    return F.sum("quantity") if _has_whole_units(lines) else sum_cents("quantity") / 100
+
+
 def _totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """``product_totals`` with unrounded ``_units``, which can be summed further."""
     units = F.sum("quantity") if _has_whole_units(lines) else sum_cents("quantity")
@@ -64,14 +69,22 @@ def best_sellers(totals: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> D
     """Both lists from one pass over ``product_totals``, as ``ranking``, ``rank_no``, ``figure``."""
     figures = ", ".join(f"struct('{r}' AS ranking, double({r}) AS figure)" for r in RANKINGS)
     listed = totals.where("product IS NOT NULL").selectExpr("*", f"inline(array({figures}))")
-    return top_n(listed.drop(*RANKINGS), n, _best_first("figure"), [*by, "ranking"])
+    return rank_figures(listed.drop(*RANKINGS), n, by)
+
 
+def rank_figures(figures: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
+    """The best rows of each ``ranking`` by their ``figure``; the smaller code wins a tie."""
+    return top_n(figures, n, _best_first("figure"), [*by, "ranking"])
 
-def with_labels(ranked: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def with_labels(
+    ranked: DataFrame, lines: DataFrame, by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """Add each ranked product's ``label``: its most frequent description, or else its code.
 
     Descriptions are trimmed, blank ones ignored, and the smallest wins a tie. They are the widest
     column, so they are read in a second scan and shuffled only for the ranked products.
+    ``copies`` names a column that says for how many lines a row stands.
     """
     code = F.col("product").cast("string")
     if not {"stock_code", "description"} <= set(lines.columns):
@@ -79,13 +92,13 @@ def with_labels(ranked: DataFrame, lines: DataFrame, by: Sequence[str] = ()) ->
     key = group_key([*by, "product"]) if by else F.col("product")
     ranked = materialize(ranked.withColumn("_key", key))
     named_lines = lines.withColumn("product", F.col("stock_code")).select(
-        key.alias("_key"), F.col("description").cast("string")
+        key.alias("_key"), F.col("description").cast("string"), *filter(None, [copies])
     )
     name = F.col("_name")
     labels = (
         join_lookup(named_lines, ranked.select("_key"), ["_key"], "left_semi", stored=True)
         .groupBy("_key", strip(F.col("description")).alias("_name"))
-        .count()
+        .agg(F.sum(copies or F.lit(1)).alias("count"))
         .groupBy("_key")
         .agg(F.min(F.when(name != "", F.struct(-F.col("count"), name)))["_name"].alias("label"))
     )
@@ -93,9 +106,11 @@ def with_labels(ranked: DataFrame, lines: DataFrame, by: Sequence[str] = ()) ->
     return labelled.withColumn("label", F.coalesce("label", code))
 
 
-def labelled_best_sellers(lines: DataFrame, n: int = TOP_N, by: Sequence[str] = ()) -> DataFrame:
+def labelled_best_sellers(
+    lines: DataFrame, n: int = TOP_N, by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """From lines to both lists with their labels."""
-    return with_labels(best_sellers(product_totals(lines, by), n, by), lines, by)
+    return with_labels(best_sellers(product_totals(lines, by), n, by), lines, by, copies)
 
 
 def top_list_facts(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from functools import cached_property
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import week_slot
 from txnlens.functions.money import sum_cents
 from txnlens.operators import products, rfm, sales
 from txnlens.operators.cleaning import drop_duplicates
-from txnlens.operators.scale import union_all
+from txnlens.operators.scale import group_key, union_all
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import publish_table, read_table
+from txnlens.workspace import materialize
 from txnlens.streaming.job import PublishingJob
 
 
@@ -54,23 +56,46 @@ class WeekdayHourOrders(PublishingJob):
 class BestSellers(PublishingJob):
     """Both top-ten lists.
 
-    Returns can push a product off a list and let any other one in, so every batch ranks the totals
-    of all products.
+    A batch ranks only the products that it changes and those already listed. All others were behind
+    the last of each list, and still are unless returns have lowered that mark; only then are all
+    stored totals ranked again.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/totals", ["product"])
 
     def transform(self, stream):
         key = products.product_key(stream.columns)
-        return products.product_totals(stream.select(key, "quantity", "total_price"))
+        sold = stream.select(key, "quantity", "total_price").where(F.isnotnull(key))
+        return products.product_totals(sold)
 
     def commit(self, batch, batch_id):
-        publish_table(products.best_sellers(batch), self.result_root, batch_id=batch_id)
+        changed = materialize(batch)
+        self.totals.upsert(changed, batch_id)
+        lists = products.best_sellers(changed)
+        if self.results.current():
+            earlier = self.result()
+            relisted = changed.join(F.broadcast(earlier), "product", "left_semi")
+            unchanged = earlier.drop("rank_no").join(F.broadcast(relisted), "product", "left_anti")
+            lists = materialize(products.rank_figures(unchanged.unionByName(lists.drop("rank_no"))))
+            marks = _marks(lists)
+            if any(marks[ranking] > mark for ranking, mark in _marks(earlier).items()):
+                lists = products.best_sellers(self.totals.read())
+        publish_table(lists, self.result_root, batch_id=batch_id)
 
     def result(self):
         return read_table(self.spark, self.result_root)
 
 
+def _marks(lists: DataFrame) -> dict[str, tuple]:
+    """The last entry of each full list, as a value that is lower for a better one."""
+    last = lists.where(F.col("rank_no") == products.TOP_N).collect()
+    return {row.ranking: (-row.figure, row.product) for row in last}
+
+
 class CustomerSegments(PublishingJob):
     """Every customer's figures and segment.
 
@@ -82,7 +107,7 @@ class CustomerSegments(PublishingJob):
 
     @cached_property
     def totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/totals", ["customer_id"])
+        return KeyedTable(self.spark, f"{self.root}/totals", ["buyer"])
 
     def transform(self, stream):
         # State has one entry per invoice, not a set per customer, so no account outgrows a task.
@@ -95,8 +120,8 @@ class CustomerSegments(PublishingJob):
         )
 
     def commit(self, batch, batch_id):
-        # The guests' rows have a null key and pile up, which leaves the latest date right.
-        self.totals.upsert(batch, batch_id)
+        # As a struct, the guests' null is a key like any other.
+        self.totals.upsert(batch.withColumn("buyer", group_key(["customer_id"])), batch_id)
         publish_table(rfm.score_totals(self.totals.read()), self.result_root, batch_id=batch_id)
 
     def result(self):

@@ -1,16 +1,19 @@
 """Cleaning order lines as they arrive."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from txnlens.operators.cancellations import MATCH_KEYS, CancellationRule
+from txnlens.operators.cancellations import CancellationRule, match_keys
 from txnlens.operators.cleaning import drop_duplicates, holds
 from txnlens.operators.mapping import FieldMapping, to_standard, validate_mapping
-from txnlens.operators.scale import join_lookup
+from txnlens.operators.scale import join_lookup, union_all
 from txnlens.plans.recipe import Recipe
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.streaming.job import PublishingJob, StreamJob
 from txnlens.workspace import materialize
 
+_MATCH, _UNDONE = "_cancellation_key", "_cancellation_seen"
+
 
 class CleanLines(StreamJob):
     """Clean and map raw rows, and append each line once to a standard table.
@@ -41,28 +44,37 @@ class CleanLines(StreamJob):
 class StandingSales(PublishingJob):
     """The distinct sales that no cancellation has undone, whichever of the two arrives first.
 
-    Cancellations are remembered in a table of their own. A batch's cancellations delete stored
-    sales, and its sales are stored only if no cancellation so far undoes them.
+    Spark's state says for each customer, product, price and quantity whether it has been cancelled.
+    A batch looks up only those that it has lines for. The cancelled ones among them delete stored
+    sales and keep the batch's own out, so no batch reads what earlier ones have stored.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, root: str, rule: CancellationRule = CancellationRule(), **options
     ):
         super().__init__(spark, root, **options)
         self.rule = rule
-        self.undone = KeyedTable(spark, f"{self.root}/cancellations")
-        self.sales = KeyedTable(spark, self.result_root, MATCH_KEYS)
+        self.sales = KeyedTable(spark, self.result_root, [_MATCH])
 
     def transform(self, stream):
-        return drop_duplicates(stream)
+        keys = match_keys(stream)
+        match = F.struct(*keys).alias(_MATCH)
+        sales = stream.where(~holds(self.rule.is_cancellation(stream)))
+        mentions = [
+            self.rule.with_keys(sales).select(*keys).dropna(),
+            self.rule.undone_keys(stream).withColumn(_UNDONE, F.lit(True)),
+        ]
+        undone = union_all(mentions).groupBy(*keys).agg(F.bool_or(_UNDONE).alias(_UNDONE))
+        new_sales = self.rule.with_keys(drop_duplicates(sales)).select("*", match).drop(*keys)
+        return union_all([new_sales, undone.where(_UNDONE).select(match, _UNDONE)])
 
     def commit(self, batch, batch_id):
         batch = materialize(batch)
-        newly_undone = self.rule.undone_keys(batch)
-        self.undone.append(newly_undone, batch_id)
-        sales = self.rule.with_keys(batch.where(~holds(self.rule.is_cancellation(batch))))
-        standing = join_lookup(sales, self.undone.read(), MATCH_KEYS, "left_anti", stored=True)
-        self.sales.amend(add=standing, delete=newly_undone, batch_id=batch_id)
+        undone, sales = batch.where(_UNDONE).select(_MATCH), batch.where(F.isnull(_UNDONE))
+        standing = join_lookup(sales, undone, [_MATCH], "left_anti", stored=True, sparse=True)
+        self.sales.amend(add=standing.drop(_UNDONE), delete=undone, batch_id=batch_id)
 
     def result(self):
-        return self.sales.read().drop(*MATCH_KEYS)
+        return self.sales.read().drop(_MATCH)

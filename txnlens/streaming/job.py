@@ -8,6 +8,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,10 @@ class StreamJob(ABC):
 class PublishingJob(StreamJob):
     """A job that stores each batch itself, as a version of a table that records the batch's id."""
 
+    @cached_property
+    def results(self) -> Versions:
+        return Versions(self.spark, self.result_root)
+
     @abstractmethod
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's output, publishing to ``result_root`` last."""
@@ -133,7 +138,7 @@ class PublishingJob(StreamJob):
         return writer.foreachBatch(self._commit_once)
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        if Versions(self.spark, self.result_root).has_batch(batch_id):
+        if self.results.has_batch(batch_id):
             logger.info("batch %d was published before the stop", batch_id)
             discard(batch)
         else:

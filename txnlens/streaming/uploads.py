@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.fields import DEFAULT_ALIASES
 from txnlens.functions.money import from_cents, sum_cents
-from txnlens.jobs.ingest import examine, load_log
-from txnlens.operators.mapping import Aliases
-from txnlens.operators.scale import join_lookup
+from txnlens.jobs.ingest import FILE_KEY, VERSION_ORDER, examine, load_log
+from txnlens.operators.mapping import NO_ALIASES, Aliases
 from txnlens.operators.upload_mapping import standardize
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.streaming.job import PublishingJob
 
-FILE_KEY = ("shop_id", "file_name")
-
 
 class UploadIngest(PublishingJob):
     """The standard lines of the latest accepted upload of each shop and file name.
 
     The latest is decided by ``uploaded_at``, then ``file_id``, and not by the order of arrival.
+    The table itself settles that, so a batch only adds its own lines and reads nothing earlier.
     A refused file replaces nothing; the load log keeps it with the reason.
     """
 
@@ -27,29 +24,20 @@ class UploadIngest(PublishingJob):
         spark: SparkSession,
         root: str,
         choices: DataFrame | None = None,
-        aliases: Aliases = DEFAULT_ALIASES,
+        aliases: Aliases = NO_ALIASES,
         **options,
     ):
         super().__init__(spark, root, **options)
         self.choices = choices
         self.aliases = aliases
         self.load_log = KeyedTable(spark, f"{self.root}/load_log")
-        self.lines = KeyedTable(spark, self.result_root, FILE_KEY)
+        self.lines = KeyedTable(spark, self.result_root, FILE_KEY, latest_by=VERSION_ORDER)
 
     def commit(self, batch, batch_id):
         examined = examine(batch, self.choices, self.aliases)
         arrived = load_log(examined).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self.load_log.append(arrived, batch_id)
-        accepted = self.load_log.read().where("problem IS NULL")
-        winners = (
-            join_lookup(accepted, arrived.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
-            .groupBy(*FILE_KEY)
-            .agg(F.max(F.struct("uploaded_at", "file_id", "batch_id")).alias("latest"))
-            .where(F.col("latest.batch_id") == batch_id)
-            .select("latest.file_id")
-        )
-        replacing = join_lookup(examined, winners, ["file_id"], "left_semi")
-        self.lines.upsert(standardize(replacing, FILE_KEY), batch_id)
+        self.lines.append(standardize(examined, [*FILE_KEY, "uploaded_at"]), batch_id)
 
     def result(self):
         return self.lines.read()
