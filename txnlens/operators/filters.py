@@ -1,23 +1,30 @@
-"""Narrowing a standard table to a range of months and a country."""
+"""Narrowing a standard table to a range of months and a country.
+
+One filter is a ``LineFilter``. Any number of saved ones are a table, which is joined to the *cells*
+of the data: the pairs of a month and a country, within which no filter tells lines apart.
+"""
 
 import calendar
 import logging
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.errors import FilterError
 from txnlens.functions.calendar import month_text
-from txnlens.operators.scale import running_total, union_all
-from txnlens.sources.settings import collect_settings
+from txnlens.operators.scale import join_lookup, running_total, union_all
+from txnlens.sources.settings import literal_frame
+from txnlens.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
+FILTER_SCHEMA = "filter_id bigint, from_month date, to_month date, country string"
+
 
 @dataclass(frozen=True)
 class LineFilter:
@@ -36,71 +43,126 @@ class LineFilter:
             return True
         return self.from_month.replace(day=1) <= self.to_month
 
-    def condition(self, columns: Sequence[str], date_column: str = "invoice_date") -> Column:
+    def condition(self, columns: Sequence[str]) -> Column:
         """Plain comparisons, which reach the file scan. Those on an absent field are left out."""
         if not self.is_valid:
             raise FilterError(f"{self.from_month:%Y-%m} is after {self.to_month:%Y-%m}")
         tests = []
-        if self.from_month and date_column in columns:
+        if self.from_month and "invoice_date" in columns:
             first = self.from_month.replace(day=1)
-            tests.append(F.col(date_column) >= F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'"))
-        if self.to_month and date_column in columns:
+            tests.append(F.col("invoice_date") >= F.expr(f"TIMESTAMP_NTZ '{first} 00:00:00'"))
+        if self.to_month and "invoice_date" in columns:
             _, days = calendar.monthrange(self.to_month.year, self.to_month.month)
             last = self.to_month.replace(day=days)
-            tests.append(F.col(date_column) <= F.expr(f"TIMESTAMP_NTZ '{last} 23:59:59'"))
+            tests.append(F.col("invoice_date") <= F.expr(f"TIMESTAMP_NTZ '{last} 23:59:59'"))
         if self.country is not None and "country" in columns:
             tests.append(F.col("country") == self.country)
         return reduce(operator.and_, tests, F.lit(True))
 
 
-SavedFilters = dict[int, LineFilter]
+def filter_table(spark: SparkSession, filters: Mapping[int, LineFilter]) -> DataFrame:
+    """Filters, given by their ids, as a table of saved ones."""
+    rows = ({"filter_id": filter_id, **asdict(one)} for filter_id, one in filters.items())
+    return literal_frame(spark, rows, FILTER_SCHEMA)
 
 
-def load_filters(saved: DataFrame) -> SavedFilters:
-    """The rows of a table of saved filters, by ``filter_id``."""
-    return {
-        row.filter_id: LineFilter(row.from_month, row.to_month, row.country)
-        for row in collect_settings(saved, "saved filters")
-    }
+def active_rows(lines: DataFrame, line_filter: LineFilter) -> DataFrame:
+    """The lines that a filter selects."""
+    return lines.where(line_filter.condition(lines.columns))
 
 
-def valid_filters(filters: SavedFilters) -> SavedFilters:
-    """Leave out, and log, the filters whose months are reversed."""
-    for filter_id, line_filter in filters.items():
-        if not line_filter.is_valid:
-            logger.warning("filter %s is refused: its first month is after its last", filter_id)
-    return {filter_id: f for filter_id, f in filters.items() if f.is_valid}
+def _month_no(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day)
 
 
-def active_rows(lines: DataFrame, line_filter: LineFilter) -> DataFrame:
-    """The lines that a filter selects."""
-    return lines.where(line_filter.condition(lines.columns))
+def _is_valid() -> Column:
+    return F.coalesce(_month_no("from_month") <= _month_no("to_month"), F.lit(True))
 
 
-def under_each_filter(
-    lines: DataFrame, filters: SavedFilters, date_column: str = "invoice_date"
-) -> DataFrame:
-    """Each line once for every filter that selects it, with ``filter_id``, from a single scan."""
-    ids = (F.when(f.condition(lines.columns, date_column), i) for i, f in filters.items())
-    tagged = lines.select(F.explode(F.array(*ids).cast("array<bigint>")).alias("filter_id"), "*")
-    return tagged.where("filter_id IS NOT NULL")
+def _within(filters: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The filters without their conditions on fields that aren't among these columns."""
+    fields = {"from_month": "invoice_date", "to_month": "invoice_date", "country": "country"}
+    absent = [name for name, field in fields.items() if field not in columns]
+    return filters.withColumns({n: F.lit(None).cast(filters.schema[n].dataType) for n in absent})
 
 
-def filter_row_counts(lines: DataFrame, filters: SavedFilters) -> DataFrame:
-    """The rows that each filter selects, beside all rows; null for an invalid filter."""
-    counts = [
-        F.struct(
-            F.lit(filter_id),
-            F.lit(f.is_valid),
-            F.count_if(f.condition(lines.columns)) if f.is_valid else F.lit(None),
-            F.count("*"),
-        )
-        for filter_id, f in filters.items()
-    ]
-    row = "filter_id: bigint, is_valid: boolean, active_rows: bigint, total_rows: bigint"
-    listed = F.array(*(count.cast(f"struct<{row}>") for count in counts))
-    return lines.groupBy().agg(listed.cast(f"array<struct<{row}>>").alias("_counts")).select(
-        F.inline("_counts")
+def usable_filters(filters: DataFrame, lines: DataFrame) -> DataFrame:
+    """Saved filters as they apply to these lines. Those with reversed months are logged and go."""
+    for refused in filters.where(~_is_valid()).toLocalIterator():
+        logger.warning("filter %s is refused: its first month is after its last", refused.filter_id)
+    return _within(filters.where(_is_valid()), lines.columns)
+
+
+def narrow_to(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """Leave out what lies beyond the bounds of all filters, by comparisons that reach the scan."""
+
+    def bound(extreme: str, name: str) -> str:
+        return f"if(every({name} IS NOT NULL), {extreme}({name}), NULL)"
+
+    first, last, lowest, highest = filters.selectExpr(
+        bound("min", "from_month"),
+        bound("max", "to_month"),
+        bound("min", "country"),
+        bound("max", "country"),
+    ).first()
+    lines = active_rows(lines, LineFilter(first, last))
+    return lines if lowest is None else lines.where(F.col("country").between(lowest, highest))
+
+
+def cell_of(columns: Sequence[str], date_column: str = "invoice_date") -> Column:
+    """A row's ``cell``. Periods are even for months, and odd for what follows their 23:59:59."""
+    time = F.col(date_column) if date_column in columns else F.lit(None).cast("timestamp_ntz")
+    period = _month_no(time) + _month_no(time + F.expr("INTERVAL '0.999999' SECOND"))
+    country = F.col("country") if "country" in columns else F.lit(None)
+    return F.struct(period.alias("period"), country.cast("string").alias("country")).alias("cell")
+
+
+def selections(cells: DataFrame, filters: DataFrame) -> DataFrame:
+    """Rows with distinct values of ``cell``, once with the id of each filter that selects them."""
+    # A cell answers to its own country and to none, which as structs are both plain join keys.
+    own, period = F.col("cell.country"), F.col("cell.period")
+    names = (F.struct(name.alias("country")) for name in (own, F.lit(None).cast("string")))
+    ranges = filters.select(
+        "filter_id",
+        F.struct("country").alias("_asked"),
+        (2 * _month_no("from_month")).alias("_first"),
+        (2 * _month_no("to_month")).alias("_last"),
+    )
+    return (
+        cells.withColumn("_asked", F.explode(F.array_distinct(F.array(*names))))
+        .join(ranges, "_asked")
+        .where(F.isnull("_first") | (period >= F.col("_first")))
+        .where(F.isnull("_last") | (period <= F.col("_last")))
+        .drop("_asked", "_first", "_last")
+    )
+
+
+def under_each_filter(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Stored rows with a ``cell``, once with the id of each filter that selects them."""
+    selected = selections(rows.select("cell").distinct(), filters)
+    return join_lookup(rows, selected, ["cell"], "inner").drop("cell")
+
+
+def selected_line_counts(cells: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each filter's ``active_rows``, from rows with a ``cell`` and a ``line_count``."""
+    sizes = cells.groupBy("cell").agg(F.sum("line_count").alias("line_count"))
+    selected = union_all([selections(sizes, filters), filters.select("filter_id")])
+    return selected.groupBy("filter_id").agg(F.zeroifnull(F.sum("line_count")).alias("active_rows"))
+
+
+def filter_row_counts(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """The rows that each saved filter selects, beside all rows; null for an invalid filter."""
+    sizes = lines.select(cell_of(lines.columns)).groupBy("cell.period", "cell.country").count()
+    cells, found = materialize_and_measure(
+        sizes.selectExpr("struct(period, country) AS cell", "count AS line_count"),
+        lines=F.zeroifnull(F.sum("line_count")),
+    )
+    counts = selected_line_counts(cells, _within(filters.where(_is_valid()), lines.columns))
+    return union_all([counts, filters.where(~_is_valid()).select("filter_id")]).select(
+        "filter_id",
+        F.isnotnull("active_rows").alias("is_valid"),
+        "active_rows",
+        F.lit(found["lines"]).cast("long").alias("total_rows"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.calendar import month_of, month_text
-from txnlens.operators.filters import SavedFilters, under_each_filter
+from txnlens.operators.filters import cell_of, selections
 from txnlens.operators.prices import QUARTILES, positive_prices
 from txnlens.operators.scale import materialize_with_totals, union_all
 from txnlens.sources.settings import literal_frame
@@ -54,11 +54,10 @@ def filter_summaries(lines: DataFrame) -> DataFrame:
     return _summarize(lines, [month, "country"], ["order", "customer"])
 
 
-def filter_estimates(summaries: DataFrame, filters: SavedFilters) -> DataFrame:
+def filter_estimates(summaries: DataFrame, filters: DataFrame) -> DataFrame:
     """Lines, orders and customers under each filter, from ``filter_summaries`` alone."""
-    ids = [{"filter_id": filter_id} for filter_id in filters]
-    always = literal_frame(summaries.sparkSession, ids, "filter_id bigint")
-    selected = union_all([under_each_filter(summaries, filters, date_column="month"), always])
+    cells = summaries.select("*", cell_of(summaries.columns, date_column="month"))
+    selected = union_all([selections(cells, filters), filters.select("filter_id")])
     return selected.groupBy("filter_id").agg(*_estimates(["order", "customer"]))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import sketches
-from txnlens.operators.filters import load_filters, valid_filters
+from txnlens.operators.filters import usable_filters
 from txnlens.sinks.tables import publish_table
 from txnlens.sources.catalog import ledger, load_table
-from txnlens.workspace import scratch_path
+from txnlens.workspace import materialize, scratch_path
 
 
 def approx_distinct_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,8 +19,9 @@ def approx_filter_counts(
 ) -> DataFrame:
     """Store a summary per month and country, and estimate every saved filter from those."""
     root = f"{output_dir or scratch_path(spark, 'estimates')}/filter_summaries"
-    summaries = publish_table(sketches.filter_summaries(ledger(spark, sf_dir)), root)
-    saved = valid_filters(load_filters(load_table(spark, sf_dir, "saved_filters")))
+    lines = ledger(spark, sf_dir)
+    summaries = publish_table(sketches.filter_summaries(lines), root)
+    saved = materialize(usable_filters(load_table(spark, sf_dir, "saved_filters"), lines))
     return sketches.filter_estimates(summaries, saved)
 
 

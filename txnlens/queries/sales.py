@@ -59,5 +59,5 @@ def filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each saved filter is valid, and how many lines it selects."""
-    saved = filters.load_filters(load_table(spark, sf_dir, "saved_filters"))
+    saved = load_table(spark, sf_dir, "saved_filters")
     return filters.filter_row_counts(ledger(spark, sf_dir), saved)
