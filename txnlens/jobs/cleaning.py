@@ -1,11 +1,14 @@
-"""From a raw export to its cleaned rows, its standard lines or its customer table."""
+"""From a raw export to its cleaned rows, its standard lines, workbooks or its customer table."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from txnlens.functions.columns import column_types
+from txnlens.errors import OutputError
+from txnlens.functions.columns import column_types, unused_name
+from txnlens.functions.money import from_cents, sum_cents
 from txnlens.operators import rfm
 from txnlens.operators.cleaning import count_copies
 from txnlens.operators.mapping import (
@@ -15,9 +18,11 @@ from txnlens.operators.mapping import (
     to_standard,
     validate_mapping,
 )
+from txnlens.operators.scale import join_lookup
 from txnlens.plans.recipe import CleaningRun, Recipe
+from txnlens.sinks import workbooks
 from txnlens.sinks.csv import export_csv
-from txnlens.sinks.tables import publish_table
+from txnlens.sinks.tables import Versions, publish_table, write_parquet, write_scratch
 from txnlens.sources import filesystem
 from txnlens.sources.exports import Export
 
@@ -25,33 +30,40 @@ logger = logging.getLogger(__name__)
 
 
 def check_plan(export: Export, recipe: Recipe, mapping: FieldMapping, analysis: str) -> None:
-    """Refuse, before any costly work, an export that would be empty, incomplete or mistyped."""
+    """Refuse, before any costly work, an export that would be incomplete or mistyped."""
     types = recipe.types_after(column_types(export.rows))
     validate_mapping(list(types), mapping)
     shape = export.rows.select(*(F.lit(None).cast(t).alias(name) for name, t in types.items()))
     require_ready(to_standard(shape, mapping), analysis)
-    require_rows(export.rows, export.name)
 
 
-def clean_and_export(export: Export, recipe: Recipe, output_dir: str | None = None) -> CleaningRun:
+def clean_and_export(
+    export: Export, recipe: Recipe, output_dir: str | None = None, allow_empty: bool = False
+) -> CleaningRun:
     """Clean with a log, and write CSV to ``<name>_cleaned`` in ``output_dir`` or by the source.
 
-    Nothing is exported if one of the recipe's checks fails.
+    An earlier export is never overwritten, and nothing is exported if one of the checks fails.
     """
     if not (output_dir or export.path):
         raise ValueError(f"{export.name} wasn't loaded from a path, so it needs an output_dir")
-    run = recipe.run(require_rows(export.rows, export.name))
     target = f"{output_dir or filesystem.parent(export.path)}/{export.name}_cleaned"
+    if filesystem.exists(export.rows.sparkSession, target):
+        raise OutputError(f"{target} already exists; move it away or choose another output folder")
+    run = recipe.run(export.rows if allow_empty else require_rows(export.rows, export.name))
     export_csv(run.rows, target)
     logger.info("exported %d of %d rows to %s", run.log.clean_rows, run.log.raw_rows, target)
     return run
 
 
 def publish_distinct_rows(export: Export, output_dir: str) -> DataFrame:
-    """Publish ``<name>_distinct``: one of each set of identical rows, with their number."""
-    sizes = Observation()
-    counted = count_copies(export.rows).observe(
-        sizes, F.zeroifnull(F.sum("copies")).alias("before"), F.count("*").alias("after")
+    """Publish ``<name>_distinct``: one of each set of identical rows, with their ``copies``.
+
+    If the export has a column of that name, the count gets one with an underscore.
+    """
+    taken = "copies" in map(str.lower, export.rows.columns)
+    copies, sizes = unused_name(export.rows, "copies") if taken else "copies", Observation()
+    counted = count_copies(export.rows, copies).observe(
+        sizes, F.zeroifnull(F.sum(copies)).alias("before"), F.count("*").alias("after")
     )
     distinct = publish_table(counted, f"{output_dir}/{export.name}_distinct")
     logger.info("dropped duplicates: %(before)d -> %(after)d rows", sizes.get)
@@ -63,8 +75,34 @@ def publish_standard_table(
 ) -> CleaningRun:
     """Clean with a log, map, and publish ``<name>_standard`` with the unmapped columns kept."""
     check_plan(export, recipe, mapping, "overview")
-    root = f"{output_dir}/{export.name}_standard"
-    return recipe.run(export.rows, lambda rows: publish_table(to_standard(rows, mapping), root))
+    table = Versions(export.rows.sparkSession, f"{output_dir}/{export.name}_standard")
+    with table.publish() as path:
+        return recipe.run(export.rows, lambda rows: write_parquet(to_standard(rows, mapping), path))
+
+
+def publish_workbooks(
+    lines: DataFrame,
+    columns: Mapping[str, str],
+    group: str,
+    order: str,
+    root: str,
+    max_rows: int = workbooks.MAX_DATA_ROWS,
+) -> DataFrame:
+    """Publish each group's standard lines as ``<group>_cleaned.xlsx``, in parts if they are many.
+
+    ``columns`` maps headings to columns. Returns a row per workbook with its size, sales and bytes.
+    """
+    numbered = workbooks.number_rows(write_scratch(lines), group, order, "_cleaned", max_rows)
+    numbered, sizes = write_scratch(numbered), Observation()
+    totals = numbered.groupBy(group, "part_no", "file_name").agg(
+        F.count("*").alias("row_count"), from_cents(sum_cents("total_price")).alias("total_sales")
+    )
+    counts = (F.count("*").alias("files"), F.zeroifnull(F.sum("row_count")).alias("rows"))
+    with Versions(lines.sparkSession, root).publish() as path:
+        files = write_scratch(workbooks.write_workbooks(numbered, columns, path))
+    listed = join_lookup(files, totals.observe(sizes, *counts), ["file_name"])
+    logger.info("exported %d rows in %d files to %s", sizes.get["rows"], sizes.get["files"], path)
+    return listed.select(*totals.columns, "file_bytes")
 
 
 def publish_customer_table(
@@ -72,5 +110,6 @@ def publish_customer_table(
 ) -> DataFrame:
     """Clean, map, segment and publish ``<name>_customers``. The cleaned lines aren't stored."""
     check_plan(export, recipe, mapping, "rfm")
+    require_rows(export.rows, export.name)
     customers = rfm.segment_customers(to_standard(recipe.apply(export.rows), mapping))
     return publish_table(customers, f"{output_dir}/{export.name}_customers")

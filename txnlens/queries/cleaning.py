@@ -98,7 +98,8 @@ def derive_column(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_cancellation_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger without cancellations and the sales that they undo."""
     rule = CancellationRule(invoice="invoice", price="price")
-    return _filtered(load_table(spark, sf_dir, "ledger_lines"), steps.DropCancellationPairs(rule))
+    recipe = Recipe(steps.DropCancellationPairs(rule))
+    return recipe.run(load_table(spark, sf_dir, "ledger_lines")).rows
 
 
 def value_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
