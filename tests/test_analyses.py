@@ -97,6 +97,9 @@ def test_a_price_on_an_edge_is_in_the_bin_that_the_edge_opens(spark):
     edges = [lower for _, lower, _, _ in histogram([0.07, 913.0])]
     assert [count for *_, count in histogram([*edges, 913.0])] == [1] * 48 + [2]
     assert histogram([3.0, 3.0]) == [(1, 3.0, 3.0, 2)]
+    _, lower_edges, _, counts = zip(*histogram([1e-200, 1.0, 1e200]))
+    assert np.log10(lower_edges) == pytest.approx(np.linspace(-200, 200, 50)[:-1])
+    assert np.flatnonzero(counts).tolist() == [0, 24, 48]
 
 
 def test_captions_state_the_facts(spark):

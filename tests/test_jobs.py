@@ -5,22 +5,23 @@ from datetime import date, datetime
 
 import pytest
 
+from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 from txnlens import cli
-from txnlens.errors import EmptyInputError, MappingError, NotReadyError, QualityError
+from txnlens.errors import EmptyInputError, MappingError, NotReadyError, OutputError, QualityError
 from txnlens.jobs.cleaning import clean_and_export
 from txnlens.jobs.history import CustomerLedger, LineHistory
 from txnlens.jobs.report import filtered_reports, publish_filtered_reports, report_on
 from txnlens.operators.charts import CHARTS
-from txnlens.operators.filters import LineFilter
+from txnlens.operators.filters import LineFilter, filter_table
 from txnlens.operators.mapping import suggest_mapping
 from txnlens.operators.rfm import SCORES
 from txnlens.plans import steps
 from txnlens.plans.recipe import Recipe
 from txnlens.plans.standard import retail_recipe
-from txnlens.queries import retail_sql
+from txnlens.queries import market, retail, retail_sql, shops
 from txnlens.sinks.tables import read_table
-from txnlens.sources.catalog import ledger, table_export
+from txnlens.sources.catalog import SCHEMAS, ledger, table_export
 from txnlens.sources.exports import Export, load_export
 
 ORDERS = """Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country
@@ -53,6 +54,22 @@ def test_the_cleaned_export_goes_beside_an_untouched_source(spark, source, expor
     assert "5 -> 4 rows" in log.text and "4 -> 2 rows" in log.text and "['soon']" in log.text
 
 
+def test_a_second_export_is_refused_before_any_cleaning(export, log):
+    clean_and_export(export, Recipe())
+    with pytest.raises(OutputError, match="orders_cleaned already exists"):
+        clean_and_export(export, Recipe(steps.DropDuplicates()))
+    assert "DropDuplicates" not in log.text
+
+
+def test_only_the_retail_jobs_refuse_a_table_without_rows(spark, tmp_path):
+    empty = odd_tables.write(tmp_path, dict.fromkeys(SCHEMAS, []))
+    assert market.market_clean_export(spark, empty).isEmpty()
+    assert shops.shop_clean_standardize(spark, empty).isEmpty()
+    assert shops.shop_workbook_export(spark, empty).isEmpty()
+    with pytest.raises(EmptyInputError):
+        retail.retail_clean_export(spark, empty)
+
+
 def test_nothing_is_exported_after_a_failed_check(source, export):
     with pytest.raises(QualityError):
         clean_and_export(export, Recipe(steps.ExpectNoRepeats()))
@@ -85,7 +102,8 @@ def test_a_report_is_refused_before_anything_is_written(export, tmp_path):
 
 def test_a_changed_filter_replaces_only_its_own_results(spark, odd, tmp_path, log):
     def months(filters):
-        points = publish_filtered_reports(ledger(spark, odd), filters, str(tmp_path))
+        saved = filter_table(spark, filters)
+        points = publish_filtered_reports(ledger(spark, odd), saved, str(tmp_path))
         return set(rows_of(points.where("chart = 'monthly_trend'"), "filter_id", "item"))
 
     february, march = date(2024, 2, 1), date(2024, 3, 1)
@@ -111,8 +129,8 @@ def test_merging_an_export_again_changes_nothing(spark, odd, tmp_path):
 
 def test_a_later_export_takes_the_historys_types(spark, tmp_path):
     day = datetime(2024, 1, 1)
-    older = "invoice string, user_id long, date string, amount double, region string"
-    newer = "order_no int, customer_id double, order_date date, total int, sku string"
+    older = "invoice string, customer long, date string, total double, country string"
+    newer = "invoice_no int, customer_id double, invoice_date date, total int, code string"
     history = LineHistory(spark, str(tmp_path))
     history.merge(Export("old", frame(spark, older, [(n, 1, "2024", 1.5, "x") for n in "112"])))
     history.merge(Export("new", frame(spark, newer, [(1, 2.0, day.date(), 9, "a")])))
@@ -139,6 +157,37 @@ def test_the_command_line_takes_a_recipe_and_a_mapping(spark, source, tmp_path):
     assert rows_of(customers, "customer_id", "frequency", "monetary") == [("Albrenia", 2, 80.0)]
 
 
+@pytest.mark.parametrize("with_recipe", [False, True])
+def test_the_command_line_takes_aliases_free_form_dates_and_a_filter(
+    spark, source, tmp_path, log, with_recipe
+):
+    later = '5,c,Rug,1,"January 5, 2011",9,9,Albrenia\n6,c,Rug,1,12.24.2010,9,9,Elsewhere\n'
+    source.write_text(ORDERS.replace("/2010", "/10").replace("Customer ID", "Payer") + later)
+    (tmp_path / "aliases.json").write_text('{"CustomerID": ["payer"]}')
+    recipe = [
+        {"tool": "drop_duplicates"},
+        {"tool": "drop_by_text", "column_names": ["Invoice"], "op": "in_list", "argument": "2, C3"},
+        {"tool": "convert_date", "column_names": ["InvoiceDate"], "argument": "free_form"},
+    ]
+    (tmp_path / "recipe.json").write_text(json.dumps(recipe))
+    options = ["--recipe", f"{tmp_path}/recipe.json"] if with_recipe else ["--free-form-dates"]
+    options += ["--aliases", f"{tmp_path}/aliases.json", "--from-month", "2010-12"]
+    assert cli.main(["report", str(source), str(tmp_path), *options, "--country", "Albrenia"]) == 0
+    points = filtered_reports(spark, f"{tmp_path}/orders_cleaned_reports").read()
+    trend = rows_of(points.where("chart = 'monthly_trend'"), "item", "figure")
+    assert sorted(trend) == [("2010-12", 3.0), ("2011-01", 9.0)]
+    assert "filter 1 selects 2 of 4 rows" in log.text
+
+
+def test_free_form_dates_bring_more_orders_into_the_shops_reports(spark, sample):
+    def orders(query):
+        cells = query(spark, sample).where("chart = 'month_heatmap'")
+        return dict(rows_of(cells.groupBy("shop_id").sum("figure")))
+
+    strict, free = orders(shops.shop_full_report), orders(shops.shop_free_form_report)
+    assert free != strict and all(free[shop] >= count for shop, count in strict.items())
+
+
 def test_the_command_line_runs_named_queries_and_reports_errors(spark, sample, tmp_path, log):
     assert cli.main(["query", "weekday_hour_orders", sample, "--output", f"{tmp_path}/grid"]) == 0
     assert spark.read.parquet(f"{tmp_path}/grid").count() == 168

@@ -5,15 +5,17 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnlens.errors import TxnLensError
+from txnlens.errors import FilterError, TxnLensError
 from txnlens.functions.columns import column_types
 from txnlens.jobs import cleaning, history, ingest, report
-from txnlens.operators.mapping import FieldMapping, suggest_mapping
+from txnlens.operators.filters import LineFilter, filter_table
+from txnlens.operators.mapping import NO_ALIASES, FieldMapping, suggest_mapping
 from txnlens.plans.recipe import Recipe
 from txnlens.plans.sessions import Action, follow
 from txnlens.plans.standard import retail_recipe
@@ -40,14 +42,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> tuple[Export, Recipe, FieldMapping]:
-    multiline = not args.single_line
-    export = load_export(spark, args.source, args.schema, args.encoding, multiline).staged()
+    export = load_export(spark, args.source, args.schema, args.encoding, args.multiline).staged()
     chosen = dict(entry.split("=", 1) for entry in args.map)
-    mapping = suggest_mapping(export.rows.columns) | chosen
-    if not args.recipe:
-        return export, retail_recipe(mapping), mapping
-    entries = json.loads(Path(args.recipe).read_text(encoding="utf-8"))
-    actions = [Action(step_no, **entry) for step_no, entry in enumerate(entries, start=1)]
+    mapping = suggest_mapping(export.rows.columns, args.aliases) | chosen
+    if args.recipe is None:
+        return export, retail_recipe(mapping, args.free_form_dates), mapping
+    actions = [Action(step_no, **entry) for step_no, entry in enumerate(args.recipe, start=1)]
     events = follow(actions, column_types(export.rows))
     for event in events:
         if event.obstacle:
@@ -56,9 +56,13 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> tuple[Export, Recipe
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean an export and publish its nine chart datasets."""
+    """Clean an export, narrow it if asked, and publish its nine chart datasets."""
+    wanted = LineFilter(args.from_month, args.to_month, args.country)
+    if not wanted.is_valid:
+        raise FilterError("--from-month is after --to-month")
+    filters = None if wanted == LineFilter() else filter_table(spark, {args.filter_id: wanted})
     export, recipe, mapping = _plan(spark, args)
-    report.report_on(export, args.output, recipe, mapping)
+    report.report_on(export, args.output, recipe, mapping, filters)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +84,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files and workbooks with any headers into one standard table."""
-    ingest.ingest_uploads(folder_as_uploads(spark, args.source), args.output)
+    ingest.ingest_uploads(folder_as_uploads(spark, args.source), args.output, aliases=args.aliases)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,27 +96,52 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _json_file(path: str) -> object:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path} can't be read as JSON: {error}") from error
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnlens")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        subparser.set_defaults(run=run, recipe=None)
+        subparser.set_defaults(run=run, recipe=None, free_form_dates=False)
         return subparser
 
     for run in (_report, _clean, _segment, _merge, _ingest):
         job = command(run)
         job.add_argument("source", help="a file or folder")
         job.add_argument("output", help="the folder to write under")
+        job.add_argument(
+            "--aliases", type=_json_file, default=NO_ALIASES, help="JSON: other names of each field"
+        )
         if run is _ingest:
             continue
         job.add_argument("--map", action="append", default=[], metavar="FIELD=COLUMN")
         job.add_argument("--schema", help="column types as DDL; inferred by default")
         job.add_argument("--encoding", help="of CSV files; detected by default")
-        job.add_argument("--single-line", action="store_true", help="no CSV cell has a line break")
+        job.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV cells hold line breaks; detected by default",
+        )
         if run is not _merge:
-            job.add_argument("--recipe", help="a JSON list of steps; the retail recipe by default")
+            steps = job.add_mutually_exclusive_group()
+            steps.add_argument("--recipe", type=_json_file, help="JSON: the steps to clean with")
+            steps.add_argument("--free-form-dates", action="store_true", help="such as 12/1/10")
+        if run is _report:
+            job.add_argument("--from-month", type=_month, metavar="YYYY-MM")
+            job.add_argument("--to-month", type=_month, metavar="YYYY-MM")
+            job.add_argument("--country")
+            job.add_argument("--filter-id", type=int, default=1, help="which report to replace")
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("tables", help="the folder that holds the Parquet tables")

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from txnlens.fields import STANDARD_COLUMNS
 from txnlens.jobs.cleaning import check_plan
-from txnlens.operators.charts import CHARTS, chart_points
-from txnlens.operators.filters import SavedFilters, under_each_filter, valid_filters
-from txnlens.operators.mapping import FieldMapping, suggest_mapping, to_standard
+from txnlens.operators import filters as filtering
+from txnlens.operators.charts import (
+    CHARTS,
+    DRAWING_COLUMNS,
+    chart_points,
+    summarize,
+    summary_points,
+)
+from txnlens.operators.mapping import FieldMapping, require_rows, suggest_mapping, to_standard
 from txnlens.plans.recipe import Recipe
 from txnlens.plans.standard import retail_recipe
 from txnlens.sinks.keyed import KeyedTable
 from txnlens.sinks.tables import publish_table, write_scratch
 from txnlens.sources.exports import Export, load_export
-from txnlens.sources.settings import literal_frame
 
 logger = logging.getLogger(__name__)
 
@@ -31,11 +36,13 @@ def publish_report(
     output_dir: str,
     recipe: Recipe | None = None,
     mapping: FieldMapping | None = None,
+    filters: DataFrame | None = None,
+    allow_empty: bool = False,
     **load_options,
 ) -> DataFrame:
     """From the raw export at ``source`` to its report; ``load_options`` go to ``load_export``."""
     export = load_export(spark, source, **load_options).staged()
-    return report_on(export, output_dir, recipe, mapping)
+    return report_on(export, output_dir, recipe, mapping, filters, allow_empty)
 
 
 def report_on(
@@ -43,16 +50,25 @@ def report_on(
     output_dir: str,
     recipe: Recipe | None = None,
     mapping: FieldMapping | None = None,
+    filters: DataFrame | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Clean, map and segment an export, and publish its chart datasets as ``<name>_report``.
 
     By default columns are mapped by their names and cleaned with the retail recipe. The datasets
     become visible together, in place of that export's previous report. Returns their points.
+
+    With a table of ``filters``, the whole export is cleaned first, and each filter's selection gets
+    its own datasets under ``<name>_cleaned_reports``.
     """
     mapping = mapping or suggest_mapping(export.rows.columns)
     recipe = recipe or retail_recipe(mapping)
     check_plan(export, recipe, mapping, "overview")
-    run = recipe.run(export.rows, lambda rows: stage_lines(to_standard(rows, mapping)))
+    raw = export.rows if allow_empty else require_rows(export.rows, export.name)
+    run = recipe.run(raw, lambda rows: stage_lines(to_standard(rows, mapping)))
+    if filters is not None:
+        root = f"{output_dir}/{export.name}_cleaned_reports"
+        return publish_filtered_reports(run.rows, filters, root, run.log.clean_rows)
     sizes = Observation()
     counts = (F.expr(f"count_if(chart = '{chart}') AS {chart}") for chart in CHARTS)
     root = f"{output_dir}/{export.name}_report"
@@ -63,19 +79,28 @@ def report_on(
 
 def filtered_reports(spark: SparkSession, root: str) -> KeyedTable:
     """The table that holds each filter's chart datasets."""
-    schema = "item string, label string, figure double, filter_id bigint, chart string"
+    drawing = ", ".join(f"{name} {kind}" for name, kind in DRAWING_COLUMNS.items())
+    schema = f"item string, label string, figure double, {drawing}, filter_id bigint, chart string"
     return KeyedTable(spark, root, ["filter_id"], ["filter_id", "chart"], schema=schema)
 
 
-def publish_filtered_reports(lines: DataFrame, filters: SavedFilters, root: str) -> DataFrame:
+def publish_filtered_reports(
+    lines: DataFrame, filters: DataFrame, root: str, all_rows: int | None = None
+) -> DataFrame:
     """Publish the chart datasets of every valid filter, each in its own folder under ``root``.
 
-    All filters are computed together, so the lines are scanned as often as for a single report.
-    The given filters' earlier results are replaced; those of other filters stay.
+    The lines are scanned once and summed up by month and country; only those sums are repeated for
+    each filter. The given filters' earlier results are replaced, and those of other filters stay.
+    If ``all_rows`` is known, each filter's share of them is logged.
     """
-    spark = lines.sparkSession
-    points = chart_points(under_each_filter(lines, valid_filters(filters)), ["filter_id"])
-    rerun = literal_frame(spark, ({"filter_id": i} for i in filters), "filter_id bigint")
-    reports = filtered_reports(spark, root)
-    reports.amend(add=points, delete=rerun)
+    usable = filtering.usable_filters(filters, lines)
+    in_cells = filtering.narrow_to(lines, usable).select("*", filtering.cell_of(lines.columns))
+    summary = write_scratch(summarize(in_cells, ["cell"]), ["topic"])
+    if all_rows is not None:
+        counts = filtering.selected_line_counts(summary.where("topic = 'prices'"), usable)
+        for filter_id, selected in counts.toLocalIterator():
+            logger.info("filter %d selects %d of %d rows", filter_id, selected, all_rows)
+    points = summary_points(filtering.under_each_filter(summary, usable), ["filter_id"])
+    reports = filtered_reports(lines.sparkSession, root)
+    reports.amend(add=points, delete=filters)
     return reports.read().select(*points.columns)

@@ -1,12 +1,13 @@
 """The nine chart datasets of a report, as one table of points."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlens.functions.money import sum_cents
 from txnlens.operators import prices, products, rfm, sales
 from txnlens.operators.mapping import require_ready
 from txnlens.operators.scale import union_all
@@ -24,12 +25,32 @@ CHARTS = (
     "weekday_hour_heatmap",
     "month_heatmap",
 )
-
-
-def _point(chart: str, item: str, figure: str, label: str = "NULL") -> str:
+PRODUCT_CHARTS = ("top_quantity", "top_revenue", "price_distribution")
+
+# What every point has, and what only some charts need to be drawn, with its type.
+POINT_COLUMNS = ("chart", "item", "label", "figure")
+DRAWING_COLUMNS = {
+    "position_no": "int",
+    "recency": "int",
+    "frequency": "bigint",
+    "lower_edge": "double",
+    "upper_edge": "double",
+    "intensity": "double",
+}
+
+# The columns by which lines are totalled for each group of charts.
+TOPICS = {
+    "orders": ("invoice_no", "invoice_date", "customer_id"),
+    "products": ("stock_code", "description"),
+    "prices": ("unit_price",),
+}
+
+
+def _point(chart: str, item: str, figure: str, label: str = "NULL", **drawing: str) -> str:
     """SQL for one point, from SQL for its parts."""
+    extras = (f"{kind}({drawing.get(n, 'NULL')}) AS {n}" for n, kind in DRAWING_COLUMNS.items())
     return f"""struct({chart} AS chart, string({item}) AS item, string({label}) AS label,
-                      double({figure}) AS figure)"""
+                      double({figure}) AS figure, {", ".join(extras)})"""
 
 
 def _points(df: DataFrame, by: Sequence[str], *points: str) -> DataFrame:
@@ -37,12 +58,19 @@ def _points(df: DataFrame, by: Sequence[str], *points: str) -> DataFrame:
 
 
 def _customer_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    def place(figure: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(figure), "segment"))
+
     customers = rfm.segment_customers(lines, by)
-    pie = _point("'label_pie'", "segment", "customer_count", "label")
-    spend = _point("'label_avg_spend'", "segment", "avg_monetary", "label")
-    bubble = _point("'rfm_scatter'", "customer_id", "bubble_size", "label")
+    segments = rfm.segment_sizes(customers, by).withColumns(
+        {"by_size": place("customer_count"), "by_spend": place("avg_monetary")}
+    )
+    pie = _point("'label_pie'", "segment", "customer_count", "label", position_no="by_size")
+    spend = _point("'label_avg_spend'", "segment", "avg_monetary", "label", position_no="by_spend")
+    axes = {"recency": "recency", "frequency": "frequency"}
+    bubble = _point("'rfm_scatter'", "customer_id", "bubble_size", "label", **axes)
     return [
-        _points(rfm.segment_sizes(customers, by), by, pie, spend),
+        _points(segments, by, pie, spend),
         _points(customers.withColumn("bubble_size", rfm.bubble_size()), by, bubble),
     ]
 
@@ -50,7 +78,8 @@ def _customer_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
 def _sales_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     trend = _point("'monthly_trend'", "sales_month", "total_sales")
     week = _point("'weekday_hour_heatmap'", "weekday_no || '-' || hour_no", "order_count")
-    year = _point("'month_heatmap'", "printf('%04d-%02d', year_no, month_no)", "order_count")
+    month = "printf('%04d-%02d', year_no, month_no)"
+    year = _point("'month_heatmap'", month, "order_count", intensity="intensity")
     return [
         _points(sales.monthly_sales(lines, by), by, trend),
         _points(sales.weekday_hour_orders(lines, by), by, week),
@@ -64,22 +93,62 @@ def _order_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     return _customer_charts(orders, by) + _sales_charts(orders, by)
 
 
-def _product_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    seller = _point("'top_' || ranking", "product", "figure", "label")
-    return [_points(products.labelled_best_sellers(lines, by=by), by, seller)]
+def _product_charts(lines: DataFrame, by: Sequence[str], copies: str | None) -> list[DataFrame]:
+    seller = _point("'top_' || ranking", "product", "figure", "label", position_no="rank_no")
+    return [_points(products.labelled_best_sellers(lines, by=by, copies=copies), by, seller)]
+
+
+def _price_charts(lines: DataFrame, by: Sequence[str], copies: str | None) -> list[DataFrame]:
+    edges = {"lower_edge": "lower_edge", "upper_edge": "upper_edge"}
+    bar = _point("'price_distribution'", "bin_no", "line_count", **edges)
+    return [_points(prices.price_histogram(lines, by, copies=copies), by, bar)]
 
 
-def _price_charts(lines: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    bar = _point("'price_distribution'", "bin_no", "line_count")
-    return [_points(prices.price_histogram(lines, by), by, bar)]
+def _all_points(source: DataFrame, *topics: Callable[[], list[DataFrame]]) -> DataFrame:
+    return union_all(list(chain.from_iterable(run_concurrently(source.sparkSession, topics))))
 
 
 def chart_points(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per point of every chart: ``chart``, ``item``, ``label`` and ``figure``.
+    """One row per point of every chart, in the ``POINT_COLUMNS`` and ``DRAWING_COLUMNS``.
+
+    Slices and bars have their ``position_no`` by falling figure, bubbles their two axes, price bins
+    their edges, and months their ``intensity`` within the year. Orders, products and prices each
+    scan a few columns, so ``lines`` should be a stored table.
+    """
+    return _all_points(
+        require_ready(lines, "overview"),
+        partial(_order_charts, lines, by),
+        partial(_product_charts, lines, by, None),
+        partial(_price_charts, lines, by, None),
+    )
+
+
+def summarize(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All that the charts need of the lines, from one scan: totals by order, product and price.
 
-    Orders, products and prices each scan a few columns, so ``lines`` should be a stored table.
+    Each row has its ``topic`` and stands for ``line_count`` lines. The summaries of several groups
+    together are a summary of all their lines.
     """
-    require_ready(lines, "overview")
-    topics = (_order_charts, _product_charts, _price_charts)
-    datasets = run_concurrently(lines.sparkSession, [partial(t, lines, by) for t in topics])
-    return union_all(list(chain.from_iterable(datasets)))
+    require_ready(require_ready(lines, "sales"), "product")
+    topics = {topic: [key for key in TOPICS[topic] if key in lines.columns] for topic in TOPICS}
+    sets = [[*by, *keys] for keys in topics.values()]
+    grouped = lines.groupingSets(sets, *by, *chain(*topics.values()))
+    topic = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, name) for name, keys in topics.items()))
+    return grouped.agg(
+        topic.alias("topic"),
+        F.count("*").alias("line_count"),
+        products.summed_quantity(lines).alias("quantity"),
+        (sum_cents("total_price") / 100).alias("total_price"),
+    )
+
+
+def summary_points(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``chart_points`` from the stored rows of ``summarize``, grouped in any way."""
+    orders = summary.where("topic = 'orders'")
+    return _all_points(
+        summary,
+        partial(_customer_charts, orders, by),
+        partial(_sales_charts, orders, by),
+        partial(_product_charts, summary.where("topic = 'products'"), by, "line_count"),
+        partial(_price_charts, summary.where("topic = 'prices'"), by, "line_count"),
+    )

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlens.operators import prices, products, rfm, sales
+from txnlens.operators import charts, prices, products, rfm, sales
 from txnlens.operators.mapping import require_ready
 from txnlens.operators.scale import top_n, union_all
+from txnlens.sinks.tables import write_scratch
 
 TOP_SEGMENTS = 4
 TOP_PRODUCTS = 3
@@ -64,9 +65,10 @@ def chart_insights(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         text = F.format_string(template, *map(F.expr, values))
         return df.select(*by, F.expr(chart).alias("chart"), text.alias("insight"))
 
-    require_ready(require_ready(lines, "sales"), "product")
+    summary = write_scratch(charts.summarize(lines, by), ["topic"])
+    orders, sold, priced = (summary.where(F.col("topic") == topic) for topic in charts.TOPICS)
     trend = caption(
-        sales.trend_facts(sales.monthly_sales(lines, by), by).where("month_count > 0"),
+        sales.trend_facts(sales.monthly_sales(orders, by), by).where("month_count > 0"),
         "'monthly_trend'",
         "Over %d months from %s to %s, sales were highest in %s (%s) and lowest in %s (%s). "
         "From the first month to the last they are %s.",
@@ -74,28 +76,29 @@ def chart_insights(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "low_month", "format_number(low_sales, 0)", "trend",
     )
     week = caption(
-        sales.time_slot_facts(sales.slot_orders(lines, by), by).where("active_slots > 0"),
+        sales.time_slot_facts(sales.slot_orders(orders, by), by).where("active_slots > 0"),
         "'weekday_hour_heatmap'",
         "Orders peak on %s at %d:00 (%d orders); %d of the week's 168 hours saw orders.%s",
         f"array{WEEKDAYS}[peak_weekday]", "peak_hour", "peak_orders", "active_slots",
         "if(lacks_hours, ' The data seem to carry no time of day.', '')",
     )
     seasons = caption(
-        sales.season_facts(sales.year_month_orders(lines, by), by).where("year_count > 0"),
+        sales.season_facts(sales.year_month_orders(orders, by), by).where("year_count > 0"),
         "'month_heatmap'",
         "From %d to %d, orders were highest in %s (%d) and lowest in %s (%d).",
         "first_year", "last_year", "monthname(make_date(2000, high_month, 1))", "high_orders",
         "monthname(make_date(2000, low_month, 1))", "low_orders",
     )
+    lists = products.labelled_best_sellers(sold, by=by, copies="line_count")
     champions = caption(
-        products.top_list_facts(products.labelled_best_sellers(lines, by=by), by),
+        products.top_list_facts(lists, by),
         "'top_' || ranking",
         "%s leads by %s with %s; the %d listed products total %s.",
         "champion", "ranking", "format_number(champion_figure, 0)",
         "list_length", "format_number(list_total, 0)",
     )
     price_range = caption(
-        prices.price_quartiles(lines, by).where("line_count > 0"),
+        prices.price_quartiles(priced, by, copies="line_count").where("line_count > 0"),
         "'price_distribution'",
         "The median unit price is %s; half of all lines lie between %s and %s.",
         *(f"format_number({name}_price, 2)" for name in ("median", "q1", "q3")),

@@ -1,4 +1,7 @@
-"""The distribution of unit prices: one price per line, finite and above zero."""
+"""The distribution of unit prices: one price per line, finite and above zero.
+
+``copies`` names a column that says for how many lines each row stands.
+"""
 
 from collections.abc import Sequence
 
@@ -17,18 +20,21 @@ def positive_prices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return prices.where((price > 0) & (price < float("inf")))
 
 
-def _price_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _price_counts(lines: DataFrame, by: Sequence[str], copies: str | None) -> DataFrame:
     """Lines per distinct price: far fewer rows than lines, and all that the analyses need."""
-    return positive_prices(lines, by).groupBy(*by, "price").count()
+    prices = positive_prices(lines, [*by, copies] if copies else by).groupBy(*by, "price")
+    return prices.agg(F.sum(copies or F.lit(1)).alias("count"))
 
 
-def price_quartiles(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def price_quartiles(
+    lines: DataFrame, by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """The exact quartiles of each group, interpolated between neighbouring prices.
 
     Spark's ``percentile`` holds every distinct value in one task. Here each distinct price learns
     the span of ranks that it occupies, and only those at a wanted rank are passed on.
     """
-    counts = materialize_with_totals(_price_counts(lines, by), by, {"_all": F.sum("count")})
+    counts = materialize_with_totals(_price_counts(lines, by, copies), by, {"_all": F.sum("count")})
     ranked = running_total(counts, "price", F.col("count"), "_through", by)
 
     def price_at(rank: Column) -> Column:
@@ -47,15 +53,18 @@ def price_quartiles(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def price_histogram(
-    lines: DataFrame, by: Sequence[str] = (), bins: int = HISTOGRAM_BINS
+    lines: DataFrame, by: Sequence[str] = (), bins: int = HISTOGRAM_BINS, copies: str | None = None
 ) -> DataFrame:
     """Lines in logarithmic bins from the lowest price to the highest; one bin if they are equal."""
 
     def edge(k: str) -> str:
-        return f"if({k} >= {bins}, hi, lo * pow(hi / lo, ({k}) / {bins}))"
+        t = f"({k}) / {bins}"
+        return f"""CASE WHEN {k} >= {bins} THEN hi
+                        WHEN hi / lo < double('inf') THEN lo * pow(hi / lo, {t})
+                        ELSE pow(lo, 1 - {t}) * pow(hi, {t}) END"""
 
     bounded = materialize_with_totals(
-        _price_counts(lines, by), by, {"lo": F.min("price"), "hi": F.max("price")}
+        _price_counts(lines, by, copies), by, {"lo": F.min("price"), "hi": F.max("price")}
     )
     # Logarithms only find the nearest edge. Comparing with that edge settles the side, so that
     # the counts agree with the published edges to the last bit.

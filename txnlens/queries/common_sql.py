@@ -264,19 +264,43 @@ SELECT bins.g, bin_no, lower_edge, upper_edge,
 FROM bins JOIN priced USING (g) GROUP BY ALL"""
 
 
-def chart_points(lines: str, groups: str = "SELECT 0 AS g") -> str:
+def drawable_points(lines: str, groups: str = "SELECT 0 AS g") -> str:
+    def segments(chart: str, figure: str) -> str:
+        return f"""
+    SELECT g, '{chart}' AS chart, segment AS item, label, {figure} AS figure,
+           row_number() OVER (PARTITION BY g ORDER BY round({figure}, 8) DESC, segment) AS place
+    FROM customers GROUP BY g, segment, label"""
+
     return f"""
 WITH charted AS MATERIALIZED ({lines}), customers AS ({segmented("FROM charted")})
-SELECT g, 'label_pie' AS chart, segment AS item, label, count(*)::DOUBLE AS figure
-FROM customers GROUP BY ALL
-UNION ALL SELECT g, 'label_avg_spend', segment, label, avg(monetary) FROM customers GROUP BY ALL
-UNION ALL SELECT g, 'rfm_scatter', customer_id::VARCHAR, label, bubble_size FROM customers
-UNION ALL SELECT g, 'monthly_trend', sales_month, NULL, total_sales
-          FROM ({by_month("FROM charted")})
-UNION ALL SELECT g, 'top_' || ranking, stock_code, label, figure FROM ({top_ten("FROM charted")})
-UNION ALL SELECT g, 'price_distribution', bin_no::VARCHAR, NULL, line_count
-          FROM ({price_bins("FROM charted")})
-UNION ALL SELECT g, 'weekday_hour_heatmap', weekday_no || '-' || hour_no, NULL, order_count
-          FROM ({week_grid("FROM charted", groups)})
-UNION ALL SELECT g, 'month_heatmap', printf('%04d-%02d', year_no, month_no), NULL, order_count
-          FROM ({year_grid("FROM charted")})"""
+SELECT g, chart, item, label, figure::DOUBLE AS figure, place::INT AS position_no, recency,
+       frequency, lower_edge, upper_edge, intensity
+FROM (
+    {segments("label_pie", "count(*)")}
+    UNION ALL BY NAME {segments("label_avg_spend", "avg(monetary)")}
+    UNION ALL BY NAME
+    SELECT g, 'rfm_scatter' AS chart, customer_id::VARCHAR AS item, label, bubble_size AS figure,
+           recency, frequency
+    FROM customers
+    UNION ALL BY NAME
+    SELECT g, 'monthly_trend' AS chart, sales_month AS item, total_sales AS figure
+    FROM ({by_month("FROM charted")})
+    UNION ALL BY NAME
+    SELECT g, 'top_' || ranking AS chart, stock_code AS item, label, figure, rank_no AS place
+    FROM ({top_ten("FROM charted")})
+    UNION ALL BY NAME
+    SELECT g, 'price_distribution' AS chart, bin_no::VARCHAR AS item, line_count AS figure,
+           lower_edge, upper_edge
+    FROM ({price_bins("FROM charted")})
+    UNION ALL BY NAME
+    SELECT g, 'weekday_hour_heatmap' AS chart, weekday_no || '-' || hour_no AS item,
+           order_count AS figure
+    FROM ({week_grid("FROM charted", groups)})
+    UNION ALL BY NAME
+    SELECT g, 'month_heatmap' AS chart, printf('%04d-%02d', year_no, month_no) AS item,
+           order_count AS figure, intensity
+    FROM ({year_grid("FROM charted")}))"""
+
+
+def chart_points(lines: str, groups: str = "SELECT 0 AS g") -> str:
+    return f"SELECT g, chart, item, label, figure FROM ({drawable_points(lines, groups)})"

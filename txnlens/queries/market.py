@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnlens.jobs.cleaning import clean_and_export
 from txnlens.jobs.report import publish_report
+from txnlens.operators.charts import POINT_COLUMNS
 from txnlens.operators.quality import quality_checks
 from txnlens.plans.standard import MARKET_MAPPING, MARKET_RECIPE
 from txnlens.plans.steps import Check
@@ -17,7 +18,8 @@ def market_clean_export(
 ) -> DataFrame:
     """Remove repeats and gifts, convert the time, add the total, verify, and write CSV."""
     export = table_export(spark, sf_dir, "market_orders")
-    return clean_and_export(export, MARKET_RECIPE, output_dir or scratch_path(spark, "export")).rows
+    output_dir = output_dir or scratch_path(spark, "export")
+    return clean_and_export(export, MARKET_RECIPE, output_dir, allow_empty=True).rows
 
 
 def market_full_report(
@@ -30,8 +32,9 @@ def market_full_report(
         output_dir or scratch_path(spark, "report"),
         MARKET_RECIPE,
         MARKET_MAPPING,
+        allow_empty=True,
         schema=SCHEMAS["market_orders"],
-    )
+    ).select(*POINT_COLUMNS)
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

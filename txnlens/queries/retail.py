@@ -7,25 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlens.jobs import cleaning, report
 from txnlens.jobs.history import CustomerLedger, LineHistory
 from txnlens.operators import facts, quality, rfm, segments
-from txnlens.operators.filters import load_filters
-from txnlens.operators.mapping import suggest_mapping, to_standard
-from txnlens.plans.recipe import Recipe
+from txnlens.operators.charts import POINT_COLUMNS
+from txnlens.operators.mapping import to_standard
 from txnlens.plans.standard import retail_recipe, retail_rejects
 from txnlens.plans.steps import ConvertDate
 from txnlens.session import run_concurrently
 from txnlens.sinks.tables import publish_table
-from txnlens.sources.catalog import SCHEMAS, ledger, load_table, table_export, table_path
+from txnlens.sources.catalog import (
+    INVOICE_MAPPING,
+    LEDGER_MAPPING,
+    SCHEMAS,
+    ledger,
+    load_table,
+    table_export,
+    table_path,
+)
 from txnlens.workspace import scratch_path
 
 OLDER, NEWER = "ledger_lines", "invoice_lines"
 
+_MAPPINGS = {OLDER: LEDGER_MAPPING, NEWER: INVOICE_MAPPING}
+# The older export's dates are timestamps already.
+_RECIPES = {
+    OLDER: retail_recipe(LEDGER_MAPPING).without(ConvertDate),
+    NEWER: retail_recipe(INVOICE_MAPPING),
+}
 
-def _recipe(raw: DataFrame) -> Recipe:
-    return retail_recipe(suggest_mapping(raw.columns))
 
-
-def _clean_lines(raw: DataFrame) -> DataFrame:
-    return to_standard(_recipe(raw).apply(raw))
+def _clean_lines(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return to_standard(_RECIPES[name].apply(load_table(spark, sf_dir, name)), _MAPPINGS[name])
 
 
 def retail_full_report(
@@ -33,7 +43,8 @@ def retail_full_report(
 ) -> DataFrame:
     """Clean, map and segment the newer export, and publish its nine chart datasets."""
     source, output_dir = table_path(sf_dir, NEWER), output_dir or scratch_path(spark, "report")
-    return report.publish_report(spark, source, output_dir, schema=SCHEMAS[NEWER])
+    points = report.publish_report(spark, source, output_dir, schema=SCHEMAS[NEWER])
+    return points.select(*POINT_COLUMNS)
 
 
 def retail_clean_export(
@@ -42,7 +53,7 @@ def retail_clean_export(
     """Clean the newer export with the retail recipe, and write it as CSV."""
     export = table_export(spark, sf_dir, NEWER)
     output_dir = output_dir or scratch_path(spark, "export")
-    return cleaning.clean_and_export(export, _recipe(export.rows), output_dir).rows
+    return cleaning.clean_and_export(export, _RECIPES[NEWER], output_dir).rows
 
 
 def retail_customer_segments(
@@ -50,9 +61,8 @@ def retail_customer_segments(
 ) -> DataFrame:
     """Clean the newer export and publish its customers with their figures and segments."""
     export = table_export(spark, sf_dir, NEWER)
-    mapping = suggest_mapping(export.rows.columns)
     customers = cleaning.publish_customer_table(
-        export, retail_recipe(mapping), mapping, output_dir or scratch_path(spark, "customers")
+        export, _RECIPES[NEWER], INVOICE_MAPPING, output_dir or scratch_path(spark, "customers")
     )
     return customers.drop(*rfm.SCORES)
 
@@ -63,27 +73,27 @@ def retail_dropped_rows(
     """Publish every row that the retail recipe removes from the newer export, with the reason."""
     raw = load_table(spark, sf_dir, NEWER)
     root = f"{output_dir or scratch_path(spark, 'dropped')}/{NEWER}_dropped"
-    return publish_table(retail_rejects(raw, suggest_mapping(raw.columns)), root)
+    return publish_table(retail_rejects(raw, INVOICE_MAPPING), root)
 
 
 def retail_cleaning_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the newer export before and after each step of the retail recipe."""
     raw = load_table(spark, sf_dir, NEWER)
-    return _recipe(raw).count(raw).log.to_frame(spark)
+    return _RECIPES[NEWER].count(raw).log.to_frame(spark)
 
 
 def dashboard_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What cleaning leaves of the newer export: rows, columns, customers and sales."""
     raw = load_table(spark, sf_dir, NEWER)
     # Converting the dates would change none of these figures.
-    clean = _recipe(raw).without(ConvertDate).apply(raw)
-    return quality.dashboard_kpis(raw, to_standard(clean), len(clean.columns))
+    clean = _RECIPES[NEWER].without(ConvertDate).apply(raw)
+    return quality.dashboard_kpis(raw, to_standard(clean, INVOICE_MAPPING), len(clean.columns))
 
 
 def overview_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact sheet of the cleaned newer export, from which a summary can be written."""
     raw = load_table(spark, sf_dir, NEWER)
-    lines = report.stage_lines(_clean_lines(raw))
+    lines = report.stage_lines(_clean_lines(spark, sf_dir, NEWER))
     return facts.source_facts(raw, lines).unionByName(facts.fact_sheet(lines))
 
 
@@ -96,9 +106,26 @@ def filtered_full_report(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the ledger's nine chart datasets under each saved filter."""
-    saved = load_filters(load_table(spark, sf_dir, "saved_filters"))
+    saved = load_table(spark, sf_dir, "saved_filters")
     root = f"{output_dir or scratch_path(spark, 'report')}/{OLDER}_filtered_reports"
-    return report.publish_filtered_reports(ledger(spark, sf_dir), saved, root)
+    points = report.publish_filtered_reports(ledger(spark, sf_dir), saved, root)
+    return points.select("filter_id", *POINT_COLUMNS)
+
+
+def clean_filtered_charts(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the ledger, then publish under each saved filter all that its charts are drawn from."""
+    return report.publish_report(
+        spark,
+        table_path(sf_dir, OLDER),
+        output_dir or scratch_path(spark, "report"),
+        _RECIPES[OLDER],
+        LEDGER_MAPPING,
+        filters=load_table(spark, sf_dir, "saved_filters"),
+        allow_empty=True,
+        schema=SCHEMAS[OLDER],
+    )
 
 
 def retail_history_merge(
@@ -107,7 +134,7 @@ def retail_history_merge(
     """One history of both exports, in which the newer replaces the invoices that it repeats."""
     history = LineHistory(spark, f"{output_dir or scratch_path(spark, 'history')}/line_history")
     for name in (OLDER, NEWER):
-        history.merge(table_export(spark, sf_dir, name))
+        history.merge(table_export(spark, sf_dir, name), _MAPPINGS[name])
     return history.lines()
 
 
@@ -118,7 +145,7 @@ def rfm_incremental_refresh(
     output_dir = output_dir or scratch_path(spark, "refresh")
     totals = CustomerLedger(spark, f"{output_dir}/customer_ledger")
     for name in (OLDER, NEWER):
-        totals.merge(table_export(spark, sf_dir, name))
+        totals.merge(table_export(spark, sf_dir, name), _MAPPINGS[name])
     return totals.rescore().drop(*rfm.SCORES, "label")
 
 
@@ -126,7 +153,7 @@ def rfm_segment_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers moved between segments from the older export to the newer."""
 
     def customers(name: str) -> DataFrame:
-        return rfm.segment_customers(_clean_lines(load_table(spark, sf_dir, name)))
+        return rfm.segment_customers(_clean_lines(spark, sf_dir, name))
 
     analyses = [partial(customers, name) for name in (OLDER, NEWER)]
     return segments.segment_moves(*run_concurrently(spark, analyses))

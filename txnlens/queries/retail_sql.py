@@ -10,6 +10,7 @@ from txnlens.queries.common_sql import (
     by_month,
     chart_points,
     dates_converted,
+    drawable_points,
     money,
     segmented,
     standard,
@@ -103,13 +104,19 @@ UNION ALL
 SELECT 'top_' || ranking, rank_no, label, figure FROM ({top_ten("FROM clean")})
 WHERE rank_no <= 3"""
 
-_LINES_UNDER_EACH_FILTER = f"""
+
+def _points_under_each_filter(lines: str) -> str:
+    selected = f"""
 SELECT l.* REPLACE (filter_id AS g)
-FROM saved_filters f JOIN ({LEDGER}) l ON {FILTER_SELECTS_LINE}"""
+FROM saved_filters f JOIN ({lines}) l ON {FILTER_SELECTS_LINE}"""
+    points = drawable_points(selected, "SELECT DISTINCT g FROM charted")
+    return f"SELECT * RENAME (g AS filter_id) FROM ({points})"
+
 
 FILTERED_FULL_REPORT = f"""
-SELECT * RENAME (g AS filter_id)
-FROM ({chart_points(_LINES_UNDER_EACH_FILTER, "SELECT DISTINCT g FROM charted")})"""
+SELECT filter_id, chart, item, label, figure FROM ({_points_under_each_filter(LEDGER)})"""
+
+CLEAN_FILTERED_CHARTS = _points_under_each_filter(standard(_kept(LEDGER_RENAMED)))
 
 
 def _invoiced(rows: str) -> str:

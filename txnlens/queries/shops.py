@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.fields import FIELD_COLUMNS
-from txnlens.jobs.cleaning import publish_standard_table
+from txnlens.jobs.cleaning import publish_standard_table, publish_workbooks
 from txnlens.jobs.report import stage_lines
 from txnlens.operators import charts, facts, narratives, products, rfm, sales
 from txnlens.operators.mapping import to_standard
-from txnlens.plans.standard import SHOP_MAPPING, SHOP_RECIPE
+from txnlens.plans.recipe import Recipe
+from txnlens.plans.standard import SHOP_MAPPING, SHOP_RECIPE, shop_recipe
 from txnlens.sinks.tables import publish_table
 from txnlens.sources.catalog import load_table, table_export
 from txnlens.workspace import materialize, scratch_path
@@ -15,8 +16,14 @@ from txnlens.workspace import materialize, scratch_path
 _BY_SHOP = ("shop_id",)
 
 
-def _shop_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return to_standard(SHOP_RECIPE.apply(load_table(spark, sf_dir, "shop_orders")), SHOP_MAPPING)
+def _shop_lines(spark: SparkSession, sf_dir: str, recipe: Recipe = SHOP_RECIPE) -> DataFrame:
+    return to_standard(recipe.apply(load_table(spark, sf_dir, "shop_orders")), SHOP_MAPPING)
+
+
+def _publish_reports(lines: DataFrame, output_dir: str | None) -> DataFrame:
+    points = charts.chart_points(stage_lines(lines, *_BY_SHOP), _BY_SHOP)
+    root = f"{output_dir or scratch_path(lines.sparkSession, 'report')}/shop_orders_report"
+    return publish_table(points, root, ["chart"]).select(*_BY_SHOP, *charts.POINT_COLUMNS)
 
 
 def shop_clean_standardize(
@@ -29,6 +36,16 @@ def shop_clean_standardize(
     return lines.select("row_id", "shop_id", *(FIELD_COLUMNS[field] for field in SHOP_MAPPING))
 
 
+def shop_workbook_export(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand each shop its cleaned lines as a workbook; one row per file, with its bytes."""
+    columns = {field: FIELD_COLUMNS[field] for field in SHOP_MAPPING}
+    lines = _shop_lines(spark, sf_dir).select("row_id", "shop_id", *columns.values())
+    root = f"{output_dir or scratch_path(spark, 'export')}/shop_orders_workbooks"
+    return publish_workbooks(lines, columns, "shop_id", "row_id", root)
+
+
 def shop_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each shop's customers, segmented against that shop's own means."""
     return rfm.segment_customers(_shop_lines(spark, sf_dir), _BY_SHOP).drop(*rfm.SCORES)
@@ -58,9 +75,15 @@ def shop_product_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shop_full_report(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the nine chart datasets of every shop."""
-    lines = stage_lines(_shop_lines(spark, sf_dir), *_BY_SHOP)
-    root = f"{output_dir or scratch_path(spark, 'report')}/shop_orders_report"
-    return publish_table(charts.chart_points(lines, _BY_SHOP), root, ["chart"])
+    return _publish_reports(_shop_lines(spark, sf_dir), output_dir)
+
+
+def shop_free_form_report(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The same reports, also counting the orders whose dates are only readable in free form."""
+    recipe = shop_recipe(free_form_dates=True)
+    return _publish_reports(_shop_lines(spark, sf_dir, recipe), output_dir)
 
 
 def report_narratives(
