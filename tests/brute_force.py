@@ -259,6 +259,32 @@ def standing_uploads(data_dir: str) -> list[tuple]:
     return [(*key, *summary) for key, summary in latest.items()]
 
 
+def cleaned_upload_lines(data_dir: str) -> tuple[list[tuple], list[int]]:
+    """The shop and standard fields of each line to chart, and the shops without product charts."""
+    current = {file_id for _, _, file_id, *_ in standing_uploads(data_dir)}
+    by_shop, lines, lacking = {}, [], []
+    for upload in uploads(data_dir):
+        if upload.file_id in current:
+            by_shop.setdefault(upload.shop_id, []).append(upload)
+    for shop, files in by_shop.items():
+        mapped = {name for upload in files for name in upload.mapped}
+        product = "StockCode" if "StockCode" in mapped else "Description"
+        distinct = {row for upload in files for row in upload.standard_rows()}
+        rows = [dict(zip(FIELDS, row)) for row in distinct if None not in (*row[:3], row[8])]
+        refunds = [row for row in rows if row["InvoiceNo"].startswith("R")]
+        sale_of = operator.itemgetter("CustomerID", product, "UnitPrice", "Quantity")
+        undone = {(*key[:3], -key[3]) for key in map(sale_of, refunds) if None not in key}
+        complete = {"Quantity", "UnitPrice", product} <= mapped
+        lacking += [] if complete else [shop]
+        for row in rows:
+            positive = all(row[n] is None or row[n] > 0 for n in ("Quantity", "UnitPrice"))
+            if positive and row not in refunds and sale_of(row) not in undone:
+                row |= {product: None, "StockCode": row[product]}
+                row |= {} if complete else {"StockCode": None, "UnitPrice": None}
+                lines.append((shop, *row.values()))
+    return lines, lacking
+
+
 def _use_tool(rows: list[dict], kinds: dict[str, type], action: dict) -> tuple | None:
     """The rows and column kinds after a cleaning step, or None if it is skipped."""
     tool, names, op, argument = (action[k] for k in ("tool", "column_names", "op", "argument"))

@@ -102,7 +102,9 @@ def _shop_orders(rng: random.Random) -> list[tuple]:
     return [(row_id, *row) for row_id, row in zip(rng.sample(range(5000), len(rows)), rows)]
 
 
-def workbook(rows: str, strings: str = "", first_sheet: str = "sheet2.xml") -> bytes:
+def workbook(
+    rows: str, strings: str = "", first_sheet: str = "sheet2.xml", settings: str = ""
+) -> bytes:
     """A workbook whose first sheet has the given row XML. Style 1 is a date, style 2 isn't."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -118,7 +120,8 @@ def workbook(rows: str, strings: str = "", first_sheet: str = "sheet2.xml") -> b
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet name="Orders" r:id="rId1"/>'
+            f'<workbook {main} xmlns:r="{kinds}">{settings}'
+            '<sheets><sheet name="Orders" r:id="rId1"/>'
             '<sheet name="Notes" r:id="rId0"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": links(
@@ -195,9 +198,20 @@ def _uploads() -> list[tuple]:
         ("surrogate.csv", b"a\n\xed\xa0\x80"),
         ("astral.csv", "a\n😀\0"),
     ]
+    # A shop with amounts only, one with product names only, and one with nothing but a refund.
+    named = f"{header},Description\n"
+    other_shops = [
+        (2, "a.csv", "Customer ID,Invoice,Date,Total,Description\nc,1,2024,5,M\nc,R1,2024,-5,M"),
+        (3, "a.csv", f"{named}c,0,2023,9,9,Outdated"),
+        (3, "a.csv", f"{named}c,1,2024,2,3, Mug\nc,2,2024,1,4,Lamp\nc,3,2024,1,5,Rug"),
+        (3, "b.csv", f"{named}c,1,2024,2,3, Mug\nc,R2,2024,-1,4,Lamp\nc,5,never,1,1,\nd,4,2024,0,1,"),
+        (3, "b.csv", "refused\n1"),
+        (4, "a.csv", f"{named}c,R3,2024,-1,5,Rug"),
+    ]
+    uploaded = datetime(2025, 7, 1)
     return [
-        (file_id, 1, name, datetime(2025, 7, 1), body.encode() if isinstance(body, str) else body)
-        for file_id, (name, body) in enumerate(files)
+        (file_id, shop, name, uploaded, body.encode() if isinstance(body, str) else body)
+        for file_id, (shop, name, body) in enumerate([(1, *file) for file in files] + other_shops)
     ]
 
 

@@ -2,16 +2,19 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
 from tests.odd_tables import sheet_row, workbook
-from tests.support import assert_same_rows, frame, rows_of
-from txnlens.fields import ANALYSIS_NEEDS, DEFAULT_ALIASES, FIELDS, NUMERIC_FIELDS, TYPED_FIELDS
-from txnlens.jobs.ingest import LARGE_FILE_ROWS, examine, ingest_uploads
+from tests.support import arrow_table, assert_same_rows, frame, rows_of
+from txnlens.fields import ANALYSIS_NEEDS, FIELDS, NUMERIC_FIELDS, TYPED_FIELDS
+from txnlens.jobs.ingest import examine, ingest_uploads
 from txnlens.operators.upload_mapping import standardize
 from txnlens.queries import uploads as queries
+from txnlens.queries.common_sql import drawable_points
+from txnlens.sinks.tables import Versions, read_table
 from txnlens.sources.delimited import UnreadableFile, decode, split_records
 from txnlens.sources.uploads import folder_as_uploads
 from txnlens.sources.workbook import read_first_sheet
@@ -45,7 +48,7 @@ def test_encodings(spark, data_dir, files):
 @pytest.mark.parametrize(
     ("query", "file_format"), [(queries.csv_scan, "CSV"), (queries.workbook_scan, "XLSX")]
 )
-def test_cells(spark, data_dir, files, query, file_format):
+def test_cells(spark, data_dir, files, query, file_format, tmp_path, log):
     expected = [
         (f.file_id, row_no, column_no, name, cell)
         for f in files
@@ -53,7 +56,11 @@ def test_cells(spark, data_dir, files, query, file_format):
         for row_no, row in enumerate(f.rows, 1)
         for column_no, (name, cell) in enumerate(zip(f.header, row), 1)
     ]
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+    assert_same_rows(rows_of(query(spark, data_dir, str(tmp_path))), expected)
+    unreadable = {f.file_id for f in files if (f.format, f.status) == (file_format, "unreadable")}
+    listed = read_table(spark, f"{tmp_path}/unreadable_{file_format.lower()}_files").collect()
+    assert {row.file_id for row in listed if row.load_error} == unreadable
+    assert f"'unreadable': {len(unreadable)}" in log.text
 
 
 def test_load_profile(spark, data_dir, files):
@@ -159,13 +166,36 @@ def test_ingested_lines(spark, data_dir, loaded):
     assert_same_rows(rows_of(queries.upload_ingest(spark, data_dir)), expected)
 
 
+def test_each_shop_gets_the_charts_that_its_files_allow(spark, data_dir, files, tmp_path, log):
+    lines, lacking = brute_force.cleaned_upload_lines(data_dir)
+    schema = """g bigint, customer_id string, invoice_no string, invoice_date timestamp_ntz,
+        quantity double, unit_price double, description string, stock_code string, country string,
+        total_price double"""
+    with duckdb.connect() as connection:
+        connection.register("lines", arrow_table(schema, lines))
+        points = connection.sql(drawable_points("FROM lines", "SELECT DISTINCT g FROM charted"))
+        columns, expected = points.columns[1:], points.fetchall()
+    returned = queries.upload_full_report(spark, data_dir, str(tmp_path))
+    assert_same_rows(rows_of(returned), [row[:5] for row in expected])
+
+    folder = Versions(spark, f"{tmp_path}/upload_reports").latest_path()
+    stored = {n: spark.read.parquet(f"{folder}/{n}") for n in ("points", "omitted", "load_log")}
+    assert_same_rows(rows_of(stored["points"], "shop_id", *columns), expected)
+    omitted = [row.shop_id for row in stored["omitted"].collect() if row.missing_fields]
+    assert sorted(omitted) == sorted(3 * lacking)
+    assert stored["load_log"].count() == len(files) and f"-> {len(lines)} rows" in log.text
+
+
 def test_a_folder_is_ingested_with_its_other_columns_and_its_refusals(spark, tmp_path, log):
+    aliases = {"CustomerID": ["客户编号"], "InvoiceNo": ["单号"], "InvoiceDate": ["日期"]}
+    aliases["TotalPrice"] = ["金额"]
     folder = tmp_path / "inbox"
     folder.mkdir()
     (folder / "a.csv").write_text("客户编号,单号,日期,金额,备注\n甲,1,2024-01-05,￥5,快\n", "gbk")
     (folder / "b.csv").write_text("x,y\n1,2\n")
     (folder / "c.txt").write_text("x")
-    ingestion = ingest_uploads(folder_as_uploads(spark, str(folder)), str(tmp_path / "out"))
+    uploads = folder_as_uploads(spark, str(folder))
+    ingestion = ingest_uploads(uploads, str(tmp_path / "out"), aliases=aliases)
     assert rows_of(ingestion.lines, "invoice_date", "total_price", "other_columns") == [
         (datetime(2024, 1, 5), 5.0, {"备注": "快"})
     ]
@@ -178,13 +208,13 @@ def test_a_folder_is_ingested_with_its_other_columns_and_its_refusals(spark, tmp
 
 
 def test_a_very_long_file_is_converted_by_several_tasks(spark):
-    content = b"Customer ID,Invoice,Date,Amount" + b"\nc,i,2024,1" * (LARGE_FILE_ROWS + 1)
+    content = b"Customer ID,Invoice,Date,Total" + b"\nc,i,2024,1" * 100_001
     upload = frame(
         spark, "file_id int, file_name string, file_bytes binary", [(1, "a.csv", content)]
     )
-    lines = standardize(examine(upload, None, DEFAULT_ALIASES))
+    lines = standardize(examine(upload, None, {}))
     sizes = [size for _, size in rows_of(lines.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == LARGE_FILE_ROWS + 1 and len(sizes) > 1
+    assert sum(sizes) == 100_001 and len(sizes) > 1
 
 
 def test_one_bad_byte_rules_an_encoding_out():
@@ -207,6 +237,12 @@ def test_workbook_cells_keep_their_place_and_meaning():
     )
 
 
+def test_a_workbook_that_counts_its_days_from_1904_says_so():
+    sheet = sheet_row(1, "Date") + sheet_row(2, (1, 43830.5))
+    records, _ = read_first_sheet(workbook(sheet, settings='<workbookPr date1904="1"/>'))
+    assert records[1] == ["2024-01-01 12:00:00"]
+
+
 def test_workbook_text_is_whole_however_it_is_stored():
     strings = "<si><r><t>Nor</t></r><r><t>th_x000D_</t></r><rPh><t>guide</t></rPh></si>"
     cells = '<c t="s"><v>0</v></c><c t="str"><f>A2</f><v>sum</v></c><c t="b"><v>1</v></c>'

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from txnlens.fields import STANDARD_COLUMNS
 from txnlens.jobs.ingest import ingest_uploads
+from txnlens.jobs.upload_reports import publish_upload_reports
 from txnlens.operators import upload_mapping
+from txnlens.operators.charts import POINT_COLUMNS
+from txnlens.operators.mapping import Aliases
+from txnlens.sinks.tables import publish_table
 from txnlens.sources import uploads
 from txnlens.sources.catalog import load_table
 from txnlens.sources.settings import load_aliases
@@ -16,20 +20,22 @@ def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "upload_files").select("file_id", "file_name", "file_bytes")
 
 
-def _cells(spark: SparkSession, sf_dir: str, file_format: str) -> DataFrame:
+def _cells(spark: SparkSession, sf_dir: str, file_format: str, output_dir: str | None) -> DataFrame:
     files = _files(spark, sf_dir).where(uploads.file_format(F.col("file_name")) == file_format)
-    cells = uploads.cells_of(uploads.read_blocks(files))
-    return cells.select("file_id", "row_no", "column_no", "column_name", "cell")
+    blocks = uploads.store_blocks(uploads.read_blocks(files))
+    root = f"{output_dir or scratch_path(spark, 'scan')}/unreadable_{file_format.lower()}_files"
+    publish_table(uploads.unreadable_files(blocks), root)
+    return uploads.cells_of(blocks).select("file_id", "row_no", "column_no", "column_name", "cell")
 
 
-def _suggested(spark: SparkSession, sf_dir: str, with_records: bool = False) -> DataFrame:
-    aliases = load_aliases(load_table(spark, sf_dir, "field_aliases"))
-    return upload_mapping.suggest(uploads.read_blocks(_files(spark, sf_dir), with_records), aliases)
+def _aliases(spark: SparkSession, sf_dir: str) -> Aliases:
+    return load_aliases(load_table(spark, sf_dir, "field_aliases"))
 
 
 def _confirmed(spark: SparkSession, sf_dir: str, with_records: bool = False) -> DataFrame:
-    choices = load_table(spark, sf_dir, "mapping_choices")
-    return upload_mapping.confirm(_suggested(spark, sf_dir, with_records), choices)
+    choices, aliases = load_table(spark, sf_dir, "mapping_choices"), _aliases(spark, sf_dir)
+    blocks = upload_mapping.map_uploads(_files(spark, sf_dir), choices, aliases, with_records)
+    return uploads.store_blocks(blocks) if with_records else blocks
 
 
 def csv_encoding_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,14 +43,14 @@ def csv_encoding_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uploads.detect_encodings(_files(spark, sf_dir))
 
 
-def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every cell of every readable CSV upload, under its original column name."""
-    return _cells(spark, sf_dir, "CSV")
+def csv_scan(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every cell of every readable CSV upload; the others are published with their reasons."""
+    return _cells(spark, sf_dir, "CSV", output_dir)
 
 
-def workbook_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every cell of the first sheet of every readable workbook, under its original column name."""
-    return _cells(spark, sf_dir, "XLSX")
+def workbook_scan(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every cell of each readable workbook's first sheet; the others are published with reasons."""
+    return _cells(spark, sf_dir, "XLSX", output_dir)
 
 
 def upload_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +67,9 @@ def upload_schema_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mapping_suggest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column that seems to hold each standard field in each upload, by its header."""
-    return upload_mapping.suggestion_report(_suggested(spark, sf_dir))
+    headers = uploads.read_blocks(_files(spark, sf_dir), with_records=False)
+    suggested = upload_mapping.suggest(headers, _aliases(spark, sf_dir))
+    return upload_mapping.suggestion_report(suggested)
 
 
 def mapping_confirm(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,6 +98,19 @@ def upload_ingest(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
         load_table(spark, sf_dir, "upload_files"),
         f"{output_dir or scratch_path(spark, 'ingest')}/uploads",
         load_table(spark, sf_dir, "mapping_choices"),
-        load_aliases(load_table(spark, sf_dir, "field_aliases")),
+        _aliases(spark, sf_dir),
     )
     return ingestion.lines.select("file_id", "row_no", "shop_id", *STANDARD_COLUMNS)
+
+
+def upload_full_report(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish, from each shop's current files, the chart datasets that its fields allow."""
+    reports = publish_upload_reports(
+        load_table(spark, sf_dir, "upload_files"),
+        f"{output_dir or scratch_path(spark, 'report')}/upload_reports",
+        load_table(spark, sf_dir, "mapping_choices"),
+        _aliases(spark, sf_dir),
+    )
+    return reports.points.select("shop_id", *POINT_COLUMNS)
