@@ -5,7 +5,8 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of
+from tests.event_log import recorded
+from tests.support import assert_matches_sql
 
 MODULES = ("retail", "market", "shops", "cleaning", "dates", "sales", "customers", "products")
 
@@ -20,16 +21,16 @@ def stated_queries():
 
 
 def compare(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert costly not in plan_of(result)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """The selected comparisons, run a few at a time: small queries leave most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
+def comparisons(spark, request, tmp_path_factory):
+    """The selected comparisons, run a few at a time: small queries leave most cores idle.
+
+    Afterwards, all plans that they executed, intermediate ones too, are searched for costly nodes.
+    """
+    with recorded(spark, tmp_path_factory.mktemp("log")) as work, ThreadPoolExecutor(4) as pool:
         futures = {}
         for item in request.session.items:
             if item.module is request.module:
@@ -40,6 +41,7 @@ def comparisons(spark, request):
                 )
         yield futures
         pool.shutdown(cancel_futures=True)
+    assert not work.nodes("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
