@@ -59,13 +59,21 @@ class Similarity:
 
     @property
     def trees(self) -> int:
-        """Enough trees to reach the recall even for a pair that is compared at the last level."""
+        """Enough trees to reach the recall even for a pair that is compared at the last level.
+
+        All trees draw on one signature, so misses are averaged over how many of its tokens agree.
+        """
+        agreement = np.arange(_TOKENS + 1) / _TOKENS
+        chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], _TOKENS)
         extra, picks = math.modf(1 / self.threshold)
-        survives = 1.0
+        missed = np.zeros(_TOKENS + 1)
         for _ in range(_LEVELS):
-            lost = 1 - self.threshold * survives
-            survives = 1 - lost**picks * (1 - extra + extra * lost)
-        return 1 if survives == 1 else math.ceil(math.log(1 - self.recall, 1 - survives))
+            by_one_child = 1 - agreement * (1 - missed)
+            missed = by_one_child**picks * (1 - extra + extra * by_one_child)
+        for trees in range(1, 1000):
+            if chances @ missed**trees <= 1 - self.recall:
+                return trees
+        raise ValueError(f"a recall of {self.recall} is out of reach at this threshold")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes."""
