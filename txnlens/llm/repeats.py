@@ -93,7 +93,9 @@ def with_repeats(docs: DataFrame, matcher: Matcher, name: str) -> DataFrame:
         group_count(docs.sparkSession, corpus["size"], _TEXT_PER_PIECE_BUCKET),
     )
 
-    # All three joins with the texts have the same key, so Spark reuses their one shuffle.
+    # All three joins with the texts have the same key, so Spark reuses their one shuffle. Merge
+    # joins also sort the texts, so a task that is run again forms the very same portions.
+    rows = rows.hint("merge")
     postings = map_portions(rows.join(originals, key), search.postings, _POSTINGS)
     shared = (
         map_groups(postings, "bucket", _shared_anchors, _SHARED)
