@@ -4,14 +4,17 @@ Every stage takes a session, what the stage before it kept, and the folder of th
 but the last return the columns that they were given. An empty table passes through as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.llm.decontamination import drop_contaminated
 from txnlens.llm.near_duplicates import drop_near_duplicates
-from txnlens.llm.packing import place_pieces
+from txnlens.llm.packing import assemble_sequences, place_pieces
 from txnlens.llm.quality import drop_low_quality
 from txnlens.llm.queries import load_table, token_pieces
 from txnlens.llm.substrings import drop_repeated_passages
+from txnlens.session import build_session
 from txnlens.workspace import scratch_path
 
 
@@ -39,7 +42,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Null text is empty, and every row is packed, even if it is repeated or has no id.
+    """
     return place_pieces(token_pieces(docs))
 
 
@@ -60,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
