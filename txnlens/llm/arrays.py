@@ -55,6 +55,11 @@ def codes_of(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def first_appearances(codes: np.ndarray) -> np.ndarray:
+    """Where each of the numbers that ``codes_of`` gives occurs first."""
+    return np.flatnonzero(run_starts(np.maximum.accumulate(codes)))
+
+
 def group_minimum(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The smallest of the integer values under each code."""
     smallest = np.full(codes.max(initial=-1) + 1, np.iinfo(np.int64).max)
@@ -117,12 +122,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut texts into stretches of at most ``max_bytes``; a longer text is a stretch of its own."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
+def slices_by_length(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into stretches whose lengths add up to ``limit`` at most, or that have one item."""
+    offsets, start = offsets_of(lengths), 0
+    while start < len(lengths):
+        fitting = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop

@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnlens.functions.columns import computed_once, unused_name
-from txnlens.llm.arrays import slices_by_size
+from txnlens.llm.arrays import slices_by_length
 from txnlens.session import ship_with_tasks
 
 # Text that a task works on at a time. Its arrays take some twenty times as much memory.
@@ -32,6 +33,10 @@ def group_count(spark: SparkSession, total: float = 0, per_group: float = 1) ->
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / per_group))
 
 
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    return slices_by_length(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+
+
 def with_text_results(
     docs: DataFrame, compute: Callable[..., pa.StructArray], schema: str, *arguments: Column
 ) -> DataFrame:
@@ -42,7 +47,7 @@ def with_text_results(
     def by_portion(*columns: pa.Array) -> pa.Array:
         results = [
             compute(*(column[rows] for column in columns)).cast(arrow_type)
-            for rows in slices_by_size(columns[0], PORTION_BYTES)
+            for rows in _portions(columns[0])
         ]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
@@ -63,9 +68,7 @@ def map_portions(
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = (
-            batch[rows] for batch in batches for rows in slices_by_size(batch["text"], PORTION_BYTES)
-        )
+        portions = (batch[rows] for batch in batches for rows in _portions(batch["text"]))
         for columns in compute(portions):
             yield pa.record_batch(columns).cast(arrow_schema)
 

@@ -9,8 +9,11 @@ Neighbouring windows mostly choose the same one; together they form a *piece*.
 3. Only the pieces around those are shuffled, to buckets of bounded size, where a ``Matcher``
    compares their real content. A collision of fingerprints costs time but changes no result.
 
-An anchor that too many texts share is *crowded*. Its pieces are matched portion by portion, and
-the earliest holders of each window in a portion meet under the fingerprint of the whole window.
+All holders of an anchor must pick the same bucket. If they are few, it is that of the section in
+which the first of them has the anchor: a copied passage then travels in one piece. If they are
+more, it follows from the anchor. An anchor with too many holders for one bucket is *crowded*. Its
+pieces are matched portion by portion, and the earliest holders of each window in a portion meet
+under the fingerprint of the whole window.
 """
 
 from collections.abc import Iterator
@@ -31,16 +34,20 @@ from txnlens.workspace import materialize_and_measure
 # So much of the corpus feeds one bucket of anchors, and one bucket of pieces.
 _TEXT_PER_ANCHOR_BUCKET = 16 << 20
 _TEXT_PER_PIECE_BUCKET = 512 << 10
+# A section of so many units draws at most so many copies of itself into its bucket.
+_SECTION = 4096
+_FEW_HOLDERS = 128
 # An anchor is crowded above so many texts of a portion, or above this share of its bucket.
 _CROWD_IN_PORTION = 16
 _CROWD_SHARE_OF_BUCKET = 1 / 32
 # Windows, or pieces, that are handled in one step, however long a text is.
 _STEP = 1 << 16
 
-_POSTINGS = "bucket long, anchors array<long>, text_nos array<long>, crowded array<boolean>"
-_SHARED = "text_no long, anchor long, crowded boolean"
-_PIECES = """bucket long, text_no long, doc_id long, anchor long, anchor_at int, content binary,
-    starts array<int>"""
+_POSTINGS = """bucket long, anchors array<long>, text_nos array<long>, sections array<short>,
+    crowded array<boolean>"""
+_SHARED = "text_no long, anchor long, bucket int"
+_CROWDED, _NOT_SHARED = -1, -2
+_PIECES = "bucket long, text_no long, doc_id long, content binary, starts array<int>"
 _SPANS = "text_no long, start int, stop int"
 
 
@@ -98,9 +105,9 @@ def with_repeats(docs: DataFrame, matcher: Matcher, name: str) -> DataFrame:
     rows = rows.hint("merge")
     postings = map_portions(rows.join(originals, key), search.postings, _POSTINGS)
     shared = (
-        map_groups(postings, "bucket", _shared_anchors, _SHARED)
+        map_groups(postings, "bucket", search.shared_anchors, _SHARED)
         .groupBy("text_no")
-        .agg(F.collect_set(F.struct("anchor", "crowded")).alias("shared"))
+        .agg(F.collect_set(F.struct("anchor", "bucket")).alias("shared"))
     )
     pieces = map_portions(rows.join(originals.join(shared, "text_no"), key), search.pieces, _PIECES)
     spans = (
@@ -144,7 +151,7 @@ def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (best & low_half).view(np.int64)
 
 
-class _Pieces(NamedTuple):
+class Pieces(NamedTuple):
     """Runs of windows with one anchor: their text, first position, number and anchor position."""
 
     row: np.ndarray
@@ -155,31 +162,37 @@ class _Pieces(NamedTuple):
     def take(self, which: np.ndarray | slice) -> Self:
         return type(self)(*(column[which] for column in self))
 
-    def in_steps(self) -> Iterator[Self]:
-        return (self.take(slice(at, at + _STEP)) for at in range(0, len(self.row), _STEP))
-
     def single_windows(self) -> Self:
         start = arrays.ranges(self.start, self.windows)
         return type(self)(np.repeat(self.row, self.windows), start, np.ones_like(start), start)
 
+    def joined(self, begins: np.ndarray) -> Self:
+        """Longer pieces, each from one of these numbers up to the next."""
+        windows = arrays.sums(self.windows, np.append(begins, len(self.row)))
+        return self.take(begins)._replace(windows=windows)
+
+
+def _in_steps(count: int) -> Iterator[slice]:
+    return (slice(at, min(at + _STEP, count)) for at in range(0, count, _STEP))
+
 
-def _cut_into_pieces(units: Units, window: int) -> _Pieces:
+def cut_into_pieces(units: Units, window: int) -> Pieces:
+    """All windows of all texts, grouped by the anchor that they choose."""
     offsets = units.offsets
     # A piece also ends with its text's last window.
     limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     breaks = np.sort(np.concatenate([offsets, limits]))
     total = max(int(offsets[-1]) - window + 1, 0)
     found = [np.empty((2, 0), np.int64)]
-    for low in range(0, total, _STEP):
-        high = min(low + _STEP, total)
-        chosen = units.anchor_positions(low, high)
+    for step in _in_steps(total):
+        chosen = units.anchor_positions(step.start, step.stop)
         begins = arrays.run_starts(chosen)
-        begins[breaks[slice(*breaks.searchsorted([low, high]))] - low] = True
+        begins[breaks[slice(*breaks.searchsorted([step.start, step.stop]))] - step.start] = True
         at = np.flatnonzero(begins)
-        found.append(np.stack([at + low, chosen[at]]))
+        found.append(np.stack([at + step.start, chosen[at]]))
     start, anchor_at = np.concatenate(found, axis=1)
     row = offsets.searchsorted(start, "right") - 1
-    return _Pieces(row, start, np.diff(start, append=total), anchor_at).take(start < limits[row])
+    return Pieces(row, start, np.diff(start, append=total), anchor_at).take(start < limits[row])
 
 
 def _without_repeated_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -187,21 +200,6 @@ def _without_repeated_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     return texts if len(first) == len(texts) else texts.take(first)
 
 
-def _shared_anchors(postings: pa.RecordBatch) -> dict:
-    """The postings of a bucket whose anchor is in another text too."""
-    anchor = postings["anchors"].flatten().to_numpy()
-    code = arrays.codes_of(anchor)
-    holders = np.bincount(code)
-    crowded = holders > max(_CROWD_IN_PORTION, len(anchor) * _CROWD_SHARE_OF_BUCKET)
-    crowded[code[postings["crowded"].flatten().to_numpy(zero_copy_only=False)]] = True
-    shared = ((holders > 1) | crowded)[code]
-    return {
-        "text_no": postings["text_nos"].flatten().filter(shared),
-        "anchor": anchor[shared],
-        "crowded": crowded[code[shared]],
-    }
-
-
 @dataclass(frozen=True)
 class _Search:
     """What tasks do between the shuffles."""
@@ -210,7 +208,7 @@ class _Search:
     anchor_buckets: int
     piece_buckets: int
 
-    def _anchors(self, units: Units, pieces: _Pieces, width: int) -> np.ndarray:
+    def _anchors(self, units: Units, pieces: Pieces, width: int) -> np.ndarray:
         """A bucket number and 32 more bits, which is enough for a bucket and compresses well."""
         hashes = units.fingerprints(pieces.anchor_at, width)
         return (hashes % np.uint64(self.anchor_buckets << 32)).view(np.int64)
@@ -219,11 +217,13 @@ class _Search:
         """Each text's distinct anchors, as one row of lists per portion and bucket."""
         for texts in map(_without_repeated_rows, portions):
             units = self.matcher.units(texts["text"])
-            pieces = _cut_into_pieces(units, self.matcher.window)
-            anchors = pc.dictionary_encode(self._anchors(units, pieces, self.matcher.anchor_width))
-            held = arrays.distinct(pieces.row << 32 | anchors.indices.to_numpy())
-            row, code = held >> 32, held & 0xFFFFFFFF
-            anchor, text_no = anchors.dictionary.to_numpy()[code], texts["text_no"].to_numpy()[row]
+            pieces = cut_into_pieces(units, self.matcher.window)
+            anchor = self._anchors(units, pieces, self.matcher.anchor_width)
+            code = arrays.codes_of(anchor)
+            held = arrays.first_appearances(arrays.codes_of(pieces.row << 32 | code))
+            row, anchor, code = pieces.row[held], anchor[held], code[held]
+            section = ((pieces.start[held] - units.offsets[row]) // _SECTION).astype(np.int16)
+            text_no = texts["text_no"].to_numpy()[row]
 
             # One posting tells the anchor's bucket of a crowd; the others can go anywhere.
             crowded = np.bincount(code)[code] > _CROWD_IN_PORTION
@@ -236,53 +236,89 @@ class _Search:
                 "bucket": buckets,
                 "anchors": arrays.as_lists(offsets, anchor[order]),
                 "text_nos": arrays.as_lists(offsets, text_no[order]),
+                "sections": arrays.as_lists(offsets, section[order]),
                 "crowded": arrays.as_lists(offsets, crowded[order]),
             }
 
+    def shared_anchors(self, postings: pa.RecordBatch) -> dict:
+        """The postings whose anchor is in another text too, with the bucket for their pieces."""
+        anchor, text_no, section, crowded = (
+            postings[name].flatten().to_numpy(zero_copy_only=False)
+            for name in ("anchors", "text_nos", "sections", "crowded")
+        )
+        code = arrays.codes_of(anchor)
+        holders = np.bincount(code)
+        shared = np.flatnonzero((holders[code] > 1) | crowded)
+        first_holder = arrays.group_minimum(code[shared], text_no[shared])
+        first = shared[text_no[shared] == first_holder[code[shared]]]
+        place = arrays.fold_hash(text_no[first].astype(np.uint64), np.uint64(0)) >> 1
+        few = holders[code[first]] <= _FEW_HOLDERS
+
+        bucket = np.zeros(len(holders), np.int64)
+        home = np.where(few, place.astype(np.int64) ^ section[first], anchor[first])
+        bucket[code[first]] = home % self.piece_buckets
+        bucket[holders > max(_FEW_HOLDERS, len(anchor) * _CROWD_SHARE_OF_BUCKET)] = _CROWDED
+        bucket[code[crowded]] = _CROWDED
+        return {"text_no": text_no[shared], "anchor": anchor[shared], "bucket": bucket[code[shared]]}
+
     def pieces(self, portions: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """The pieces around shared anchors, addressed to the buckets where they are matched."""
-        window, anchor_width = self.matcher.window, self.matcher.anchor_width
         for texts in map(_without_repeated_rows, portions):
             units = self.matcher.units(texts["text"])
-            pieces = _cut_into_pieces(units, window)
-            shared = texts["shared"].flatten()
-            listed = pc.index_in(self._anchors(units, pieces, anchor_width), shared.field("anchor"))
-            crowded = shared.field("crowded").cast(pa.int8()).take(listed).fill_null(-1).to_numpy()
-
-            for some in pieces.take(crowded == 0).in_steps():
-                yield self._rows(texts, units, some, anchor_width)
-            for some in pieces.take(crowded == 1).in_steps():
-                yield self._rows(texts, units, some, anchor_width, texts["text_no"][0].as_py())
-                for windows in self._earliest(texts, units, some).single_windows().in_steps():
-                    yield self._rows(texts, units, self._earliest(texts, units, windows), window)
-
-    def _content(self, units: Units, pieces: _Pieces) -> pa.Array:
+            pieces = cut_into_pieces(units, self.matcher.window)
+            anchor = self._anchors(units, pieces, self.matcher.anchor_width)
+            shared, buckets = texts["shared"].flatten().flatten()
+            bucket = buckets.take(pc.index_in(anchor, shared)).fill_null(_NOT_SHARED).to_numpy()
+            placed, crowded = bucket >= 0, bucket == _CROWDED
+            yield from self._join_neighbours(texts, units, pieces.take(placed), bucket[placed])
+            yield from self._split_crowds(texts, units, pieces.take(crowded), anchor[crowded])
+
+    def _join_neighbours(
+        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, bucket: np.ndarray
+    ) -> Iterator[dict]:
+        """Neighbours in a section that go to the same bucket needn't repeat their overlap."""
+        section = (pieces.start - units.offsets[pieces.row]) // _SECTION
+        begins = arrays.run_starts(pieces.row << 32 | section) | arrays.run_starts(bucket)
+        begins[1:] |= pieces.start[1:] > (pieces.start + pieces.windows)[:-1]
+        pieces, bucket = pieces.joined(np.flatnonzero(begins)), bucket[begins]
+        for some in arrays.slices_by_length(pieces.windows + self.matcher.window, 16 * _STEP):
+            yield self._rows(texts, units, pieces.take(some), bucket[some])
+
+    def _split_crowds(
+        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, anchor: np.ndarray
+    ) -> Iterator[dict]:
+        salted = (anchor ^ texts["text_no"][0].as_py()) % self.piece_buckets
+        for some in _in_steps(len(anchor)):
+            yield self._rows(texts, units, pieces.take(some), salted[some])
+            windows = self._earliest(texts, units, pieces.take(some)).single_windows()
+            for part in _in_steps(len(windows.row)):
+                earliest = self._earliest(texts, units, windows.take(part))
+                bucket = self._anchors(units, earliest, self.matcher.window) % self.piece_buckets
+                yield self._rows(texts, units, earliest, bucket)
+
+    def _content(self, units: Units, pieces: Pieces) -> pa.Array:
         return units.excerpts(pieces.start, pieces.windows + self.matcher.window - 1)
 
-    def _earliest(self, texts: pa.RecordBatch, units: Units, pieces: _Pieces) -> _Pieces:
+    def _earliest(self, texts: pa.RecordBatch, units: Units, pieces: Pieces) -> Pieces:
         """Of pieces with the same content, those of the smallest id."""
         content = arrays.codes_of(self._content(units, pieces))
         doc_id = texts["doc_id"].to_numpy()[pieces.row]
         return pieces.take(doc_id == arrays.group_minimum(content, doc_id)[content])
 
     def _rows(
-        self, texts: pa.RecordBatch, units: Units, pieces: _Pieces, anchor_width: int, salt: int = 0
+        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, bucket: np.ndarray
     ) -> dict:
         """One row per text and content, with all the places where the text has it."""
         content = self._content(units, pieces)
         kind = pieces.row << 32 | arrays.codes_of(content)
         order = np.argsort(kind)
         firsts = np.flatnonzero(arrays.run_starts(kind[order]))
-        starts = (pieces.start - units.offsets[pieces.row])[order]
-        chosen = pieces.take(order[firsts])
-        anchor = self._anchors(units, chosen, anchor_width)
+        starts, chosen = (pieces.start - units.offsets[pieces.row])[order], order[firsts]
         return {
-            "bucket": (anchor ^ salt) % self.piece_buckets,
-            "text_no": texts["text_no"].take(chosen.row),
-            "doc_id": texts["doc_id"].take(chosen.row),
-            "anchor": anchor,
-            "anchor_at": chosen.anchor_at - chosen.start,
-            "content": content.take(order[firsts]),
+            "bucket": bucket[chosen],
+            "text_no": texts["text_no"].take(pieces.row[chosen]),
+            "doc_id": texts["doc_id"].take(pieces.row[chosen]),
+            "content": content.take(chosen),
             "starts": arrays.as_lists(np.append(firsts, len(order)), starts),
         }
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.columns import named, unused_name
 from txnlens.llm import arrays
 from txnlens.llm.frames import with_text_results
-from txnlens.llm.repeats import maximal_spans, sliding_argmin, with_repeats
+from txnlens.llm.repeats import cut_into_pieces, maximal_spans, sliding_argmin, with_repeats
 from txnlens.llm.words import Words
 
 _RESULTS = """n_words long, n_removed long, removed array<struct<start long, stop long>>,
@@ -99,9 +99,10 @@ class SeedAndExtend:
         """
         units = self.units(pieces["content"].cast(pa.binary()).view(pa.string()))
         doc_ids = pieces["doc_id"].to_numpy()
-        anchor_at = units.offsets[:-1] + pieces["anchor_at"].to_numpy()
+        anchor_at = cut_into_pieces(units, self.window).anchor_at
+        anchors = units.fingerprints(anchor_at, self.anchor_width)
         repeated = np.zeros(len(units.hashes), bool)
-        repeated[self._match(units.words, doc_ids, anchor_at, pieces["anchor"].to_numpy())] = True
+        repeated[self._match(units.words, doc_ids, anchor_at, anchors)] = True
 
         piece, at = arrays.window_starts(units.offsets, self.window)
         left_over = at[~repeated[at]]
@@ -119,7 +120,9 @@ class SeedAndExtend:
         own = np.flatnonzero(is_later)
         partner = arrays.group_minimum(seed[~is_later], np.flatnonzero(~is_later))[seed[own]]
 
-        before, after = at - words.offsets[piece], words.offsets[piece + 1] - at
+        # Beyond a window's length the next seed takes over, and the matches overlap.
+        before = np.minimum(at - words.offsets[piece], self.window)
+        after = np.minimum(words.offsets[piece + 1] - at, self.window)
         room_left = np.minimum(before[own], before[partner])
         room_right = np.minimum(after[own], after[partner])
         left = _extend(words.ids, at[own] - 1, at[partner] - 1, room_left, -1)
