@@ -62,7 +62,7 @@ def upload_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upload_schema_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type of every uploaded column, judged by all of its cells, and the first ten."""
-    return uploads.column_profiles(uploads.read_blocks(_files(spark, sf_dir)))
+    return uploads.column_profiles(uploads.store_blocks(uploads.read_blocks(_files(spark, sf_dir))))
 
 
 def mapping_suggest(spark: SparkSession, sf_dir: str) -> DataFrame:

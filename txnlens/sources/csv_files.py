@@ -90,7 +90,7 @@ def _files_by_dialect(
 
     A file's encoding is the first of UTF-8, GBK and Latin-1 that fits all of its lines, and it has
     line breaks in cells if some line isn't a whole record. File names are fetched only if the files
-    must be read differently; Spark's reader holds that same listing on the driver anyway.
+    must be read differently; Spark's reader holds that same listing in memory anyway.
     """
     # Java also accepts GBK's user-defined areas, which a Latin-1 file can hit by chance.
     charset = r"""CASE
