@@ -35,10 +35,11 @@ _TOKENS = 128
 # Nodes are measured after so many levels; at the last level all that are left are compared.
 _LEVELS_PER_ROUND = 3
 _LEVELS = 9
-# Members are compared in tiles of two chunks. A long document weighs as much as several.
-_CHUNK = 128
+# A tile compares up to a small node's worth of members with a chunk of others, or another such
+# node's worth. A long document weighs as much as several.
+_SMALL_NODE = 256
+_CHUNK = 64
 _SHINGLES_PER_WEIGHT = 4096
-_SMALL_NODE = 4 * _CHUNK
 # Shingles that go into one matrix operation.
 _BLOCK = 2048
 
@@ -213,8 +214,9 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
             weight=F.zeroifnull(F.sum("weight")),
         )
         if not links:
-            involved = sets.join(members, "set_no", "left_semi").select("key", "set_no")
-            texts = materialize(texts.join(involved, "key").drop("key").dropDuplicates(["set_no"]))
+            # Only these sets matter from here on, and they are few beside the corpus.
+            involved = sets.join(members, "set_no", "left_semi").drop("set_digest", "first_id")
+            sets = materialize(texts.join(involved, "key").drop("key").dropDuplicates(["set_no"]))
         elif not left["weight"]:
             break
         nodes, found = materialize_and_measure(
@@ -222,7 +224,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         )
         members = members.join(nodes, "node")
         tasks = group_count(sets.sparkSession, left["weight"], similarity.trees * _SMALL_NODE)
-        tiled = _deal_into_tiles(members, tasks).join(texts, "set_no")
+        tiled = _deal_into_tiles(members, tasks).join(sets.select("set_no", "text"), "set_no")
         compared = map_groups(tiled, "task", similarity.compare_tiles, "set_no long, label long")
         links.append(materialize(compared))
         if not found["large"]:
@@ -250,9 +252,9 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     ).withColumn("node", F.xxhash64("node", "pick", token))
 
 
-def _chunks_for(weight: Column) -> Column:
+def _chunks_for(weight: Column, size: int) -> Column:
     """A power of two, so that nodes with nearly the same members cut them up alike."""
-    return F.pow(2, F.ceil(F.log2(F.greatest(weight / _CHUNK, F.lit(1))))).cast("long")
+    return F.pow(2, F.ceil(F.log2(F.greatest(weight / size, F.lit(1))))).cast("long")
 
 
 def _plan_nodes(members: DataFrame, last: bool) -> DataFrame:
@@ -271,16 +273,25 @@ def _plan_nodes(members: DataFrame, last: bool) -> DataFrame:
     )
     outside = F.col("total") - F.col("largest.weight")
     large = (outside > _SMALL_NODE) & F.lit(not last)
+    probes = F.when(large, 1).otherwise(outside)
     return nodes.select(
         "node",
         "pivot",
         large.alias("large"),
         F.col("largest.label").alias("largest_label"),
-        _chunks_for(F.when(large, 1).otherwise(outside)).alias("probe_chunks"),
-        _chunks_for(F.col("total") - F.when(large, 0).otherwise(outside)).alias("other_chunks"),
+        _chunks_for(probes, _SMALL_NODE).alias("probe_chunks"),
+        _chunks_for(F.col("total") - probes, _CHUNK).alias("other_chunks"),
     )
 
 
+def _with_one_pivot_each(members: DataFrame) -> DataFrame:
+    """Large nodes are split further anyway, so a set need only meet the first of their pivots."""
+    meets_pivot = F.col("large") & (F.col("set_no") != F.col("pivot"))
+    in_order = F.struct("pivot", *(name for name in members.columns if name != "pivot"))
+    firsts = members.where(meets_pivot).groupBy("set_no").agg(F.min(in_order).alias("first"))
+    return members.where(~meets_pivot).unionByName(firsts.select("first.*"))
+
+
 def _deal_into_tiles(members: DataFrame, tasks: int) -> DataFrame:
     """Pair each chunk of probes with every other chunk of its node; one row per task and set.
 
@@ -296,7 +307,8 @@ def _deal_into_tiles(members: DataFrame, tasks: int) -> DataFrame:
     pair = [F.least("chunk", "partner"), F.greatest("chunk", "partner")]
     task = F.pmod(F.xxhash64("pivot", probes, others, *pair), F.lit(tasks))
     return (
-        members.select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
+        _with_one_pivot_each(members)
+        .select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
         .where("chunk != partner")
         .groupBy(task.alias("task"), "set_no")
         .agg(F.min("label").alias("label"), F.collect_set(F.xxhash64("node", *pair)).alias("tiles"))
