@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
-from txnlens.llm import queries
+from txnlens.llm import queries, repeats
 from txnlens.llm.substrings import drop_repeated_passages, remove_repeated_passages
 from txnlens.llm.suffixes import remove_repeated_bytes, sort_suffixes
 
@@ -69,6 +69,14 @@ def test_other_thresholds(spark, no_broadcasts, check, width):
     check(spark, tangled() + odd_documents(), width)
 
 
+@pytest.mark.parametrize(("check", "width"), REMOVERS)
+def test_a_crowd_that_no_single_task_notices(spark, monkeypatch, check, width):
+    monkeypatch.setattr(repeats, "_CROWD_IN_PORTION", 10**6)
+    monkeypatch.setattr(repeats, "_CROWD_SHARE_OF_BUCKET", 0.004)
+    monkeypatch.setattr(repeats, "_FEW_HOLDERS", 3)
+    check(spark, crowded() + tangled(), width)
+
+
 def test_a_repeat_counts_from_exactly_the_threshold(spark):
     words = prose(0, 40).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[20:33]))]

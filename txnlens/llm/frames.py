@@ -77,14 +77,19 @@ def map_portions(
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], dict], schema: str
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Turn each group, whose size the caller has bounded, into a dict of columns."""
+    """Turn each group, whose size the caller has bounded, into any number of dicts of columns.
+
+    Groups are numbered by an integer ``key`` and dealt out in turn, more evenly than by a hash.
+    """
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def by_group(group: pa.Table) -> pa.Table:
-        columns = [column.combine_chunks() for column in group.columns]
-        return pa.table(compute(pa.record_batch(columns, group.column_names))).cast(arrow_schema)
+        whole = pa.record_batch([c.combine_chunks() for c in group.columns], group.column_names)
+        results = [pa.record_batch(columns).cast(arrow_schema) for columns in compute(whole)]
+        return pa.Table.from_batches(results, arrow_schema)
 
     ship_with_tasks()
-    return rows.groupBy(key).applyInArrow(by_group, schema)
+    dealt = rows.repartitionById(group_count(rows.sparkSession), key)
+    return dealt.groupBy(key).applyInArrow(by_group, schema)

@@ -12,6 +12,7 @@ towards its size. They are compared with all members, so no link is lost to this
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -122,7 +123,7 @@ class Similarity:
         share = Fraction(self.threshold).limit_denominator()
         return common * share.denominator >= (sizes[:, None] + sizes - common) * share.numerator
 
-    def compare_tiles(self, members: pa.RecordBatch) -> dict:
+    def compare_tiles(self, members: pa.RecordBatch) -> Iterator[dict]:
         """Compare within each tile, and give the new label of every set whose group has grown."""
         sets, before = self.shingle_sets(members["text"]), members["label"].to_numpy()
         labels = before.copy()
@@ -140,7 +141,7 @@ class Similarity:
                 if joined.min() < joined.max():
                     labels[np.isin(labels, joined)] = joined.min()
         changed = labels != before
-        return {"set_no": members["set_no"].filter(changed), "label": labels[changed]}
+        yield {"set_no": members["set_no"].filter(changed), "label": labels[changed]}
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -305,7 +306,7 @@ def _deal_into_tiles(members: DataFrame, tasks: int) -> DataFrame:
     chunk = F.when(is_probe, F.pmod(lot, probes)).otherwise(probes + F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
     pair = [F.least("chunk", "partner"), F.greatest("chunk", "partner")]
-    task = F.pmod(F.xxhash64("pivot", probes, others, *pair), F.lit(tasks))
+    task = F.pmod(F.xxhash64("pivot", probes, others, *pair), F.lit(tasks)).cast("int")
     return (
         _with_one_pivot_each(members)
         .select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))

@@ -9,11 +9,10 @@ Neighbouring windows mostly choose the same one; together they form a *piece*.
 3. Only the pieces around those are shuffled, to buckets of bounded size, where a ``Matcher``
    compares their real content. A collision of fingerprints costs time but changes no result.
 
-All holders of an anchor must pick the same bucket. If they are few, it is that of the section in
-which the first of them has the anchor: a copied passage then travels in one piece. If they are
-more, it follows from the anchor. An anchor with too many holders for one bucket is *crowded*. Its
-pieces are matched portion by portion, and the earliest holders of each window in a portion meet
-under the fingerprint of the whole window.
+The holders of an anchor meet in one bucket. If they are few, it is that of the section in which the
+first of them has the anchor: a copied passage then travels in one piece. An anchor with too many
+holders for one bucket is *crowded*. They are matched in several lots, and the earliest holders of
+each window in a lot meet once more, under the fingerprint of the whole window.
 """
 
 from collections.abc import Iterator
@@ -43,11 +42,11 @@ _CROWD_SHARE_OF_BUCKET = 1 / 32
 # Windows, or pieces, that are handled in one step, however long a text is.
 _STEP = 1 << 16
 
-_POSTINGS = """bucket long, anchors array<long>, text_nos array<long>, sections array<short>,
+_POSTINGS = """bucket int, anchors array<long>, text_nos array<long>, sections array<short>,
     crowded array<boolean>"""
-_SHARED = "text_no long, anchor long, bucket int"
-_CROWDED, _NOT_SHARED = -1, -2
-_PIECES = "bucket long, text_no long, doc_id long, content binary, starts array<int>"
+_SHARED = "text_no long, anchor long, bucket int, crowded boolean"
+_PIECES = """bucket int, crowded boolean, text_no long, doc_id long, content binary,
+    starts array<int>"""
 _SPANS = "text_no long, start int, stop int"
 
 
@@ -107,11 +106,13 @@ def with_repeats(docs: DataFrame, matcher: Matcher, name: str) -> DataFrame:
     shared = (
         map_groups(postings, "bucket", search.shared_anchors, _SHARED)
         .groupBy("text_no")
-        .agg(F.collect_set(F.struct("anchor", "bucket")).alias("shared"))
+        .agg(F.collect_set(F.struct("anchor", "bucket", "crowded")).alias("shared"))
     )
     pieces = map_portions(rows.join(originals.join(shared, "text_no"), key), search.pieces, _PIECES)
+    finalists = map_groups(pieces, "bucket", search.finalists, _PIECES)
     spans = (
         map_groups(pieces, "bucket", search.spans, _SPANS)
+        .union(map_groups(finalists, "bucket", search.spans, _SPANS))
         .groupBy("text_no")
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
@@ -162,10 +163,6 @@ class Pieces(NamedTuple):
     def take(self, which: np.ndarray | slice) -> Self:
         return type(self)(*(column[which] for column in self))
 
-    def single_windows(self) -> Self:
-        start = arrays.ranges(self.start, self.windows)
-        return type(self)(np.repeat(self.row, self.windows), start, np.ones_like(start), start)
-
     def joined(self, begins: np.ndarray) -> Self:
         """Longer pieces, each from one of these numbers up to the next."""
         windows = arrays.sums(self.windows, np.append(begins, len(self.row)))
@@ -200,6 +197,16 @@ def _without_repeated_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     return texts if len(first) == len(texts) else texts.take(first)
 
 
+def _earliest_holders(content: pa.Array, doc_id: np.ndarray) -> np.ndarray:
+    """The numbers of the rows that have the smallest id for their content."""
+    code = arrays.codes_of(content)
+    return np.flatnonzero(doc_id == arrays.group_minimum(code, doc_id)[code])
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return (arrays.fold_hash(numbers.astype(np.uint64), np.uint64(0)) >> 2).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class _Search:
     """What tasks do between the shuffles."""
@@ -208,27 +215,28 @@ class _Search:
     anchor_buckets: int
     piece_buckets: int
 
-    def _anchors(self, units: Units, pieces: Pieces, width: int) -> np.ndarray:
-        """A bucket number and 32 more bits, which is enough for a bucket and compresses well."""
-        hashes = units.fingerprints(pieces.anchor_at, width)
-        return (hashes % np.uint64(self.anchor_buckets << 32)).view(np.int64)
+    def _anchors(self, texts: pa.RecordBatch) -> tuple[Units, Pieces, np.ndarray]:
+        """An anchor is a bucket number and 32 more bits, which is enough and compresses well."""
+        units = self.matcher.units(texts["text"])
+        pieces = cut_into_pieces(units, self.matcher.window)
+        hashes = units.fingerprints(pieces.anchor_at, self.matcher.anchor_width)
+        return units, pieces, (hashes % np.uint64(self.anchor_buckets << 32)).view(np.int64)
 
     def postings(self, portions: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Each text's distinct anchors, as one row of lists per portion and bucket."""
         for texts in map(_without_repeated_rows, portions):
-            units = self.matcher.units(texts["text"])
-            pieces = cut_into_pieces(units, self.matcher.window)
-            anchor = self._anchors(units, pieces, self.matcher.anchor_width)
+            units, pieces, anchor = self._anchors(texts)
             code = arrays.codes_of(anchor)
             held = arrays.first_appearances(arrays.codes_of(pieces.row << 32 | code))
             row, anchor, code = pieces.row[held], anchor[held], code[held]
             section = ((pieces.start[held] - units.offsets[row]) // _SECTION).astype(np.int16)
             text_no = texts["text_no"].to_numpy()[row]
 
-            # One posting tells the anchor's bucket of a crowd; the others can go anywhere.
+            # One posting tells the anchor's bucket of a crowd; the others form a lot elsewhere.
             crowded = np.bincount(code)[code] > _CROWD_IN_PORTION
             scattered = crowded & (row > arrays.group_minimum(code, row)[code])
-            bucket = np.where(scattered, (anchor ^ text_no) % self.anchor_buckets, anchor >> 32)
+            elsewhere = _scrambled(anchor ^ text_no[:1]) % self.anchor_buckets
+            bucket = np.where(scattered, elsewhere, anchor >> 32)
             order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
             buckets, sizes = np.unique(bucket[order], return_counts=True)
             offsets = arrays.offsets_of(sizes)
@@ -240,93 +248,95 @@ class _Search:
                 "crowded": arrays.as_lists(offsets, crowded[order]),
             }
 
-    def shared_anchors(self, postings: pa.RecordBatch) -> dict:
+    def shared_anchors(self, postings: pa.RecordBatch) -> Iterator[dict]:
         """The postings whose anchor is in another text too, with the bucket for their pieces."""
         anchor, text_no, section, crowded = (
             postings[name].flatten().to_numpy(zero_copy_only=False)
             for name in ("anchors", "text_nos", "sections", "crowded")
         )
         code = arrays.codes_of(anchor)
-        holders = np.bincount(code)
-        shared = np.flatnonzero((holders[code] > 1) | crowded)
-        first_holder = arrays.group_minimum(code[shared], text_no[shared])
-        first = shared[text_no[shared] == first_holder[code[shared]]]
-        place = arrays.fold_hash(text_no[first].astype(np.uint64), np.uint64(0)) >> 1
-        few = holders[code[first]] <= _FEW_HOLDERS
-
-        bucket = np.zeros(len(holders), np.int64)
-        home = np.where(few, place.astype(np.int64) ^ section[first], anchor[first])
-        bucket[code[first]] = home % self.piece_buckets
-        bucket[holders > max(_FEW_HOLDERS, len(anchor) * _CROWD_SHARE_OF_BUCKET)] = _CROWDED
-        bucket[code[crowded]] = _CROWDED
-        return {"text_no": text_no[shared], "anchor": anchor[shared], "bucket": bucket[code[shared]]}
+        in_crowd = np.bincount(code, crowded) > 0
+        shared = np.flatnonzero(((np.bincount(code) > 1) | in_crowd)[code])
+        lot_size = max(_FEW_HOLDERS, int(len(anchor) * _CROWD_SHARE_OF_BUCKET))
+        anchor, text_no, section, code = (c[shared] for c in (anchor, text_no, section, code))
+
+        holders, draw = np.bincount(code)[code], _scrambled(text_no)
+        lots = -(-holders // lot_size)
+        first_place = arrays.group_minimum(code, draw + section)[code]
+        bucket = np.where(holders <= _FEW_HOLDERS, first_place, first_place ^ anchor) + draw % lots
+        yield {
+            "text_no": text_no,
+            "anchor": anchor,
+            "bucket": bucket % self.piece_buckets,
+            "crowded": in_crowd[code] | (lots > 1),
+        }
 
     def pieces(self, portions: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """The pieces around shared anchors, addressed to the buckets where they are matched."""
+        """The pieces around shared anchors; one row per text and content, with all its places."""
         for texts in map(_without_repeated_rows, portions):
-            units = self.matcher.units(texts["text"])
-            pieces = cut_into_pieces(units, self.matcher.window)
-            anchor = self._anchors(units, pieces, self.matcher.anchor_width)
-            shared, buckets = texts["shared"].flatten().flatten()
-            bucket = buckets.take(pc.index_in(anchor, shared)).fill_null(_NOT_SHARED).to_numpy()
-            placed, crowded = bucket >= 0, bucket == _CROWDED
-            yield from self._join_neighbours(texts, units, pieces.take(placed), bucket[placed])
-            yield from self._split_crowds(texts, units, pieces.take(crowded), anchor[crowded])
-
-    def _join_neighbours(
-        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, bucket: np.ndarray
-    ) -> Iterator[dict]:
-        """Neighbours in a section that go to the same bucket needn't repeat their overlap."""
-        section = (pieces.start - units.offsets[pieces.row]) // _SECTION
-        begins = arrays.run_starts(pieces.row << 32 | section) | arrays.run_starts(bucket)
-        begins[1:] |= pieces.start[1:] > (pieces.start + pieces.windows)[:-1]
-        pieces, bucket = pieces.joined(np.flatnonzero(begins)), bucket[begins]
-        for some in arrays.slices_by_length(pieces.windows + self.matcher.window, 16 * _STEP):
-            yield self._rows(texts, units, pieces.take(some), bucket[some])
-
-    def _split_crowds(
-        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, anchor: np.ndarray
-    ) -> Iterator[dict]:
-        salted = (anchor ^ texts["text_no"][0].as_py()) % self.piece_buckets
-        for some in _in_steps(len(anchor)):
-            yield self._rows(texts, units, pieces.take(some), salted[some])
-            windows = self._earliest(texts, units, pieces.take(some)).single_windows()
-            for part in _in_steps(len(windows.row)):
-                earliest = self._earliest(texts, units, windows.take(part))
-                bucket = self._anchors(units, earliest, self.matcher.window) % self.piece_buckets
-                yield self._rows(texts, units, earliest, bucket)
-
-    def _content(self, units: Units, pieces: Pieces) -> pa.Array:
-        return units.excerpts(pieces.start, pieces.windows + self.matcher.window - 1)
-
-    def _earliest(self, texts: pa.RecordBatch, units: Units, pieces: Pieces) -> Pieces:
-        """Of pieces with the same content, those of the smallest id."""
-        content = arrays.codes_of(self._content(units, pieces))
-        doc_id = texts["doc_id"].to_numpy()[pieces.row]
-        return pieces.take(doc_id == arrays.group_minimum(content, doc_id)[content])
-
-    def _rows(
-        self, texts: pa.RecordBatch, units: Units, pieces: Pieces, bucket: np.ndarray
-    ) -> dict:
-        """One row per text and content, with all the places where the text has it."""
-        content = self._content(units, pieces)
-        kind = pieces.row << 32 | arrays.codes_of(content)
-        order = np.argsort(kind)
-        firsts = np.flatnonzero(arrays.run_starts(kind[order]))
-        starts, chosen = (pieces.start - units.offsets[pieces.row])[order], order[firsts]
-        return {
-            "bucket": bucket[chosen],
-            "text_no": texts["text_no"].take(pieces.row[chosen]),
-            "doc_id": texts["doc_id"].take(pieces.row[chosen]),
-            "content": content.take(chosen),
-            "starts": arrays.as_lists(np.append(firsts, len(order)), starts),
-        }
+            units, pieces, anchor = self._anchors(texts)
+            shared, buckets, crowds = texts["shared"].flatten().flatten()
+            listed = pc.index_in(anchor, shared).fill_null(-1).to_numpy()
+            pieces, listed = pieces.take(listed >= 0), listed[listed >= 0]
+
+            # Neighbours in a section that go the same way needn't repeat their overlap.
+            way = 2 * buckets.to_numpy().astype(np.int64) + crowds.to_numpy(zero_copy_only=False)
+            section = (pieces.start - units.offsets[pieces.row]) // _SECTION
+            begins = arrays.run_starts(pieces.row << 32 | section) | arrays.run_starts(way[listed])
+            begins[1:] |= pieces.start[1:] > (pieces.start + pieces.windows)[:-1]
+            pieces, listed = pieces.joined(np.flatnonzero(begins)), listed[begins]
+
+            lengths = pieces.windows + self.matcher.window - 1
+            for some in arrays.slices_by_length(lengths, 16 * _STEP):
+                row, start = pieces.row[some], pieces.start[some]
+                content = units.excerpts(start, lengths[some])
+                kind = row << 32 | arrays.codes_of(content)
+                order = np.argsort(kind)
+                firsts = np.flatnonzero(arrays.run_starts(kind[order]))
+                chosen, places = order[firsts], (start - units.offsets[row])[order]
+                yield {
+                    "bucket": buckets.take(listed[some][chosen]),
+                    "crowded": crowds.take(listed[some][chosen]),
+                    "text_no": texts["text_no"].take(row[chosen]),
+                    "doc_id": texts["doc_id"].take(row[chosen]),
+                    "content": content.take(chosen),
+                    "starts": arrays.as_lists(np.append(firsts, len(order)), places),
+                }
+
+    def finalists(self, pieces: pa.RecordBatch) -> Iterator[dict]:
+        """Each window of a bucket's crowded pieces as a piece of its earliest holders there."""
+        pieces, window = pieces.filter(pieces["crowded"]), self.matcher.window
+        pieces = pieces.take(_earliest_holders(pieces["content"], pieces["doc_id"].to_numpy()))
+        units = self.matcher.units(pieces["content"])
+        owner, positions = arrays.window_starts(units.offsets, window)
+        for some in _in_steps(len(positions)):
+            content = units.excerpts(positions[some], np.full_like(positions[some], window))
+            chosen = _earliest_holders(content, pieces["doc_id"].to_numpy()[owner[some]])
+            piece, at = owner[some][chosen], positions[some][chosen]
+            offsets, starts = _places(pieces, piece, at - units.offsets[piece])
+            yield {
+                "bucket": (units.fingerprints(at, window) >> 8) % self.piece_buckets,
+                "crowded": np.zeros(len(at), bool),
+                "text_no": pieces["text_no"].take(piece),
+                "doc_id": pieces["doc_id"].take(piece),
+                "content": content.take(chosen),
+                "starts": arrays.as_lists(offsets, starts),
+            }
 
-    def spans(self, pieces: pa.RecordBatch) -> dict:
+    def spans(self, pieces: pa.RecordBatch) -> Iterator[dict]:
         """Match a bucket's pieces, and place what is repeated in the texts that they come from."""
         piece, offset = self.matcher.repeated_windows(pieces)
         piece, start, stop = arrays.merge_spans(piece, offset, offset + self.matcher.window)
-        places = pieces["starts"].take(piece)
-        span, base = arrays.owners(places.value_lengths().to_numpy()), places.flatten().to_numpy()
-        piece, start, stop = arrays.merge_spans(piece[span], base + start[span], base + stop[span])
-        return {"text_no": pieces["text_no"].take(piece), "start": start, "stop": stop}
+        offsets, starts = _places(pieces, piece, start)
+        span = arrays.owners(np.diff(offsets))
+        piece, start, stop = arrays.merge_spans(piece[span], starts, starts + (stop - start)[span])
+        yield {"text_no": pieces["text_no"].take(piece), "start": start, "stop": stop}
+
+
+def _places(
+    pieces: pa.RecordBatch, piece: np.ndarray, offset: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For offsets within pieces, the lists of positions at which they lie in their texts."""
+    starts = pieces["starts"].take(piece)
+    counts = starts.value_lengths().to_numpy()
+    return arrays.offsets_of(counts), starts.flatten().to_numpy() + np.repeat(offset, counts)

@@ -89,7 +89,7 @@ class SeedAndExtend:
     anchor_width: int
 
     def units(self, texts: pa.Array) -> _WordUnits:
-        return _WordUnits(texts, self.window, self.anchor_width)
+        return _WordUnits(texts.cast(pa.binary()).view(pa.string()), self.window, self.anchor_width)
 
     def repeated_windows(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Extend each seed against its earliest holder only, which avoids pairing all holders.
@@ -97,7 +97,7 @@ class SeedAndExtend:
         Two later holders may agree with each other further than with the earliest. So the windows
         that are left over become seeds themselves, and those can't stop short.
         """
-        units = self.units(pieces["content"].cast(pa.binary()).view(pa.string()))
+        units = self.units(pieces["content"])
         doc_ids = pieces["doc_id"].to_numpy()
         anchor_at = cut_into_pieces(units, self.window).anchor_at
         anchors = units.fingerprints(anchor_at, self.anchor_width)
