@@ -81,7 +81,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, name, by_word):
-    tricky = "it's İ ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b \x1c\x85\u3000 1,234"
+    tricky = "it's İ ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b \x1c\x85\u3000 1,234 ~ a~b"
     docs = [*odd_documents(), (20, tricky), (21, prose(0, 50_000)), (22, "a " * 63), (23, "a " * 64)]
     path = packing.tokenizer_path(name)
     pieces = packing.cut_into_pieces(with_clashes(documents(spark, docs)), path, 64, by_word=by_word)

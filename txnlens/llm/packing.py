@@ -8,7 +8,8 @@ rank among the pieces of its length.
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched, groupby
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_REMEMBERED = 1 << 19
-_ENCODED_AT_ONCE = 1024
+_REMEMBERED_BYTES = 32 << 20
+_ENCODED_AT_ONCE = 256
+_SEPARATOR = " ~ "
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_FIELDS = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence", "offset")
 
@@ -41,28 +43,40 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(folder, name)
 
 
-class _Encoder:
-    """Turns texts into their token ids, packed as bytes."""
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Each text's token ids, packed as bytes."""
+    encoded = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+    return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.binary())
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
-        self.tokenizer, self.by_word, self.known = tokenizer, by_word, {}
 
-    def _tokenize(self, strings: list[str]) -> Iterator[bytes]:
-        for some in batched(strings, _ENCODED_AT_ONCE):
-            for encoding in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+class _WordEncoder:
+    """Does the same word by word, and remembers the first words that it meets: the common ones."""
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self.by_word:
-            return pa.array(self._tokenize(texts.fill_null("").to_pylist()), pa.binary())
-        if len(self.known) > _WORDS_REMEMBERED:
-            self.known.clear()
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in vocabulary if word not in self.known]
-        self.known.update(zip(new, self._tokenize(new)))
-        encoded = pa.array([self.known[word] for word in vocabulary], pa.binary())
-        return pc.binary_join(arrays.as_lists(words.offsets, encoded.take(words.ids)), b"")
+    def __init__(self, tokenizer: Tokenizer):
+        self.encode_each = partial(_encode_texts, tokenizer)
+        self.separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts.cast(pa.string()))
+        place = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
+        new = words.vocabulary.filter(place < 0)
+        runs = (new[at : at + _ENCODED_AT_ONCE] for at in range(0, len(new), _ENCODED_AT_ONCE))
+        ids = pa.concat_arrays([self.ids, *map(self._encode_together, runs)])
+        place = np.where(place < 0, len(self.words) + np.cumsum(place < 0) - 1, place)
+        if self.words.nbytes + self.ids.nbytes < _REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return pc.binary_join(arrays.as_lists(words.offsets, ids.take(place).take(words.ids)), b"")
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """One text with separators is cheaper than many, unless a word holds the separator too."""
+        joined = _SEPARATOR.join(words.to_numpy(zero_copy_only=False)) + _SEPARATOR
+        ids = arrays.bytes_of(self.encode_each(pa.array([joined])))[0].view(ID_TYPE)
+        ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ()
+        if len(ends) != len(words):
+            return self.encode_each(words)
+        offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
+        return arrays.as_binary(offsets, np.delete(ids, ends))
 
 
 def cut_into_pieces(
@@ -87,16 +101,16 @@ def cut_into_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = pa.array([" One two,\n\n3  four's\t(five) "])
-    if _Encoder(tokenizer, by_word).encode(probe) != _Encoder(tokenizer, False).encode(probe):
+    if by_word and _WordEncoder(tokenizer)(probe) != _encode_texts(tokenizer, probe):
         raise ValueError("by_word needs a tokenizer that drops white space")
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(portions: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(tokenizer, by_word)
+        encode = _WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
         for texts in portions:
-            encoded = pc.binary_join_element_wise(encoder.encode(texts["text"]), end, b"")
+            encoded = pc.binary_join_element_wise(encode(texts["text"]), end, b"")
             data, offsets = arrays.bytes_of(encoded)
             tokens = np.diff(offsets) // ID_TYPE.itemsize
             pieces = -(-tokens // capacity)
