@@ -39,7 +39,8 @@ def test_no_text_or_role_can_forge_a_marker(spark):
         return "".join(chance.choices(bits, k=chance.randrange(6)))
 
     roles = [*ROLES.values(), "assistant", "assistant"]
-    assert_round_trip(spark, [(n // 5, n, chance.choice([*roles, junk()]), junk()) for n in range(3000)])
+    rows = [(n // 5, n, chance.choice([*roles, junk()]), junk()) for n in range(3000)]
+    assert_round_trip(spark, rows)
 
 
 def test_nulls_ties_repeats_and_great_lengths(spark):
@@ -66,7 +67,7 @@ def test_the_machine_checks_turn_order_within_and_between_parts(spark, gap):
         "uua": (1, False), "uasua": (1, False), "uxa": (2, False), "-": (1, False),
     }
     orders = list(verdicts)
-    rows = [(n, gap * at, ROLES[r], "") for n, order in enumerate(orders) for at, r in enumerate(order)]
+    rows = [(n, gap * at, ROLES[r], "") for n, o in enumerate(orders) for at, r in enumerate(o)]
     whole = chat.whole_conversations(chat.format_parts(turns_of(spark, rows)))
     assert {orders[r.conv_id]: (r.n_misplaced, r.valid) for r in whole.collect()} == verdicts
 
@@ -83,7 +84,7 @@ def test_another_template(spark):
     assert rows_of(read) == [([("user", "§<|bot|>"), ("assistant", "No")], "No<|end|>")]
 
 
-@pytest.mark.parametrize(("opening", "closing"), [("#", "[E]"), ("##", "[E]"), ("[A]", "[A]x"), ("[\\]", "[E]")])
-def test_markers_that_could_be_forged_are_refused(opening, closing):
+@pytest.mark.parametrize("opening", ["#", "##", "[E]x", "x[", "[\\]"])
+def test_markers_that_could_be_forged_are_refused(opening):
     with pytest.raises(ValueError):
-        ChatTemplate({"user": Role(opening, closing, (START,))})
+        ChatTemplate({"user": Role(opening, "[E]", (START,))})

@@ -45,9 +45,8 @@ def test_matches_are_those_of_brute_force(spark, error_percent, block_bytes):
     def as_rows(texts):
         return [(n, " ".join(words)) for n, words in texts.items()]
 
-    found = find_leaks(
-        documents(spark, as_rows(docs)), benchmark(spark, as_rows(items)), error_percent, block_bytes
-    ).collect()
+    tables = documents(spark, as_rows(docs)), benchmark(spark, as_rows(items))
+    found = find_leaks(*tables, error_percent, block_bytes).collect()
     distances = [
         (doc_id, item_id, len(item), min(brute_force.edit_distances(item, words)))
         for doc_id, words in docs.items()
@@ -76,9 +75,11 @@ def test_odd_rows_are_dropped_by_their_own_text(spark):
     item = prose(4, 90)
     book = (99, f"{prose(7, 900_000)} {edited(item, 0, 18)}")
     items = benchmark(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "?!")])
-    rows = drop_contaminated(with_clashes(documents(spark, [*odd_documents(), book])), items).collect()
+    docs = with_clashes(documents(spark, [*odd_documents(), book]))
+    rows = drop_contaminated(docs, items).collect()
     assert_clashes_kept(rows)
-    assert_same_rows([r[:2] for r in rows], [d for d in odd_documents() if item not in (d[1] or "")])
+    clean = [(doc_id, text) for doc_id, text in odd_documents() if item not in (text or "")]
+    assert_same_rows([row[:2] for row in rows], clean)
 
 
 def test_empty_tables(spark):

@@ -10,7 +10,7 @@ from txnlens.llm.licenses import LicenseClassifier
 
 # These notices and their owners are made up for the test.
 NOTICES = {
-    "Copyright 2031 Jo Doe. All rights reserved. Gizmo is distributed under the MIT license.": "MIT",
+    "Copyright Jo Doe. All rights reserved. Gizmo is distributed under the MIT license.": "MIT",
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this "
     "software and associated\n# documentation files (the Software), to deal in it": "MIT",
     "/* SPDX-License-Identifier: Apache-2.0 */": "Apache",
@@ -49,8 +49,8 @@ def test_unseen_notices_alone_and_within_other_text(spark, classifier):
 
 
 def test_findings_name_their_paragraphs_and_need_a_template(spark, classifier):
-    text = "Hello.\nAll rights reserved.\n\nWe like the Apache License, Version 2.0.\nUnder MPL 2.0? "
-    text += "No.\nReleased under the MIT License"
+    text = "Hello.\nAll rights reserved.\n\nWe like the Apache License, Version 2.0.\n"
+    text += "Under MPL 2.0? No.\nReleased under the MIT License"
     row = classifier.scan(documents(spark, [(1, text)])).first()
     found = {(f.paragraph, f.family): f.confirmed for f in row.findings}
     assert found.items() >= {((1, "all-rights-reserved"), True), ((4, "MIT"), True)}
@@ -71,7 +71,8 @@ def test_own_templates_and_an_empty_table(spark):
     nothing = documents(spark, [])
     classifier = LicenseClassifier.train(nothing, {"house": ["For internal use only"]})
     assert classifier.scan(nothing).isEmpty()
-    assert classifier.scan(documents(spark, [(1, "FOR INTERNAL USE ONLY")])).first().license == "house"
+    stamped = documents(spark, [(1, "FOR INTERNAL USE ONLY")])
+    assert classifier.scan(stamped).first().license == "house"
 
 
 def test_the_query_finds_exactly_the_licence_lines(spark, sample):

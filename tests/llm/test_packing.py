@@ -58,7 +58,8 @@ def test_the_reduction_fixes_single_items_pairs_and_triples():
     lengths = [99, 94, 79, 64, 50, 46, 43, 37, 32, 19, 18, 7, 6, 3]
     fixed, _ = reduce_by_dominance(histogram(lengths, 100), 100)
     assert fixed >= Counter([(99,), (94, 6)])
-    assert reduce_by_dominance(histogram([50, 26, 22, 20], 100), 100)[0] == {(50, 26, 22): 1, (20,): 1}
+    fixed, _ = reduce_by_dominance(histogram([50, 26, 22, 20], 100), 100)
+    assert fixed == {(50, 26, 22): 1, (20,): 1}
 
 
 @given(st.lists(st.integers(1, 20), max_size=80))
@@ -79,13 +80,13 @@ def test_the_plan_for_a_trillion_pieces_is_small():
     assert sum(sum(pattern) * bins for pattern, bins in plan.items()) == counts @ np.arange(2049)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_sequences_hold_exactly_the_tokenizers_ids(spark, name, by_word):
+@pytest.mark.parametrize("by_word", [True, False])
+def test_sequences_hold_exactly_the_tokenizers_ids(spark, by_word):
+    name = queries.TOKENIZER if by_word else "byte_bpe_50k.json"
     tricky = "it's İ ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b \x1c\x85\u3000 1,234 ~ a~b"
-    docs = [*odd_documents(), (20, tricky), (21, prose(0, 50_000)), (22, "a " * 63), (23, "a " * 64)]
-    path = packing.tokenizer_path(name)
-    pieces = packing.cut_into_pieces(with_clashes(documents(spark, docs)), path, 64, by_word=by_word)
-    placed = packing.place_pieces(pieces, 64)
+    docs = [*odd_documents(), *enumerate([tricky, prose(0, 50_000), "a " * 63, "a " * 64], 20)]
+    table, path = with_clashes(documents(spark, docs)), packing.tokenizer_path(name)
+    placed = packing.place_pieces(packing.cut_into_pieces(table, path, 64, by_word=by_word), 64)
     rows = placed.collect()
     assert_same_rows([row[:5] for row in rows], tokenized(docs, name, 64))
 
@@ -115,7 +116,8 @@ def test_empty_tables_and_refusals(spark):
 
 def test_the_query(spark, sample):
     docs = brute_force.table(sample, "documents", "doc_id", "text")
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in tokenized(docs, queries.TOKENIZER, 2048)]
+    pieces = tokenized(docs, queries.TOKENIZER, 2048)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     rows = queries.sequence_packing(spark, sample).collect()
     assert_same_rows([row[:5] for row in rows], expected)
     assert count_sequences(rows, 2048) <= sum(row.length for row in rows) // 2048 + 2

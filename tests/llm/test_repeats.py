@@ -20,8 +20,8 @@ def assert_passages_removed(spark, docs, width):
     assert_clashes_kept(rows)
     assert all(row.n_removed == sum(stop - start for start, stop in row.removed) for row in rows)
     found = [
-        (row.doc_id, row.n_words, list(map(tuple, row.removed)), [*brute_force.words(row.kept_text)])
-        for row in rows
+        (r.doc_id, r.n_words, list(map(tuple, r.removed)), list(brute_force.words(r.kept_text)))
+        for r in rows
     ]
     assert_same_rows(found, brute_force.repeats(docs, brute_force.words, width))
 
@@ -86,7 +86,8 @@ def test_a_repeat_counts_from_exactly_the_threshold(spark):
 
 def test_the_rest_keeps_its_layout_and_emptied_documents_go(spark):
     passage = prose(0, 20)
-    rows = [(1, passage, 7), (2, f" One\n\ntwo {passage}\n three ", 7), (3, passage, 7), (4, None, 7)]
+    texts = [passage, f" One\n\ntwo {passage}\n three ", passage, None]
+    rows = [(doc_id, text, 7) for doc_id, text in enumerate(texts, 1)]
     docs = frame(spark, "doc_id int, text string, n_words int", rows)
     cleaned = drop_repeated_passages(docs, length_column="n_words")
     assert cleaned.dtypes == docs.dtypes

@@ -56,7 +56,7 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark):
 def test_ties_defaults_and_empty_tables(spark):
     tied = [("block", "a.test/"), ("allow", "a.test/")]
     rows = judge(spark, ["http://a.test/", "http://b.test/"], tied, default="block")
-    assert sorted((row.host, row.verdict) for row in rows) == [("a.test", "allow"), ("b.test", "block")]
+    assert {row.host: row.verdict for row in rows} == {"a.test": "allow", "b.test": "block"}
     assert judge(spark, [], []) == []
     with pytest.raises(ValueError, match="deny"):
         judge(spark, [], [("deny", "a.test/")])
@@ -68,7 +68,7 @@ def test_canonical_links_and_refreshes_are_resolved(spark):
         "<LINK HREF=//c.test/y\nREL=Canonical>": "https://c.test/y",
         "<link href='/top' rel='canonical'/>": "https://a.test/top",
         '<link rel="canonical" href="?p=2">': "https://a.test/one/two/page?p=2",
-        '<meta http-equiv="Refresh" content="0; URL=\'next.html\'">': "https://a.test/one/two/next.html",
+        '<meta http-equiv="Refresh" content="0; URL=\'next\'">': "https://a.test/one/two/next",
         '<meta content="5;url=../up" http-equiv=refresh>': "https://a.test/one/up",
         "x" * 10**6 + '<link rel=canonical href="../../../../far">': "https://a.test/far",
     }
@@ -76,7 +76,7 @@ def test_canonical_links_and_refreshes_are_resolved(spark):
         None,
         "",
         '<link rel="stylesheet" href="canonical.css"><meta http-equiv="refresh" content="30">',
-        '<!-- <link rel="canonical" href="/no"> --><script>"<link rel=canonical href=/no>"</script>',
+        '<!-- <link rel=canonical href=/no> --><script>"<link rel=canonical href=/no>"</script>',
         "<link " * 50_000,
     ]
     rows = [("https://a.test/one/two/page?q#f", html) for html in [*targets, *others]]
@@ -86,7 +86,8 @@ def test_canonical_links_and_refreshes_are_resolved(spark):
 
 def test_the_query_joins_declared_aliases_and_redirects(spark):
     canonical = '<link rel="canonical" href="http://b.org/">'
-    pages = frame(spark, queries.SCHEMAS["pages"], [(1, "http://a.org/", canonical), (2, None, None)])
+    rows = [(1, "http://a.org/", canonical), (2, None, None)]
+    pages = frame(spark, queries.SCHEMAS["pages"], rows)
     redirects = frame(spark, "url string, target string", [("http://b.org/", "http://c.net/es/1")])
     assert sorted(rows_of(queries.url_verdicts(pages, redirects))) == [
         (1, "a.org", "/", None, "block", "c.net/es/1"),

@@ -160,7 +160,8 @@ def format_parts(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     rows = turns.select(
         F.struct("conv_id", (turn - F.pmod(turn, F.lit(TURNS_PER_PART))).alias("low")).alias("key"),
         turn.alias("turn"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     parts = rows.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
@@ -209,7 +210,7 @@ def _run_machine(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def whole_conversations(parts: DataFrame) -> DataFrame:
-    """One row per conversation, which must then fit into a row. Only those in parts are shuffled."""
+    """One row per conversation, if each fits into one. Only those in parts are shuffled."""
     in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))
     joined = (
         parts.where("n_parts > 1")

@@ -177,7 +177,7 @@ class LicenseClassifier:
         found = np.flatnonzero(scores.argmax(axis=1))
         probabilities = _softmax(scores[found])
         families = [self.families[best] for best in probabilities.argmax(axis=1)]
-        shares = np.array([self.templates.share(f, features.row(p)) for f, p in zip(families, found)])
+        shares = np.fromiter(map(self.templates.share, families, map(features.row, found)), float)
         firsts = arrays.offsets_of(paragraphs.value_lengths().to_numpy())
         findings = arrays.as_struct(
             paragraph=found - firsts[firsts.searchsorted(found, "right") - 1],

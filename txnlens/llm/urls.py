@@ -148,8 +148,8 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     if found["odd_action"] is not None:
         raise ValueError(f"a rule's action is {ALLOW} or {BLOCK}, not {found['odd_action']!r}")
-    host = F.col("address.host")
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(found["labels"] or 1)))
+    host, most_labels = F.col("address.host"), F.lit(found["labels"] or 1)
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), most_labels))
     precedence = F.struct(F.length("rule"), F.col("action") == ALLOW, "rule", "action")
     return (
         addresses.select("address", F.explode(depths).alias("labels"))
