@@ -204,7 +204,7 @@ def _uploads() -> list[tuple]:
         (2, "a.csv", "Customer ID,Invoice,Date,Total,Description\nc,1,2024,5,M\nc,R1,2024,-5,M"),
         (3, "a.csv", f"{named}c,0,2023,9,9,Outdated"),
         (3, "a.csv", f"{named}c,1,2024,2,3, Mug\nc,2,2024,1,4,Lamp\nc,3,2024,1,5,Rug"),
-        (3, "b.csv", f"{named}c,1,2024,2,3, Mug\nc,R2,2024,-1,4,Lamp\nc,5,never,1,1,\nd,4,2024,0,1,"),
+        (3, "b.csv", f"{named}c,1,2024,2,3, Mug\nc,R2,2024,-1,4,Lamp\nc,5,-,1,1\nd,4,0,0,1"),
         (3, "b.csv", "refused\n1"),
         (4, "a.csv", f"{named}c,R3,2024,-1,5,Rug"),
     ]
