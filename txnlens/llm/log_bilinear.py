@@ -6,12 +6,13 @@ Training is by noise-contrastive estimation (Mnih and Teh, 2012), which never su
 alphabet; scoring does, so that probabilities are exactly normalised.
 """
 
+import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from txnlens.llm.arrays import codes_of, group_minimum
+from txnlens.llm.arrays import codes_of, first_appearances
 
 _BATCH = 1024
 # So many examples share one set of noise samples, which turns their scores into a matrix product.
@@ -20,8 +21,8 @@ _NOISE_SAMPLES = 16
 _LEARNING_RATE = 0.12
 # AdaGrad starts from this sum of squares, so that a rare symbol's first steps aren't too long.
 _DAMPING = 10.0
-# Histories whose scores over the whole alphabet are held at once.
-_NORMALISED_AT_ONCE = 128
+# Histories whose scores over the whole alphabet are held at once, so that they stay in the cache.
+_NORMALISED_AT_ONCE = 24
 
 
 class _Parts(NamedTuple):
@@ -71,20 +72,27 @@ class LogBilinear:
         for column in histories.T[1:]:
             history = codes_of(history) * len(self.log_noise) + column
         history = codes_of(history)
-        different = histories[group_minimum(history, np.arange(len(history)))]
+        different = histories[first_appearances(history)]
         predicted = parts.inputs[different].reshape(-1, len(parts.positions)) @ parts.positions
         predicted = np.column_stack([predicted, np.ones(len(predicted), np.float32)])
         outputs = np.column_stack([parts.outputs, parts.biases + self.log_noise])
+        scores = np.einsum("ij,ij->i", predicted.take(history, 0), outputs.take(targets, 0))
+        return scores - _log_sums(predicted, outputs)[history]
+
 
-        log_sums = np.empty(len(predicted))
+def _log_sums(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the sum of e to all its scores."""
+    in_bits, ones = np.ascontiguousarray(outputs.T / math.log(2)), np.ones(len(outputs), np.float32)
+    sums = np.empty(len(predicted))
+    with np.errstate(over="ignore", divide="ignore"):
         for at in range(0, len(predicted), _NORMALISED_AT_ONCE):
-            rows = slice(at, at + _NORMALISED_AT_ONCE)
-            scores = predicted[rows] @ outputs.T
-            highest = scores.max(axis=1, keepdims=True)
-            scores -= highest
-            log_sums[rows] = highest[:, 0] + np.log(np.exp(scores, out=scores).sum(axis=1))
-        scores = np.einsum("ij,ij->i", predicted.take(history, 0), outputs.take(targets, 0))
-        return scores - log_sums[history]
+            scores = predicted[at : at + _NORMALISED_AT_ONCE] @ in_bits
+            sums[at : at + _NORMALISED_AT_ONCE] = np.exp2(scores, out=scores) @ ones
+        logs = np.log(sums)
+    # Training keeps the sums near one. Any that leave the range of a float take the slow way.
+    for row in np.flatnonzero(np.abs(logs) > 60):
+        logs[row] = np.logaddexp.reduce(outputs @ predicted[row])
+    return logs
 
 
 class Trainer:
