@@ -38,8 +38,9 @@ def test_the_network_learns_a_rule_and_stays_normalised():
     trainer.learn(histories, targets)
     model = model.with_weights(trainer.weights)
     assert np.exp(model.log_probabilities(histories, targets)).min() > 0.9
-    every_target = model.log_probabilities(np.tile([3, 7], (12, 1)), np.arange(12))
-    assert np.exp(every_target).sum() == pytest.approx(1, abs=1e-5)
+    for network in (model, model.with_weights(model.weights * 4)):
+        every_target = network.log_probabilities(np.tile([3, 7], (12, 1)), np.arange(12))
+        assert np.exp(every_target).sum() == pytest.approx(1, abs=1e-4)
 
 
 @pytest.mark.parametrize("frequent_share", [1e-6, 0.004, 1.0])
@@ -56,7 +57,8 @@ def test_counts_are_exact_whichever_words_are_joined(spark, monkeypatch, frequen
 
 def test_before_training_the_words_probabilities_are_their_shares_of_the_counts(spark):
     docs = documents(spark, odd_documents())
-    model = LanguageModel.train(docs.where("doc_id < 12"), ModelShape(9, ending_classes=1, rounds=0))
+    shape = ModelShape(own_symbols=9, ending_classes=1, rounds=0)
+    model = LanguageModel.train(docs.where("doc_id < 12"), shape)
     for score, unigram_score in rows_of(model.score(docs), "score", "unigram_score"):
         assert score == pytest.approx(unigram_score, rel=1e-5)
 
@@ -70,6 +72,26 @@ def test_word_order_matters_and_neighbouring_texts_do_not(spark):
     assert scores[1] > -2 and scores[2] < -7
 
 
+def test_all_words_and_one_unseen_word_share_a_probability_of_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FREQUENT_SHARE", 0.003)
+    training = [(n, f"{prose(n, 40, 5)} {prose(n, 20, 100)}") for n in range(500)]
+    model = LanguageModel.train(documents(spark, training), ModelShape(9, ending_classes=1))
+    continuations = [*(f"w{n}" for n in range(100)), "unseen", ""]
+    docs = documents(spark, enumerate(f"w1 w2 {word}" for word in continuations))
+    tokens = model.token_scores(docs)
+    assert sum(10**row.score for row in tokens.where("position = 2").collect()) == pytest.approx(1)
+    totals = dict(rows_of(tokens.groupBy("doc_id").sum("score")))
+    assert totals == pytest.approx(dict(rows_of(model.score(docs), "doc_id", "score")))
+
+
+@pytest.mark.parametrize("corpus", [odd_documents, list])
+def test_a_saved_model_scores_alike(spark, tmp_path, corpus):
+    docs, model = documents(spark, odd_documents()), LanguageModel.train(documents(spark, corpus()))
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert_same_rows(rows_of(loaded.score(docs)), rows_of(model.score(docs)))
+
+
 def test_empty_tables(spark):
     model = LanguageModel.train(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()

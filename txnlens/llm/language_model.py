@@ -11,19 +11,20 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.llm import arrays
 from txnlens.llm.frames import id_and_text, map_portions, with_text_results
 from txnlens.llm.log_bilinear import LogBilinear, Trainer
 from txnlens.llm.words import Words
+from txnlens.sinks.tables import Versions
 from txnlens.workspace import materialize
 
 # The token that ends every text. No word can hold white space.
@@ -38,8 +39,8 @@ _FREQUENT_BYTES = 32
 # Counts that a task adds up before it passes them on.
 _COUNTS_HELD = 1 << 21
 
-_PARTIAL_SCORES = """n_tokens long, neural double, own_symbol_counts double, class_counts double,
-    rare array<string>"""
+_PARTIAL_SCORES = "n_tokens long, partial double, frequent_counts double, rare array<string>"
+_TOKEN_SCORES = "tokens array<struct<token string, partial double, is_rare boolean>>"
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,43 @@ class LanguageModel:
             network = _train_round(texts.where(round_of == number), network, alphabet)
         return cls(network, alphabet, counts.drop("ending"), tokens, distinct_tokens)
 
+    def save(self, root: str) -> None:
+        """Publish the model as Parquet, in place of any that was saved there before."""
+        spark, alphabet, network = self.counts.sparkSession, self.alphabet, self.network
+        sizes = {"tokens": self.tokens, "distinct_tokens": self.distinct_tokens}
+        fields = vars(network) | vars(alphabet) | sizes | {"words": alphabet.words.to_pylist()}
+        with Versions(spark, root).publish() as path:
+            self.counts.write.parquet(f"{path}/counts")
+            spark.createDataFrame(pa.Table.from_pylist([fields])).write.parquet(f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> Self:
+        path = Versions(spark, root).latest_path()
+        saved = spark.read.parquet(f"{path}/network").first()
+        log_noise, weights = np.float32(saved.log_noise), np.float32(saved.weights)
+        alphabet = Alphabet(
+            pa.array(saved.words, pa.string()),
+            np.int64(saved.counts),
+            saved.own_symbols,
+            saved.ending_classes,
+            np.float64(saved.masses),
+        )
+        network = LogBilinear(log_noise, saved.context, saved.dimensions, weights)
+        counts = spark.read.parquet(f"{path}/counts")
+        return cls(network, alphabet, counts, saved.tokens, saved.distinct_tokens)
+
+    def token_scores(self, docs: DataFrame) -> DataFrame:
+        """The terms of ``score``: ``doc_id``, ``position``, ``token`` and its log10 probability."""
+        in_tasks = partial(_score_tokens, self.network, self.alphabet)
+        scored = with_text_results(id_and_text(docs), in_tasks, _TOKEN_SCORES)
+        numbered = scored.select("doc_id", F.posexplode("tokens").alias("position", "one"))
+        tokens = materialize(numbered.select("doc_id", "position", "one.*"))
+        rare = tokens.where("is_rare").join(self.counts.toDF("token", "count"), "token", "left")
+        share = F.log10(F.zeroifnull("count") + PSEUDO_COUNT)
+        rare = rare.withColumn("partial", F.col("partial") + share).drop("count")
+        complete = tokens.where("NOT is_rare").unionByName(rare)
+        return complete.select("doc_id", "position", "token", F.col("partial").alias("score"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row, whatever its id; null text is empty and has just its end.
 
@@ -135,11 +173,9 @@ class LanguageModel:
             )
         )
         unseen = F.col("n_rare") - F.zeroifnull("seen")
-        in_classes = (
-            F.col("class_counts") + F.zeroifnull("seen_counts") + unseen * math.log10(PSEUDO_COUNT)
-        )
+        rare_counts = F.zeroifnull("seen_counts") + unseen * math.log10(PSEUDO_COUNT)
         total = math.log10(self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1))
-        score, n_tokens = F.col("neural") + in_classes, F.col("n_tokens")
+        score, n_tokens = F.col("partial") + rare_counts, F.col("n_tokens")
         return (
             scored.withColumn("n_rare", F.size("rare"))
             .join(rare, "row_no", "left")
@@ -149,7 +185,7 @@ class LanguageModel:
                 (n_tokens - unseen).alias("n_known"),
                 score.alias("score"),
                 F.pow(10, -score / n_tokens).alias("perplexity"),
-                (F.col("own_symbol_counts") + in_classes - n_tokens * total).alias("unigram_score"),
+                (F.col("frequent_counts") + rare_counts - n_tokens * total).alias("unigram_score"),
             )
         )
 
@@ -241,24 +277,41 @@ def _train_round(texts: DataFrame, network: LogBilinear, alphabet: Alphabet) ->
     return network.with_weights(averaged["weight"].to_numpy()) if len(averaged) else network
 
 
-def _score_texts(network: LogBilinear, alphabet: Alphabet, texts: pa.Array) -> pa.StructArray:
-    """Each text's sums of log10 terms, and the words whose counts a task doesn't have."""
+class _Predictions(NamedTuple):
+    """Per token, in log10: its smoothed count, and its probability. Rare ones lack their count."""
+
+    tokens: Words
+    is_rare: np.ndarray
+    log_counts: np.ndarray
+    partial: np.ndarray
+
+
+def _predict(network: LogBilinear, alphabet: Alphabet, texts: pa.Array) -> _Predictions:
     tokens = _tokens(texts)
     symbol, count = alphabet.look_up(tokens.vocabulary)
-    symbols, in_class = symbol[tokens.ids], symbol >= alphabet.own_symbols
-    histories = _histories(symbols, tokens.offsets, network.context)
-    predicted = network.log_probabilities(histories, symbols) / math.log(10)
     log_count = np.log10(count + PSEUDO_COUNT) * (count > 0)
+    # For a word with a symbol of its own, this share is the whole.
+    share_of_symbol = log_count - np.log10(alphabet.masses[symbol])
+    symbols = symbol[tokens.ids]
+    histories = _histories(symbols, tokens.offsets, network.context)
+    of_symbol = network.log_probabilities(histories, symbols) / math.log(10)
+    known_part = of_symbol + share_of_symbol[tokens.ids]
+    return _Predictions(tokens, (count == 0)[tokens.ids], log_count[tokens.ids], known_part)
 
-    def total(per_word: np.ndarray) -> np.ndarray:
-        return arrays.sums(per_word[tokens.ids], tokens.offsets)
 
-    rare = tokens.vocabulary.take(tokens.ids[(count == 0)[tokens.ids]])
-    class_masses = total(np.log10(alphabet.masses[symbol]) * in_class)
+def _score_tokens(network: LogBilinear, alphabet: Alphabet, texts: pa.Array) -> pa.StructArray:
+    tokens, is_rare, _, known_part = _predict(network, alphabet, texts)
+    spelled = tokens.vocabulary.take(tokens.ids)
+    each = arrays.as_struct(token=spelled, partial=known_part, is_rare=is_rare)
+    return arrays.as_struct(tokens=arrays.as_lists(tokens.offsets, each))
+
+
+def _score_texts(network: LogBilinear, alphabet: Alphabet, texts: pa.Array) -> pa.StructArray:
+    tokens, is_rare, log_counts, known_part = _predict(network, alphabet, texts)
+    rare_offsets = arrays.offsets_of(arrays.sums(is_rare, tokens.offsets))
     return arrays.as_struct(
         n_tokens=tokens.counts,
-        neural=arrays.sums(predicted, tokens.offsets) - class_masses,
-        own_symbol_counts=total(log_count * ~in_class),
-        class_counts=total(log_count * in_class),
-        rare=arrays.as_lists(arrays.offsets_of(total(count == 0)), rare),
+        partial=arrays.sums(known_part, tokens.offsets),
+        frequent_counts=arrays.sums(log_counts, tokens.offsets),
+        rare=arrays.as_lists(rare_offsets, tokens.vocabulary.take(tokens.ids[is_rare])),
     )
