@@ -30,8 +30,9 @@ DEFAULT_CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 32 << 20
-_ENCODED_AT_ONCE = 256
+_ENCODED_AT_ONCE = 512
 _SEPARATOR = " ~ "
+_PUNCTUATED = r"^(\pL+)([.,;:!?]+)$"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_FIELDS = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence", "offset")
 
@@ -50,31 +51,44 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
 
 
 class _WordEncoder:
-    """Does the same word by word, and remembers the first words that it meets: the common ones."""
+    """Does the same word by word. ``memo`` keeps the first words that it meets: the common ones."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.encode_each = partial(_encode_texts, tokenizer)
+    def __init__(self, tokenizer: Tokenizer, memo: list[tuple[pa.Array, pa.Array]]):
+        self.tokenizer, self.memo = tokenizer, memo
         self.separator = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        def joined(words: Words, encoded: pa.Array) -> pa.Array:
+            return pc.binary_join(arrays.as_lists(words.offsets, encoded.take(words.ids)), b"")
+
         words = Words.of(texts.cast(pa.string()))
-        place = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
-        new = words.vocabulary.filter(place < 0)
+        parts = Words.of(pc.replace_substring_regex(words.vocabulary, _PUNCTUATED, r"\1 \2"))
+        return joined(words, joined(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places, ids, is_new = [], [], np.ones(len(words), bool)
+        if self.memo:
+            # The memo is the larger side, so it is looked up in the words and not the reverse.
+            known, known_ids = (pa.chunked_array(chunks) for chunks in zip(*self.memo))
+            found = pc.index_in(known, words)
+            places, ids = [found.drop_null().to_numpy()], known_ids.filter(found.is_valid()).chunks
+            is_new[places[0]] = False
+        new = words.filter(is_new)
         runs = (new[at : at + _ENCODED_AT_ONCE] for at in range(0, len(new), _ENCODED_AT_ONCE))
-        ids = pa.concat_arrays([self.ids, *map(self._encode_together, runs)])
-        place = np.where(place < 0, len(self.words) + np.cumsum(place < 0) - 1, place)
-        if self.words.nbytes + self.ids.nbytes < _REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
-        return pc.binary_join(arrays.as_lists(words.offsets, ids.take(place).take(words.ids)), b"")
+        new_ids = pa.concat_arrays([pa.array([], pa.binary()), *map(self._encode_together, runs)])
+        if len(new) and sum(a.nbytes for pair in self.memo for a in pair) < _REMEMBERED_BYTES:
+            self.memo.append((new, new_ids))
+        order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*ids, new_ids]).take(order)
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
         """One text with separators is cheaper than many, unless a word holds the separator too."""
         joined = _SEPARATOR.join(words.to_numpy(zero_copy_only=False)) + _SEPARATOR
-        ids = arrays.bytes_of(self.encode_each(pa.array([joined])))[0].view(ID_TYPE)
+        (encoded,) = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
         ends = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ()
         if len(ends) != len(words):
-            return self.encode_each(words)
+            return _encode_texts(self.tokenizer, words)
         offsets = np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize
         return arrays.as_binary(offsets, np.delete(ids, ends))
 
@@ -92,23 +106,26 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. Null text is empty and so has one token. Every row is
     tokenized, even if it is repeated or has no id.
 
-    ``tokenizer_file`` is read once and sent along. If the tokenizer splits at white space and drops
-    it, ``by_word`` gives the same ids several times faster by encoding each distinct word once.
+    ``tokenizer_file`` is read once and sent along. If the tokenizer drops white space and splits
+    there and before punctuation, ``by_word`` gives the same ids faster, by remembering words.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = pa.array([" One two,\n\n3  four's\t(five) "])
-    if by_word and _WordEncoder(tokenizer)(probe) != _encode_texts(tokenizer, probe):
+    probe = pa.array([" One two,\n\n3  four's\t(five) six?! seven. "])
+    if by_word and _WordEncoder(tokenizer, [])(probe) != _encode_texts(tokenizer, probe):
         raise ValueError("by_word needs a tokenizer that drops white space")
     end = np.array([end_id], ID_TYPE).tobytes()
+    # A Python worker unpacks a broadcast once, so its memo serves all the tasks that it runs.
+    per_worker = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def cut(portions: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
+        own, memo = per_worker.value
+        encode = _WordEncoder(own, memo) if by_word else partial(_encode_texts, own)
         for texts in portions:
             encoded = pc.binary_join_element_wise(encode(texts["text"]), end, b"")
             data, offsets = arrays.bytes_of(encoded)
