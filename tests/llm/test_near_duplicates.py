@@ -1,5 +1,6 @@
 """The chosen-path join finds the groups that comparing all pairs finds."""
 
+import math
 import random
 
 import pytest
@@ -47,11 +48,12 @@ def test_a_chain_of_drifting_texts(spark, similarity):
     assert_groups(spark, docs, similarity)
 
 
+@pytest.mark.parametrize("small_pools", [near_duplicates._SMALL_POOLS, (1, 1, math.inf)])
 def test_large_groups_with_members_on_both_sides_of_the_threshold(
-    spark, no_broadcasts, monkeypatch
+    spark, no_broadcasts, monkeypatch, small_pools
 ):
     monkeypatch.setattr(near_duplicates, "_CHUNK", 16)
-    monkeypatch.setattr(near_duplicates, "_SMALL_NODE", 24)
+    monkeypatch.setattr(near_duplicates, "_SMALL_POOLS", small_pools)
     base, template = prose(0, 150), prose(1, 120)
     tight = [edited(base, n, 1 + n % 5) for n in range(300)]
     # These resemble one member of the group, and no other.

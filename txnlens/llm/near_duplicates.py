@@ -6,9 +6,10 @@ positions at random and sends each member to one child per pick, named by the me
 Similar sets keep travelling together, while others part. Nodes that have become small are compared
 exhaustively on their full sets, and only links that join two groups leave a task.
 
-Many near copies of one text would never become a small node. So the members of a large node are
-also compared with one pivot, and from then on only those outside its largest known group count
-towards its size. They are compared with all members, so no link is lost to this shortcut.
+Nodes of different trees often hold nearly the same sets, and are then compared once, as a *pool*.
+Many near copies of one text would never become a small pool. So the members of a large one are also
+compared with one pivot, and from then on only those outside its largest known group count towards
+its size. They are compared with all members, so no link is lost to this shortcut.
 """
 
 import math
@@ -33,14 +34,12 @@ from txnlens.operators.scale import union_all
 from txnlens.workspace import materialize, materialize_and_measure
 
 _TOKENS = 128
-# Nodes are measured after so many levels; at the last level all that are left are compared.
-_LEVELS_PER_ROUND = 3
-_LEVELS = 9
-# A tile compares up to a small node's worth of members with a chunk of others, or another such
-# node's worth. A long document weighs as much as several.
-_SMALL_NODE = 256
-_CHUNK = 64
+# Sets are compared in tiles of two chunks. A long document weighs as much as several.
+_CHUNK = 192
 _SHINGLES_PER_WEIGHT = 4096
+# After every few levels, pools of up to so many chunks are small enough; in the end all are.
+_LEVELS_PER_STEP = 3
+_SMALL_POOLS = (2, 16, math.inf)
 # Shingles that go into one matrix operation.
 _BLOCK = 2048
 
@@ -69,7 +68,7 @@ class Similarity:
         chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], _TOKENS)
         extra, picks = math.modf(1 / self.threshold)
         missed = np.zeros(_TOKENS + 1)
-        for _ in range(_LEVELS):
+        for _ in range(_LEVELS_PER_STEP * len(_SMALL_POOLS)):
             by_one_child = 1 - agreement * (1 - missed)
             missed = by_one_child**picks * (1 - extra + extra * by_one_child)
         for trees in range(1, 1000):
@@ -125,23 +124,18 @@ class Similarity:
 
     def compare_tiles(self, members: pa.RecordBatch) -> Iterator[dict]:
         """Compare within each tile, and give the new label of every set whose group has grown."""
+        members = members.sort_by("tile")
         sets, before = self.shingle_sets(members["text"]), members["label"].to_numpy()
-        labels = before.copy()
-        tile = members["tiles"].flatten().to_numpy()
-        order = np.argsort(tile, kind="stable")
-        holders = arrays.owners(members["tiles"].value_lengths().to_numpy())[order]
-        tiles = np.split(holders, np.flatnonzero(arrays.run_starts(tile[order]))[1:])
-        for rows in {rows.tobytes(): rows for rows in tiles}.values():
-            apart = labels[rows, None] != labels[rows]
-            if not apart.any():
-                continue
-            linked = self.linked([sets[row] for row in rows])
-            for partners in linked[(linked & apart).any(axis=1)]:
-                joined = labels[rows[partners]]
+        after = before.copy()
+        firsts = np.flatnonzero(arrays.run_starts(members["tile"].to_numpy()))
+        for start, stop in pairwise([*firsts, len(members)]):
+            labels, linked = after[start:stop], self.linked(sets[start:stop])
+            for partners in linked[(linked & (labels[:, None] != labels)).any(axis=1)]:
+                joined = labels[partners]
                 if joined.min() < joined.max():
                     labels[np.isin(labels, joined)] = joined.min()
-        changed = labels != before
-        yield {"set_no": members["set_no"].filter(changed), "label": labels[changed]}
+        changed = after != before
+        yield {"set_no": members["set_no"].filter(changed), "label": after[changed]}
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -205,33 +199,27 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     tree_roots = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees)))
     members = sets.withColumn("label", F.col("set_no")).withColumn("node", tree_roots)
     links = []
-    for level in range(_LEVELS_PER_ROUND, _LEVELS + 1, _LEVELS_PER_ROUND):
-        for _ in range(_LEVELS_PER_ROUND):
+    for small in _SMALL_POOLS:
+        for _ in range(_LEVELS_PER_STEP):
             members = _branch(members, similarity.threshold)
-        members = members.select("node", "set_no", "label", "weight")
-        mixed = members.groupBy("node").agg((F.min("label") < F.max("label")).alias("mixed"))
-        members, left = materialize_and_measure(
-            members.join(materialize(mixed.where("mixed")), "node", "left_semi"),
-            weight=F.zeroifnull(F.sum("weight")),
-        )
+        members = _pool(_in_mixed_nodes(members))
         if not links:
             # Only these sets matter from here on, and they are few beside the corpus.
             involved = sets.join(members, "set_no", "left_semi").drop("set_digest", "first_id")
             sets = materialize(texts.join(involved, "key").drop("key").dropDuplicates(["set_no"]))
-        elif not left["weight"]:
-            break
-        nodes, found = materialize_and_measure(
-            _plan_nodes(members, last=level == _LEVELS), large=F.count_if("large")
+        pooled = materialize(members.drop("node").distinct())
+        pools, planned = materialize_and_measure(
+            _plan_pools(pooled, small), large=F.count_if("large"), load=F.zeroifnull(F.sum("load"))
         )
-        members = members.join(nodes, "node")
-        tasks = group_count(sets.sparkSession, left["weight"], similarity.trees * _SMALL_NODE)
-        tiled = _deal_into_tiles(members, tasks).join(sets.select("set_no", "text"), "set_no")
+        tasks = group_count(sets.sparkSession, planned["load"], 4 * _CHUNK)
+        tiled = _deal_into_tiles(pooled.join(pools, "pool"), tasks)
+        tiled = tiled.join(sets.select("set_no", "text"), "set_no")
         compared = map_groups(tiled, "task", similarity.compare_tiles, "set_no long, label long")
         links.append(materialize(compared))
-        if not found["large"]:
+        if not planned["large"]:
             break
         members = (
-            members.where("large")
+            members.join(pools.where("large"), "pool", "left_semi")
             .join(links[-1].groupBy("set_no").agg(F.min("label").alias("joined")), "set_no", "left")
             .select("node", "set_no", F.least("label", "joined").alias("label"))
             .join(sets.select("set_no", "weight", "tokens"), "set_no")
@@ -253,64 +241,83 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     ).withColumn("node", F.xxhash64("node", "pick", token))
 
 
-def _chunks_for(weight: Column, size: int) -> Column:
-    """A power of two, so that nodes with nearly the same members cut them up alike."""
-    return F.pow(2, F.ceil(F.log2(F.greatest(weight / size, F.lit(1))))).cast("long")
+def _chunks(weight: Column) -> Column:
+    """How many chunks hold this weight, which is also in how many tiles each of its sets is."""
+    return F.ceil(weight / _CHUNK)
+
+
+def _in_mixed_nodes(members: DataFrame) -> DataFrame:
+    """The members of nodes that hold more than one group, with the node's size and first set."""
+    members = members.select("node", "set_no", "label", "weight")
+    nodes = members.groupBy("node").agg(
+        F.min("set_no").alias("first"),
+        F.sum("weight").alias("size"),
+        (F.min("label") < F.max("label")).alias("mixed"),
+    )
+    return materialize(members.join(materialize(nodes.where("mixed").drop("mixed")), "node"))
+
+
+def _pool(members: DataFrame) -> DataFrame:
+    """Add the ``pool``: the node's family, if comparing that as a whole moves less, or the node.
 
+    Nodes are of one family if their first sets have the same first partner in any node.
+    """
+    families = members.groupBy("set_no").agg(F.min("first")).toDF("first", "family")
+    members = materialize(members.join(materialize(families), "first"))
+    together = F.sum("weight").cast("double") * _chunks(F.sum("weight"))
+    savings = (
+        members.groupBy("family", "set_no", "weight")
+        .agg(F.sum(_chunks(F.col("size"))).cast("double").alias("copies"))
+        .groupBy("family")
+        .agg((together <= F.sum(F.col("weight") * F.col("copies"))).alias("saves"))
+    )
+    pool = F.when(F.col("saves"), F.col("family")).otherwise(F.col("node")).alias("pool")
+    pooled = members.join(materialize(savings), "family")
+    return materialize(pooled.select("node", pool, "set_no", "label", "weight"))
 
-def _plan_nodes(members: DataFrame, last: bool) -> DataFrame:
-    """Decide which members of each node are *probes*, to be compared with all of its members.
 
-    In a node that is still large that is one pivot. Otherwise it is all members outside the largest
+def _plan_pools(members: DataFrame, small: float) -> DataFrame:
+    """Decide which members of each pool are *probes*, to be compared with all of its members.
+
+    In a pool that is still large that is one pivot. Otherwise it is all members outside the largest
     group, since comparisons within a group can't add anything.
     """
-    groups = members.groupBy("node", "label").agg(
+    groups = members.groupBy("pool", "label").agg(
         F.sum("weight").alias("weight"), F.min("set_no").alias("first")
     )
-    nodes = groups.groupBy("node").agg(
-        F.sum("weight").alias("total"),
+    pools = groups.groupBy("pool").agg(
+        F.sum("weight").cast("double").alias("total"),
         F.max(F.struct("weight", "label")).alias("largest"),
         F.min("first").alias("pivot"),
     )
     outside = F.col("total") - F.col("largest.weight")
-    large = (outside > _SMALL_NODE) & F.lit(not last)
+    large = outside > small * _CHUNK
     probes = F.when(large, 1).otherwise(outside)
-    return nodes.select(
-        "node",
+    others = F.col("total") - probes
+    return pools.select(
+        "pool",
         "pivot",
         large.alias("large"),
         F.col("largest.label").alias("largest_label"),
-        _chunks_for(probes, _SMALL_NODE).alias("probe_chunks"),
-        _chunks_for(F.col("total") - probes, _CHUNK).alias("other_chunks"),
+        _chunks(probes).alias("probe_chunks"),
+        _chunks(others).alias("other_chunks"),
+        (F.col("total") * _chunks(probes) + probes * (_chunks(others) - 1)).alias("load"),
     )
 
 
-def _with_one_pivot_each(members: DataFrame) -> DataFrame:
-    """Large nodes are split further anyway, so a set need only meet the first of their pivots."""
-    meets_pivot = F.col("large") & (F.col("set_no") != F.col("pivot"))
-    in_order = F.struct("pivot", *(name for name in members.columns if name != "pivot"))
-    firsts = members.where(meets_pivot).groupBy("set_no").agg(F.min(in_order).alias("first"))
-    return members.where(~meets_pivot).unionByName(firsts.select("first.*"))
-
-
 def _deal_into_tiles(members: DataFrame, tasks: int) -> DataFrame:
-    """Pair each chunk of probes with every other chunk of its node; one row per task and set.
-
-    Nodes with the same pivot go to the same task. In different trees they mostly have the same
-    members, whose texts then travel only once.
-    """
+    """Pair each chunk of probes with every other chunk of its pool; one row per tile and set."""
     is_probe = F.when(F.col("large"), F.col("set_no") == F.col("pivot")).otherwise(
         F.col("label") != F.col("largest_label")
     )
     probes, others, lot = F.col("probe_chunks"), F.col("other_chunks"), F.xxhash64("set_no")
     chunk = F.when(is_probe, F.pmod(lot, probes)).otherwise(probes + F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
-    pair = [F.least("chunk", "partner"), F.greatest("chunk", "partner")]
-    task = F.pmod(F.xxhash64("pivot", probes, others, *pair), F.lit(tasks)).cast("int")
+    # A pool's tiles have consecutive numbers, and so go to different tasks.
+    first_tile = F.shiftrightunsigned(F.xxhash64("pool"), 2)
+    tile = first_tile + F.greatest("chunk", "partner") * probes + F.least("chunk", "partner")
     return (
-        _with_one_pivot_each(members)
-        .select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
+        members.select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
         .where("chunk != partner")
-        .groupBy(task.alias("task"), "set_no")
-        .agg(F.min("label").alias("label"), F.collect_set(F.xxhash64("node", *pair)).alias("tiles"))
+        .select("set_no", "label", tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
     )
