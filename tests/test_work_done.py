@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from tests.event_log import recorded
-from tests.support import plan_of
+from tests.support import frame, plan_of
+from txnlens.jobs.replay import audit_sessions
 from txnlens.jobs.report import publish_filtered_reports
 from txnlens.operators.filters import LineFilter, filter_row_counts, filter_table
 from txnlens.queries import cleaning, market, retail, uploads
 from txnlens.sinks.csv import export_csv
-from txnlens.sources.catalog import SCHEMAS, ledger, load_table
+from txnlens.sources.catalog import SCHEMAS, ledger, load_table, table_export
 from txnlens.sources.exports import load_export
 from txnlens.sources.uploads import read_blocks
 
@@ -50,6 +51,16 @@ def test_each_upload_is_parsed_once(spark, sample, tmp_path, query):
     assert files.count() <= work.rows_from(work.nodes("MapInArrow")) <= read_blocks(files).count()
 
 
+def test_the_branches_of_a_session_share_their_common_steps(spark, sample, tmp_path):
+    tried = [("drop_missing", [name]) for name in ("remark", "region", "qty")]
+    actions = [("drop_duplicates", []), *(a for step in tried for a in (step, ("undo", [])))]
+    rows = [(1, step_no, *action, None, None) for step_no, action in enumerate(actions)]
+    export = table_export(spark, sample, "shop_orders")
+    with recorded(spark, tmp_path) as work:
+        audit_sessions(export, frame(spark, SCHEMAS["recipe_steps"], rows), f"{tmp_path}/history")
+    assert len(work.scans("shop_orders")) == 1
+
+
 def test_a_staged_export_is_parsed_once(spark, sample, tmp_path):
     export_csv(load_table(spark, sample, "invoice_lines"), f"{tmp_path}/lines")
     with recorded(spark, tmp_path) as work:
