@@ -12,7 +12,8 @@ from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, pro
 from tests.support import assert_same_rows, frame, rows_of
 from txnlens.llm import queries, repeats
 from txnlens.llm.substrings import drop_repeated_passages, remove_repeated_passages
-from txnlens.llm.suffixes import remove_repeated_bytes, sort_suffixes
+from txnlens.llm.suffixes import SuffixMatcher, remove_repeated_bytes, sort_suffixes
+from txnlens.session import temporary_settings
 
 
 def assert_passages_removed(spark, docs, width):
@@ -77,6 +78,18 @@ def test_a_crowd_that_no_single_task_notices(spark, monkeypatch, check, width):
     check(spark, crowded() + tangled(), width)
 
 
+def test_no_bucket_gets_all_holders_of_a_common_line(spark, uncoalesced):
+    class Watchful(SuffixMatcher):
+        def repeated_windows(self, pieces):
+            assert len(pieces["doc_id"].unique()) < 1500
+            return super().repeated_windows(pieces)
+
+    docs = [(n, f"{prose(n, 9)}{' ' * 60}{prose(0, 12)}") for n in range(3000)]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "31"}):
+        marked = repeats.with_repeats(documents(spark, docs), Watchful(50), "spans")
+        assert sum(bool(row.spans) for row in marked.collect()) == 2999
+
+
 def test_a_repeat_counts_from_exactly_the_threshold(spark):
     words = prose(0, 40).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[20:33]))]

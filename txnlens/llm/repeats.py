@@ -197,6 +197,16 @@ def _without_repeated_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     return texts if len(first) == len(texts) else texts.take(first)
 
 
+def _own_entries(
+    shared: pa.ListArray, row: np.ndarray, anchor: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors are in the rows' lists of shared ones, and where in that of their own row."""
+    listed = shared.flatten().field("anchor").dictionary_encode()
+    entries = arrays.owners(shared.value_lengths().to_numpy()) << 32 | listed.indices.to_numpy()
+    code = pc.index_in(anchor, listed.dictionary).fill_null(-1).to_numpy()
+    return code >= 0, pc.index_in((row << 32 | code)[code >= 0], pa.array(entries)).to_numpy()
+
+
 def _earliest_holders(content: pa.Array, doc_id: np.ndarray) -> np.ndarray:
     """The numbers of the rows that have the smallest id for their content."""
     code = arrays.codes_of(content)
@@ -275,9 +285,9 @@ class _Search:
         """The pieces around shared anchors; one row per text and content, with all its places."""
         for texts in map(_without_repeated_rows, portions):
             units, pieces, anchor = self._anchors(texts)
-            shared, buckets, crowds = texts["shared"].flatten().flatten()
-            listed = pc.index_in(anchor, shared).fill_null(-1).to_numpy()
-            pieces, listed = pieces.take(listed >= 0), listed[listed >= 0]
+            _, buckets, crowds = texts["shared"].flatten().flatten()
+            is_shared, listed = _own_entries(texts["shared"], pieces.row, anchor)
+            pieces = pieces.take(is_shared)
 
             # Neighbours in a section that go the same way needn't repeat their overlap.
             way = 2 * buckets.to_numpy().astype(np.int64) + crowds.to_numpy(zero_copy_only=False)
