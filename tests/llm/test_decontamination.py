@@ -82,6 +82,15 @@ def test_odd_rows_are_dropped_by_their_own_text(spark):
     assert_same_rows([row[:2] for row in rows], clean)
 
 
+def test_a_stock_phrase_of_all_items_and_endless_repetition(spark):
+    stock = prose(0, 8)
+    items = [*((n, f"{stock} {prose(n, 30)}") for n in range(1, 3000)), (0, "ha " * 30)]
+    docs = [(n, f"{prose(-n, 20, 99)} {stock} {prose(-n, 30, 99)}") for n in range(2, 200)]
+    docs += [(0, "ha " * 100_000), (1, edited(items[6][1], 0, 7))]
+    found = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(rows_of(found, "doc_id", "item_id", "distance"), [(0, 0, 0), (1, 7, 7)])
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "a b c")])).isEmpty()
     kept = drop_contaminated(documents(spark, odd_documents()), benchmark(spark, []))

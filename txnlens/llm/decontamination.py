@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import unused_name
-from txnlens.llm.arrays import fold_hash, merge_spans, owners, ranges
+from txnlens.llm import arrays
 from txnlens.llm.frames import map_portions, row_key
 from txnlens.llm.words import Words
 from txnlens.operators.scale import join_lookup, union_all
@@ -24,6 +24,9 @@ from txnlens.operators.scale import join_lookup, union_all
 DEFAULT_ERROR_PERCENT = 20
 DEFAULT_BLOCK_BYTES = 16 << 20
 
+# Pairs of a hit and a piece that are held at once, however repetitive the texts are.
+_CANDIDATES_AT_ONCE = 1 << 18
+
 _MATCH_FIELDS = ("item_id", "item_words", "distance", "start_word", "stop_word")
 _LEAKS = "key struct<doc_id long, digest binary>, " + ", ".join(f"{f} long" for f in _MATCH_FIELDS)
 
@@ -89,8 +92,8 @@ class PieceIndex:
         self.budgets = self.sizes * error_percent // 100
 
         piece_counts = np.where(self.sizes > 0, self.budgets + 1, 0)
-        item = owners(piece_counts)
-        number = ranges(np.zeros_like(piece_counts), piece_counts)
+        item = arrays.owners(piece_counts)
+        number = arrays.ranges(np.zeros_like(piece_counts), piece_counts)
         start = number * self.sizes[item] // piece_counts[item]
         length = (number + 1) * self.sizes[item] // piece_counts[item] - start
         # Any part of an untouched piece is untouched, and few lengths make few passes over a text.
@@ -100,7 +103,7 @@ class PieceIndex:
         for step in range(length.max(initial=0)):
             longer = length > step
             at = self.offsets[item[longer]] + start[longer] + step
-            hashes[longer] = fold_hash(hashes[longer], self.words[at])
+            hashes[longer] = arrays.fold_hash(hashes[longer], self.words[at])
         order = np.argsort(hashes)
         self.hashes, self.piece_item, self.piece_start = hashes[order], item[order], start[order]
 
@@ -109,30 +112,43 @@ class PieceIndex:
         self.occupied = np.zeros(16 << len(hashes).bit_length(), bool)
         self.occupied[hashes >> self.shift] = True
 
-    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each position where pieces occur exactly, with the range of those pieces."""
-        hashes = np.zeros(len(words) + 1, np.uint64)
+    def hits(self, words: np.ndarray) -> np.ndarray:
+        """In order, a row for each position where pieces occur exactly, and the range of those."""
+        hashes, found = np.zeros(len(words) + 1, np.uint64), [np.empty((0, 3), np.int64)]
         for length in range(1, min(max(self.piece_lengths, default=0), len(words)) + 1):
-            hashes = fold_hash(hashes[:-1], words[length - 1 :])
+            hashes = arrays.fold_hash(hashes[:-1], words[length - 1 :])
             if length in self.piece_lengths:
                 at = np.flatnonzero(self.occupied[hashes >> self.shift])
                 first = np.searchsorted(self.hashes, hashes[at])
                 stop = np.searchsorted(self.hashes, hashes[at], "right")
-                yield from np.column_stack([at, first, stop])[first < stop].tolist()
+                found.append(np.column_stack([at, first, stop])[first < stop])
+        hits = np.concatenate(found)
+        return hits[np.argsort(hits[:, 0])]
+
+    def regions(self, hits: np.ndarray, text_length: int) -> np.ndarray:
+        """The item, start and stop of each stretch of a text that may hold an item that is hit."""
+        merged = np.empty((3, 0), np.int64)
+        for some in arrays.slices_by_length(hits[:, 2] - hits[:, 1], _CANDIDATES_AT_ONCE):
+            at, first, stop = hits[some].T
+            piece = arrays.ranges(first, stop - first)
+            item = self.piece_item[piece]
+            unedited_start = np.repeat(at, stop - first) - self.piece_start[piece]
+            low = np.maximum(unedited_start - self.budgets[item], 0)
+            high = np.minimum(unedited_start + self.sizes[item] + self.budgets[item], text_length)
+            merged = np.stack(arrays.merge_spans(*np.hstack([merged, [item, low, high]])))
+        return merged.T
 
     def verify(self, words: np.ndarray, hits: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """The distance, start and stop of each item that lies within its budget in one text."""
-        at, first, stop = hits.T
-        piece = ranges(first, stop - first)
-        item = self.piece_item[piece]
-        unedited_start = np.repeat(at, stop - first) - self.piece_start[piece]
-        regions = merge_spans(
-            item,
-            np.maximum(unedited_start - self.budgets[item], 0),
-            np.minimum(unedited_start + self.sizes[item] + self.budgets[item], len(words)),
-        )
+        regions = self.regions(hits, len(words))
+        # A stock phrase may hit thousands of items. Each of their words that the text lacks is an
+        # edit, which rules most of them out at once.
+        items = np.unique(regions[:, 0])
+        lacking = ~np.isin(self.words[arrays.ranges(self.offsets[items], self.sizes[items])], words)
+        least_edits = arrays.sums(lacking, arrays.offsets_of(self.sizes[items]))
+        possible = items[least_edits <= self.budgets[items]]
         best = {}
-        for item, low, high in np.column_stack(regions).tolist():
+        for item, low, high in regions[np.isin(regions[:, 0], possible)].tolist():
             pattern = self.words[self.offsets[item] : self.offsets[item + 1]].tolist()
             region = words[low:high].tolist()
             distance, end = closest_occurrence(pattern, region)
@@ -146,13 +162,11 @@ def _scan(index: PieceIndex, portions: Iterator[pa.RecordBatch]) -> Iterator[dic
     for docs in portions:
         terms = Words.of(docs["text"]).terms()
         words, offsets = terms.hashes(), terms.offsets
-        hits_in = defaultdict(list)
-        for at, first, stop in index.hits(words):
-            row = int(offsets.searchsorted(at, "right")) - 1
-            hits_in[row].append((at - offsets[row], first, stop))
-        found = []
-        for row, hits in hits_in.items():
-            matches = index.verify(words[offsets[row] : offsets[row + 1]], np.array(hits))
+        hits, found = index.hits(words), []
+        first_hit = hits[:, 0].searchsorted(offsets)
+        for row in np.flatnonzero(np.diff(first_hit)):
+            own = hits[first_hit[row] : first_hit[row + 1]] - [offsets[row], 0, 0]
+            matches = index.verify(words[offsets[row] : offsets[row + 1]], own)
             found += [(row, item, *match) for item, match in matches.items()]
         row, item, distance, start, stop = np.array(found, np.int64).reshape(-1, 5).T
         yield {
