@@ -1,11 +1,12 @@
 """The licence classifier on wordings that it wasn't trained on."""
 
+import numpy as np
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashes_kept, documents, odd_documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
-from txnlens.llm import queries
+from txnlens.llm import licenses, queries
 from txnlens.llm.licenses import LicenseClassifier
 
 # These notices and their owners are made up for the test.
@@ -20,6 +21,8 @@ NOTICES = {
     "This library is released under the GNU Lesser General Public License v2.1.": "LGPL",
     "The server is licensed under the GNU Affero General Public License.": "AGPL",
     "Our tools are available under the BSD 3-Clause License, see COPYING.": "BSD",
+    "Name: frob\nLicense: BSD-2-Clause\nVersion: 3.0": "BSD",
+    "Use of this code is governed by the Mozilla Public License.": "MPL",
     "Photo by A. N. Other, licensed under CC BY 4.0.": "CC-BY",
     "Text is available under CC BY-SA 3.0; additional terms may apply.": "CC-BY-SA",
     "These slides are published under CC BY-NC-ND 4.0.": "CC-BY-NC",
@@ -48,6 +51,15 @@ def test_unseen_notices_alone_and_within_other_text(spark, classifier):
     assert dict(rows_of(scanned, "text", "license")) == cases
 
 
+def test_probabilities_are_calibrated():
+    chance = np.random.default_rng(0)
+    true_scores = chance.normal(0, 1.5, (20_000, 4))
+    labels = (true_scores + chance.gumbel(size=true_scores.shape)).argmax(axis=1)
+    overconfident_and_biased = 2 * (true_scores - [1, 0, 0, 0])
+    scale, shift = licenses._calibrate(overconfident_and_biased, labels)
+    assert (scale, *shift) == pytest.approx((0.5, 1, 0, 0, 0))
+
+
 def test_findings_name_their_paragraphs_and_need_a_template(spark, classifier):
     text = "Hello.\nAll rights reserved.\n\nWe like the Apache License, Version 2.0.\n"
     text += "Under MPL 2.0? No.\nReleased under the MIT License"

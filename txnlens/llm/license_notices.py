@@ -30,10 +30,14 @@ GRANTS = (
     "Distributed under {}",
     "Available under {}",
     "Published under {}",
+    "Provided under {}",
+    "Covered by {}",
+    "Governed by {}",
     "under the terms of {}",
 )
 
-# The identifiers of the SPDX licence list.
+# The identifiers of the SPDX licence list, and the ways of tagging a file with one.
+TAGS = ("SPDX-License-Identifier: {}", "License: {}")
 SPDX_IDENTIFIERS = {
     "MIT": ("MIT",),
     "Apache": ("Apache-2.0",),
@@ -120,7 +124,7 @@ LOOKALIKES = (
 TEMPLATES = {
     family: (
         *(grant.format(name) for name in NAMES.get(family, ()) for grant in GRANTS),
-        *(f"SPDX-License-Identifier: {name}" for name in SPDX_IDENTIFIERS.get(family, ())),
+        *(tag.format(name) for name in SPDX_IDENTIFIERS.get(family, ()) for tag in TAGS),
         *CLAUSES.get(family, ()),
     )
     for family in NAMES | CLAUSES
