@@ -21,6 +21,7 @@ _NOISE_SAMPLES = 16
 _LEARNING_RATE = 0.12
 # AdaGrad starts from this sum of squares, so that a rare symbol's first steps aren't too long.
 _DAMPING = 10.0
+_SCORED_AT_ONCE = 1 << 20
 # Histories whose scores over the whole alphabet are held at once, so that they stay in the cache.
 _NORMALISED_AT_ONCE = 24
 
@@ -66,7 +67,13 @@ class LogBilinear:
         return _Parts(*(matrix.reshape(-1, self.dimensions) for matrix in matrices), biases)
 
     def log_probabilities(self, histories: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability. Equal histories share their sum."""
+        """The natural logarithm of each target's probability."""
+        cuts = range(_SCORED_AT_ONCE, len(targets), _SCORED_AT_ONCE)
+        scored = map(self._log_probabilities, np.split(histories, cuts), np.split(targets, cuts))
+        return np.concatenate(list(scored))
+
+    def _log_probabilities(self, histories: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Equal histories share their prediction and its sum over the alphabet."""
         parts = self.parts(self.weights)
         history = histories[:, 0].astype(np.int64)
         for column in histories.T[1:]:
