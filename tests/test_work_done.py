@@ -21,8 +21,8 @@ pytestmark = pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     ("query", "table", "reads", "shuffles"),
     [
-        # The first rows, the date column, the cancellations' keys, and then whole rows.
-        (retail.retail_clean_export, "invoice_lines", 3.3, 1.1),
+        # The date column, the cancellations' keys, and then whole rows.
+        (retail.retail_clean_export, "invoice_lines", 3, 1.1),
         (market.market_clean_export, "market_orders", 2, 1),
         # The cancellations' keys, the rows that may match one, and the others.
         (cleaning.drop_cancellation_pairs, "ledger_lines", 3, 0.1),

@@ -40,7 +40,7 @@ def test_each_shop_gets_its_cleaned_rows(spark, data_dir, tmp_path, log):
 def test_cells_keep_their_kind_and_long_tables_continue_in_further_parts(
     spark, uncoalesced, tmp_path
 ):
-    texts = ["007", "=A1", " <a & 😀> ", "a\r\nb\t\0\x1f\uffff", "_x000D_x0041_", "_x0041\x01", "1e3"]
+    texts = ["007", "=A1", " <&😀> ", "a\r\nb\t\0\x1f\uffff", "_x000D_x0041_", "_x0041\x01", "1e3"]
     times = [datetime(1900, 2, 28, 23, 59, 59, 900), datetime(1900, 3, 1), None]
     rows = [(-n, "a/b", texts[n % 7], times[n % 3], n / 3) for n in range(25)]
     lines = frame(spark, "n int, shop string, t string, at timestamp_ntz, total_price double", rows)

@@ -49,7 +49,9 @@ def clean_and_export(
     target = f"{output_dir or filesystem.parent(export.path)}/{export.name}_cleaned"
     if filesystem.exists(export.rows.sparkSession, target):
         raise OutputError(f"{target} already exists; move it away or choose another output folder")
-    run = recipe.run(export.rows if allow_empty else require_rows(export.rows, export.name))
+    run = recipe.run(export.rows)
+    if not allow_empty:
+        run.log.require_input(export.name)
     export_csv(run.rows, target)
     logger.info("exported %d of %d rows to %s", run.log.clean_rows, run.log.raw_rows, target)
     return run

@@ -15,7 +15,7 @@ from txnlens.operators.charts import (
     summarize,
     summary_points,
 )
-from txnlens.operators.mapping import FieldMapping, require_rows, suggest_mapping, to_standard
+from txnlens.operators.mapping import FieldMapping, suggest_mapping, to_standard
 from txnlens.plans.recipe import Recipe
 from txnlens.plans.standard import retail_recipe
 from txnlens.sinks.keyed import KeyedTable
@@ -64,8 +64,9 @@ def report_on(
     mapping = mapping or suggest_mapping(export.rows.columns)
     recipe = recipe or retail_recipe(mapping)
     check_plan(export, recipe, mapping, "overview")
-    raw = export.rows if allow_empty else require_rows(export.rows, export.name)
-    run = recipe.run(raw, lambda rows: stage_lines(to_standard(rows, mapping)))
+    run = recipe.run(export.rows, lambda rows: stage_lines(to_standard(rows, mapping)))
+    if not allow_empty:
+        run.log.require_input(export.name)
     if filters is not None:
         root = f"{output_dir}/{export.name}_cleaned_reports"
         return publish_filtered_reports(run.rows, filters, root, run.log.clean_rows)

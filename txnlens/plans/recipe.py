@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.errors import QualityError
+from txnlens.errors import EmptyInputError, QualityError
 from txnlens.functions.columns import ColumnTypes, column_types, unused_name
 from txnlens.operators.dates import FAILED_SAMPLES
 from txnlens.operators.scale import repeat_rows
@@ -58,6 +58,11 @@ class CleaningLog:
     clean_rows: int
     steps: tuple[StepOutcome, ...]
 
+    def require_input(self, what: str) -> None:
+        """Refuse a run that had no rows to clean; finding that out beforehand would take a scan."""
+        if not self.raw_rows:
+            raise EmptyInputError(f"{what} has no rows")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per step; the date counts are null for steps that convert no dates."""
         rows = (
