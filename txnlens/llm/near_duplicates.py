@@ -15,13 +15,11 @@ its size. They are compared with all members, so no link is lost to this shortcu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,21 +27,16 @@ from txnlens.functions.columns import unused_name
 from txnlens.llm import arrays
 from txnlens.llm.components import connected_components
 from txnlens.llm.frames import group_count, map_groups, row_key, with_text_results
-from txnlens.llm.words import Words
+from txnlens.llm.shingles import SKETCH, TOKENS, shingle_sets, similar_pairs, sketch
 from txnlens.operators.scale import union_all
 from txnlens.workspace import materialize, materialize_and_measure
 
-_TOKENS = 128
 # Sets are compared in tiles of two chunks. A long document weighs as much as several.
 _CHUNK = 192
 _SHINGLES_PER_WEIGHT = 4096
 # After every few levels, pools of up to so many chunks are small enough; in the end all are.
 _LEVELS_PER_STEP = 3
 _SMALL_POOLS = (2, 16, math.inf)
-# Shingles that go into one matrix operation.
-_BLOCK = 2048
-
-_SKETCH = "n_shingles long, set_digest binary, tokens array<short>"
 
 
 @dataclass(frozen=True)
@@ -64,10 +57,10 @@ class Similarity:
 
         All trees draw on one signature, so misses are averaged over how many of its tokens agree.
         """
-        agreement = np.arange(_TOKENS + 1) / _TOKENS
-        chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], _TOKENS)
+        agreement = np.arange(TOKENS + 1) / TOKENS
+        chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], TOKENS)
         extra, picks = math.modf(1 / self.threshold)
-        missed = np.zeros(_TOKENS + 1)
+        missed = np.zeros(TOKENS + 1)
         for _ in range(_LEVELS_PER_STEP * len(_SMALL_POOLS)):
             by_one_child = 1 - agreement * (1 - missed)
             missed = by_one_child**picks * (1 - extra + extra * by_one_child)
@@ -76,67 +69,6 @@ class Similarity:
                 return trees
         raise ValueError(f"a recall of {self.recall} is out of reach at this threshold")
 
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles as sorted 64-bit hashes."""
-        words = Words.of(pc.ascii_lower(texts))
-        hashes, width = words.hashes(), self.shingle_words
-        shingles = arrays.window_hashes(hashes, width)
-        return [
-            arrays.distinct(shingles[start : stop - width + 1])
-            if stop - start >= width
-            else arrays.window_hashes(hashes[start:stop], max(stop - start, 1))
-            for start, stop in pairwise(words.offsets.tolist())
-        ]
-
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        sets = self.shingle_sets(texts)
-        # Multiplying by an odd number permutes the 32-bit integers.
-        permutations = np.random.default_rng(0).integers(2**32, size=(_TOKENS, 1), dtype="u4") | 1
-        least = np.full((len(sets), _TOKENS), 2**32 - 1, np.uint32)
-        for tokens, shingles in zip(least, sets):
-            for at in range(0, len(shingles), _BLOCK):
-                block = (shingles[at : at + _BLOCK] >> 32).astype(np.uint32) | 1
-                np.minimum(tokens, (permutations * block).min(axis=1), out=tokens)
-        short_tokens = (least >> 1).astype(np.int16).ravel()
-        return arrays.as_struct(
-            n_shingles=pa.array([len(shingles) for shingles in sets]),
-            set_digest=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
-            tokens=arrays.as_lists(np.arange(len(sets) + 1) * _TOKENS, short_tokens),
-        )
-
-    def linked(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Which pairs of a few full sets reach the threshold, as a matrix."""
-        sizes = np.array([len(shingles) for shingles in sets])
-        code = arrays.codes_of(np.concatenate(sets))
-        is_shared = np.bincount(code) > 1
-        holder, code = arrays.owners(sizes)[is_shared[code]], code[is_shared[code]]
-        cells = np.sort((np.cumsum(is_shared) - 1)[code] * len(sets) + holder)
-
-        common = np.zeros((len(sets), len(sets)), np.int64)
-        block_cells = min(_BLOCK, max(is_shared.sum(), 1)) * len(sets)
-        for block in np.split(cells, np.flatnonzero(np.diff(cells // block_cells)) + 1):
-            incidence = np.zeros((block_cells // len(sets), len(sets)), np.float32)
-            incidence.ravel()[block % block_cells] = 1
-            common += (incidence.T @ incidence).astype(np.int64)
-        np.fill_diagonal(common, sizes)
-        share = Fraction(self.threshold).limit_denominator()
-        return common * share.denominator >= (sizes[:, None] + sizes - common) * share.numerator
-
-    def compare_tiles(self, members: pa.RecordBatch) -> Iterator[dict]:
-        """Compare within each tile, and give the new label of every set whose group has grown."""
-        members = members.sort_by("tile")
-        sets, before = self.shingle_sets(members["text"]), members["label"].to_numpy()
-        after = before.copy()
-        firsts = np.flatnonzero(arrays.run_starts(members["tile"].to_numpy()))
-        for start, stop in pairwise([*firsts, len(members)]):
-            labels, linked = after[start:stop], self.linked(sets[start:stop])
-            for partners in linked[(linked & (labels[:, None] != labels)).any(axis=1)]:
-                joined = labels[partners]
-                if joined.min() < joined.max():
-                    labels[np.isin(labels, joined)] = joined.min()
-        changed = after != before
-        yield {"set_no": members["set_no"].filter(changed), "label": after[changed]}
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -165,7 +97,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
-    sketches = materialize(with_text_results(texts, similarity.sketch, _SKETCH).drop("text"))
+    sketched = with_text_results(texts, partial(sketch, width=similarity.shingle_words), SKETCH)
+    sketches = materialize(sketched.drop("text"))
     weight = F.least(F.ceil(F.max("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(_CHUNK))
     sets = materialize(
         sketches.where("n_shingles > 0")
@@ -214,8 +147,8 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         tasks = group_count(sets.sparkSession, planned["load"], 4 * _CHUNK)
         tiled = _deal_into_tiles(pooled.join(pools, "pool"), tasks)
         tiled = tiled.join(sets.select("set_no", "text"), "set_no")
-        compared = map_groups(tiled, "task", similarity.compare_tiles, "set_no long, label long")
-        links.append(materialize(compared))
+        compare = partial(_compare_tiles, similarity)
+        links.append(materialize(map_groups(tiled, "task", compare, "set_no long, label long")))
         if not planned["large"]:
             break
         members = (
@@ -235,7 +168,7 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     """
     extra, picks = math.modf(1 / threshold)
     one_more = F.pmod(F.xxhash64("node"), F.lit(1024)) < extra * 1024
-    token = F.col("tokens")[F.pmod(F.xxhash64("node", "pick"), F.lit(_TOKENS)).cast("int")]
+    token = F.col("tokens")[F.pmod(F.xxhash64("node", "pick"), F.lit(TOKENS)).cast("int")]
     return members.withColumn(
         "pick", F.explode(F.sequence(F.lit(1), int(picks) + one_more.cast("int")))
     ).withColumn("node", F.xxhash64("node", "pick", token))
@@ -321,3 +254,20 @@ def _deal_into_tiles(members: DataFrame, tasks: int) -> DataFrame:
         .where("chunk != partner")
         .select("set_no", "label", tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
     )
+
+
+def _compare_tiles(similarity: Similarity, members: pa.RecordBatch) -> Iterator[dict]:
+    """Compare within each tile, and give the new label of every set whose group has grown."""
+    members = members.sort_by("tile")
+    sets = shingle_sets(members["text"], similarity.shingle_words)
+    before = members["label"].to_numpy()
+    after = before.copy()
+    firsts = np.flatnonzero(arrays.run_starts(members["tile"].to_numpy()))
+    for start, stop in pairwise([*firsts, len(members)]):
+        labels, linked = after[start:stop], similar_pairs(sets[start:stop], similarity.threshold)
+        for partners in linked[(linked & (labels[:, None] != labels)).any(axis=1)]:
+            joined = labels[partners]
+            if joined.min() < joined.max():
+                labels[np.isin(labels, joined)] = joined.min()
+    changed = after != before
+    yield {"set_no": members["set_no"].filter(changed), "label": after[changed]}

@@ -1,8 +1,6 @@
 """Bringing together the parts of different documents that may be the same.
 
-A *window* is a fixed number of consecutive units, words or bytes. Each window has an *anchor*, a
-shorter stretch that is chosen by the window's content alone, so equal windows have equal anchors.
-Neighbouring windows mostly choose the same one; together they form a *piece*.
+Equal windows have equal anchors (see ``anchors``), so few of them need ever be compared:
 
 1. Exact copies are set aside: only the earliest holder of each text is searched.
 2. Fingerprints of all anchors are exchanged, to learn which occur in more than one text.
@@ -17,7 +15,7 @@ each window in a lot meet once more, under the fingerprint of the whole window.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol, Self
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +25,7 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.columns import unused_name
 from txnlens.llm import arrays
+from txnlens.llm.anchors import Pieces, Units, cut_into_pieces, in_steps
 from txnlens.llm.frames import group_count, id_and_text, map_groups, map_portions, row_key
 from txnlens.workspace import materialize_and_measure
 
@@ -39,8 +38,8 @@ _FEW_HOLDERS = 128
 # An anchor is crowded above so many texts of a portion, or above this share of its bucket.
 _CROWD_IN_PORTION = 16
 _CROWD_SHARE_OF_BUCKET = 1 / 32
-# Windows, or pieces, that are handled in one step, however long a text is.
-_STEP = 1 << 16
+# Units that are copied out of the texts in one step.
+_EXCERPTED_AT_ONCE = 1 << 20
 
 _POSTINGS = """bucket int, anchors array<long>, text_nos array<long>, sections array<short>,
     crowded array<boolean>"""
@@ -50,21 +49,6 @@ _PIECES = """bucket int, crowded boolean, text_no long, doc_id long, content bin
 _SPANS = "text_no long, start int, stop int"
 
 
-class Units(Protocol):
-    """Texts as one sequence of words or bytes; positions count from the first text's start."""
-
-    offsets: np.ndarray
-
-    def anchor_positions(self, start: int, stop: int) -> np.ndarray:
-        """Where the anchor lies of each window that begins in this range."""
-
-    def fingerprints(self, positions: np.ndarray, width: int) -> np.ndarray:
-        """64-bit hashes of the ``width`` units at each position."""
-
-    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """The content of ranges of units."""
-
-
 class Matcher(Protocol):
     """A way to find equal windows."""
 
@@ -140,58 +124,6 @@ def maximal_spans(
     return arrays.merge_spans(row[long_enough], start[long_enough], stop[long_enough])
 
 
-def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The position of the smallest of every ``width`` consecutive hashes; the first if they tie."""
-    low_half = np.uint64(0xFFFFFFFF)
-    best = (hashes & ~low_half) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        best = np.minimum(best[:-step], best[step:])
-        covered += step
-    return (best & low_half).view(np.int64)
-
-
-class Pieces(NamedTuple):
-    """Runs of windows with one anchor: their text, first position, number and anchor position."""
-
-    row: np.ndarray
-    start: np.ndarray
-    windows: np.ndarray
-    anchor_at: np.ndarray
-
-    def take(self, which: np.ndarray | slice) -> Self:
-        return type(self)(*(column[which] for column in self))
-
-    def joined(self, begins: np.ndarray) -> Self:
-        """Longer pieces, each from one of these numbers up to the next."""
-        windows = arrays.sums(self.windows, np.append(begins, len(self.row)))
-        return self.take(begins)._replace(windows=windows)
-
-
-def _in_steps(count: int) -> Iterator[slice]:
-    return (slice(at, min(at + _STEP, count)) for at in range(0, count, _STEP))
-
-
-def cut_into_pieces(units: Units, window: int) -> Pieces:
-    """All windows of all texts, grouped by the anchor that they choose."""
-    offsets = units.offsets
-    # A piece also ends with its text's last window.
-    limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    breaks = np.sort(np.concatenate([offsets, limits]))
-    total = max(int(offsets[-1]) - window + 1, 0)
-    found = [np.empty((2, 0), np.int64)]
-    for step in _in_steps(total):
-        chosen = units.anchor_positions(step.start, step.stop)
-        begins = arrays.run_starts(chosen)
-        begins[breaks[slice(*breaks.searchsorted([step.start, step.stop]))] - step.start] = True
-        at = np.flatnonzero(begins)
-        found.append(np.stack([at + step.start, chosen[at]]))
-    start, anchor_at = np.concatenate(found, axis=1)
-    row = offsets.searchsorted(start, "right") - 1
-    return Pieces(row, start, np.diff(start, append=total), anchor_at).take(start < limits[row])
-
-
 def _without_repeated_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     _, first = np.unique(texts["text_no"].to_numpy(), return_index=True)
     return texts if len(first) == len(texts) else texts.take(first)
@@ -270,6 +202,7 @@ class _Search:
         lot_size = max(_FEW_HOLDERS, int(len(anchor) * _CROWD_SHARE_OF_BUCKET))
         anchor, text_no, section, code = (c[shared] for c in (anchor, text_no, section, code))
 
+        # Holders draw numbers, which decide who is first and into which lot each one falls.
         holders, draw = np.bincount(code)[code], _scrambled(text_no)
         lots = -(-holders // lot_size)
         first_place = arrays.group_minimum(code, draw + section)[code]
@@ -297,7 +230,7 @@ class _Search:
             pieces, listed = pieces.joined(np.flatnonzero(begins)), listed[begins]
 
             lengths = pieces.windows + self.matcher.window - 1
-            for some in arrays.slices_by_length(lengths, 16 * _STEP):
+            for some in arrays.slices_by_length(lengths, _EXCERPTED_AT_ONCE):
                 row, start = pieces.row[some], pieces.start[some]
                 content = units.excerpts(start, lengths[some])
                 kind = row << 32 | arrays.codes_of(content)
@@ -319,7 +252,7 @@ class _Search:
         pieces = pieces.take(_earliest_holders(pieces["content"], pieces["doc_id"].to_numpy()))
         units = self.matcher.units(pieces["content"])
         owner, positions = arrays.window_starts(units.offsets, window)
-        for some in _in_steps(len(positions)):
+        for some in in_steps(len(positions)):
             content = units.excerpts(positions[some], np.full_like(positions[some], window))
             chosen = _earliest_holders(content, pieces["doc_id"].to_numpy()[owner[some]])
             piece, at = owner[some][chosen], positions[some][chosen]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.columns import named, unused_name
 from txnlens.llm import arrays
+from txnlens.llm.anchors import cut_into_pieces, sliding_argmin
 from txnlens.llm.frames import with_text_results
-from txnlens.llm.repeats import cut_into_pieces, maximal_spans, sliding_argmin, with_repeats
+from txnlens.llm.repeats import maximal_spans, with_repeats
 from txnlens.llm.words import Words
 
 _RESULTS = """n_words long, n_removed long, removed array<struct<start long, stop long>>,

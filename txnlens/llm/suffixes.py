@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from txnlens.functions.columns import unused_name
 from txnlens.llm import arrays
+from txnlens.llm.anchors import sliding_argmin
 from txnlens.llm.frames import with_text_results
-from txnlens.llm.repeats import maximal_spans, sliding_argmin, with_repeats
+from txnlens.llm.repeats import maximal_spans, with_repeats
 
 # The length of the q-grams that make the first buckets: what fits into one integer.
 _Q = 8
