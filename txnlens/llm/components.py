@@ -1,9 +1,10 @@
 """Connected components of a graph that is held as a table of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from txnlens.workspace import materialize, materialize_and_measure
+from txnlens.sinks.tables import write_scratch
+from txnlens.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     downward = [F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour")]
     edges = edges.toDF("one", "other").where(one != other).select(*downward).distinct()
-    edges, progress = materialize_and_measure(edges, moved=F.count("*"))
-    while progress["moved"]:
+    edges, moved = _store(edges.withColumn("moved", F.lit(True)))
+    while moved:
         parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         is_hook = F.col("neighbour") == F.col("parent")
         lifted = (
@@ -34,8 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 (~is_hook | F.col("above").isNotNull()).alias("moved"),
             )
         )
-        edges, progress = materialize_and_measure(
-            lifted.where(one != other).select(*downward, "moved"), moved=F.count_if("moved")
-        )
-        edges = edges.drop("moved")
+        edges, moved = _store(lifted.where(one != other).select(*downward, "moved"))
     return edges.groupBy("node").agg(F.min("neighbour").alias("component"))
+
+
+def _store(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges as a written table, and how many of them have moved.
+
+    A checkpoint would keep Spark's size estimate, which every join multiplies; after a dozen
+    repetitions, that number alone would take minutes to compute.
+    """
+    counted = Observation()
+    stored = write_scratch(edges.observe(counted, F.count_if("moved").alias("moved")).drop("moved"))
+    return stored, counted.get["moved"]
