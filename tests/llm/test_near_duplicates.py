@@ -1,7 +1,7 @@
 """The chosen-path join finds the groups that comparing all pairs finds."""
 
-import math
 import random
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -48,7 +48,7 @@ def test_a_chain_of_drifting_texts(spark, similarity):
     assert_groups(spark, docs, similarity)
 
 
-@pytest.mark.parametrize("small_pools", [near_duplicates._SMALL_POOLS, (1, 1, math.inf)])
+@pytest.mark.parametrize("small_pools", [near_duplicates._SMALL_POOLS, (1, 1, 1)])
 def test_large_groups_with_members_on_both_sides_of_the_threshold(
     spark, no_broadcasts, monkeypatch, small_pools
 ):
@@ -64,6 +64,19 @@ def test_large_groups_with_members_on_both_sides_of_the_threshold(
     assert_groups(spark, list(enumerate(texts)))
 
 
+def test_boilerplate_that_outlasts_the_trees_is_split_by_new_ones(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CHUNK", 16)
+    monkeypatch.setattr(near_duplicates, "_SMALL_POOLS", (1, 1, 1))
+    levels = MagicMock(wraps=near_duplicates._branch)
+    monkeypatch.setattr(near_duplicates, "_branch", levels)
+    texts = [f"{prose(0, 100)} {prose(n, 100)}" for n in range(1, 3001)]
+    docs = list(enumerate([*texts, *(edited(text, 0, 4) for text in texts[:300])]))
+    dropped = near_duplicate_groups(documents(spark, docs)).where("NOT kept")
+    expected = [(3000 + n, n) for n in range(300)]
+    assert_same_rows(rows_of(dropped, "doc_id", "component_id"), expected)
+    assert levels.call_count > 9
+
+
 def test_a_third_of_the_corpus_in_one_group_and_very_long_texts(spark):
     base, book = prose(0, 200), prose(1, 700_000)
     docs = [(n, prose(n + 2, 40) if n % 3 else edited(base, n, 1)) for n in range(4500)]
@@ -88,7 +101,7 @@ def test_the_query(spark, sample):
 
 
 def test_more_recall_takes_more_trees():
-    assert Similarity(recall=0.9).trees < Similarity().trees < Similarity(recall=0.999999).trees
+    assert Similarity(recall=0.9).trees() < Similarity().trees() < Similarity().trees(generation=1)
     with pytest.raises(ValueError):
         Similarity(threshold=0)
 
@@ -101,3 +114,8 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, no_broadcasts
     found = connected_components(frame(spark, "a long, b long", [*edges, *edges[:9], (None, 1)]))
     expected = brute_force.smallest_reachable(edges).items()
     assert_same_rows(rows_of(found), [(node, root) for node, root in expected if node != root])
+
+
+def test_a_path_that_takes_many_halvings(spark):
+    found = connected_components(spark.range(70_000).selectExpr("id", "id + 1"))
+    assert rows_of(found.groupBy("component").count()) == [(0, 70_000)]

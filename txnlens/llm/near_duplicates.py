@@ -10,13 +10,17 @@ Nodes of different trees often hold nearly the same sets, and are then compared
 Many near copies of one text would never become a small pool. So the members of a large one are also
 compared with one pivot, and from then on only those outside its largest known group count towards
 its size. They are compared with all members, so no link is lost to this shortcut.
+
+A pool that is still large at the trees' leaves, as with boilerplate in a great many documents, is
+the root of a new generation of trees. Only if it is *dense*, with its pairs together in several
+leaves, would branching add work instead of saving it, and it is compared tile by tile.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +33,17 @@ from txnlens.llm.components import connected_components
 from txnlens.llm.frames import group_count, map_groups, row_key, with_text_results
 from txnlens.llm.shingles import SKETCH, TOKENS, shingle_sets, similar_pairs, sketch
 from txnlens.operators.scale import union_all
+from txnlens.sinks.tables import write_scratch
 from txnlens.workspace import materialize, materialize_and_measure
 
 # Sets are compared in tiles of two chunks. A long document weighs as much as several.
 _CHUNK = 192
 _SHINGLES_PER_WEIGHT = 4096
-# After every few levels, pools of up to so many chunks are small enough; in the end all are.
+# After each step of a few levels, pools of up to so many chunks are small enough.
 _LEVELS_PER_STEP = 3
-_SMALL_POOLS = (2, 16, math.inf)
+_SMALL_POOLS = (2, 16, 16)
+# Whatever is left after so many generations is compared exhaustively too.
+_GENERATIONS = 4
 
 
 @dataclass(frozen=True)
@@ -51,11 +58,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.recall < 1:
             raise ValueError("shingles need a word, and threshold and recall lie between 0 and 1")
 
-    @property
-    def trees(self) -> int:
-        """Enough trees to reach the recall even for a pair that is compared at the last level.
+    def trees(self, generation: int = 0) -> int:
+        """Enough trees to reach the recall even for a pair that is compared in the very last leaf.
 
         All trees draw on one signature, so misses are averaged over how many of its tokens agree.
+        Each generation may take nine tenths of the risk that is left.
         """
         agreement = np.arange(TOKENS + 1) / TOKENS
         chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], TOKENS)
@@ -64,8 +71,8 @@ class Similarity:
         for _ in range(_LEVELS_PER_STEP * len(_SMALL_POOLS)):
             by_one_child = 1 - agreement * (1 - missed)
             missed = by_one_child**picks * (1 - extra + extra * by_one_child)
-        for trees in range(1, 1000):
-            if chances @ missed**trees <= 1 - self.recall:
+        for trees in range(1, 100_000):
+            if chances @ missed**trees <= (1 - self.recall) * 0.9 * 0.1**generation:
                 return trees
         raise ValueError(f"a recall of {self.recall} is out of reach at this threshold")
 
@@ -129,10 +136,13 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of set numbers that connect each group. A member's ``label`` names its known group."""
-    tree_roots = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees)))
-    members = sets.withColumn("label", F.col("set_no")).withColumn("node", tree_roots)
-    links = []
-    for small in _SMALL_POOLS:
+    members, links = sets.withColumns({"label": F.col("set_no"), "node": F.lit(0)}), []
+    for generation, (step, small) in product(range(_GENERATIONS), enumerate(_SMALL_POOLS)):
+        at_leaves = step == len(_SMALL_POOLS) - 1
+        if step == 0:
+            trees = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees(generation))))
+            members = members.withColumn("tree", trees)
+            members = members.withColumn("node", F.xxhash64("node", "tree", F.lit(generation)))
         for _ in range(_LEVELS_PER_STEP):
             members = _branch(members, similarity.threshold)
         members = _pool(_in_mixed_nodes(members))
@@ -141,8 +151,11 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
             involved = sets.join(members, "set_no", "left_semi").drop("set_digest", "first_id")
             sets = materialize(texts.join(involved, "key").drop("key").dropDuplicates(["set_no"]))
         pooled = materialize(members.drop("node").distinct())
+        may_split = F.lit(not at_leaves) | (~F.col("dense") & F.lit(generation < _GENERATIONS - 1))
         pools, planned = materialize_and_measure(
-            _plan_pools(pooled, small), large=F.count_if("large"), load=F.zeroifnull(F.sum("load"))
+            _plan_pools(pooled, small, may_split),
+            large=F.count_if("large"),
+            load=F.zeroifnull(F.sum("load")),
         )
         tasks = group_count(sets.sparkSession, planned["load"], 4 * _CHUNK)
         tiled = _deal_into_tiles(pooled.join(pools, "pool"), tasks)
@@ -151,12 +164,13 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         links.append(materialize(map_groups(tiled, "task", compare, "set_no long, label long")))
         if not planned["large"]:
             break
-        members = (
+        members = pooled.withColumn("node", F.col("pool")) if at_leaves else members
+        # Unlike a checkpoint, a written table resets the size estimate that these joins inflate.
+        members = write_scratch(
             members.join(pools.where("large"), "pool", "left_semi")
             .join(links[-1].groupBy("set_no").agg(F.min("label").alias("joined")), "set_no", "left")
             .select("node", "set_no", F.least("label", "joined").alias("label"))
-            .join(sets.select("set_no", "weight", "tokens"), "set_no")
-        )
+        ).join(sets.select("set_no", "weight", "tokens"), "set_no")
     return union_all(links)
 
 
@@ -202,29 +216,29 @@ def _pool(members: DataFrame) -> DataFrame:
         members.groupBy("family", "set_no", "weight")
         .agg(F.sum(_chunks(F.col("size"))).cast("double").alias("copies"))
         .groupBy("family")
-        .agg((together <= F.sum(F.col("weight") * F.col("copies"))).alias("saves"))
+        .agg((F.sum(F.col("weight") * F.col("copies")) / together).alias("gain"))
     )
-    pool = F.when(F.col("saves"), F.col("family")).otherwise(F.col("node")).alias("pool")
+    decisions = ("if(gain >= 1, family, node) AS pool", "gain >= 2 AS dense")
     pooled = members.join(materialize(savings), "family")
-    return materialize(pooled.select("node", pool, "set_no", "label", "weight"))
+    return materialize(pooled.selectExpr(*decisions, "node", "set_no", "label", "weight"))
 
 
-def _plan_pools(members: DataFrame, small: float) -> DataFrame:
+def _plan_pools(members: DataFrame, small: int, may_split: Column) -> DataFrame:
     """Decide which members of each pool are *probes*, to be compared with all of its members.
 
     In a pool that is still large that is one pivot. Otherwise it is all members outside the largest
     group, since comparisons within a group can't add anything.
     """
-    groups = members.groupBy("pool", "label").agg(
+    groups = members.groupBy("pool", "dense", "label").agg(
         F.sum("weight").alias("weight"), F.min("set_no").alias("first")
     )
-    pools = groups.groupBy("pool").agg(
+    pools = groups.groupBy("pool", "dense").agg(
         F.sum("weight").cast("double").alias("total"),
         F.max(F.struct("weight", "label")).alias("largest"),
         F.min("first").alias("pivot"),
     )
     outside = F.col("total") - F.col("largest.weight")
-    large = outside > small * _CHUNK
+    large = may_split & (outside > small * _CHUNK)
     probes = F.when(large, 1).otherwise(outside)
     others = F.col("total") - probes
     return pools.select(
