@@ -48,7 +48,7 @@ def test_a_chain_of_drifting_texts(spark, similarity):
     assert_groups(spark, docs, similarity)
 
 
-@pytest.mark.parametrize("small_pools", [near_duplicates._SMALL_POOLS, (1, 1, 1)])
+@pytest.mark.parametrize("small_pools", [near_duplicates._SMALL_POOLS, (1, 1)])
 def test_large_groups_with_members_on_both_sides_of_the_threshold(
     spark, no_broadcasts, monkeypatch, small_pools
 ):
@@ -66,7 +66,7 @@ def test_large_groups_with_members_on_both_sides_of_the_threshold(
 
 def test_boilerplate_that_outlasts_the_trees_is_split_by_new_ones(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_CHUNK", 16)
-    monkeypatch.setattr(near_duplicates, "_SMALL_POOLS", (1, 1, 1))
+    monkeypatch.setattr(near_duplicates, "_SMALL_POOLS", (1, 1))
     levels = MagicMock(wraps=near_duplicates._branch)
     monkeypatch.setattr(near_duplicates, "_branch", levels)
     texts = [f"{prose(0, 100)} {prose(n, 100)}" for n in range(1, 3001)]

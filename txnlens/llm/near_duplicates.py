@@ -39,9 +39,11 @@ from txnlens.workspace import materialize, materialize_and_measure
 # Sets are compared in tiles of two chunks. A long document weighs as much as several.
 _CHUNK = 192
 _SHINGLES_PER_WEIGHT = 4096
-# After each step of a few levels, pools of up to so many chunks are small enough.
+# Pools of up to so many chunks are small: before, and after, their members have met a pivot.
+_SMALL_POOLS = (2, 16)
+# A tree grows in steps of a few levels, and its nodes are looked at after each.
+_STEPS = 3
 _LEVELS_PER_STEP = 3
-_SMALL_POOLS = (2, 16, 16)
 # Whatever is left after so many generations is compared exhaustively too.
 _GENERATIONS = 4
 
@@ -68,7 +70,7 @@ class Similarity:
         chances = np.polynomial.polynomial.polypow([1 - self.threshold, self.threshold], TOKENS)
         extra, picks = math.modf(1 / self.threshold)
         missed = np.zeros(TOKENS + 1)
-        for _ in range(_LEVELS_PER_STEP * len(_SMALL_POOLS)):
+        for _ in range(_STEPS * _LEVELS_PER_STEP):
             by_one_child = 1 - agreement * (1 - missed)
             missed = by_one_child**picks * (1 - extra + extra * by_one_child)
         for trees in range(1, 100_000):
@@ -137,8 +139,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of set numbers that connect each group. A member's ``label`` names its known group."""
     members, links = sets.withColumns({"label": F.col("set_no"), "node": F.lit(0)}), []
-    for generation, (step, small) in product(range(_GENERATIONS), enumerate(_SMALL_POOLS)):
-        at_leaves = step == len(_SMALL_POOLS) - 1
+    for generation, step in product(range(_GENERATIONS), range(_STEPS)):
         if step == 0:
             trees = F.explode(F.sequence(F.lit(1), F.lit(similarity.trees(generation))))
             members = members.withColumn("tree", trees)
@@ -150,30 +151,48 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
             # Only these sets matter from here on, and they are few beside the corpus.
             involved = sets.join(members, "set_no", "left_semi").drop("set_digest", "first_id")
             sets = materialize(texts.join(involved, "key").drop("key").dropDuplicates(["set_no"]))
-        pooled = materialize(members.drop("node").distinct())
-        may_split = F.lit(not at_leaves) | (~F.col("dense") & F.lit(generation < _GENERATIONS - 1))
-        pools, planned = materialize_and_measure(
-            _plan_pools(pooled, small, may_split),
-            large=F.count_if("large"),
-            load=F.zeroifnull(F.sum("load")),
-        )
-        tasks = group_count(sets.sparkSession, planned["load"], 4 * _CHUNK)
-        tiled = _deal_into_tiles(pooled.join(pools, "pool"), tasks)
-        tiled = tiled.join(sets.select("set_no", "text"), "set_no")
-        compare = partial(_compare_tiles, similarity)
-        links.append(materialize(map_groups(tiled, "task", compare, "set_no long, label long")))
-        if not planned["large"]:
-            break
-        members = pooled.withColumn("node", F.col("pool")) if at_leaves else members
-        # Unlike a checkpoint, a written table resets the size estimate that these joins inflate.
-        members = write_scratch(
-            members.join(pools.where("large"), "pool", "left_semi")
-            .join(links[-1].groupBy("set_no").agg(F.min("label").alias("joined")), "set_no", "left")
-            .select("node", "set_no", F.least("label", "joined").alias("label"))
-        ).join(sets.select("set_no", "weight", "tokens"), "set_no")
+
+        at_leaves, pooled = step == _STEPS - 1, materialize(members.drop("node").distinct())
+        may_branch = F.lit(not at_leaves) | (~F.col("dense") & F.lit(generation < _GENERATIONS - 1))
+        for small, may_wait in zip(_SMALL_POOLS, (F.lit(True), may_branch)):
+            found, pooled = _compare_pools(pooled, sets, similarity, small, may_wait)
+            links.append(found)
+            if pooled is None:
+                return union_all(links)
+        if at_leaves:
+            members = pooled.withColumn("node", F.col("pool"))
+        else:
+            nodes = members.select("node", "pool", "set_no")
+            members = write_scratch(nodes.join(pooled, ["pool", "set_no"]))
+        members = members.join(sets.select("set_no", "tokens"), "set_no")
     return union_all(links)
 
 
+def _compare_pools(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, small: int, may_wait: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """The links found, and the members of the pools that are too large yet, if there are any."""
+    pools, planned = materialize_and_measure(
+        _plan_pools(members, small, may_wait),
+        large=F.count_if("large"),
+        load=F.zeroifnull(F.sum("load")),
+    )
+    tasks = group_count(sets.sparkSession, planned["load"], 4 * _CHUNK)
+    tiled = _deal_into_tiles(members.join(pools, "pool"), tasks)
+    tiled = tiled.join(sets.select("set_no", "text"), "set_no")
+    compare = partial(_compare_tiles, similarity)
+    links = materialize(map_groups(tiled, "task", compare, "set_no long, label long"))
+    if not planned["large"]:
+        return links, None
+    # Unlike a checkpoint, a written table resets the size estimate that all these joins inflate.
+    return links, write_scratch(
+        members.join(pools.where("large"), "pool", "left_semi")
+        .join(links.groupBy("set_no").agg(F.min("label").alias("joined")), "set_no", "left")
+        .withColumn("label", F.least("label", "joined"))
+        .drop("joined")
+    )
+
+
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
     """Go one level down.
 
@@ -223,7 +242,7 @@ def _pool(members: DataFrame) -> DataFrame:
     return materialize(pooled.selectExpr(*decisions, "node", "set_no", "label", "weight"))
 
 
-def _plan_pools(members: DataFrame, small: int, may_split: Column) -> DataFrame:
+def _plan_pools(members: DataFrame, small: int, may_wait: Column) -> DataFrame:
     """Decide which members of each pool are *probes*, to be compared with all of its members.
 
     In a pool that is still large that is one pivot. Otherwise it is all members outside the largest
@@ -238,7 +257,7 @@ def _plan_pools(members: DataFrame, small: int, may_split: Column) -> DataFrame:
         F.min("first").alias("pivot"),
     )
     outside = F.col("total") - F.col("largest.weight")
-    large = may_split & (outside > small * _CHUNK)
+    large = may_wait & (outside > small * _CHUNK)
     probes = F.when(large, 1).otherwise(outside)
     others = F.col("total") - probes
     return pools.select(
