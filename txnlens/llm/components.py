@@ -25,6 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, moved = _store(edges.withColumn("moved", F.lit(True)))
     while moved:
         parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
+        # Edges compress so well that Spark would otherwise broadcast far more than it means to.
+        parents = parents.hint("merge")
         is_hook = F.col("neighbour") == F.col("parent")
         lifted = (
             edges.join(parents, "node")
