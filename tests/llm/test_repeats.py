@@ -43,7 +43,7 @@ def tangled():
 
 def crowded():
     """A passage in a third of the documents, and hundreds of exact copies and repeated rows."""
-    passage = prose(0, 30)
+    passage = f"{prose(0, 30)} {'la di ' * 20}"
     mixed = [f"{prose(n, 15, 3)} {passage * (n % 3 == 0)} {prose(-n, 15)}" for n in range(900)]
     copies = [(1000 + n, prose(5000, 40)) for n in range(300)]
     return [*zip(range(900, 0, -1), mixed), *copies, *[(950, f"{passage} again")] * 300]

@@ -145,6 +145,13 @@ def _earliest_holders(content: pa.Array, doc_id: np.ndarray) -> np.ndarray:
     return np.flatnonzero(doc_id == arrays.group_minimum(code, doc_id)[code])
 
 
+def _group_equal(owner: np.ndarray, content: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings each owner's equal contents together, and the offsets of those runs."""
+    kind = owner << 32 | arrays.codes_of(content)
+    order = np.argsort(kind)
+    return order, np.append(np.flatnonzero(arrays.run_starts(kind[order])), len(order))
+
+
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
     return (arrays.fold_hash(numbers.astype(np.uint64), np.uint64(0)) >> 2).astype(np.int64)
 
@@ -233,17 +240,15 @@ class _Search:
             for some in arrays.slices_by_length(lengths, _EXCERPTED_AT_ONCE):
                 row, start = pieces.row[some], pieces.start[some]
                 content = units.excerpts(start, lengths[some])
-                kind = row << 32 | arrays.codes_of(content)
-                order = np.argsort(kind)
-                firsts = np.flatnonzero(arrays.run_starts(kind[order]))
-                chosen, places = order[firsts], (start - units.offsets[row])[order]
+                order, runs = _group_equal(row, content)
+                chosen, places = order[runs[:-1]], (start - units.offsets[row])[order]
                 yield {
                     "bucket": buckets.take(listed[some][chosen]),
                     "crowded": crowds.take(listed[some][chosen]),
                     "text_no": texts["text_no"].take(row[chosen]),
                     "doc_id": texts["doc_id"].take(row[chosen]),
                     "content": content.take(chosen),
-                    "starts": arrays.as_lists(np.append(firsts, len(order)), places),
+                    "starts": arrays.as_lists(runs, places),
                 }
 
     def finalists(self, pieces: pa.RecordBatch) -> Iterator[dict]:
@@ -255,15 +260,17 @@ class _Search:
         for some in in_steps(len(positions)):
             content = units.excerpts(positions[some], np.full_like(positions[some], window))
             chosen = _earliest_holders(content, pieces["doc_id"].to_numpy()[owner[some]])
-            piece, at = owner[some][chosen], positions[some][chosen]
+            order, runs = _group_equal(owner[some][chosen], content.take(chosen))
+            piece, at = owner[some][chosen[order]], positions[some][chosen[order]]
             offsets, starts = _places(pieces, piece, at - units.offsets[piece])
+            chosen, piece, at = (column[runs[:-1]] for column in (chosen[order], piece, at))
             yield {
                 "bucket": (units.fingerprints(at, window) >> 8) % self.piece_buckets,
                 "crowded": np.zeros(len(at), bool),
                 "text_no": pieces["text_no"].take(piece),
                 "doc_id": pieces["doc_id"].take(piece),
                 "content": content.take(chosen),
-                "starts": arrays.as_lists(offsets, starts),
+                "starts": arrays.as_lists(offsets[runs], starts),
             }
 
     def spans(self, pieces: pa.RecordBatch) -> Iterator[dict]:
