rfm_incremental_refresh: shuffle each export once, by invoice

Symptom: Merging two exports of 0.05 GB wrote and read 366 MB of shuffle.
Evidence: Removing duplicates hashed whole rows (186 + 99 MB), which scattered every invoice, so totalling the invoices shuffled 3.3 million rows again (48 + 25 MB).
Fix: Duplicates are removed in a shuffle by invoice, which the totals reuse. A count of the invoice column sets the number of tasks and finds oversized invoices, which are still spread by whole row. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1025 -> 708 s, shuffle 4.25 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.87 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 570 -> 190 MB; at 6 GB of input CPU 5163 -> 2674 s, shuffle 27.73 -> 15.67 GB, spill 14.69 -> 1.17 GB, read 5.20 -> 5.31 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 911 -> 738 s, shuffle 4.32 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.99 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 570 -> 191 MB.

@@ -30,7 +30,8 @@ def invoiced_lines(export: Export, mapping: FieldMapping | None = None) -> DataF
     raw = export.rows
     mapping = mapping or suggest_mapping(raw.columns)
     validate_mapping(raw.columns, mapping)
-    recipe = Recipe(DropMissing((mapping["InvoiceNo"],)), DropDuplicates())
+    invoice = (mapping["InvoiceNo"],)
+    recipe = Recipe(DropMissing(invoice), DropDuplicates(cluster_by=invoice))
     if not is_temporal(raw.schema[mapping["InvoiceDate"]].dataType):
         recipe = recipe.then(ConvertDate(mapping["InvoiceDate"]))
     lines = require_ready(to_standard(recipe.apply(raw), mapping), "rfm")

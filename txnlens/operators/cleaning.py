@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.functions.columns import (
@@ -18,10 +18,11 @@ from txnlens.functions.columns import (
     is_numeric,
     is_text,
     named,
+    unused_name,
 )
 from txnlens.functions.numbers import as_number, extract_number, finite
 from txnlens.functions.text import WHITE_SPACE, as_text, squeeze
-from txnlens.operators.scale import top_n
+from txnlens.operators.scale import cluster_rows, top_n
 
 TEXT_CONDITIONS = ("equals", "contains", "startswith", "in_list")
 COMPARISONS = {
@@ -101,13 +102,39 @@ def _thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def drop_duplicates(df: DataFrame, position: str | None = None) -> DataFrame:
+def _first_copies(clustered: DataFrame, position: str | None) -> DataFrame:
+    """One of each set of identical rows, where each set lies in one task already.
+
+    This sorts, because an aggregation would hold the task's rows twice: in its partial and in its
+    final step.
+    """
+    types, copy = column_types(clustered), unused_name(clustered, "copy")
+    compared = [name for name in types if name != position]
+    order = named(position).asc_nulls_last() if position else F.lit(0)
+    copy_no = F.row_number().over(Window.partitionBy(*map(named, compared)).orderBy(order))
+    firsts = clustered.withColumn(copy, copy_no).where(F.col(copy) == 1).drop(copy)
+    # Adding zero turns -0.0 into 0.0, so that it doesn't matter which copy came first.
+    floats = [name for name in compared if is_floating(types[name])]
+    return firsts.withColumns({name: named(name) + F.lit(0).cast(types[name]) for name in floats})
+
+
+def drop_duplicates(
+    df: DataFrame, position: str | None = None, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Keep one of identical rows, however far apart; null equals null.
 
     A ``position`` column isn't compared. Its lowest value stays, or on a stream its first.
+    ``cluster_by`` names columns that the rows will be grouped by next, such as their invoice.
+    Identical rows agree in those too, so one shuffle on them can serve both steps.
     """
     if df.isStreaming:
         return _thin_copies(df).dropDuplicates([name for name in df.columns if name != position])
+    # Spark would shuffle again on a floating-point key, which it normalizes for grouping.
+    usable = [c for c, kind in column_types(df).items() if c != position and not is_floating(kind)]
+    if keys := [name for name in cluster_by if name in usable]:
+        clustered, hot = cluster_rows(df, keys)
+        firsts = _first_copies(clustered, position)
+        return firsts if hot is None else firsts.union(drop_duplicates(hot, position))
     if position is None:
         return df.distinct()
     others = [named(name) for name in df.columns if name != position]

@@ -12,12 +12,20 @@ from txnlens.workspace import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.txnlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # Keys are counted in this many hash buckets to find the hot ones, whatever their number.
 _KEY_BUCKETS = 16384
 # A Bloom filter of a lookup's keys has at most so many 64-bit words, which bounds its broadcast.
 _FILTER_WORDS = 1 << 21
 _REPEATS_PER_PIECE = 100_000
+# What a short text takes in a Spark row, and the least data that is worth a task of its own.
+_CELL_BYTES = 16
+_MIN_TASK_BYTES = 1024 * 1024
+
+
+def _key_bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*map(named, keys)), F.lit(_KEY_BUCKETS))
 
 
 def _bytes_of(value: Column, data_type: T.DataType) -> Column:
@@ -100,7 +108,7 @@ def _salted_join(
     come from: that also splits identical rows, and is the same when a task is retried.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*map(named, keys)), F.lit(_KEY_BUCKETS))
+    bucket = _key_bucket(keys)
     sizes = origin.groupBy(bucket.alias("_bucket")).count()
     sizes = materialize_with_totals(sizes, (), {"_all": F.sum("count")})
     fair_share = F.col("_all") / min(partitions, _KEY_BUCKETS // 4)
@@ -118,6 +126,33 @@ def _salted_join(
     return split.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def _rows_per_task(df: DataFrame) -> int:
+    """Roughly how many rows of this width fill the session's advisory partition size in memory."""
+    spark = df.sparkSession
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    task_bytes = max(units.byteStringAsBytes(spark.conf.get(TASK_SIZE_SETTING)), _MIN_TASK_BYTES)
+    return task_bytes // (_CELL_BYTES * len(df.columns))
+
+
+def cluster_rows(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows shuffled so that each key lies in one task, and apart from them those of hot keys.
+
+    The keys are counted now, which also sets the number of tasks. A key is hot if it would fill
+    half a task; its rows aren't shuffled, and the second table is None if there is no such key.
+    """
+    bucket, task_rows = _key_bucket(keys), _rows_per_task(df)
+    sizes = dict(df.groupBy(bucket).count().collect())
+    rows = sum(sizes.values())
+    tasks = max(rows // task_rows + 1, df.sparkSession.sparkContext.defaultParallelism)
+    # In a very large table every bucket outgrows a task, so only those that stand out are hot.
+    limit = max(task_rows / 2, 2 * rows / _KEY_BUCKETS)
+    hot = sorted(number for number, size in sizes.items() if size > limit)
+    if not hot:
+        return df.repartition(tasks, *map(named, keys)), None
+    is_hot = bucket.isin(hot)
+    return df.where(~is_hot).repartition(tasks, *map(named, keys)), df.where(is_hot)
+
+
 def group_key(by: Sequence[str]) -> Column:
     """Columns as one join key. Structs that hold nulls compare equal, so null is a group too."""
     return F.struct(*map(named, by))

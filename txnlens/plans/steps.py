@@ -7,7 +7,7 @@ say what became of them, so that a single pass yields the result and the row cou
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,15 +157,20 @@ class _OverColumns(Step):
 
 @dataclass(frozen=True)
 class DropDuplicates(Step):
-    """Keep one of identical rows: the one with the lowest ``position``, if that is given."""
+    """Keep one of identical rows: the one with the lowest ``position``, if that is given.
+
+    ``cluster_by`` changes no result. It names the columns that the rows will be grouped by next,
+    so that ``apply`` can leave each group in one task.
+    """
 
     position: str | None = None
+    cluster_by: Sequence[str] = field(default=(), repr=False)
 
     def obstacle(self, types):
         return _absent([self.position] if self.position else [], types)
 
     def apply(self, df):
-        return cleaning.drop_duplicates(df, self.position)
+        return cleaning.drop_duplicates(df, self.position, self.cluster_by)
 
     def trace(self, traced, step_no):
         return _count_surplus(_merge_copies(traced, self.position), tally("removed", step_no))
