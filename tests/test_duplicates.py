@@ -4,12 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.event_log import recorded
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 from txnlens.jobs.history import CustomerLedger
 from txnlens.operators.cleaning import drop_duplicates
 from txnlens.operators.scale import TASK_SIZE_SETTING, cluster_rows
+from txnlens.plans import steps
+from txnlens.plans.recipe import Recipe
+from txnlens.plans.standard import retail_recipe
+from txnlens.queries import retail, retail_sql
 from txnlens.session import temporary_settings
-from txnlens.sources.catalog import table_export
+from txnlens.sources.catalog import INVOICE_MAPPING, SCHEMAS, load_table, table_export
 from txnlens.sources.exports import Export
 
 SCHEMA = "row_id int, `invoice.no` string, _copy string, price float"
@@ -82,3 +86,42 @@ def test_invoice_totals_keep_lines_that_differ_only_in_their_text(spark, tmp_pat
     totals.merge(Export("lines", frame(spark, schema, rows)))
     figures = rows_of(totals.rescore(), "customer_id", "recency", "frequency", "monetary")
     assert sorted(figures) == [(7, 3, 1, 6.0), (8, None, 1, 0.0)]
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_segment_moves_take_one_shuffle_of_the_lines(
+    spark, sample, uncoalesced, tmp_path, request, joins
+):
+    request.getfixturevalue(joins)
+    size = sum(load_table(spark, sample, name).count() for name in (retail.OLDER, retail.NEWER))
+    with recorded(spark, tmp_path) as work:
+        moves = retail.rfm_segment_moves(spark, sample)
+        assert_matches_sql(moves, retail_sql.RFM_SEGMENT_MOVES, sample)
+    assert work.shuffled_rows <= 1.3 * size
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_dropping_cancelled_sales_first_leaves_the_same_rows(spark, request, joins):
+    request.getfixturevalue(joins)
+    # Awkward lines, made up for the test.
+    rows = [
+        ("1", "a", "Mug", 2, "13/1/2024", 1.5, 7, None),
+        ("C2", "a", "Mug", -2, "14/1/2024", 1.5, 7, None),
+        ("3", None, "Lamp", 1, "2/1/2024", 9.0, 7, None),
+        ("C4", None, "Lamp", -1, "2/1/2024", 9.0, 7, None),
+        ("5", "b", "", 1, "", 4.0, 8, ""),
+        ("C6", "b", "", -1, None, 4.0, 8, ""),
+        (None, "b", "", 1, "2/1/2024", 4.0, 8, ""),
+        ("7", "b", "", 1, "2/1/2024", 4.0, None, ""),
+    ]
+    raw, recipe = frame(spark, SCHEMAS["invoice_lines"], rows * 2), retail_recipe(INVOICE_MAPPING)
+    cleaned, run = rows_of(recipe.apply(raw)), recipe.run(raw)
+    assert_same_rows(cleaned, rows_of(run.rows))
+    assert sorted(row[0] for row in cleaned) == ["3", "5"]
+    assert [outcome.rows_after for outcome in run.log.steps] == [8, 5, 2, 2, 2, 2]
+
+
+def test_a_filter_on_the_position_sees_only_the_first_copy(spark):
+    df = frame(spark, "row_id int, invoice string", [(1, "a"), (2, "a"), (3, "b")])
+    unique = Recipe(steps.DropDuplicates("row_id", cluster_by=["invoice"]))
+    assert rows_of(unique.then(steps.DropByRange("row_id", "<", 2)).apply(df)) == [(3, "b")]

rfm_segment_moves: shuffle the cleaned lines once, by invoice

Symptom: Comparing the segments of two exports of 0.05 GB wrote and read 321 MB of shuffle.
Evidence: The retail recipe first hashed whole rows to remove duplicates (165 + 88 MB), cancelled sales included. That scattered every invoice, so counting invoices shuffled 2.8 million rows again (39 + 20 MB).
Fix: Without a log, the recipe removes duplicates after the cancelled and unwanted rows, in a shuffle by invoice that the invoice count reuses. Logged runs keep their order and counts. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 866 -> 600 s, shuffle 3.62 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.17 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 537 -> 219 MB; at 6 GB of input CPU 7109 -> 2590 s, shuffle 42.14 -> 14.62 GB, spill 20.57 -> 0.00 GB, read 8.48 -> 10.04 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 1007 -> 811 MB; with hot keys, at 1 GB of input CPU 950 -> 552 s, shuffle 3.45 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.22 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 537 -> 189 MB.

@@ -119,20 +119,24 @@ def _first_copies(clustered: DataFrame, position: str | None) -> DataFrame:
 
 
 def drop_duplicates(
-    df: DataFrame, position: str | None = None, cluster_by: Sequence[str] = ()
+    df: DataFrame,
+    position: str | None = None,
+    cluster_by: Sequence[str] = (),
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one of identical rows, however far apart; null equals null.
 
     A ``position`` column isn't compared. Its lowest value stays, or on a stream its first.
     ``cluster_by`` names columns that the rows will be grouped by next, such as their invoice.
-    Identical rows agree in those too, so one shuffle on them can serve both steps.
+    Identical rows agree in those too, so one shuffle on them can serve both steps. For
+    ``origin``, see ``cluster_rows``.
     """
     if df.isStreaming:
         return _thin_copies(df).dropDuplicates([name for name in df.columns if name != position])
     # Spark would shuffle again on a floating-point key, which it normalizes for grouping.
     usable = [c for c, kind in column_types(df).items() if c != position and not is_floating(kind)]
     if keys := [name for name in cluster_by if name in usable]:
-        clustered, hot = cluster_rows(df, keys)
+        clustered, hot = cluster_rows(df, keys, origin)
         firsts = _first_copies(clustered, position)
         return firsts if hot is None else firsts.union(drop_duplicates(hot, position))
     if position is None:

@@ -134,14 +134,17 @@ def _rows_per_task(df: DataFrame) -> int:
     return task_bytes // (_CELL_BYTES * len(df.columns))
 
 
-def cluster_rows(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def cluster_rows(
+    df: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows shuffled so that each key lies in one task, and apart from them those of hot keys.
 
     The keys are counted now, which also sets the number of tasks. A key is hot if it would fill
     half a task; its rows aren't shuffled, and the second table is None if there is no such key.
+    If ``df`` is costly, the keys are counted in its ``origin``: the table that it was reduced from.
     """
     bucket, task_rows = _key_bucket(keys), _rows_per_task(df)
-    sizes = dict(df.groupBy(bucket).count().collect())
+    sizes = dict((df if origin is None else origin).groupBy(bucket).count().collect())
     rows = sum(sizes.values())
     tasks = max(rows // task_rows + 1, df.sparkSession.sparkContext.defaultParallelism)
     # In a very large table every bucket outgrows a task, so only those that stand out are hot.

@@ -137,11 +137,14 @@ class Recipe:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """The cleaned rows, uncounted, so that filters and pruning reach the scan."""
-        return self._chain(df, lambda rows, step, _: step.apply(rows))
+        steps = _cheapest_order(self.runnable(column_types(df)))
+        return self._chain(df, steps, lambda rows, step, _: step.apply(rows))
 
     def trace(self, df: DataFrame) -> DataFrame:
         """All rows, with tallies that say whether they are kept and which step removed them."""
-        return self._chain(start_trace(df), lambda rows, step, step_no: step.trace(rows, step_no))
+        traced = start_trace(df)
+        steps = self.runnable(column_types(traced))
+        return self._chain(traced, steps, lambda rows, step, step_no: step.trace(rows, step_no))
 
     def count(self, df: DataFrame) -> CleaningRun:
         """Log every step from one pass that stores nothing and reads only the columns it tests.
@@ -181,10 +184,13 @@ class Recipe:
         return repeat_rows(by_step.drop(*tallies), times)
 
     def _chain(
-        self, raw: DataFrame, take: Callable[[DataFrame, Step, int], DataFrame]
+        self,
+        raw: DataFrame,
+        steps: Mapping[int, Step],
+        take: Callable[[DataFrame, Step, int], DataFrame],
     ) -> DataFrame:
         df, earlier, stored_steps = raw, [], 0
-        for step_no, step in self.runnable(column_types(raw)).items():
+        for step_no, step in steps.items():
             step = step.simplified(raw, earlier)
             if any(map(step.would_repeat, earlier[stored_steps:])):
                 df, stored_steps = materialize(df), len(earlier)
@@ -213,6 +219,15 @@ class Recipe:
         return CleaningLog(raw_rows, rows, tuple(outcomes))
 
 
+def _cheapest_order(steps: Mapping[int, Step]) -> dict[int, Step]:
+    """Each step moved behind those that it yields to. The rows are the same, but not the log."""
+    order = list(steps)
+    for at in range(len(order) - 1):
+        if steps[order[at]].yields_to(steps[order[at + 1]]):
+            order[at], order[at + 1] = order[at + 1], order[at]
+    return {step_no: steps[step_no] for step_no in order}
+
+
 def _tally_totals(traced: DataFrame) -> list[Column]:
     """Sums of the counting tallies, and a few values of the sampling ones in bounded memory."""
 

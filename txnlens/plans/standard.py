@@ -33,7 +33,7 @@ def retail_recipe(mapping: FieldMapping, free_form_dates: bool = False) -> Recip
     """The six steps for a wholesaler's invoice lines, on whichever columns ``mapping`` names."""
     rule, date = _retail_rule(mapping), mapping.get("InvoiceDate") or "InvoiceDate"
     return Recipe(
-        DropDuplicates(),
+        DropDuplicates(cluster_by=(rule.invoice,)),
         DropMissing((rule.customer, rule.invoice, date, rule.quantity, rule.price)),
         DropCancellationPairs(rule),
         DropByRange(rule.quantity, "<=", 0),

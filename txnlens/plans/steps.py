@@ -112,6 +112,10 @@ class Step(ABC):
         """Whether this step reads its input twice, so that an earlier step would shuffle twice."""
         return False
 
+    def yields_to(self, later: "Step") -> bool:
+        """Whether running the next step first gives the same rows at a lower cost."""
+        return False
+
     def ignored_columns(self, types: ColumnTypes) -> list[str]:
         """Absent columns that the step does without."""
         return []
@@ -160,17 +164,33 @@ class DropDuplicates(Step):
     """Keep one of identical rows: the one with the lowest ``position``, if that is given.
 
     ``cluster_by`` changes no result. It names the columns that the rows will be grouped by next,
-    so that ``apply`` can leave each group in one task.
+    so that ``apply`` can leave each group in one task. A recipe fills in the ``origin``.
     """
 
     position: str | None = None
     cluster_by: Sequence[str] = field(default=(), repr=False)
+    origin: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def obstacle(self, types):
         return _absent([self.position] if self.position else [], types)
 
+    def yields_to(self, later):
+        """Rows are clustered last, after the steps that keep or drop all copies of a row alike."""
+        alike = self.position is None and isinstance(later, (_RowFilter, DropCancellationPairs))
+        return alike and bool(self.cluster_by)
+
+    def simplified(self, raw, earlier):
+        """Groups are sized with their cancelled sales, so as not to run that join a second time."""
+        if not all(map(self.yields_to, earlier)):
+            return self
+        origin = raw
+        for step in earlier:
+            if isinstance(step, _RowFilter):
+                origin = step.apply(origin)
+        return replace(self, origin=origin)
+
     def apply(self, df):
-        return cleaning.drop_duplicates(df, self.position, self.cluster_by)
+        return cleaning.drop_duplicates(df, self.position, self.cluster_by, self.origin)
 
     def trace(self, traced, step_no):
         return _count_surplus(_merge_copies(traced, self.position), tally("removed", step_no))
