@@ -1,5 +1,7 @@
 """Removing duplicates in a shuffle that also brings each invoice or shop together."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from txnlens.operators.cleaning import drop_duplicates
 from txnlens.operators.scale import TASK_SIZE_SETTING, cluster_rows
 from txnlens.plans import steps
 from txnlens.plans.recipe import Recipe
-from txnlens.plans.standard import retail_recipe
+from txnlens.plans.standard import SHOP_RECIPE, retail_recipe
 from txnlens.queries import retail, retail_sql
 from txnlens.session import temporary_settings
 from txnlens.sources.catalog import INVOICE_MAPPING, SCHEMAS, load_table, table_export
@@ -125,3 +127,27 @@ def test_a_filter_on_the_position_sees_only_the_first_copy(spark):
     df = frame(spark, "row_id int, invoice string", [(1, "a"), (2, "a"), (3, "b")])
     unique = Recipe(steps.DropDuplicates("row_id", cluster_by=["invoice"]))
     assert rows_of(unique.then(steps.DropByRange("row_id", "<", 2)).apply(df)) == [(3, "b")]
+
+
+def test_cleaning_keeps_small_shops_together_and_splits_a_large_one(spark, uncoalesced):
+    shops = [n % 20 for n in range(400)] + [99] * 400
+    cells = ("m", "2024-01-01", "Mug", "1", "2", "2", None, "paid", None)
+    rows = [(n, shop, str(n), *cells) for n, shop in enumerate(shops)]
+    lines = SHOP_RECIPE.apply(frame(spark, SCHEMAS["shop_orders"], rows))
+    places = rows_of(lines.select("shop_id", F.spark_partition_id()))
+    tasks = Counter(shop for shop, _ in set(places))
+    assert len(places) == 800 and tasks.pop(99) > 1 and set(tasks.values()) == {1}
+
+
+def test_a_shops_copies_are_kept_and_vote_for_a_day_order_once(spark):
+    # Awkward orders, made up for the test.
+    orders = [
+        (1, "a", "m", "13/01/2024"), (1, " a", "m", "13/01/2024"), (1, "a", "m\t", "13/01/2024"),
+        (1, "b", None, "01/13/2024"), (1, "", "m", "02/01/2024"),
+        (2, "a", "m", "13/01/2024"), (2, "", "m", "02/01/2024"), (2, None, None, None),
+        (None, "a", "m", "02/01/2024"), (None, "a", "m", "02/01/2024"),
+    ]
+    rows = [(n, *order, None, "1", "2", "$2", "", None, None) for n, order in enumerate(orders)]
+    lines = SHOP_RECIPE.apply(frame(spark, SCHEMAS["shop_orders"], rows[::-1] + rows[:1]))
+    months = rows_of(lines.select("row_id", F.month("order_time")))
+    assert sorted(months) == [(0, 1), (4, 2), (5, 1), (6, 1), (8, 2)]

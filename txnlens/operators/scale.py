shop_sales_overview: keep each shop together while removing duplicates

Symptom: The overview of 0.01 GB of shop exports wrote and read 53 MB of shuffle.
Evidence: Removing duplicates hashed whole rows (41 MB) and spread every shop over all tasks, so the sums per shop, month and hour merged little before their own shuffles (12 MB).
Fix: The shop recipe removes duplicates in a shuffle by shop. A shop that would fill half a task, or has more than a fair share of the rows, is still spread by whole row. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 744 -> 770 s, shuffle 0.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 151 -> 135 MB; at 6 GB of input CPU 1880 -> 1738 s, shuffle 3.91 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.64 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 470 -> 170 MB; with hot keys, at 1 GB of input CPU 718 -> 694 s, shuffle 0.62 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 151 -> 135 MB.

@@ -22,6 +22,8 @@ _REPEATS_PER_PIECE = 100_000
 # What a short text takes in a Spark row, and the least data that is worth a task of its own.
 _CELL_BYTES = 16
 _MIN_TASK_BYTES = 1024 * 1024
+# A key with so few rows holds up no task, whatever its share of the table.
+_NEVER_HOT_ROWS = 100
 
 
 def _key_bucket(keys: Sequence[str]) -> Column:
@@ -140,15 +142,17 @@ def cluster_rows(
     """The rows shuffled so that each key lies in one task, and apart from them those of hot keys.
 
     The keys are counted now, which also sets the number of tasks. A key is hot if it would fill
-    half a task; its rows aren't shuffled, and the second table is None if there is no such key.
-    If ``df`` is costly, the keys are counted in its ``origin``: the table that it was reduced from.
+    half a task or has more than a fair share of the rows. Its rows aren't shuffled, and the second
+    table is None if there is no such key. If ``df`` is costly, the keys are counted in its
+    ``origin``: the table that it was reduced from.
     """
-    bucket, task_rows = _key_bucket(keys), _rows_per_task(df)
+    spark, bucket, task_rows = df.sparkSession, _key_bucket(keys), _rows_per_task(df)
     sizes = dict((df if origin is None else origin).groupBy(bucket).count().collect())
     rows = sum(sizes.values())
-    tasks = max(rows // task_rows + 1, df.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(rows // task_rows + 1, spark.sparkContext.defaultParallelism)
+    fair_share = rows / max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # In a very large table every bucket outgrows a task, so only those that stand out are hot.
-    limit = max(task_rows / 2, 2 * rows / _KEY_BUCKETS)
+    limit = max(min(task_rows / 2, fair_share), 2 * rows / _KEY_BUCKETS, _NEVER_HOT_ROWS)
     hot = sorted(number for number, size in sizes.items() if size > limit)
     if not hot:
         return df.repartition(tasks, *map(named, keys)), None

@@ -91,7 +91,7 @@ def shop_recipe(free_form_dates: bool = False) -> Recipe:
     """For the all-text exports of many small shops in one table; each has its own day order."""
     return Recipe(
         NormalizeText(),
-        DropDuplicates(position="row_id"),
+        DropDuplicates(position="row_id", cluster_by=("shop_id",)),
         DropByText("order_status", "in_list", ("cancelled", "已取消")),
         CoerceNumeric(("qty", "price", "amount")),
         ConvertDate("order_time", by=("shop_id",), free_form=free_form_dates),
